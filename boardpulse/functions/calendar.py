@@ -4,6 +4,7 @@ Everything is arithmetic on epoch microseconds, so no result depends on the sess
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ DAY = 24 * HOUR
 SHIFTS = (1, 2, 3)
 
 
+def instant(time: ColumnOrName = "event_time") -> Column:
+    """A time as epoch microseconds, named ``at``."""
+    return F.unix_micros(time).alias("at")
+
+
 def period_index(time: ColumnOrName, length: int) -> Column:
     """The number of whole periods of ``length`` microseconds between 1970 and ``time``."""
     return floor_div(F.unix_micros(time), length)
@@ -64,11 +70,20 @@ def date_key(date: ColumnOrName = "shift_date") -> Column:
     return as_column(date).cast("string")
 
 
-def grain_start(grain: str, date: Column) -> Column:
-    """The first date of the day, week (from Monday) or month that holds ``date``; null for 'all'."""
-    if grain == "all":
-        return F.lit(None).cast("date")
-    return date if grain == "day" else F.trunc(date, grain)
+def periods_of(grains: Sequence[str], date: ColumnOrName = "shift_date") -> Column:
+    """Generator: a ``grain`` and its ``period_start`` for each of 'day', 'week', 'month' or 'all'.
+
+    Weeks start on Monday, and 'all' has no start.
+    """
+    date = as_column(date)
+    starts = {
+        "day": date,
+        "week": F.trunc(date, "week"),
+        "month": F.trunc(date, "month"),
+        "all": F.lit(None).cast("date"),
+    }
+    periods = (F.struct(F.lit(grain).alias("grain"), starts[grain].alias("period_start")) for grain in grains)
+    return F.inline(F.array(*periods))
 
 
 def day_number(date: dt.date) -> int:

@@ -10,9 +10,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from boardpulse.plans import catalogs, intake, live_statistics, shifts, upkeep
-
-AREAS = (shifts, catalogs, intake, upkeep, live_statistics)
+from boardpulse.plans import (
+    catalogs,
+    inspections,
+    intake,
+    live_statistics,
+    machines,
+    positions,
+    production,
+    sequences,
+    shifts,
+    trends,
+    upkeep,
+)
+
+AREAS = (
+    shifts,
+    catalogs,
+    intake,
+    upkeep,
+    live_statistics,
+    trends,
+    machines,
+    positions,
+    sequences,
+    production,
+    inspections,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

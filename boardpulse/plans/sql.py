@@ -34,6 +34,13 @@ def windows_of(reports: str) -> str:
     FROM {reports} r, range(5) t(back)"""
 
 
+def sessions_of(rows: str, keys: str, gap: str) -> str:
+    in_order = f"(PARTITION BY {keys} ORDER BY event_time)"
+    return f"""
+    SELECT *, count(*) FILTER (opens) OVER {in_order} AS session
+    FROM (SELECT *, event_time > lag(event_time) OVER {in_order} + INTERVAL {gap} AS opens FROM {rows})"""
+
+
 def upserted(reports: str) -> str:
     return f"""
     SELECT failure_id, shift_date, shift, coalesce(counted.cnt, kept.cnt) AS cnt
