@@ -40,6 +40,11 @@ def shift_index(time: ColumnOrName = "event_time") -> Column:
     return period_index(time, SHIFT).alias("shift_index")
 
 
+def shift_window(time: ColumnOrName = "event_time") -> Column:
+    """The shift as a time window. Only a window lets a stream's watermark close a shift and free its state."""
+    return F.window(time, f"{SHIFT} microseconds")
+
+
 def day_index(time: ColumnOrName = "event_time") -> Column:
     return period_index(time, DAY).alias("day")
 

@@ -1,5 +1,7 @@
 """Integer arithmetic that stays exact at any table size."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def as_column(value: ColumnOrName | int) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A list or dict as a single constant of the given type. ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def floor_div(value: ColumnOrName, divisor: ColumnOrName | int) -> Column:
     """Integer division by a positive divisor, towards minus infinity and without going through floats."""
     value, divisor = as_column(value), as_column(divisor)

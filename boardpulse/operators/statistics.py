@@ -48,10 +48,8 @@ def with_shift(reports: DataFrame) -> DataFrame:
 def shift_totals(reports: DataFrame) -> DataFrame:
     """Count a table or stream of reports per failure, date and shift."""
     if reports.isStreaming:
-        # Only a time window lets the watermark close a shift and free its state.
-        shift = F.window("event_time", f"{calendar.SHIFT} microseconds")
-        counts = countable(reports).groupBy(shift, "failure_id").agg(F.count("*").alias("cnt"))
-        counts = counts.select("*", calendar.shift_index("window.start"))
+        shifts = countable(reports).groupBy(calendar.shift_window(), "failure_id")
+        counts = shifts.agg(F.count("*").alias("cnt")).select("*", calendar.shift_index("window.start"))
     else:
         counts = count_by(reports, "failure_id", calendar.shift_index())
     return counts.select("failure_id", *calendar.shift_columns(), "cnt")

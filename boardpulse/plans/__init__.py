@@ -14,8 +14,10 @@ from boardpulse.plans import (
     catalogs,
     inspections,
     intake,
+    live_machines,
     live_statistics,
     machines,
+    models,
     positions,
     production,
     sequences,
@@ -30,12 +32,14 @@ AREAS = (
     intake,
     upkeep,
     live_statistics,
+    live_machines,
     trends,
     machines,
     positions,
     sequences,
     production,
     inspections,
+    models,
 )
 
 

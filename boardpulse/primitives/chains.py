@@ -4,13 +4,13 @@ The table is cut into slices of about equal size along (time, id), which splits
 are unique. Chains are numbered within each slice; only those near a cut are then joined up.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardpulse.functions.numbers import constant
 from boardpulse.primitives.timeline import running
 
 SLICE_ROWS = 2_000_000
@@ -31,7 +31,7 @@ def number_chains(rows: DataFrame, keys: Sequence[str], gap: int, slice_rows: in
     if not cuts:
         return local.where("place > 0").select("id", "chain_id", "place")
 
-    cut_times = _constants([at for at, _ in cuts])
+    cut_times, _ = _cut_columns(cuts)
     near_start = F.col("chain_at") - gap <= F.get(cut_times, F.col("slice") - 1)
     near_end = F.col("at") + gap >= F.get(cut_times, F.col("slice"))
     pieces = local.where(F.col("ends_chain") & (near_start | near_end)).select(
@@ -91,7 +91,7 @@ def _cut_points(rows: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
 
 def _with_slice(rows: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
     """Add ``slice``, the number of cuts at or before the row, by binary search."""
-    times, ids = _constants([at for at, _ in cuts]), _constants([row_id for _, row_id in cuts])
+    times, ids = _cut_columns(cuts)
     rows = rows.withColumn("slice", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         further = F.col("slice") + (1 << bit)
@@ -101,5 +101,6 @@ def _with_slice(rows: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
     return rows
 
 
-def _constants(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+def _cut_columns(cuts: list[tuple[int, int]]) -> tuple[Column, Column]:
+    times, ids = [at for at, _ in cuts], [row_id for _, row_id in cuts]
+    return constant(times, "array<long>"), constant(ids, "array<long>")

@@ -1,15 +1,13 @@
 """Connected components of graphs, and of cells that touch in space and time."""
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from boardpulse.primitives.tasks import map_groups
+from boardpulse.primitives.tasks import Batches, map_batches, map_groups, schema_with
 from boardpulse.workspace import materialize
 
 TASK_EDGES = 1_000_000
@@ -46,7 +44,7 @@ def touching_cells(
         may_grow = np.bincount(root, table["on_edge"].to_numpy()) > 0
         return table.select(kept).append_column("label", table["node"].take(root)).filter((large | may_grow)[root])
 
-    schema = StructType(tiled.select(kept).schema.fields).add("label", LongType()).toNullable()
+    schema = schema_with(tiled.select(kept), "label")
     tile_key = [board, *(f"{axis}_tile" for axis in _TILE_BITS)]
     labelled = materialize(map_groups(tiled, tile_key, list(_TILE_BITS), label_tiles, schema))
     seams = labelled.where("on_edge").select(F.col("node").alias("a"), F.col("label").alias("b"))
@@ -71,7 +69,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders))
-    components = edges.repartition(1).mapInArrow(_label_small_graph, "node long, component long")
+    components = map_batches(edges.repartition(1), _label_small_graph, "node long, component long")
     for leaders in reversed(contractions):
         expanded = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
         components = expanded.select("node", F.coalesce("component", "leader").alias("component"))
@@ -105,7 +103,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a <> b").distinct()
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_small_graph(batches: Batches) -> Batches:
     if batches := list(batches):
         edges = pa.Table.from_batches(batches)
         nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)

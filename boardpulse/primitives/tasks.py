@@ -6,15 +6,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 import boardpulse
 
-# Task functions travel with their code, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(boardpulse)
-
 _CHUNK_ROWS = 100_000
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with the function's code sent along, so executors don't need this package installed."""
+    cloudpickle.register_pickle_by_value(boardpulse)
+    return rows.mapInArrow(function, schema)
+
+
+def schema_with(rows: DataFrame, *added: str) -> StructType:
+    """The schema of ``rows`` with integer columns added."""
+    return StructType([*rows.schema.fields, *(StructField(name, LongType()) for name in added)])
+
 
 def map_groups(
     rows: DataFrame,
@@ -30,16 +40,14 @@ def map_groups(
     """
     group_by = list(group_by)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for table in whole_groups(batches, group_by):
             yield from function(table, np.cumsum(group_starts(table, group_by)) - 1).to_batches()
 
-    return rows.repartition(*group_by).sortWithinPartitions(*group_by, *order_by).mapInArrow(run, schema)
+    return map_batches(rows.repartition(*group_by).sortWithinPartitions(*group_by, *order_by), run, schema)
 
 
-def whole_groups(
-    batches: Iterator[pa.RecordBatch], group_by: Sequence[str], chunk_rows: int = _CHUNK_ROWS
-) -> Iterator[pa.Table]:
+def whole_groups(batches: Batches, group_by: Sequence[str], chunk_rows: int = _CHUNK_ROWS) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``chunk_rows`` rows that split no group."""
     pending, pending_rows, due = [], 0, chunk_rows
     for batch in batches:
@@ -60,6 +68,6 @@ def group_starts(rows: pa.Table | pa.RecordBatch, group_by: Sequence[str]) -> np
     """For sorted rows, whether each is the first of its group."""
     starts = np.arange(rows.num_rows) == 0
     for name in group_by:
-        values = rows[name].to_numpy()
+        values = np.asarray(rows[name])
         starts[1:] |= values[1:] != values[:-1]
     return starts

@@ -18,7 +18,7 @@ _QUIET_TIMES_PER_BLOCK = 16
 
 
 def throttle(events: DataFrame, key: str, quiet: int) -> DataFrame:
-    """Of distinct events (``key``, ``at``), each key's first and then the first at least ``quiet`` later, and so on."""
+    """Of events (``key``, ``at``), keep each key's first, then the first at least ``quiet`` later, and so on."""
     block = quiet * _QUIET_TIMES_PER_BLOCK
     events = events.select(key, floor_div("at", block).alias("block"), "at")
 

@@ -76,6 +76,14 @@ class StoredTable:
             rows = rows.groupBy(*layout.keys).agg(newest.alias("newest")).select(*layout.keys, "newest.*")
         return rows.select(*layout.columns)
 
+    def read_partitions(self, values: DataFrame) -> DataFrame:
+        """The current rows of only the partitions named in ``values``, which has a single column."""
+        rows = self.read()
+        if not self.exists():
+            return rows
+        (column,) = self.layout.partition_by
+        return rows.where(F.col(column).isin([value for (value,) in values.distinct().collect()]))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "full", label)

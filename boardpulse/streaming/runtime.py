@@ -1,8 +1,7 @@
 """Starting, draining and supervising streaming queries."""
 
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,16 +83,6 @@ def supervise(starters: Iterable[Callable[[], StreamingQuery]], settings: Stream
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times. Spark recomputes the parts of a lost executor."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = {
         # With one stateful step per query, a watermark holds from the very next batch, not one later.

@@ -17,6 +17,7 @@ from boardpulse.sources.store import KeyedTable, StoredTable
 from boardpulse.sources.topics import Topic
 from boardpulse.streaming import runtime
 from boardpulse.streaming.runtime import LIVE, StreamSettings
+from boardpulse.workspace import cached
 
 WINDOW_COUNTS = TableLayout(
     "window_start timestamp, window_end timestamp, shift_date date, shift long, failure_id long, cnt long",
@@ -92,7 +93,7 @@ def start_window_counts(
     """
 
     def store_and_print(changes: DataFrame) -> None:
-        with runtime.cached(changes):
+        with cached(changes):
             table.upsert(changes)
             print_changes(changes)
 
