@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
-from boardpulse.functions.numbers import most_frequent, wide
-from boardpulse.operators.trends import daily_series
-from boardpulse.primitives.aggregates import count_by, extent, overall
+from boardpulse.functions.numbers import floor_div, most_frequent, wide
+from boardpulse.primitives.aggregates import count_by, extent, fill_with_zeros, overall
 from boardpulse.primitives.timeline import running
 
 
@@ -92,21 +91,25 @@ def failure_lift(reports: DataFrame, min_cnt: int = 10, min_lift: int = 2) -> Da
 
 def control_chart(reports: DataFrame, days: int = 14, sigmas: int = 3) -> DataFrame:
     """A Poisson control chart per machine and shift number, against the mean of the preceding days."""
-    counts = count_by(reports, "machine_id", calendar.shift_of(), calendar.day_index())
-    by_day = Window.partitionBy("machine_id", "shift").orderBy("day")
+    counts = count_by(reports, "machine_id", calendar.shift_index())
+    per_day = len(calendar.SHIFTS)
+    dates = extent(counts, floor_div("shift_index", per_day))
+    first, last = dates["first"] * per_day, (dates["last"] + 1) * per_day - 1
+    by_day = Window.partitionBy("machine_id", "shift").orderBy("shift_date")
     recent = F.col("recent_cnt")
     baseline = recent / days
     # Squaring the test against the limits keeps it in integers, so a count on a limit stays normal.
     excess = F.col("cnt") * days - recent
     within = wide(excess) * excess <= recent * (sigmas * sigmas * days)
     return (
-        daily_series(counts, "machine_id", "shift")
+        fill_with_zeros(counts, "machine_id", "shift_index", first, last)
+        .select("machine_id", *calendar.shift_columns(), "cnt")
         .withColumn("recent_cnt", F.sum("cnt").over(by_day.rowsBetween(-days, -1)))
         .withColumn("day_no", F.row_number().over(by_day))
         .where(F.col("day_no") > days)
         .select(
             "machine_id",
-            calendar.date_of_day().alias("shift_date"),
+            "shift_date",
             "shift",
             "cnt",
             baseline.alias("baseline"),

@@ -9,26 +9,13 @@ from pyspark.sql import functions as F
 from boardpulse.functions import calendar
 from boardpulse.functions.calendar import SHIFTS
 from boardpulse.functions.numbers import sum_if
-from boardpulse.primitives.aggregates import count_by, extent, overall
+from boardpulse.primitives.aggregates import count_by, extent, fill_with_zeros, overall
 from boardpulse.primitives.timeline import running
 
 _WEEK = 7
 _GRAINS = ("day", "week", "month", "all")
 
 
-def every_day(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Repeat ``rows`` for each ``day`` from the first to the last one in ``counts``."""
-    days = F.sequence("period.first", "period.last")
-    return rows.withColumn("period", extent(counts, "day")).withColumn("day", F.explode(days)).drop("period")
-
-
-def daily_series(counts: DataFrame, *keys: str) -> DataFrame:
-    """Daily counts with a row for every key and every day of the whole period, zeros filled in."""
-    calendars = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("day", "cnt"))).alias("by_day"))
-    cnt = F.zeroifnull(F.try_element_at("by_day", "day"))
-    return every_day(calendars, counts).select(*keys, "day", cnt.alias("cnt"))
-
-
 def shift_sheet(reports: DataFrame, failures: DataFrame) -> DataFrame:
     """A row per date and catalog failure, with the three shifts side by side."""
     counts = count_by(reports, "failure_id", calendar.day_index(), calendar.shift_of())
@@ -36,7 +23,8 @@ def shift_sheet(reports: DataFrame, failures: DataFrame) -> DataFrame:
     days = counts.groupBy("failure_id", "day").agg(*(cnt.alias(name) for name, cnt in columns.items()))
     worst = F.array_position(F.array(*columns), F.greatest(*columns))
     return (
-        every_day(failures.select("failure_id", "failure_name"), counts)
+        failures.withColumn("period", extent(counts, "day"))
+        .withColumn("day", F.explode(F.sequence("period.first", "period.last")))
         .join(days, ["failure_id", "day"], "left")
         .select(
             calendar.date_of_day().alias("shift_date"),
@@ -72,10 +60,11 @@ def period_rollup(reports: DataFrame) -> DataFrame:
 
 def failure_trend(reports: DataFrame) -> DataFrame:
     """Per failure and date: the day's count, the last week's, its change on the week before, and the sum so far."""
-    by_day = Window.partitionBy("failure_id").orderBy("day")
+    counts = count_by(reports, "failure_id", calendar.day_index())
+    by_day, period = Window.partitionBy("failure_id").orderBy("day"), extent(counts, "day")
     week_cnt = F.when(F.row_number().over(by_day) >= _WEEK, F.sum("cnt").over(by_day.rowsBetween(1 - _WEEK, 0)))
     return (
-        daily_series(count_by(reports, "failure_id", calendar.day_index()), "failure_id")
+        fill_with_zeros(counts, "failure_id", "day", period["first"], period["last"])
         .withColumn("week_cnt", week_cnt)
         .select(
             "failure_id",

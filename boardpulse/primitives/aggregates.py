@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import ColumnOrName
@@ -36,3 +36,17 @@ def overall(counts: DataFrame, **figures: Column) -> Column:
 def extent(counts: DataFrame, column: ColumnOrName) -> Column:
     """``overall`` with the ``first`` and ``last`` value of a column."""
     return overall(counts, first=F.min(column), last=F.max(column))
+
+
+def fill_with_zeros(counts: DataFrame, key: str, index: str, first: Column, last: Column) -> DataFrame:
+    """Counts with a row for each key and every integer ``index`` from ``first`` to ``last``."""
+    in_order = Window.partitionBy(key).orderBy(index)
+    stretches = counts.withColumns(
+        {
+            "start": F.when(F.lag(index).over(in_order).isNull(), first).otherwise(F.col(index)),
+            "end": F.coalesce(F.lead(index).over(in_order) - 1, last),
+        }
+    )
+    filled = stretches.withColumn("filled", F.explode(F.sequence("start", "end")))
+    cnt = F.when(F.col("filled") == F.col(index), F.col("cnt")).otherwise(0)
+    return filled.select(key, F.col("filled").alias(index), cnt.alias("cnt"))

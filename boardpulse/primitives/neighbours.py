@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import constant
 from boardpulse.primitives.tasks import Batches, group_starts, map_batches
-from boardpulse.primitives.vectors import Centres, densify, sample_of
+from boardpulse.primitives.vectors import Centres, densify, sample_of, with_nearest_centre
 
 SHARD_ROWS = 1024
 
@@ -78,7 +78,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, shard_rows:
     shard = F.get(constant(first_shard.tolist(), "array<long>"), cell) + F.pmod(
         F.hash("id"), F.get(constant(shards.tolist(), "array<long>"), cell)
     )
-    homes = centres.assign(vectors.select("id", "features", "weights")).withColumn("shard", shard)
+    homes = with_nearest_centre(vectors.select("id", "features", "weights"), centres).withColumn("shard", shard)
     visits = map_batches(
         homes.repartition("shard").sortWithinPartitions("shard", "id"),
         plan_visits,

@@ -32,7 +32,7 @@ class Archive:
         can't tell a line of the wrong length from one with a bad field.
         """
         reader = self.spark.read.option("lineSep", "\n")
-        if Folder(self.spark, f"{self.path}/_restored").exists():
+        if Folder(self.spark, self.path).contains("file_name=*"):
             rows = reader.schema("value string, file_name string").text(self.path)
         else:
             rows = reader.text(self.path).withColumn("file_name", F.col("_metadata.file_name"))
@@ -49,5 +49,4 @@ class Archive:
         """
         writer = lines.select("file_name", "csv_line").hint("rebalance", "file_name").write
         writer.partitionBy("file_name").text(self.path, lineSep="\n")
-        Folder(self.spark, self.path).add_marker("_restored")
         return self

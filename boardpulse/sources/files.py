@@ -21,6 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def contains(self, pattern: str) -> bool:
+        """Whether any entry's name matches a glob pattern."""
+        return bool(self._files.globStatus(self._to_path(self._path, pattern)))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():
