@@ -51,8 +51,8 @@ def encode_message() -> Column:
 
 
 def typed_archive_fields(fields: Column) -> Column:
-    """The texts of an archive line as a struct of report columns; any other form gives null."""
-    columns = []
+    """The texts of an archive line as a struct of ``well_formed`` and the report columns; other forms give null."""
+    columns = [(F.size(fields) == len(ARCHIVE_FIELDS)).alias("well_formed")]
     for position, name in enumerate(ARCHIVE_FIELDS.values()):
         form, kind = (_ARCHIVE_TIME, "timestamp_ltz") if name == "event_time" else (_ARCHIVE_INTEGER, "long")
         text = F.get(fields, position)

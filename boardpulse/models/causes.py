@@ -15,7 +15,6 @@ from boardpulse.functions.numbers import floor_div, sum_if
 from boardpulse.models.readings import standard_scores
 from boardpulse.operators.catalogs import with_machine
 from boardpulse.operators.production import with_board_type
-from boardpulse.primitives.aggregates import count_by
 from boardpulse.schemas import READINGS
 from boardpulse.workspace import materialize
 
@@ -83,7 +82,7 @@ def rank_causes(
 def _circumstances(reports: DataFrame, machines: DataFrame, runs: DataFrame, tests: DataFrame) -> DataFrame:
     """Counted reports, repeated for each ``dimension`` in which their ``cause`` is known."""
     described = (
-        with_board_type(count_by(reports, *grid.SPOT, calendar.instant()), runs)
+        with_board_type(reports.select(*grid.SPOT, calendar.instant()), runs)
         .withColumn("shift_index", floor_div("at", SHIFT))
         .join(_reading_states(tests), ["machine_id", "shift_index"], "left")
     )

@@ -13,7 +13,8 @@ from boardpulse.functions.calendar import MINUTE
 from boardpulse.functions.grid import CELL, SPOT
 from boardpulse.functions.numbers import floor_div, sum_if
 from boardpulse.operators.catalogs import with_machine
-from boardpulse.primitives.aggregates import count_by, extent
+from boardpulse.primitives.aggregates import count_by
+from boardpulse.workspace import materialize
 
 _PATCH_BITS = 4
 
@@ -60,18 +61,21 @@ def agreement(tests: DataFrame, reports: DataFrame, horizon: int = 30 * MINUTE)
     They match on the same machine, at most one cell apart, with the report up to ``horizon`` later.
     Tests after the last report are left out, as nobody could have confirmed them yet.
     """
-    reported = count_by(reports, *SPOT, calendar.instant())
+    reported = reports.select(*SPOT, calendar.instant())
     found = count_by(findings(tests), *SPOT, calendar.instant())
-    found = found.where(F.col("at") <= extent(reported, "at")["last"])
+    found = materialize(found.where(F.col("at") <= reported.agg(F.max("at")).scalar()))
 
     def backwards(rows: DataFrame) -> DataFrame:
         return rows.withColumn("at", -F.col("at"))
 
+    # Only announced reports can confirm a finding, so the whole history goes through just one join.
+    announced = backwards(_followed_nearby(backwards(reported), backwards(found), horizon))
+    announced = materialize(count_by(announced, *SPOT, "at"))
     parts = {
         "finding_cnt": found,
-        "confirmed_cnt": _followed_nearby(found, reported, horizon),
-        "report_cnt": reported,
-        "announced_cnt": _followed_nearby(backwards(reported), backwards(found), horizon),
+        "confirmed_cnt": _followed_nearby(found, announced, horizon),
+        "report_cnt": count_by(reports, "failure_id"),
+        "announced_cnt": announced,
     }
     tagged = (rows.select("failure_id", "cnt", F.lit(name).alias("part")) for name, rows in parts.items())
     totals = (sum_if(F.col("part") == name).alias(name) for name in parts)

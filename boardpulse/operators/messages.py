@@ -65,11 +65,7 @@ def decode(messages: DataFrame) -> DataFrame:
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
     """Add the report columns to archive lines, and ``well_formed`` for those with six fields."""
     split = lines.withColumn("fields", F.split("csv_line", ","))
-    return split.select(
-        *lines.columns,
-        (F.size("fields") == len(wire.ARCHIVE_FIELDS)).alias("well_formed"),
-        F.inline(F.array(wire.typed_archive_fields(F.col("fields")))),
-    )
+    return split.select(*lines.columns, F.inline(F.array(wire.typed_archive_fields(F.col("fields")))))
 
 
 def archived_reports(lines: DataFrame) -> DataFrame:

@@ -29,18 +29,21 @@ def local_shift_totals(reports: DataFrame, machines: DataFrame, sites: DataFrame
 
 
 def with_board_type(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to rows with ``machine_id`` and ``at`` the board type of the run started last, if it was still going."""
+    """Count equal rows as ``cnt``, and add the ``board_type`` that their ``machine_id`` was making ``at`` the time.
+
+    That is the type of the run started last, if it was still going, so overlapping runs count no row twice.
+    """
     run = F.struct("run_id", F.unix_micros("ended_at").alias("end"), "board_type")
     starts = runs.select("machine_id", calendar.instant("started_at"), run.alias("run"))
     going = F.col("run.end").isNull() | (F.col("run.end") > F.col("at"))
     matched = timeline.latest_at_or_before(rows, starts, ["machine_id"], "run")
-    return matched.select(*rows.columns, clean_board_type(F.when(going, F.col("run.board_type"))))
+    return matched.select(*rows.columns, "cnt", clean_board_type(F.when(going, F.col("run.board_type"))))
 
 
 def board_type_statistics(reports: DataFrame, runs: DataFrame, machines: DataFrame) -> DataFrame:
     """Reports and distinct machines per site, board type and failure."""
     return (
-        with_board_type(count_by(reports, "machine_id", "failure_id", calendar.instant()), runs)
+        with_board_type(reports.select("machine_id", "failure_id", calendar.instant()), runs)
         .groupBy("machine_id", "board_type", "failure_id")
         .agg(F.sum("cnt").alias("cnt"))
         .join(machines, "machine_id", "left")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
-from boardpulse.functions.calendar import DAY, HOUR, MINUTE, SECOND, SHIFT
+from boardpulse.functions.calendar import HOUR, MINUTE, SECOND, SHIFT
 from boardpulse.functions.grid import CELL, SPOT
-from boardpulse.functions.numbers import floor_div, sum_if
+from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives import timeline
 from boardpulse.primitives.aggregates import count_by
 from boardpulse.primitives.chains import number_chains
@@ -24,30 +24,33 @@ def repeats(reports: DataFrame, gap: int = 5 * SECOND) -> DataFrame:
     return number_chains(clicks, SPOT, gap).toDF("report_id", "first_report_id", "repeat_no")
 
 
-def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataFrame:
-    """Spells in which a machine reports one failure again and again, never more than ``gap`` apart."""
-    at, slot_key = calendar.instant(), [*SERIES_KEY, "slot"]
-    cells = reports.groupBy(*SERIES_KEY, floor_div(at, gap).alias("slot"), *CELL).agg(
-        F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("cnt")
+def series_slots(instants: DataFrame, gap: int) -> DataFrame:
+    """Reports reduced to one piece per machine, failure and ``slot`` of length ``gap``. A piece never spans two series."""
+    return instants.groupBy(*SERIES_KEY, floor_div("at", gap).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("cnt")
     )
-    extents = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("cnt").alias("cnt")]
-    spell = [*SERIES_KEY, "session_start"]
-    long_spells = (
-        timeline.with_session_start(cells.groupBy(*slot_key).agg(*extents), SERIES_KEY, gap)
-        .withColumn("spell_cnt", F.sum("cnt").over(Window.partitionBy(*spell)))
-        .where(F.col("spell_cnt") >= min_cnt)
-        .select(*slot_key, "session_start")
+
+
+def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataFrame:
+    """Spells in which a machine reports one failure again and again, never more than ``gap`` apart.
+
+    Spells are found from time slots alone. Only the long ones then fetch their reports, slot by
+    slot, to count the distinct cells.
+    """
+    instants = reports.select(*SPOT, calendar.instant())
+    spells = (
+        timeline.with_session_start(series_slots(instants, gap), SERIES_KEY, gap)
+        .groupBy(*SERIES_KEY, "session_start")
+        .agg(F.max("last").alias("last"), F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") >= min_cnt)
+        .withColumn("slot", F.explode(F.sequence(floor_div("session_start", gap), floor_div("last", gap))))
     )
+    extent = (F.timestamp_micros("session_start").alias("first_at"), F.timestamp_micros("last").alias("last_at"))
     return (
-        cells.join(long_spells, slot_key)
-        .groupBy(*spell)
-        .agg(
-            F.timestamp_micros(F.min("first")).alias("first_at"),
-            F.timestamp_micros(F.max("last")).alias("last_at"),
-            F.sum("cnt").alias("cnt"),
-            F.count_distinct(*CELL).alias("cell_cnt"),
-        )
-        .drop("session_start")
+        instants.withColumn("slot", floor_div("at", gap))
+        .join(spells, [*SERIES_KEY, "slot"])
+        .groupBy(*SERIES_KEY, *extent, "cnt")
+        .agg(F.count_distinct(*CELL).alias("cell_cnt"))
     )
 
 
@@ -98,31 +101,30 @@ def gap_statistics(reports: DataFrame) -> DataFrame:
 def _gaps(reports: DataFrame) -> DataFrame:
     """Each machine's gaps in whole seconds: ``cnt`` of length ``gap`` that begin at second ``since``.
 
-    Windows see the distinct seconds of one day, and then one row per day for the gaps overnight.
+    A machine's day is reduced to its distinct seconds, of which there are at most 86,400. The gaps
+    overnight come from a window over one row per day.
     """
-    second, previous = F.col("second"), F.col("previous")
-    seconds = count_by(reports, "machine_id", F.unix_seconds("event_time").alias("second"))
-    seconds = seconds.withColumn("day", floor_div(second, DAY // SECOND))
-    in_day = seconds.select(
-        "machine_id",
-        second,
-        F.lag(second).over(Window.partitionBy("machine_id", "day").orderBy(second)).alias("previous"),
-        F.lit(1).alias("cnt"),
-    )
-    days = seconds.groupBy("machine_id", "day").agg(
-        F.min(second).alias("second"), F.max(second).alias("last"), F.sum(F.col("cnt") - 1).alias("tied_cnt")
-    )
-    overnight = F.struct(F.col("evening").alias("previous"), F.lit(1).cast("long").alias("cnt"))
-    # Where a zero gap begins matters only if it is the longest, and then all reports share one second.
-    tied = F.struct(second.alias("previous"), F.col("tied_cnt").alias("cnt"))
-    other = days.withColumn("evening", F.lag("last").over(Window.partitionBy("machine_id").orderBy("day"))).select(
-        "machine_id", second, F.inline(F.array(overnight, tied))
+    second = F.unix_seconds("event_time")
+    days = reports.groupBy("machine_id", calendar.day_index())
+    # A day's first second stands for all its gaps of 0. Where those begin matters only if they are
+    # the machine's longest, and then all its reports share one second.
+    is_first = F.col("place") == 0
+    in_day = (
+        days.agg(F.sort_array(F.collect_set(second)).alias("seconds"), F.count("*").alias("cnt"))
+        .select("*", F.posexplode("seconds").alias("place", "until"))
+        .select(
+            "machine_id",
+            F.coalesce(F.get("seconds", F.col("place") - 1), "until").alias("since"),
+            "until",
+            F.when(is_first, F.col("cnt") - F.size("seconds")).otherwise(1).alias("cnt"),
+        )
     )
-    return (
-        in_day.unionByName(other)
-        .where(previous.isNotNull() & (F.col("cnt") > 0))
-        .select("machine_id", (second - previous).alias("gap"), previous.alias("since"), "cnt")
+    evening = F.lag("last").over(Window.partitionBy("machine_id").orderBy("day"))
+    overnight = days.agg(F.min(second).alias("until"), F.max(second).alias("last")).select(
+        "machine_id", evening.alias("since"), "until", F.lit(1).alias("cnt")
     )
+    gaps = in_day.union(overnight).where("since IS NOT NULL AND cnt > 0")
+    return gaps.withColumn("gap", F.col("until") - F.col("since"))
 
 
 def follow_ups(reports: DataFrame, horizon: int = 15 * MINUTE) -> DataFrame:
@@ -164,7 +166,7 @@ def follow_ups(reports: DataFrame, horizon: int = 15 * MINUTE) -> DataFrame:
         .where((rank >= reach) & (rank < F.col("next_rank")) & (F.col("failure_id") != F.col("next_failure_id")))
         .groupBy("failure_id", "next_failure_id")
         .agg(F.sum("cnt").alias("followed_cnt"), F.sum(wait_s * F.col("cnt")).alias("waited_s"))
-        .join(instants.groupBy("failure_id").agg(F.sum("cnt").alias("cnt")), "failure_id")
+        .join(count_by(reports, "failure_id"), "failure_id")
         .select(
             "failure_id",
             "next_failure_id",
@@ -178,25 +180,20 @@ def follow_ups(reports: DataFrame, horizon: int = 15 * MINUTE) -> DataFrame:
 def incidents(reports: DataFrame, reach: int = 5 * MINUTE, min_cnt: int = 3) -> DataFrame:
     """Groups of a machine's reports that are connected through neighbouring cells and close times.
 
-    The reports of one cell within a slot of length ``reach`` are all linked, so they enter as one node.
+    Equal reports within a slot of length ``reach`` are all linked, so they enter the graph as one node.
     """
     at = calendar.instant()
-    nodes = reports.groupBy("machine_id", *CELL, floor_div(at, reach).alias("slot")).agg(
-        F.min("report_id").alias("node"),
-        F.min(at).alias("first"),
-        F.max(at).alias("last"),
-        F.count("*").alias("cnt"),
-        F.collect_set("failure_id").alias("failures"),
+    nodes = reports.groupBy(*SPOT, floor_div(at, reach).alias("slot")).agg(
+        F.min("report_id").alias("node"), F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("cnt")
     )
-    members = touching_cells(nodes, "machine_id", reach, min_cnt)
     return (
-        members.select("*", F.posexplode("failures").alias("entry", "failure_id"))
+        touching_cells(nodes, "machine_id", reach, min_cnt)
         .groupBy("component", "machine_id")
         .agg(
             F.min("node").alias("incident_id"),
             F.timestamp_micros(F.min("first")).alias("first_at"),
             F.timestamp_micros(F.max("last")).alias("last_at"),
-            sum_if(F.col("entry") == 0).alias("cnt"),
+            F.sum("cnt").alias("cnt"),
             F.count_distinct(*CELL).alias("cell_cnt"),
             F.count_distinct("failure_id").alias("failure_cnt"),
         )

@@ -1,15 +1,13 @@
 """Failure counts per shift and per sliding window. Repeats and unknown ids always count."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
-from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives.aggregates import all_present, count_by, extent
 from boardpulse.schemas import SHIFT_KEY
 
@@ -23,13 +21,14 @@ class SlidingWindow:
     size_s: int = 300
     slide_s: int = 60
 
-    def over(self, time: Column | str) -> Column:
-        return F.window(time, f"{self.size_s} seconds", f"{self.slide_s} seconds")
+    def __post_init__(self):
+        if not 0 < self.slide_s <= self.size_s or self.size_s % self.slide_s:
+            raise ValueError("the window size must be a multiple of its slide")
 
     @property
-    def pane(self) -> int:
-        """The longest period, in microseconds, that no window starts or ends within."""
-        return math.gcd(self.size_s, self.slide_s) * calendar.SECOND
+    def overlap(self) -> int:
+        """The number of windows that each report falls into."""
+        return self.size_s // self.slide_s
 
 
 DEFAULT_WINDOW = SlidingWindow()
@@ -61,12 +60,20 @@ def window_counts(reports: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) ->
     Date and shift are the report's own, so a window across a shift change has a row for each side.
     """
     if reports.isStreaming:
-        panes = countable(reports).select("*", calendar.shift_index(), F.lit(1).alias("cnt"))
+        windows = F.window("event_time", f"{window.size_s} seconds", f"{window.slide_s} seconds")
+        counts = countable(reports).groupBy(windows, calendar.shift_index(), "failure_id").agg(F.count("*").alias("cnt"))
     else:
-        # Counting per pane first copies only the counts into overlapping windows, not the reports.
-        pane_start = calendar.period_start(calendar.period_index("event_time", window.pane), window.pane)
-        panes = count_by(reports, "failure_id", calendar.shift_index(), pane_start.alias("event_time"))
-    counts = panes.groupBy(window.over("event_time"), "shift_index", "failure_id").agg(F.sum("cnt").alias("cnt"))
+        first_pane, slide = F.col("first_pane"), window.slide_s * calendar.SECOND
+        bounds = F.struct(
+            calendar.period_start(first_pane, slide).alias("start"),
+            calendar.period_start(first_pane + window.overlap, slide).alias("end"),
+        )
+        counts = (
+            _pane_counts(reports, window)
+            .withColumn("first_pane", F.explode(F.sequence(F.col("pane") - window.overlap + 1, "pane")))
+            .groupBy("failure_id", "shift_index", first_pane)
+            .agg(F.sum("cnt").alias("cnt"), bounds.alias("window"))
+        )
     return counts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -85,20 +92,29 @@ def latest_window(counts: DataFrame) -> DataFrame:
 
 def window_undercount(reports: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per failure and shift, the counts of the latest and the fullest window beside the true total."""
-    if window.size_s % window.slide_s:
-        raise ValueError("the window size must be a multiple of its slide")
+    # A fullest window can always be moved until its last pane has reports, so only those are tried.
+    ending_here = Window.partitionBy("failure_id", "shift_index").orderBy("pane").rangeBetween(1 - window.overlap, 0)
+    figures = {"latest_cnt": F.max_by("cnt", "pane"), "peak_cnt": F.max("window_cnt"), "total_cnt": F.sum("cnt")}
     return (
-        window_counts(reports, window)
-        .groupBy("failure_id", "shift_date", "shift")
-        .agg(
-            F.max_by("cnt", "window_start").alias("latest_cnt"),
-            F.max("cnt").alias("peak_cnt"),
-            floor_div(F.sum("cnt"), window.size_s // window.slide_s).alias("total_cnt"),
-        )
+        _pane_counts(reports, window)
+        .withColumn("window_cnt", F.sum("cnt").over(ending_here))
+        .groupBy("failure_id", "shift_index")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("failure_id", *calendar.shift_columns(), *figures)
         .withColumn("missed_cnt", F.col("total_cnt") - F.col("latest_cnt"))
     )
 
 
+def _pane_counts(reports: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Counts per step of the slide, with each failure's shift in one place.
+
+    Overlapping windows are then formed from a few hundred counts at a time and without a shuffle,
+    where ``F.window`` would copy every report into each of its windows.
+    """
+    pane = calendar.period_index("event_time", window.slide_s * calendar.SECOND).alias("pane")
+    return count_by(reports, "failure_id", calendar.shift_index(), pane).repartition("failure_id", "shift_index")
+
+
 def totals_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Shift totals over several sets of reports: ``<name>_cnt`` for each and ``cnt`` for all."""
     tagged = (

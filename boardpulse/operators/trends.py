@@ -47,13 +47,18 @@ def period_rollup(reports: DataFrame) -> DataFrame:
     words = reports.groupBy(
         calendar.shift_date(), calendar.shift_of(), "failure_id", F.shiftright("machine_id", 6).alias("word")
     ).agg(F.count("*").alias("cnt"), F.bit_or(bit).alias("machines"))
-    period = ["grain", "period_start"]
-    subtotals = [[*period, "word", *by] for by in (["shift", "failure_id"], ["shift"], ["failure_id"], [])]
+    group = ["grain", "period_start", "shift", "failure_id"]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word", *group).agg(F.sum("cnt").alias("cnt"), F.bit_or("machines").alias("machines"))
+
+    words = words.repartition("word").select("*", calendar.periods_of(_GRAINS))
+    # Merging after each widening keeps the rows few, and none of it moves a word to another task.
+    for subtotal in ("shift", "failure_id"):
+        words = merged(words).withColumn(subtotal, F.explode(F.array(subtotal, F.lit(None))))
     return (
-        words.select("*", calendar.periods_of(_GRAINS))
-        .groupingSets(subtotals, *subtotals[0])
-        .agg(F.sum("cnt").alias("cnt"), F.bit_or("machines").alias("machines"))
-        .groupBy(*period, "shift", "failure_id")
+        merged(words)
+        .groupBy(*group)
         .agg(F.sum("cnt").alias("cnt"), F.sum(F.bit_count("machines")).alias("machine_cnt"))
     )
 

@@ -12,8 +12,9 @@ from boardpulse.workspace import materialize
 
 TASK_EDGES = 1_000_000
 
-# A tile spans 64 by 64 cells and 256 slots, so it holds about a million nodes at the very most.
-_TILE_BITS = {"pos_x": 6, "pos_y": 6, "slot": 8}
+# A tile spans 64 by 64 cells and 64 slots, which bounds what a task holds at once.
+_TILE_BITS = 6
+_AXES = ("pos_x", "pos_y", "slot")
 _NEIGHBOURS = [step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
 
 
@@ -22,16 +23,17 @@ def touching_cells(
 ) -> DataFrame:
     """Add a ``component`` id to the nodes of components whose ``cnt`` sums to at least ``min_cnt``.
 
-    A node has a unique ``node`` id and a unique place: ``board``, ``pos_x``, ``pos_y`` and time
-    ``slot``. Two nodes touch if no coordinate differs by more than 1 and their intervals
-    ``first``..``last`` are at most ``reach`` apart. Smaller components may or may not be returned.
+    A node has a unique ``node`` id and a place that it shares with few others: ``board``, ``pos_x``,
+    ``pos_y`` and a time ``slot`` of length ``reach``. Two nodes touch if no coordinate differs by more
+    than 1 and their intervals ``first``..``last`` are at most ``reach`` apart. Smaller components may
+    or may not be returned.
 
     Each tile of space and time is labelled within a task. Nodes on a tile's far edges are copied to
     the tiles beyond, and only the small graph of those copies is left to resolve across tasks.
     """
     tiled = nodes.withColumns({"home": F.lit(True), "on_edge": F.lit(False)})
-    for axis, bits in _TILE_BITS.items():
-        own_tile, mask = F.shiftright(axis, bits), (1 << bits) - 1
+    for axis in _AXES:
+        own_tile, mask = F.shiftright(axis, _TILE_BITS), (1 << _TILE_BITS) - 1
         on_edge = F.col(axis).bitwiseAND(mask) == mask
         tiled = tiled.withColumn(f"{axis}_tile", F.explode(F.sequence(own_tile, own_tile + on_edge.cast("long"))))
         at_home = F.col(f"{axis}_tile") == own_tile
@@ -39,14 +41,14 @@ def touching_cells(
     kept = [*nodes.columns, "home", "on_edge"]
 
     def label_tiles(table: pa.Table, tile: np.ndarray) -> pa.Table:
-        root = smallest_connected(table.num_rows, *_touching_pairs(table, tile, reach))
+        root = _tile_roots(table, tile, reach)
         large = np.bincount(root, table["cnt"].to_numpy()) >= min_cnt
         may_grow = np.bincount(root, table["on_edge"].to_numpy()) > 0
         return table.select(kept).append_column("label", table["node"].take(root)).filter((large | may_grow)[root])
 
     schema = schema_with(tiled.select(kept), "label")
-    tile_key = [board, *(f"{axis}_tile" for axis in _TILE_BITS)]
-    labelled = materialize(map_groups(tiled, tile_key, list(_TILE_BITS), label_tiles, schema))
+    tile_key = [board, *(f"{axis}_tile" for axis in _AXES)]
+    labelled = materialize(map_groups(tiled, tile_key, [], label_tiles, schema))
     seams = labelled.where("on_edge").select(F.col("node").alias("a"), F.col("label").alias("b"))
     merged = connected_components(seams, task_edges).withColumnRenamed("node", "label")
     return (
@@ -111,20 +113,25 @@ def _label_small_graph(batches: Batches) -> Batches:
         yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
-def _touching_pairs(table: pa.Table, tile: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs that touch. Rows are sorted by place, so each neighbour is one binary search away."""
-    place, strides = tile, np.zeros(0, np.int64)
-    for axis, bits in _TILE_BITS.items():
-        side = (1 << bits) + 3
-        place = place * side + (table[axis].to_numpy() - (table[f"{axis}_tile"].to_numpy() << bits) + 2)
-        strides = np.append(strides * side, 1)
-    first, last = table["first"].to_numpy(), table["last"].to_numpy()
+def _tile_roots(table: pa.Table, tile: np.ndarray, reach: int) -> np.ndarray:
+    """For each row, one fixed row of those that it is connected to within its tile.
+
+    Places are packed into sorted integers, with a margin around each tile, so that every neighbour
+    is one addition and one binary search away.
+    """
+    side, packed = (1 << _TILE_BITS) + 3, tile
+    for axis in _AXES:
+        packed = packed * side + (table[axis].to_numpy() - (table[f"{axis}_tile"].to_numpy() << _TILE_BITS) + 2)
+    places, some_row, place_of_row = np.unique(packed, return_index=True, return_inverse=True)
+    first, last = table["first"].to_numpy()[some_row], table["last"].to_numpy()[some_row]
+    np.minimum.at(first, place_of_row, table["first"].to_numpy())
+    np.maximum.at(last, place_of_row, table["last"].to_numpy())
     pairs = []
-    for step in _NEIGHBOURS:
-        wanted = place + strides @ step
-        found = np.minimum(np.searchsorted(place, wanted), len(place) - 1)
-        a = np.flatnonzero(place[found] == wanted)
+    for dx, dy, later in _NEIGHBOURS:
+        wanted = places + (dx * side + dy) * side + later
+        found = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
+        a = np.flatnonzero(places[found] == wanted)
         b = found[a]
         near = (first[b] - last[a] <= reach) & (first[a] - last[b] <= reach)
         pairs.append(np.stack([a[near], b[near]]))
-    return tuple(np.concatenate(pairs, axis=1))
+    return some_row[smallest_connected(len(places), *np.concatenate(pairs, axis=1))][place_of_row]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boardpulse.functions.calendar import DAY
-from boardpulse.functions.numbers import floor_div, wide
+from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives.aggregates import count_by
 
 
@@ -42,26 +42,27 @@ def latest_at_or_before(
 ) -> DataFrame:
     """As-of join: add to each probe the ``value`` of its key's latest change at or before it.
 
-    Of simultaneous changes the one with the greatest value counts. Each block is told what was in
-    force when it began, from a window over one row per block.
+    Equal probes are merged, and counted in ``cnt``. Of simultaneous changes the one with the greatest
+    value holds. Each block is told what was in force when it began, by a window over a row per block.
     """
-    probes = probes.withColumn("block", floor_div("at", block))
-    changes = changes.select(*keys, floor_div("at", block).alias("block"), "at", F.struct("at", value).alias("change"))
+    block_no = floor_div("at", block).alias("block")
+    changes = changes.select(*keys, block_no, "at", value)
+    closing = changes.groupBy(*keys, "block").agg(F.max(F.struct("at", value)).alias("change"))
     inherited = (
-        changes.unionByName(probes.select(*keys, "block"), allowMissingColumns=True)
-        .groupBy(*keys, "block")
-        .agg(F.max("change").alias("change"))
-        .withColumn("change", F.max("change").over(preceding(Window.partitionBy(*keys).orderBy("block"))))
+        closing.unionByName(probes.select(*keys, block_no).distinct(), allowMissingColumns=True)
+        .withColumn("change", F.last("change", True).over(preceding(Window.partitionBy(*keys).orderBy("block"))))
         .where(F.col("change").isNotNull())
-        .withColumn("at", F.col("change.at"))
+        .select(*keys, "block", "change.*")
     )
-    is_probe = F.col("change").isNull()
-    timeline = Window.partitionBy(*keys, "block").orderBy("at", is_probe)
+    # Probes have no value yet, so they sort after the changes of the same instant.
+    in_order = Window.partitionBy(*keys, "block").orderBy("at", F.asc_nulls_last(value))
     return (
-        probes.unionByName(changes.unionByName(inherited), allowMissingColumns=True)
-        .withColumn(value, F.max("change").over(running(timeline))[value])
-        .where(is_probe)
-        .drop("block", "change")
+        probes.groupBy(*probes.columns)
+        .agg(F.count("*").alias("cnt"), block_no)
+        .unionByName(changes.unionByName(inherited), allowMissingColumns=True)
+        .withColumn(value, F.last(value, True).over(running(in_order)))
+        .where(F.col("cnt").isNotNull())
+        .drop("block")
     )
 
 
@@ -99,13 +100,14 @@ def count_in_spans(
         "block", F.explode(F.sequence(floor_div(start, block), floor_div(end - 1, block)))
     ).select(*dict.fromkeys([*keys, *group_by]), "block", F.inline(both_ends))
     ticks = count_by(events, *keys, "at").withColumn("block", floor_div("at", block))
-    before = F.sum("cnt").over(older_than(Window.partitionBy(*keys, "block").orderBy("at"), 0))
+    # Readings have no count, so they sort before the events of the same instant.
+    before = F.sum("cnt").over(running(Window.partitionBy(*keys, "block").orderBy("at", "cnt")))
     return (
         readings.unionByName(ticks, allowMissingColumns=True)
         .withColumn("before", F.zeroifnull(before))
         .where(F.col("sign").isNotNull())
         .groupBy(*group_by)
-        .agg(F.sum(wide("before") * F.col("sign")).cast("long").alias("cnt"))
+        .agg(F.sum(F.col("before") * F.col("sign")).alias("cnt"))
     )
 
 

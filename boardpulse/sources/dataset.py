@@ -24,7 +24,7 @@ class Dataset:
         return self.fault_parts().withColumnRenamed("rated_at", "event_time")
 
     def messages(self) -> DataFrame:
-        return self._read("report_messages", schemas.MESSAGES)
+        return self.topic().read()
 
     def topic(self) -> MessageFolder:
         """The recorded messages as a topic, so that streams read them in place."""

@@ -21,6 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def contains(self, pattern: str) -> bool:
         """Whether any entry's name matches a glob pattern."""
         return bool(self._files.globStatus(self._to_path(self._path, pattern)))

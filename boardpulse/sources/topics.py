@@ -14,6 +14,8 @@ from boardpulse.sources.files import Folder, stream_parquet
 
 _KAFKA_PREFIX = "kafka://"
 _PARTITION_BITS = 16
+# File sizes that Spark reads in just one or two tasks although they take a while to decode.
+_WORTH_SPREADING = range(1 << 20, 8 << 20)
 
 
 class Topic(Protocol):
@@ -41,10 +43,10 @@ class MessageFolder:
         return self
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, schemas.MESSAGES, self.files_per_batch)
+        return self._spread(stream_parquet(self.spark, self.path, schemas.MESSAGES, self.files_per_batch))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return self._spread(self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages under ids above all earlier ones. One publisher may write at a time."""
@@ -54,6 +56,13 @@ class MessageFolder:
             F.col("message").cast("binary").alias("payload"),
         ).write.mode("append").parquet(self.path)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Messages compress well and decode slowly, so deal a lone small file out to all cores."""
+        source = Folder(self.spark, self.path)
+        if source.is_file() and source.size() in _WORTH_SPREADING:
+            return messages.repartition(self.spark.sparkContext.defaultParallelism, "message_id")
+        return messages
+
     def _last_id(self) -> int:
         if not Folder(self.spark, self.path).exists():
             return 0

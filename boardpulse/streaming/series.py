@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardpulse.functions import calendar
 from boardpulse.functions.calendar import DAY
 from boardpulse.functions.numbers import floor_div
-from boardpulse.operators.sequences import SERIES_GAP, SERIES_KEY
+from boardpulse.operators.sequences import SERIES_GAP, SERIES_KEY, series_slots
 from boardpulse.primitives.timeline import with_session_start
 from boardpulse.schemas import TableLayout
 from boardpulse.sources.store import StoredTable
@@ -35,10 +35,7 @@ def start_series(
     """Keep a ``SERIES`` table of reports at most ``gap`` apart. Read it with ``current_series``."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        slots = batch.groupBy(*SERIES_KEY, floor_div("at", gap).alias("slot")).agg(
-            F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("cnt")
-        )
-        with cached(slots):
+        with cached(series_slots(batch, gap)) as slots:
             stored = table.read().where("NOT retired")
             if table.exists():
                 earliest = slots.agg(F.min("first")).first()[0]
