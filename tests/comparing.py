@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from pathlib import Path
 
@@ -48,6 +50,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def naive(time: dt.datetime) -> dt.datetime:
     return time.astimezone(dt.UTC).replace(tzinfo=None)
 
