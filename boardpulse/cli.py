@@ -72,7 +72,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the tables and load the catalogs."""
     data = Dataset(spark, args.data)
-    setup.create_tables(_tables(args), data.machines(), data.failures()).show(truncate=False)
+    catalogs = (data.machines(), data.failures()) if args.data else setup.starter_catalogs(spark)
+    setup.create_tables(_tables(args), *catalogs).show(truncate=False)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report one defect, stamped with the current time."""
+    submission = spark.createDataFrame([(None, args.machine, args.failure, *args.cell)], schemas.SUBMISSIONS)
+    publishing.publish_submissions(submission, open_topic(spark, args.topic))
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,17 +115,21 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold a stopped stream's table into one revision, and list the folders it no longer needs."""
+    """Fold a stopped stream's table into one revision, and list the paths that it no longer needs."""
     table = StoredTable(spark, args.table, _WATCHES[args.what][1])
     table.compact()
-    print(*table.unused_folders(), sep="\n")
+    print(*table.unused_paths(), sep="\n")
 
 
 def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print how often each failure occurred in one shift."""
     rows = serving.lookup(_statistics(spark, args).read(), args.date, args.shift)
-    for errortype, cnt in serving.chart_series(rows.orderBy("failure_id")).toLocalIterator():
-        print(f"{errortype}\t{cnt}")
+    if args.json:
+        found = serving.json_arrays(rows).first()
+        print(found.response if found else "[]")
+    else:
+        for errortype, cnt in serving.chart_series(rows.orderBy("failure_id")).toLocalIterator():
+            print(f"{errortype}\t{cnt}")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a query argument")
     options.add_argument("--output", help="new folder for the result as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show if there is no output folder")
-    command(_init, "data", "tables")
+    command(_init, "tables").add_argument("--data", help="dataset with the catalogs; default: a starter set")
+    options = command(_report, "topic")
+    options.add_argument("--machine", required=True)
+    options.add_argument("--failure", required=True)
+    options.add_argument("--cell", required=True, nargs=2, metavar=("X", "Y"))
     command(_submit, "submissions", "topic")
     options = command(_synthesize, "tables", "topic")
     options.add_argument("--days", type=int, default=5)
@@ -170,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_chart, "tables")
     options.add_argument("--date", type=dt.date.fromisoformat, required=True)
     options.add_argument("--shift", type=int, choices=SHIFTS, required=True)
+    options.add_argument("--json", action="store_true", help="print the records as a JSON array")
     command(_backfill, "archive", "tables")
     command(_replay, "archive", "topic")
     return parser
@@ -178,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
 def _query_arguments(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """``NAME=VALUE`` texts as arguments, each of the type of the query's default for it."""
     readers = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat, int: int}
-    defaults = {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
+    parameters = inspect.signature(query).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
     arguments = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:

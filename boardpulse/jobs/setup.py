@@ -17,6 +17,28 @@ TABLES = {
     "shift_statistics": schemas.STATISTICS,
 }
 
+# The catalogs that an installation starts with if it brings none of its own.
+_STARTER_MACHINES = [
+    (1, "Machine Alpha", 10, 12, None),
+    (2, "Machine Beta", 10, 12, None),
+    (3, "Machine Gamma", 10, 12, None),
+]
+_STARTER_FAILURES = [
+    (1, "Exposed copper", "Conductive copper is uncovered"),
+    (2, "Scratch", "Light surface damage"),
+    (3, "Crack", "Crack in the board"),
+    (4, "Contamination", "Flux residue found"),
+    (5, "Broken joint", "Solder joint is torn through"),
+]
+
+
+def starter_catalogs(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Three machines and five failure types to begin with."""
+    return (
+        spark.createDataFrame(_STARTER_MACHINES, schemas.MACHINES),
+        spark.createDataFrame(_STARTER_FAILURES, schemas.FAILURES),
+    )
+
 
 def open_table(spark: SparkSession, location: str | Database, name: str) -> StoredTable | DatabaseTable:
     """One of an installation's four tables, in a folder or in a database."""

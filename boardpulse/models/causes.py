@@ -95,7 +95,9 @@ def _circumstances(reports: DataFrame, machines: DataFrame, runs: DataFrame, tes
         "site": F.col("site_id"),
         **{name: F.col(name) for name in READINGS},
     }
-    pairs = (F.struct(F.lit(name).alias("dimension"), cause.cast("string").alias("cause")) for name, cause in causes.items())
+    pairs = (
+        F.struct(F.lit(name).alias("dimension"), cause.cast("string").alias("cause")) for name, cause in causes.items()
+    )
     return described.select("failure_id", "at", "cnt", F.inline(F.array(*pairs))).where("cause IS NOT NULL")
 
 

@@ -37,7 +37,8 @@ def forecast_week(reports: DataFrame, start: dt.date) -> DataFrame:
     weeks_seen = floor_div(index - F.col("plant.since"), _WEEK)
     faded_weeks = (1 - F.pow(0.5, weeks_seen / HALF_LIFE_WEEKS)) / (1 - 0.5 ** (1 / HALF_LIFE_WEEKS))
     # A shift of the week that the history doesn't cover yet gets the mean of those it does.
-    plant_rate = F.coalesce(F.try_divide("slot_faded", faded_weeks), F.col("plant.faded") / (first - F.col("plant.since")))
+    mean_rate = F.col("plant.faded") / (first - F.col("plant.since"))
+    plant_rate = F.coalesce(F.try_divide("slot_faded", faded_weeks), mean_rate)
     return (
         machines.where("faded IS NOT NULL")
         .withColumn("plant", plant)

@@ -57,7 +57,8 @@ def _fit(training: DataFrame) -> Column:
     features = _features(training)
     examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _features(training: DataFrame) -> list[Column]:

@@ -11,45 +11,65 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
 from boardpulse.functions.grid import CELL, SPOT
+from boardpulse.functions.numbers import ColumnOrName, as_column
 from boardpulse.primitives.aggregates import count_by
+from boardpulse.primitives.joins import lookup_join
+from boardpulse.workspace import materialize
 
 # The machine's mix weighs as much as this many reports at the cell itself.
 PRIOR_REPORTS = 6
 
 
 def suggest_failures(reports: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Learn from the reports before ``cutoff``, and give each later one a ``suggested_id`` and its ``confidence``."""
+    """Learn from the reports before ``cutoff``; give each later one a ``suggested_id`` and its ``confidence``."""
     is_past = F.col("event_time") < calendar.start_of(cutoff)
-    spots = count_by(reports.where(is_past), *SPOT)
-    cnt, share, machine = F.col("cnt"), F.col("share"), Window.partitionBy("machine_id")
-    mixes = (
-        spots.groupBy("machine_id", "failure_id")
-        .agg(F.sum(cnt).alias("cnt"))
-        .withColumn("share", cnt / F.sum(cnt).over(machine))
-        .withColumn("usual", _best(share).over(machine))
+    past, later = reports.where(is_past), reports.where(~is_past)
+    mixes = materialize(_machine_mixes(past))
+    by_cell = materialize(_cell_guesses(past, mixes))
+    by_machine = mixes.where("failure_id = usual.failure_id").select("machine_id", "usual")
+    overall = mixes.groupBy("failure_id").agg(F.sum("cnt").alias("cnt")).agg(_share(_best("cnt"), F.sum("cnt")))
+
+    guessed = lookup_join(later, by_cell, ["machine_id", *CELL], spread_by="report_id")
+    guessed = lookup_join(guessed, by_machine, ["machine_id"], spread_by="report_id")
+    return (
+        guessed.withColumn("guess", F.coalesce("local", "usual", overall.scalar()))
+        .where("guess.failure_id IS NOT NULL")
+        .select(
+            "report_id",
+            "failure_id",
+            F.col("guess.failure_id").alias("suggested_id"),
+            F.col("guess.weight").alias("confidence"),
+        )
     )
-    # Of the failures never seen at a cell only the machine's usual one can win, so no other needs a row.
-    usual = F.struct((F.col("usual.weight") * PRIOR_REPORTS).alias("weight"), "usual.failure_id")
-    cells = (
-        spots.join(mixes.drop("cnt"), ["machine_id", "failure_id"])
-        .groupBy("machine_id", *CELL)
-        .agg(_per(F.greatest(_best(cnt + share * PRIOR_REPORTS), F.max(usual)), F.sum(cnt) + PRIOR_REPORTS).alias("local"))
+
+
+def _machine_mixes(past: DataFrame) -> DataFrame:
+    """Each failure's ``share`` of a machine's reports, beside the machine's ``usual`` guess."""
+    machine = Window.partitionBy("machine_id")
+    return (
+        count_by(past, "machine_id", "failure_id")
+        .withColumn("share", F.col("cnt") / F.sum("cnt").over(machine))
+        .withColumn("usual", _best("share").over(machine))
     )
-    machines = mixes.where("failure_id = usual.failure_id").select("machine_id", "usual")
-    anywhere = mixes.groupBy("failure_id").agg(F.sum(cnt).alias("cnt")).agg(_per(_best(cnt), F.sum(cnt))).scalar()
+
+
+def _cell_guesses(past: DataFrame, mixes: DataFrame) -> DataFrame:
+    """The ``local`` guess for each cell with reports."""
+    seen_here = _best(F.col("cnt") + F.col("share") * PRIOR_REPORTS)
+    # Of the failures never seen at a cell only the machine's usual one can win, so no other needs a row.
+    usual = F.max(F.col("usual").withField("weight", F.col("usual.weight") * PRIOR_REPORTS))
     return (
-        reports.where(~is_past)
-        .join(cells, ["machine_id", *CELL], "left")
-        .join(machines, "machine_id", "left")
-        .withColumn("guess", F.coalesce("local", "usual", anywhere))
-        .where("guess.failure_id IS NOT NULL")
-        .select("report_id", "failure_id", F.col("guess.failure_id").alias("suggested_id"), F.col("guess.weight").alias("confidence"))
+        count_by(past, *SPOT)
+        .join(mixes.drop("cnt"), ["machine_id", "failure_id"])
+        .groupBy("machine_id", *CELL)
+        .agg(_share(F.greatest(seen_here, usual), F.sum("cnt") + PRIOR_REPORTS).alias("local"))
     )
 
 
-def _best(weight: Column) -> Column:
-    return F.max(F.struct(weight.cast("double").alias("weight"), "failure_id"))
+def _best(weight: ColumnOrName) -> Column:
+    """Aggregate: a guess, which is the highest ``weight`` with its ``failure_id``."""
+    return F.max(F.struct(as_column(weight).cast("double").alias("weight"), "failure_id"))
 
 
-def _per(guess: Column, total: Column) -> Column:
+def _share(guess: Column, total: Column) -> Column:
     return guess.withField("weight", guess["weight"] / total)

@@ -61,16 +61,15 @@ def agreement(tests: DataFrame, reports: DataFrame, horizon: int = 30 * MINUTE)
     They match on the same machine, at most one cell apart, with the report up to ``horizon`` later.
     Tests after the last report are left out, as nobody could have confirmed them yet.
     """
-    reported = reports.select(*SPOT, calendar.instant())
+    reported = count_by(reports, *SPOT, calendar.instant())
     found = count_by(findings(tests), *SPOT, calendar.instant())
-    found = materialize(found.where(F.col("at") <= reported.agg(F.max("at")).scalar()))
+    found = materialize(found.where(F.col("at") <= reports.agg(F.max(calendar.instant())).scalar()))
 
     def backwards(rows: DataFrame) -> DataFrame:
         return rows.withColumn("at", -F.col("at"))
 
     # Only announced reports can confirm a finding, so the whole history goes through just one join.
-    announced = backwards(_followed_nearby(backwards(reported), backwards(found), horizon))
-    announced = materialize(count_by(announced, *SPOT, "at"))
+    announced = materialize(backwards(_followed_nearby(backwards(reported), backwards(found), horizon)))
     parts = {
         "finding_cnt": found,
         "confirmed_cnt": _followed_nearby(found, announced, horizon),

@@ -84,7 +84,8 @@ def failure_lift(reports: DataFrame, min_cnt: int = 10, min_lift: int = 2) -> Da
         .join(failures, "failure_id")
         .withColumn("others_cnt", overall(counts)["total"] - own)
         .where((others > 0) & (wide(cnt) * others >= wide(elsewhere) * own * min_lift))
-        .select("machine_id", "failure_id", cnt, (cnt / own).alias("own_share"), (elsewhere / others).alias("other_share"))
+        .withColumns({"own_share": cnt / own, "other_share": elsewhere / others})
+        .select("machine_id", "failure_id", "cnt", "own_share", "other_share")
         .withColumn("lift", F.try_divide("own_share", "other_share"))
     )
 

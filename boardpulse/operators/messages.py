@@ -12,7 +12,7 @@ from boardpulse.primitives.aggregates import all_present
 from boardpulse.primitives.joins import lookup_join
 
 # Message fields with the form fields that they are read from.
-_FORM_FIELDS = {"machine": "id_machine", "failure": "id_failure", "posx": "pos_x", "posy": "pos_y"}
+FORM_FIELDS = {"machine": "id_machine", "failure": "id_failure", "posx": "pos_x", "posy": "pos_y"}
 
 
 def stamp(submissions: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def submission_messages(submissions: DataFrame) -> DataFrame:
 
     members = [
         F.when(F.col(column).isNotNull(), member(field, leading_integer(column)))
-        for field, column in _FORM_FIELDS.items()
+        for field, column in FORM_FIELDS.items()
     ]
     body = F.concat_ws(",", *members, member("timestamp", F.unix_seconds("received_at")))
     return submissions.select(F.concat(F.lit("{"), body, F.lit("}")).alias("message"))

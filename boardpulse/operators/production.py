@@ -77,7 +77,8 @@ def defect_rates(reports: DataFrame, runs: DataFrame) -> DataFrame:
     start, end, shift_start = F.col("start"), F.col("end"), F.col("shift_index") * SHIFT
     first = F.greatest(start, F.col("days.first") * DAY)
     last = F.least(end, (F.col("days.last") + 1) * DAY) - 1
-    shifts = F.when(F.col("days.first").isNotNull() & (first <= last), F.sequence(floor_div(first, SHIFT), floor_div(last, SHIFT)))
+    in_period = F.col("days.first").isNotNull() & (first <= last)
+    shifts = F.when(in_period, F.sequence(floor_div(first, SHIFT), floor_div(last, SHIFT)))
     overlap = F.least(end, shift_start + SHIFT) - F.greatest(start, shift_start)
     made = (
         closed_runs(runs.where("boards_made > 0"))
@@ -97,10 +98,11 @@ def defect_rates(reports: DataFrame, runs: DataFrame) -> DataFrame:
 def changeover_effect(reports: DataFrame, runs: DataFrame, hours: int = 8) -> DataFrame:
     """Per board type, the reports per hour in each of the first hours of its runs."""
     start, end = F.col("start"), F.col("end")
+    last_hour = F.least(floor_div(end - start - 1, HOUR), F.lit(hours - 1))
     slot_start = start + F.col("run_hour") * HOUR
     slots = (
         observed_runs(runs, reports)
-        .withColumn("run_hour", F.explode(F.sequence(F.lit(0), F.least(floor_div(end - start - 1, HOUR), F.lit(hours - 1)))))
+        .withColumn("run_hour", F.explode(F.sequence(F.lit(0), last_hour)))
         .withColumns({"start": slot_start, "end": F.least(slot_start + HOUR, end)})
     )
     keys = ["board_type", "run_hour"]

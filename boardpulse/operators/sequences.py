@@ -12,20 +12,21 @@ from boardpulse.primitives.aggregates import count_by
 from boardpulse.primitives.chains import number_chains
 from boardpulse.primitives.components import touching_cells
 
+REPEAT_GAP = 5 * SECOND
 SERIES_KEY = ("machine_id", "failure_id")
 SERIES_GAP = 10 * MINUTE
 
 _RANKS_PER_BUCKET = 32
 
 
-def repeats(reports: DataFrame, gap: int = 5 * SECOND) -> DataFrame:
+def repeats(reports: DataFrame, gap: int = REPEAT_GAP) -> DataFrame:
     """Reports that follow an equal one within ``gap``, each with the report that began its chain."""
     clicks = reports.select(*SPOT, calendar.instant(), F.col("report_id").alias("id"))
     return number_chains(clicks, SPOT, gap).toDF("report_id", "first_report_id", "repeat_no")
 
 
 def series_slots(instants: DataFrame, gap: int) -> DataFrame:
-    """Reports reduced to one piece per machine, failure and ``slot`` of length ``gap``. A piece never spans two series."""
+    """One piece per machine, failure and ``slot`` of length ``gap``. Its reports are all in the same series."""
     return instants.groupBy(*SERIES_KEY, floor_div("at", gap).alias("slot")).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("cnt")
     )
@@ -34,8 +35,8 @@ def series_slots(instants: DataFrame, gap: int) -> DataFrame:
 def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataFrame:
     """Spells in which a machine reports one failure again and again, never more than ``gap`` apart.
 
-    Spells are found from time slots alone. Only the long ones then fetch their reports, slot by
-    slot, to count the distinct cells.
+    Spells are found from time slots alone. Only the long ones then fetch their cells, slot by
+    slot, to count the distinct ones.
     """
     instants = reports.select(*SPOT, calendar.instant())
     spells = (
@@ -47,7 +48,8 @@ def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataF
     )
     extent = (F.timestamp_micros("session_start").alias("first_at"), F.timestamp_micros("last").alias("last_at"))
     return (
-        instants.withColumn("slot", floor_div("at", gap))
+        instants.select(*SPOT, floor_div("at", gap).alias("slot"))
+        .distinct()
         .join(spells, [*SERIES_KEY, "slot"])
         .groupBy(*SERIES_KEY, *extent, "cnt")
         .agg(F.count_distinct(*CELL).alias("cell_cnt"))

@@ -43,12 +43,16 @@ def answer_lookups(requests: DataFrame, statistics: DataFrame) -> DataFrame:
     return records(_parse_requests(requests).join(statistics, _SHIFT), "request_id")
 
 
+def json_arrays(statistics: DataFrame) -> DataFrame:
+    """Each shift's records as one JSON array ``response``, in order of failure id."""
+    rendered = F.to_json(F.sort_array(F.collect_list(F.struct(*_record_fields()))))
+    return statistics.groupBy(*_SHIFT).agg(rendered.alias("response"))
+
+
 def respond(requests: DataFrame, statistics: DataFrame) -> DataFrame:
     """A ``status`` and a JSON array ``response`` per request. Each shift is rendered only once."""
-    rendered = F.to_json(F.sort_array(F.collect_list(F.struct(*_record_fields()))))
-    responses = statistics.groupBy(*_SHIFT).agg(rendered.alias("response"))
     valid, response = F.col("shift_date").isNotNull() & F.col("shift").isNotNull(), F.col("response")
-    return lookup_join(_parse_requests(requests), responses, _SHIFT, spread_by="request_id").select(
+    return lookup_join(_parse_requests(requests), json_arrays(statistics), _SHIFT, spread_by="request_id").select(
         "request_id",
         F.when(~valid, "invalid").when(response.isNull(), "no_match").otherwise("ok").alias("status"),
         F.when(valid, F.coalesce(response, F.lit("[]"))).alias("response"),

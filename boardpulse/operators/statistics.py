@@ -61,7 +61,8 @@ def window_counts(reports: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) ->
     """
     if reports.isStreaming:
         windows = F.window("event_time", f"{window.size_s} seconds", f"{window.slide_s} seconds")
-        counts = countable(reports).groupBy(windows, calendar.shift_index(), "failure_id").agg(F.count("*").alias("cnt"))
+        groups = countable(reports).groupBy(windows, calendar.shift_index(), "failure_id")
+        counts = groups.agg(F.count("*").alias("cnt"))
     else:
         first_pane, slide = F.col("first_pane"), window.slide_s * calendar.SECOND
         bounds = F.struct(

@@ -20,6 +20,7 @@ from boardpulse.plans import (
     models,
     positions,
     production,
+    quality,
     sequences,
     shifts,
     trends,
@@ -31,6 +32,7 @@ AREAS = (
     catalogs,
     intake,
     upkeep,
+    quality,
     live_statistics,
     live_machines,
     trends,

@@ -14,7 +14,8 @@ from boardpulse.workspace import new_workspace
 def machine_shift_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals per machine and shift, with the machine's name and the reports off its grid."""
     data, (table, checkpoint) = Dataset(spark, data_dir), _new_output(spark, machines.MACHINE_TOTALS)
-    machines.start_machine_totals(data.topic(), data.machines(), table, checkpoint, LOSSLESS_CATCH_UP).awaitTermination()
+    stream = machines.start_machine_totals(data.topic(), data.machines(), table, checkpoint, LOSSLESS_CATCH_UP)
+    stream.awaitTermination()
     return table.read()
 
 
@@ -90,7 +91,8 @@ bursts AS MATERIALIZED (
 raised AS (
     (SELECT DISTINCT ON (machine_id) * FROM bursts ORDER BY alert_at, message_id)
     UNION ALL
-    SELECT b.* FROM raised r JOIN bursts b ON b.machine_id = r.machine_id AND b.alert_at >= r.alert_at + INTERVAL 30 MINUTE
+    SELECT b.* FROM raised r
+    JOIN bursts b ON b.machine_id = r.machine_id AND b.alert_at >= r.alert_at + INTERVAL 30 MINUTE
     QUALIFY row_number() OVER (PARTITION BY b.machine_id ORDER BY b.alert_at, b.message_id) = 1
 )
 SELECT * FROM raised

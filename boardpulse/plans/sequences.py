@@ -100,7 +100,9 @@ def failure_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_COMBINATIONS_SQL = f"""
 WITH RECURSIVE {sql.REPORTS},
-members AS (SELECT DISTINCT dense_rank() OVER (ORDER BY machine_id, shift_date, shift) AS basket, failure_id FROM reports),
+members AS (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY machine_id, shift_date, shift) AS basket, failure_id FROM reports
+),
 items AS (SELECT *, max(basket) OVER () AS total, count(*) OVER (PARTITION BY failure_id) / total AS own FROM members),
 sets AS (
     SELECT basket, total, [failure_id] AS ids, own AS by_chance FROM items

@@ -85,8 +85,8 @@ archived AS (
     SELECT CASE WHEN regexp_full_match(f[1], '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}}Z')
                 THEN TRY_CAST(f[1][:23] AS TIMESTAMP) END AS event_time,
            {_csv_integer(2)} AS machine_id, {_csv_integer(3)} AS failure_id, {_csv_integer(4)} AS pos_x,
-           {_csv_integer(5)} AS pos_y, {_csv_integer(6)} AS epoch_s, {SHIFT_COLUMNS}
-    FROM (SELECT string_split(csv_line, ',') AS f FROM archive_lines)
+           {_csv_integer(5)} AS pos_y, {_csv_integer(6)} AS epoch_s, {SHIFT_COLUMNS}, file_name
+    FROM (SELECT file_name, string_split(csv_line, ',') AS f FROM archive_lines)
     WHERE len(f) = 6
 )"""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import constant
 from boardpulse.primitives.timeline import running
+from boardpulse.workspace import materialize
 
 SLICE_ROWS = 2_000_000
 
@@ -26,31 +27,36 @@ def number_chains(rows: DataFrame, keys: Sequence[str], gap: int, slice_rows: in
     earlier. Gives the ``id``, the ``chain_id`` of the row that began the chain, and the ``place`` from 1.
     """
     cuts = _cut_points(rows, slice_rows)
-    single = _with_slice(rows, cuts).withColumns({"last": F.col("at"), "size": F.lit(1)})
-    local = _link(single, [*keys, "slice"], gap)
-    if not cuts:
-        return local.where("place > 0").select("id", "chain_id", "place")
-
     cut_times, _ = _cut_columns(cuts)
-    near_start = F.col("chain_at") - gap <= F.get(cut_times, F.col("slice") - 1)
-    near_end = F.col("at") + gap >= F.get(cut_times, F.col("slice"))
-    pieces = local.where(F.col("ends_chain") & (near_start | near_end)).select(
-        *keys, F.col("chain_id").alias("id"), F.col("chain_at").alias("at"), "last", (F.col("place") + 1).alias("size")
+    at, in_order = F.col("at"), Window.partitionBy(*keys, "slice").orderBy("at", "id")
+    opening_ends = F.get(cut_times, F.col("slice") - 1) + gap
+    near_end = at >= F.get(cut_times, F.col("slice")) - gap
+    has_neighbour = (at - F.lag(at).over(in_order) <= gap) | (F.lead(at).over(in_order) - at <= gap)
+    # Most rows stand alone, and leave here before the costlier numbering.
+    linkable = (
+        _with_slice(rows, cuts)
+        .withColumn("linkable", has_neighbour | (at <= opening_ends) | near_end)
+        .where("linkable")
+        .withColumns({"last": at, "size": F.lit(1)})
     )
+    local = _link(linkable, [*keys, "slice"], gap)
+    if cuts:
+        local = materialize(local)
+        at_cut = F.col("ends_chain") & ((F.col("chain_at") <= opening_ends) | near_end)
+        local = _join_up(local, local.where(at_cut), keys, gap)
+    return local.where("place > 0").select("id", "chain_id", "place")
+
+
+def _join_up(rows: DataFrame, chain_ends: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Renumber the chains that continue one from an earlier slice. A key has at most two candidates per slice."""
+    pieces = chain_ends.withColumns({"id": F.col("chain_id"), "at": F.col("chain_at"), "size": F.col("place") + 1})
     continued = (
         _link(pieces, keys, gap)
         .where("place > 0")
         .select(F.col("id").alias("chain_id"), F.col("chain_id").alias("origin"), F.col("place").alias("offset"))
     )
-    return (
-        local.where((F.col("place") > 0) | near_start)
-        .join(continued, "chain_id", "left")
-        .select(
-            "id",
-            F.coalesce("origin", "chain_id").alias("chain_id"),
-            (F.col("place") + F.zeroifnull("offset")).alias("place"),
-        )
-        .where("place > 0")
+    return rows.join(continued, "chain_id", "left").withColumns(
+        {"chain_id": F.coalesce("origin", "chain_id"), "place": F.col("place") + F.zeroifnull("offset")}
     )
 
 

@@ -17,6 +17,8 @@ _RESTARTS = 10
 _MAX_PASSES = 30
 # Centres count as settled when they move less than this share of the distance between the closest two.
 _SETTLED = 0.002
+# Later digits of a distance would depend on the order of additions.
+_DIGITS = 12
 
 
 def k_means(vectors: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -56,20 +58,22 @@ def _entries(assigned: DataFrame) -> DataFrame:
 def _means(assigned: DataFrame) -> DataFrame:
     sums = _entries(assigned).groupBy("centre", "feature").agg(_exact_sum(F.col("weight")).alias("weight"))
     mean = F.col("weight").cast("double") / F.col("cnt")
-    return sums.join(F.broadcast(count_by(assigned, "centre")), "centre").select("centre", "feature", mean.alias("mean"))
+    sizes = F.broadcast(count_by(assigned, "centre"))
+    return sums.join(sizes, "centre").select("centre", "feature", mean.alias("mean"))
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """The squared distance is the mean's squared length, corrected for the features that a vector has."""
     means, mean = _means(assigned), F.col("mean")
     lengths = means.groupBy("centre").agg(_exact_sum(mean * mean).alias("whole"))
+    distance = F.sqrt(F.col("whole") - F.col("covered") + F.col("present"))
     return (
         _entries(assigned)
         .join(means, ["centre", "feature"])
         .groupBy("id", "centre")
         .agg(F.sum((F.col("weight") - mean) ** 2).alias("present"), _exact_sum(mean * mean).alias("covered"))
         .join(F.broadcast(lengths), "centre")
-        .select("id", "centre", F.round(F.sqrt(F.col("whole") - F.col("covered") + F.col("present")), 12).alias("distance"))
+        .select("id", "centre", F.round(distance, _DIGITS).alias("distance"))
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 << 20
 
@@ -34,12 +35,18 @@ def lookup_join(
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in memory: a word per row and field, plus the bytes of their texts."""
-    size = F.lit(8 * (len(rows.columns) + 1))
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    """The size of rows of plain values and structs in memory: a word per value, plus the bytes of texts."""
+    return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + 8
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError("catalogs with lists or maps can't be measured")
+    return F.lit(8)
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ is skipped only if it provably doesn't matter.
 import itertools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ _MIN_CELLS, _MAX_CELLS = 16, 2048
 _SAMPLES_PER_CELL = 16
 _QUERIES_AT_ONCE = 2048
 
+_VISITS = "id long, features array<long>, weights array<double>, to_beat double, shard long, visitor boolean"
+_MATCHES = "id long, neighbour long, similarity double"
+
 
 def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """For vectors of length 1, give each ``id`` a ``neighbour`` and its true ``similarity`` per ``place`` up to ``k``.
@@ -34,95 +38,116 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, shard_rows:
     """
     total = vectors.count()
     if total < 2:
-        none = F.lit(None).cast("long")
-        columns = {"place": none, "neighbour": none, "similarity": none.cast("double")}
-        return vectors.select("id").limit(0).withColumns(columns)
+        matches = vectors.sparkSession.createDataFrame([], _MATCHES)
+    else:
+        search = _Search(*_lay_out(vectors, total, shard_rows), k, tolerance)
+        homes = _with_shard(with_nearest_centre(vectors.select("id", "features", "weights"), search.centres), search)
+        visits = map_batches(_gathered(homes, "id"), search.plan_visits, _VISITS)
+        matches = map_batches(_gathered(visits, "visitor", "id"), search.answer_visits, _MATCHES)
+    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
+    ranked = matches.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
+    return ranked.select("id", F.col("place").cast("long"), "neighbour", "similarity")
+
+
+def _lay_out(vectors: DataFrame, total: int, shard_rows: int) -> tuple[Centres, np.ndarray]:
+    """From a bounded sample, the centres of the cells and how many shards each cell needs."""
     cells = min(max(total // shard_rows, _MIN_CELLS), math.isqrt(total), _MAX_CELLS)
     sample = sample_of(vectors, total, cells * _SAMPLES_PER_CELL)
     centres = Centres.fit(sample, cells)
-    shares = np.bincount(centres.remoteness(sample).argmin(axis=1), minlength=len(centres.points)) / sample.num_rows
-    shards = (shares * total // shard_rows).astype(np.int64) + 1
-    first_shard = np.cumsum(shards) - shards
-
-    def plan_visits(batches: Batches) -> Batches:
-        separation = centres.separation()
-        for home, parts in _by_shard(batches):
-            members = pa.Table.from_batches(parts)
-            floor = np.concatenate([best[:, -1] for _, _, best in _search(members, members.to_batches(), k)])
-            radius = np.sqrt(2 * np.clip(1 - floor - tolerance, 0, 2))[:, None]
-            remoteness, cell = centres.remoteness(members), members["centre"][0].as_py()
-            # The left side over twice the separation is the distance to the plane between two centres.
-            row, other = np.nonzero((remoteness - remoteness[:, [cell]] <= 2 * separation[cell] * radius) & (radius > 0))
-            row, shard = np.repeat(row, shards[other]), _ranges(first_shard[other], shards[other])
-            row = np.append(np.arange(members.num_rows), row[shard != home])
-            shard = np.append(np.full(members.num_rows, home), shard[shard != home])
-            for start in range(0, len(row), _QUERIES_AT_ONCE):
-                part = slice(start, start + _QUERIES_AT_ONCE)
-                visits = {name: members[name].take(row[part]) for name in ("id", "features", "weights")}
-                visits |= {"floor": floor[row[part]], "shard": shard[part], "visitor": shard[part] != home}
-                yield from pa.table(visits).to_batches()
+    sampled = np.bincount(centres.remoteness(sample).argmin(axis=1), minlength=len(centres.points))
+    return centres, sampled * total // (sample.num_rows * shard_rows) + 1
 
-    def answer_visits(batches: Batches) -> Batches:
-        for _, parts in _by_shard(batches):
-            for visiting, rows in itertools.groupby(_split(parts, "visitor"), lambda part: part["visitor"][0].as_py()):
-                if not visiting:
-                    members = pa.Table.from_batches(rows)
-                    rows = members.to_batches()
-                for queries, nearest, best in _search(members, rows, k):
-                    bar = queries["floor"].to_numpy()[:, None] if visiting else -np.inf
-                    row, place = np.nonzero(best > bar)
-                    found = {"id": queries["id"].take(row), "neighbour": members["id"].to_numpy()[nearest[row, place]]}
-                    yield pa.record_batch({**found, "similarity": np.minimum(best[row, place], 1)})
 
+def _with_shard(vectors: DataFrame, search: "_Search") -> DataFrame:
     cell = F.col("centre").cast("int")
-    shard = F.get(constant(first_shard.tolist(), "array<long>"), cell) + F.pmod(
-        F.hash("id"), F.get(constant(shards.tolist(), "array<long>"), cell)
-    )
-    homes = with_nearest_centre(vectors.select("id", "features", "weights"), centres).withColumn("shard", shard)
-    visits = map_batches(
-        homes.repartition("shard").sortWithinPartitions("shard", "id"),
-        plan_visits,
-        "id long, features array<long>, weights array<double>, floor double, shard long, visitor boolean",
-    )
-    found = map_batches(
-        visits.repartition("shard").sortWithinPartitions("shard", "visitor", "id"),
-        answer_visits,
-        "id long, neighbour long, similarity double",
-    )
-    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    ranked = found.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
-    return ranked.select("id", F.col("place").cast("long"), "neighbour", "similarity")
+    first = F.get(constant(search.first_shard.tolist(), "array<long>"), cell)
+    count = F.get(constant(search.shards.tolist(), "array<long>"), cell)
+    return vectors.withColumn("shard", first + F.pmod(F.hash("id"), count))
 
 
-def _search(members: pa.Table, queries: Batches, k: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For chunks of queries, the rows and similarities of the ``k`` best other members; -inf pads."""
-    axes = np.unique(pc.list_flatten(members["features"]).to_numpy())
-    matrix, ids = densify(members, axes), members["id"].to_numpy()
-    for batch in queries:
-        for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
-            chunk = batch.slice(start, _QUERIES_AT_ONCE)
-            similarity = densify(chunk, axes) @ matrix.T
-            similarity[chunk["id"].to_numpy()[:, None] == ids] = -np.inf
-            rows = np.arange(chunk.num_rows)
-            nearest, best = np.zeros((len(rows), k), np.int64), np.zeros((len(rows), k))
-            for place in range(k):
-                nearest[:, place] = similarity.argmax(axis=1)
-                best[:, place] = similarity[rows, nearest[:, place]]
-                similarity[rows, nearest[:, place]] = -np.inf
-            yield chunk, nearest, best
+def _gathered(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition("shard").sortWithinPartitions("shard", *order)
 
 
-def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    return itertools.groupby(_split(batches, "shard"), lambda part: part["shard"][0].as_py())
+@dataclass(frozen=True)
+class _Search:
+    """The two steps that run inside tasks. ``shards`` holds the number of shards of each cell."""
 
+    centres: Centres
+    shards: np.ndarray
+    k: int
+    tolerance: float
 
-def _split(batches: Batches, column: str) -> Batches:
-    """Cut sorted batches wherever the column changes."""
-    for batch in batches:
-        for start, end in itertools.pairwise([*np.flatnonzero(group_starts(batch, [column])), batch.num_rows]):
-            yield batch.slice(start, end - start)
+    @property
+    def first_shard(self) -> np.ndarray:
+        return np.cumsum(self.shards) - self.shards
 
+    def plan_visits(self, homes: Batches) -> Batches:
+        """Address each vector to its own shard, and as a visitor to every shard that may hold better matches."""
+        separation = self.centres.separation()
+        for home, parts in _runs_of(homes, "shard"):
+            members = pa.Table.from_batches(parts)
+            to_beat = np.concatenate([best[:, -1] for _, _, best in self._best(members, members.to_batches())])
+            row, shard = self._promising(members, to_beat, separation)
+            away = shard != home
+            row = np.append(np.arange(members.num_rows), row[away])
+            shard = np.append(np.full(members.num_rows, home), shard[away])
+            for start in range(0, len(row), _QUERIES_AT_ONCE):
+                part = slice(start, start + _QUERIES_AT_ONCE)
+                visits = {name: members[name].take(row[part]) for name in ("id", "features", "weights")}
+                visits |= {"to_beat": to_beat[row[part]], "shard": shard[part], "visitor": shard[part] != home}
+                yield from pa.table(visits).to_batches()
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges of the given starts and lengths, one after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    def answer_visits(self, visits: Batches) -> Batches:
+        """Match everything addressed to a shard with its members. Members come first; visitors stream past."""
+        for _, parts in _runs_of(visits, "shard"):
+            for visiting, queries in _runs_of(parts, "visitor"):
+                if not visiting:
+                    members = pa.Table.from_batches(queries)
+                    queries, member_ids = members.to_batches(), members["id"].to_numpy()
+                for chunk, nearest, best in self._best(members, queries):
+                    row, place = np.nonzero(best > (chunk["to_beat"].to_numpy()[:, None] if visiting else -np.inf))
+                    columns = [chunk["id"].take(row), member_ids[nearest[row, place]], np.minimum(best[row, place], 1)]
+                    yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
+
+    def _promising(self, members: pa.Table, to_beat: np.ndarray, separation: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of a member's row and a shard whose cell is within reach of a clearly better match."""
+        reach = np.sqrt(2 * np.clip(1 - to_beat - self.tolerance, 0, 2))[:, None]
+        remoteness, own = self.centres.remoteness(members), members["centre"][0].as_py()
+        # The difference in remoteness over twice the separation is the distance to the border with a cell.
+        row, cell = np.nonzero((remoteness - remoteness[:, [own]] <= 2 * separation[own] * reach) & (reach > 0))
+        counts = self.shards[cell]
+        within_cell = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(row, counts), np.repeat(self.first_shard[cell], counts) + within_cell
+
+    def _best(self, members: pa.Table, queries: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Chunks of queries with the rows and similarities of their ``k`` best other members; -inf pads."""
+        axes = np.unique(pc.list_flatten(members["features"]).to_numpy())
+        matrix, ids = densify(members, axes), members["id"].to_numpy()
+        for batch in queries:
+            for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
+                chunk = batch.slice(start, _QUERIES_AT_ONCE)
+                similarity = densify(chunk, axes) @ matrix.T
+                similarity[chunk["id"].to_numpy()[:, None] == ids] = -np.inf
+                yield chunk, *_take_largest(similarity, self.k)
+
+
+def _take_largest(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``k`` largest entries, which are struck out of the matrix."""
+    rows = np.arange(len(matrix))
+    columns, values = np.zeros((len(rows), k), np.int64), np.zeros((len(rows), k))
+    for place in range(k):
+        columns[:, place] = matrix.argmax(axis=1)
+        values[:, place] = matrix[rows, columns[:, place]]
+        matrix[rows, columns[:, place]] = -np.inf
+    return columns, values
+
+
+def _runs_of(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of a sorted column with its rows, without holding them all at once."""
+    parts = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in itertools.pairwise([*np.flatnonzero(group_starts(batch, [column])), batch.num_rows])
+    )
+    return itertools.groupby(parts, lambda part: part[column][0].as_py())

@@ -120,4 +120,5 @@ def with_session_start(pieces: DataFrame, keys: Sequence[str], gap: int) -> Data
     in_order = Window.partitionBy(*keys).orderBy("first")
     reach = F.max("last").over(preceding(in_order))
     opening = F.when(reach.isNull() | (F.col("first") - reach > gap), F.col("first"))
-    return pieces.withColumn("session_start", opening).withColumn("session_start", F.max("session_start").over(in_order))
+    marked = pieces.withColumn("opening", opening)
+    return marked.withColumn("session_start", F.max("opening").over(in_order)).drop("opening")

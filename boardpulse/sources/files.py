@@ -7,7 +7,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,7 +34,10 @@ class Folder:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Fetching the listing as one text takes one call into the JVM instead of several per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create(self) -> None:
         if not self.exists():

@@ -1,10 +1,9 @@
 """Parquet tables that jobs can upsert into, append to and replace without ever losing rows.
 
 Overwriting plain Parquet is not atomic, and a crash halfway takes stored rows with it. So every
-write goes to a new ``revision=N`` folder and counts only once its marker is in ``_commits``.
-Readers take the revisions since the last full one and keep each key's newest row. A write costs as
-much as its own rows, whatever the table's size, and nothing stored is changed or removed. One job
-may write to a table at a time.
+write goes to a new ``revision=N`` folder and counts only once its marker is in ``_commits``, and
+readers keep each key's newest row. A write costs as much as its own rows, whatever the table's size,
+and nothing stored is changed or removed. One job may write to a table at a time.
 """
 
 from typing import NamedTuple, Protocol
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from boardpulse.schemas import TableLayout
 from boardpulse.sources.files import Folder
 
-# An unpartitioned keyed table is small, so it is folded into one revision when it has this many.
-_COMPACT_AFTER = 100
+# A stream writes a revision per batch. This many of the same level are folded into one of the next.
+_FOLD_AT = 32
 
 
 class KeyedTable(Protocol):
@@ -39,15 +38,22 @@ def no_rows(spark: SparkSession, layout: TableLayout) -> DataFrame:
 
 
 class _Commit(NamedTuple):
+    """A finished ``revision``. It stands in for all revisions from ``since`` up to itself."""
+
     revision: int
-    kind: str
+    since: int
+    level: int
     label: str
 
+    @property
+    def marker(self) -> str:
+        return "-".join(map(str, self))
+
 
 class StoredTable:
     """A table under ``path``. It reads as empty until something is written.
 
-    A write may carry a ``label``; if the latest labelled write has the same one, it is skipped.
+    A write may carry a ``label``; if the write before it had the same one, it is skipped.
     Streams label writes with their batch, which makes a repeated batch harmless.
     """
 
@@ -61,20 +67,11 @@ class StoredTable:
         return bool(self._commits())
 
     def has_written(self, label: str) -> bool:
-        return label == next((commit.label for commit in reversed(self._commits()) if commit.label), None)
+        return bool(label) and label == self._last_label()
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key and partition columns reach the Parquet scan."""
-        layout, live = self.layout, self._live_revisions()
-        if not live:
-            return no_rows(self.spark, layout)
-        reader = self.spark.read.schema(f"{layout.schema}, revision long").option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(revision) for revision in live))
-        if layout.keys and len(live) > 1:
-            values = F.struct(*(name for name in layout.columns if name not in layout.keys))
-            newest = F.max_by(values, F.struct(*layout.precedence, "revision"))
-            rows = rows.groupBy(*layout.keys).agg(newest.alias("newest")).select(*layout.keys, "newest.*")
-        return rows.select(*layout.columns)
+        return self._rows_of(self._live_commits())
 
     def read_partitions(self, values: DataFrame) -> DataFrame:
         """The current rows of only the partitions named in ``values``, which has a single column."""
@@ -86,41 +83,56 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full", label)
+        if not self.has_written(label):
+            self._write(rows, label, since=0)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add all of ``rows`` or, if the job fails, none."""
-        self._write(rows, "delta", label)
+        if self.has_written(label):
+            return
+        self._write(rows, label)
+        while run := self._foldable_commits():
+            self._write(self._rows_of(run), label, since=run[0].since, level=run[0].level + 1)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has one row per key."""
         if not self.layout.keys:
             raise ValueError("a table without keys can only be appended to or replaced")
-        self._write(rows, "delta", label)
-        if not self.layout.partition_by and len(self._live_revisions()) >= _COMPACT_AFTER:
-            self.compact()
+        self.append(rows, label)
 
     def compact(self) -> None:
         """Fold all revisions into one, so that reads list fewer files and need no merge."""
-        self.replace(self.read())
+        self._write(self.read(), self._last_label(), since=0)
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned revisions, which a retention policy may remove."""
-        live = self._live_revisions()
+    def unused_paths(self) -> list[str]:
+        """The folders and markers of superseded and abandoned revisions, for a retention policy to remove."""
+        live = {commit.revision for commit in self._live_commits()}
         newest = max(live, default=0)
-        return [self._folder(number) for number in self._revisions() if number < newest and number not in live]
+        folders = [self._folder(number) for number in self._revisions() if number < newest and number not in live]
+        markers = [f"{self.path}/_commits/{commit.marker}" for commit in self._commits() if commit.revision not in live]
+        return folders + markers
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self.has_written(label):
-            return
+    def _rows_of(self, commits: list[_Commit]) -> DataFrame:
         layout = self.layout
-        rows = rows.select(*(F.col(name).cast(type_name) for name, type_name in layout.types.items()))
+        if not commits:
+            return no_rows(self.spark, layout)
+        reader = self.spark.read.schema(f"{layout.schema}, revision long").option("basePath", self.path)
+        rows = reader.parquet(*(self._folder(commit.revision) for commit in commits))
+        if layout.keys and len(commits) > 1:
+            values = F.struct(*(name for name in layout.columns if name not in layout.keys))
+            newest = F.max_by(values, F.struct(*layout.precedence, "revision"))
+            rows = rows.groupBy(*layout.keys).agg(newest.alias("newest")).select(*layout.keys, "newest.*")
+        return rows.select(*layout.columns)
+
+    def _write(self, rows: DataFrame, label: str, since: int | None = None, level: int = 0) -> None:
+        layout = self.layout
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
         if layout.partition_by:
             # Rebalancing gives full-sized files and still spreads a crowded date over many tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
         revision = max(self._revisions(), default=0) + 1
         rows.write.partitionBy(*layout.partition_by).parquet(self._folder(revision))
-        self._markers.add_marker(f"{revision:010d}-{kind}-{label}")
+        self._markers.add_marker(_Commit(revision, revision if since is None else since, level, label).marker)
 
     def _folder(self, revision: int) -> str:
         return f"{self.path}/revision={revision}"
@@ -131,10 +143,19 @@ class StoredTable:
         return sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
 
     def _commits(self) -> list[_Commit]:
-        parts = (name.split("-", 2) for name in self._markers.names() if name[0].isdigit())
-        return [_Commit(int(revision), kind, label) for revision, kind, label in parts]
-
-    def _live_revisions(self) -> list[int]:
-        commits = self._commits()
-        base = max((commit.revision for commit in commits if commit.kind == "full"), default=0)
-        return [commit.revision for commit in commits if commit.revision >= base]
+        markers = (name.split("-", 3) for name in self._markers.names() if name[0].isdigit())
+        return sorted(_Commit(*map(int, numbers), label) for *numbers, label in markers)
+
+    def _live_commits(self) -> list[_Commit]:
+        live: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not live or commit.revision < live[0].since:
+                live.insert(0, commit)
+        return live
+
+    def _foldable_commits(self) -> list[_Commit]:
+        run = [commit for commit in self._live_commits() if commit.since > 0][-_FOLD_AT:]
+        return run if len(run) == _FOLD_AT and run[0].level == run[-1].level else []
+
+    def _last_label(self) -> str:
+        return next((commit.label for commit in reversed(self._commits())), "")

@@ -16,12 +16,13 @@ from boardpulse.functions.calendar import MINUTE
 from boardpulse.operators.messages import decode
 from boardpulse.primitives import timeline
 from boardpulse.primitives.aggregates import all_present, count_by
+from boardpulse.primitives.joins import lookup_join
 from boardpulse.primitives.throttle import throttle
 from boardpulse.schemas import TableLayout
 from boardpulse.sources.store import StoredTable
 from boardpulse.sources.topics import Topic
 from boardpulse.streaming.runtime import LIVE, StreamSettings, start_labelled
-from boardpulse.workspace import cached
+from boardpulse.workspace import cached, materialize
 
 ALERTS = TableLayout("message_id long, machine_id long, alert_at timestamp, recent_cnt long")
 
@@ -83,9 +84,12 @@ def _alerts(messages: DataFrame, bursts: DataFrame, raised: DataFrame, rule: Ale
     """Thin the bursts out by the quiet time, and find the message that tips each remaining one."""
     raised = raised.select("machine_id", calendar.instant("alert_at"))
     due = throttle(bursts.select(*_INSTANT).union(raised), "machine_id", rule.quiet)
+    due = due.join(raised, _INSTANT, "left_anti").join(bursts, _INSTANT)
+    # Only an instant's first few messages can tip it, and each task drops the others before the shuffle.
     place = F.row_number().over(Window.partitionBy(*_INSTANT).orderBy("message_id"))
     return (
-        messages.join(due.join(raised, _INSTANT, "left_anti").join(bursts, _INSTANT), _INSTANT)
+        lookup_join(messages, materialize(due), _INSTANT, spread_by="message_id")
+        .where(F.col("before").isNotNull())
         .withColumn("place", place)
         .where(F.col("place") <= rule.messages)
         .where(F.col("place") == F.greatest(F.lit(1), rule.messages - F.col("before")))

@@ -40,7 +40,11 @@ def start_machine_totals(
         .select("*", calendar.shift_date("window.start"), calendar.shift_of("window.start"))
     )
     names = machines.select("machine_id", "machine_name")
-    return start_updates(totals, lambda rows: table.upsert(rows.join(names, "machine_id", "left")), checkpoint, settings)
+
+    def upsert_with_names(changes: DataFrame) -> None:
+        table.upsert(changes.join(names, "machine_id", "left"))
+
+    return start_updates(totals, upsert_with_names, checkpoint, settings)
 
 
 def start_machine_status(

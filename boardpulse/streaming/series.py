@@ -48,11 +48,9 @@ def start_series(
 
 def current_series(table: StoredTable, min_cnt: int = 3) -> DataFrame:
     """The series with at least ``min_cnt`` reports so far, open ones included."""
-    return (
-        table.read()
-        .where(~F.col("retired") & (F.col("cnt") >= min_cnt))
-        .select(*SERIES_KEY, F.timestamp_micros("first").alias("first_at"), F.timestamp_micros("last").alias("last_at"), "cnt")
-    )
+    long_enough = table.read().where(~F.col("retired") & (F.col("cnt") >= min_cnt))
+    times = (F.timestamp_micros(end).alias(f"{end}_at") for end in ("first", "last"))
+    return long_enough.select(*SERIES_KEY, *times, "cnt")
 
 
 def _changes(slots: DataFrame, stored: DataFrame, gap: int) -> DataFrame:

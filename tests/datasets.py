@@ -96,8 +96,15 @@ _MACHINES = [
     (6, "x" * 256, 2, 2, 99),
     (LARGEST, "", 3, 3, 5),
 ]
-_FAILURES = [(1, "Crack", None), (2, "Crack", ""), (3, "é" * 256, "a\r\nb"), (10, "Dust", "d" * 4095), (7, "", "d" * 4096)]
-_SITES = [(1, "A", "Europe/Berlin"), (2, "B", "Asia/Kathmandu"), (3, "C", "+02:00"), (4, "D", "asia/tokyo"), (5, "E", "PST")]
+_FAILURES = [
+    (1, "Crack", None),
+    (2, "Crack", ""),
+    (3, "é" * 256, "a\r\nb"),
+    (10, "Dust", "d" * 4095),
+    (7, "", "d" * 4096),
+]
+_ZONES = ["Europe/Berlin", "Asia/Kathmandu", "+02:00", "asia/tokyo", "PST"]
+_SITES = [(site_id, "Hall", zone) for site_id, zone in enumerate(_ZONES, 1)]
 _FORM_VALUES = [
     *("1", "2", "10", "-1", "007", "+3", "-0", "3px", "3.7", "7e2", " 4", "\t\r\n\x0b\x0c5", "5 6", "0x1F"),
     *(None, "", " ", "-", "+-1", "- 1", "#7", "NaN", "７", " 7", str(LARGEST), str(LARGEST + 1), str(SMALLEST)),
@@ -173,7 +180,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         for arrival in _walk(rng, at("2024-04-22 15:50"), count):
             time = arrival - seconds(rng.choice([0, 0, 0, 0, 1, 300, 600, -60, 8 * 3600, 86400]))
             _, failure, x, y = _spot(rng, machine)
-            rows += [(arrival, payload(time, machine, failure, x, rng.choice([y, y, None])))] * rng.choice([1, 1, 1, 2, 6])
+            message = (arrival, payload(time, machine, failure, x, rng.choice([y, y, None])))
+            rows += [message] * rng.choice([1, 1, 1, 2, 6])
     rows += [(at("2024-04-22 16:00"), body) for body in _ODD_PAYLOADS]
     last = max(arrival for arrival, _ in rows)
     return [*rows, (last, payload(at("2038-01-19 03:14:08"))), (last, payload(at("9999-12-31 12:00")))]
@@ -207,6 +215,7 @@ def _board_tests(rng: random.Random, reports: list[tuple], messages: list[tuple]
         values = [rng.choice([None, 999.9, float("nan"), float("inf"), *[rng.gauss(50, 5)] * 12]) for _ in range(4)]
         tested_at = time - seconds(rng.choice([0, 0.5, -0.000001, 600, 600.000001, 1800, 1800.000001]))
         findings, readings = rng.choice([entries] * 5 + [None]), rng.choice([tuple(values)] * 5 + [None])
-        rows.append((rng.choice([machine] * 9 + [None]), tested_at, readings, findings, rng.choice([True, False, None])))
+        tested_on = rng.choice([machine] * 9 + [None])
+        rows.append((tested_on, tested_at, readings, findings, rng.choice([True, False, None])))
     tests = _numbered(rng, rows)
     return tests + tests[:40]

@@ -1,6 +1,7 @@
 """The command line, from an empty folder to a chart."""
 
 import datetime as dt
+import json
 import shlex
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from boardpulse import cli
 from boardpulse.operators.messages import decode
 from boardpulse.operators.serving import chart_from_reports
+from boardpulse.operators.statistics import with_shift
 from boardpulse.plans import all_queries, live_machines, shifts
+from boardpulse.sources.database import embedded_database
 from boardpulse.sources.store import StoredTable
 from boardpulse.sources.topics import MessageFolder
 from boardpulse.streaming.machines import MACHINE_TOTALS
@@ -49,10 +52,21 @@ def test_installation_from_set_up_to_chart(spark, small_data, tmp_path, run):
     assert stored == counted != []
 
 
+def test_one_report_reaches_a_database(spark, tmp_path, run):
+    tables, topic = f"--tables '{embedded_database(spark).url}'", f"--topic {tmp_path}/topic"
+    run(f"init {tables}")
+    run(f"report {topic} --machine 1 --failure 4 --cell 2 3")
+    run(f"stream {topic} --archive {tmp_path}/archive {tables} --checkpoints {tmp_path}/checkpoints --catch-up")
+    report = with_shift(decode(MessageFolder(spark, f"{tmp_path}/topic").read())).first()
+    response = json.loads(run(f"chart {tables} --date {report.shift_date} --shift {report.shift} --json"))
+    assert response == [{"id_failure": 4, "count": 1, "date": str(report.shift_date), "shift": report.shift}]
+    assert run(f"chart {tables} --date 2020-12-10 --shift 1 --json") == "[]\n"
+
+
 def test_watching_and_compacting(spark, small_data, tmp_path, run):
     source = f"--topic {small_data}/report_messages.parquet --data {small_data}"
     run(f"watch machine-totals {source} --table {tmp_path}/table --checkpoints {tmp_path} --lateness none --catch-up")
-    assert run(f"compact machine-totals --table {tmp_path}/table") == f"{tmp_path}/table/revision=1\n"
+    assert f"{tmp_path}/table/revision=1\n" in run(f"compact machine-totals --table {tmp_path}/table")
     table = StoredTable(spark, f"{tmp_path}/table", MACHINE_TOTALS)
     assert_matches_sql(table.read(), live_machines.MACHINE_SHIFT_TOTALS_STREAM_SQL, small_data)
 

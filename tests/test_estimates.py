@@ -14,7 +14,8 @@ def data_dir(request):
 def test_affected_cells_are_within_five_percent(spark, data_dir):
     exact = duck(data_dir).sql(f"""
         WITH {sql.REPORTS}
-        SELECT grain, CAST(CASE grain WHEN 'day' THEN shift_date WHEN 'week' THEN date_trunc('week', shift_date) END AS DATE),
+        SELECT grain,
+               CAST(CASE grain WHEN 'day' THEN shift_date WHEN 'week' THEN date_trunc('week', shift_date) END AS DATE),
                failure_id, count(*), count(DISTINCT (machine_id, pos_x, pos_y))
         FROM reports, unnest(['day', 'week', 'all']) t(grain) GROUP BY ALL
     """)
@@ -36,4 +37,5 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_di
         assert estimate[:4] == (hour, cnt, sum(delay < 0 for delay in delays), delays[-1])
         assert list(estimate[4:]) == sorted(estimate[4:])
         for quantile, value in zip((0.5, 0.95, 0.99), estimate[4:]):
-            assert value in [delay for place, delay in enumerate(delays, 1) if abs(place - quantile * cnt) <= 0.005 * cnt + 1]
+            places = [place for place, delay in enumerate(delays, 1) if delay == value]
+            assert any(abs(place - quantile * cnt) <= 0.005 * cnt + 1 for place in places)

@@ -23,10 +23,12 @@ from tests.datasets import at, frame
 @pytest.mark.parametrize("in_database", [False, True])
 def test_setting_up_again_doubles_nothing_and_keeps_statistics(spark, small_data, tmp_path, in_database):
     data, location = Dataset(spark, small_data), embedded_database(spark) if in_database else str(tmp_path)
-    assert_matches_sql(setup.create_tables(location, data.machines(), data.failures()), catalogs.INIT_TABLES_SQL, small_data)
+    summary = setup.create_tables(location, data.machines(), data.failures())
+    assert_matches_sql(summary, catalogs.INIT_TABLES_SQL, small_data)
     setup.open_table(spark, location, "shift_statistics").upsert(data.statistics())
     setup.create_tables(location, data.machines(), data.failures())
-    for name, source in [("machines", data.machines().drop("site_id")), ("failures", data.failures()), ("shift_statistics", data.statistics())]:
+    sources = [data.machines().drop("site_id"), data.failures(), data.statistics()]
+    for name, source in zip(["machines", "failures", "shift_statistics"], sources):
         assert rows_of(setup.open_table(spark, location, name).read()) == rows_of(source)
 
 
@@ -80,7 +82,8 @@ def test_backfill_reads_a_plain_folder_of_csv_files(spark, tmp_path):
     (tmp_path / "archive").mkdir()
     # The cut-off line is made up for this test.
     (tmp_path / "archive" / "part-0.csv").write_text(2 * "2024-04-08T07:59:59.000Z,1,4,3,9,1712563199\n" + "2024-04\n")
-    archive, table = Archive(spark, str(tmp_path / "archive")), StoredTable(spark, tmp_path / "table", schemas.STATISTICS)
+    archive = Archive(spark, str(tmp_path / "archive"))
+    table = StoredTable(spark, tmp_path / "table", schemas.STATISTICS)
     untouched = (5, 6, dt.date(2024, 4, 7), 3)
     table.replace(frame(spark, schemas.SHIFT_STATISTICS, [(4, 99, dt.date(2024, 4, 8), 1), untouched]))
     for _ in range(2):

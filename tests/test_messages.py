@@ -17,12 +17,13 @@ FIELDS = list(MESSAGE_FIELDS.values())
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 integers = st.integers(SMALLEST, LARGEST)
+field_names = st.sampled_from([*MESSAGE_FIELDS, "Machine", "remark"])
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=4),
-    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from(list(MESSAGE_FIELDS)), inner, max_size=2),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(field_names, inner, max_size=2),
     max_leaves=3,
 )
-json_objects = st.dictionaries(st.sampled_from([*MESSAGE_FIELDS, "Machine", "remark"]), integers | json_values)
+json_objects = st.dictionaries(field_names, integers | json_values)
 
 
 def decoded_in_python(body: bytes) -> tuple:
@@ -62,7 +63,8 @@ def test_unsent_fields_are_left_out_and_unreadable_ones_are_null(spark):
 def test_stamping_fills_in_only_missing_times(spark):
     submissions = frame(spark, "id long, received_at timestamp", [(1, None), (2, at("2020-01-01"))])
     now = at("2020-12-10 10:00")
-    assert rows_of(messages.stamp(submissions, now)) == [(1, dt.datetime(2020, 12, 10, 10)), (2, dt.datetime(2020, 1, 1))]
+    expected = [(1, dt.datetime(2020, 12, 10, 10)), (2, dt.datetime(2020, 1, 1))]
+    assert rows_of(messages.stamp(submissions, now)) == expected
     assert messages.stamp(submissions.select("id")).where("received_at IS NULL").isEmpty()
 
 

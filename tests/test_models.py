@@ -54,7 +54,8 @@ def test_few_machines_all_get_each_other(spark):
 def test_machine_families_are_tight(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     ids, totals, shares = shares_of(data_dir)
-    machines, counts, numbers, distances = map(np.array, zip(*rows_of(models.machine_profile_clusters(spark, data_dir))))
+    clusters = rows_of(models.machine_profile_clusters(spark, data_dir))
+    machines, counts, numbers, distances = map(np.array, zip(*clusters))
     assert (list(machines), list(counts)) == (ids, list(totals))
     assert list(dict.fromkeys(numbers)) == [1, 2, 3, 4, 5, 6]
     means = np.array([shares[numbers == number].mean(axis=0) for number in range(1, 7)])
@@ -84,7 +85,7 @@ def test_factors_agree_with_a_plain_loop(spark, awkward_data, sweeps, inline_typ
         sums[side] = defaultdict(lambda: np.zeros(3))
         for run in runs:
             sums[side][run[side]] += (run[2], run[3], run[2] * factors[1 - side][run[1 - side]])
-        factors[side] = {key: defects / exposure if exposure else 0.0 for key, (_, defects, exposure) in sums[side].items()}
+        factors[side] = {key: defects / due if due else 0.0 for key, (_, defects, due) in sums[side].items()}
     expected = [
         (kind, str(key), int(boards), int(defects), float(factors[side][key]))
         for side, kind in enumerate(["machine", "board_type"])
@@ -96,7 +97,8 @@ def test_factors_agree_with_a_plain_loop(spark, awkward_data, sweeps, inline_typ
 
 
 def test_suggestions_beat_the_most_frequent_failure(spark, medium_data):
-    (favourite,) = duck(medium_data).sql(f"SELECT mode(failure_id) FROM fault_parts WHERE rated_at < '{CUTOFF}'").fetchall()[0]
+    most_frequent = f"SELECT mode(failure_id) FROM fault_parts WHERE rated_at < '{CUTOFF}'"
+    [(favourite,)] = duck(medium_data).sql(most_frequent).fetchall()
     rows = rows_of(models.failure_type_suggestion(spark, medium_data))
     assert len(rows) >= 1000
     assert sum(row[1] == row[2] for row in rows) >= 1.5 * sum(row[1] == favourite for row in rows)
@@ -137,7 +139,8 @@ def test_forecast_lists_every_known_machine_and_shift(spark, awkward_data):
 
 def test_forecast_repeats_a_steady_history_even_if_it_is_short(spark):
     for shifts in (4, 50):
-        rows = [(number, 1, 1, 0, 0, at(str(CUTOFF)) - seconds(1 + 28800 * (number // 2))) for number in range(2 * shifts)]
+        times = 2 * [at(str(CUTOFF)) - seconds(1 + 28800 * back) for back in range(shifts)]
+        rows = [(number, 1, 1, 0, 0, time) for number, time in enumerate(times)]
         predicted = forecast.forecast_week(frame(spark, REPORTS, rows), CUTOFF).select("forecast")
         assert [value for (value,) in rows_of(predicted)] == pytest.approx([2.0] * 21)
 
@@ -184,7 +187,8 @@ def test_planted_causes_come_first(spark):
             report(5, day, machine=rng.choice([1, 3, 5, 7]))
             report(6, day, *hot)
     machines = frame(spark, schemas.MACHINES, [(machine, None, 8, 8, 1 + (machine > 4)) for machine in range(1, 9)])
-    runs = frame(spark, schemas.PRODUCTION_RUNS, [(machine, machine, "AB"[machine % 2], start, None, 9) for machine in range(1, 9)])
+    open_runs = [(machine, machine, "AB"[machine % 2], start, None, 9) for machine in range(1, 9)]
+    runs = frame(spark, schemas.PRODUCTION_RUNS, open_runs)
     ranking = causes.rank_causes(frame(spark, REPORTS, rows), machines, runs, frame(spark, schemas.BOARD_TESTS, tests))
     assert rows_of(ranking.where("place = 1").select("failure_id", "dimension", "cause")) == [
         (1, "machine", "3"),

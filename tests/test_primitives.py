@@ -46,8 +46,8 @@ def brute_components(edges) -> set[frozenset]:
 
 
 def vector_frame(spark, matrix: np.ndarray):
-    rows = [(number, (np.flatnonzero(row) * 7 - 20).tolist(), row[row != 0].tolist()) for number, row in enumerate(matrix)]
-    return frame(spark, VECTORS, rows)
+    sparse = [((np.flatnonzero(row) * 7 - 20).tolist(), row[row != 0].tolist()) for row in matrix]
+    return frame(spark, VECTORS, [(number, *vector) for number, vector in enumerate(sparse)])
 
 
 def test_large_catalog_is_joined_with_its_hot_key_spread_out(spark):
@@ -68,7 +68,8 @@ def test_large_catalog_is_joined_to_a_stream(spark, tmp_path):
     catalog = spark.range(3).select(F.col("id").alias("key"), F.lit("known").alias("name"))
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
     writer = lookup_join(stream, catalog, ["key"], spread_by="id", broadcast_bytes=0).writeStream
-    writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(rows.join(catalog, "key", "left"))
 
 
@@ -97,7 +98,8 @@ def test_chains_are_numbered_across_slices(spark, rng, slice_rows):
 def test_timeline_joins_agree_with_brute_force(spark, rng):
     probes = [(rng.randrange(4), rng.randrange(-100, 100)) for _ in range(400)]
     events = [(rng.randrange(3), rng.randrange(-20, 20) * 4, rng.randrange(9)) for _ in range(60)]
-    probe_rows, event_rows = frame(spark, "key long, at long", probes), frame(spark, "key long, at long, value long", events)
+    probe_rows = frame(spark, "key long, at long", probes)
+    event_rows = frame(spark, "key long, at long, value long", events)
 
     def latest(key, at):
         return max((event[1:] for event in events if event[0] == key and event[1] <= at), default=(None, None))[1]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from boardpulse import schemas
 from boardpulse.operators import statistics as counting
-from boardpulse.operators.messages import decode
-from boardpulse.plans import live_machines, live_statistics
+from boardpulse.operators.messages import as_text, decode
+from boardpulse.plans import intake, live_machines, live_statistics
 from boardpulse.sources.archive import Archive
 from boardpulse.sources.database import DatabaseTable, embedded_database
 from boardpulse.sources.dataset import Dataset
@@ -21,6 +21,7 @@ from boardpulse.sources.files import stream_parquet
 from boardpulse.sources.store import StoredTable
 from boardpulse.sources.topics import MessageFolder
 from boardpulse.streaming import alerts, confirmations, distinct, machines, series, statistics
+from boardpulse.streaming.intake import start_intake
 from boardpulse.streaming.replay import crash_after_write
 from boardpulse.streaming.runtime import CATCH_UP, LOSSLESS_CATCH_UP, StreamSettings
 from tests.comparing import assert_matches_sql, naive, rows_of
@@ -72,8 +73,8 @@ class Rig:
 class CrashableTable(StoredTable):
     crash = False
 
-    def _write(self, *arguments) -> None:
-        super()._write(*arguments)
+    def append(self, rows, label="") -> None:
+        super().append(rows, label)
         if self.crash:
             raise RuntimeError("crashed after writing")
 
@@ -168,6 +169,13 @@ def test_job_fails_as_a_whole_when_one_output_fails(rig):
     assert rig.spark.streams.active == []
 
 
+def test_submissions_are_published_as_they_arrive(rig, awkward_data):
+    submissions = stream_parquet(rig.spark, f"{awkward_data}/submissions.parquet", schemas.SUBMISSIONS)
+    for _ in range(2):
+        start_intake(submissions, rig.topic, rig.checkpoint, CATCH_UP).awaitTermination()
+    assert_matches_sql(as_text(rig.topic.read()), intake.REPORT_INTAKE_SQL, awkward_data)
+
+
 def test_other_windows_agree_between_stream_and_batch(rig, shuffled):
     table, window = rig.table(statistics.WINDOW_COUNTS), counting.SlidingWindow(size_s=1260, slide_s=420)
     rig.run_in_steps(thirds(shuffled), statistics.start_window_counts, table, window=window)
@@ -217,7 +225,8 @@ def test_late_report_bridges_two_series_across_midnight(rig):
 
 
 def test_alerts_ignore_batch_cuts(rig, shuffled, awkward_data):
-    table, in_order = rig.table(alerts.ALERTS), shuffled.sort_by([("appended_at", "ascending"), ("message_id", "ascending")])
+    table = rig.table(alerts.ALERTS)
+    in_order = shuffled.sort_by([("appended_at", "ascending"), ("message_id", "ascending")])
     rig.run_in_steps(thirds(in_order), alerts.start_alerts, table)
     assert_matches_sql(table.read(), live_machines.MACHINE_ALERTS_STREAM_SQL, awkward_data)
 

@@ -83,14 +83,14 @@ def test_writes_never_touch_stored_files(stored, totals, tmp_path):
     stored.compact()
     assert rows_of(stored.read()) == AFTER
     assert files == {path: path.stat().st_mtime_ns for path in files}
-    assert [Path(folder).name for folder in stored.unused_folders()] == ["revision=1", "revision=2"]
+    assert [Path(path).name for path in stored.unused_paths()] == ["revision=1", "revision=2", "1-0-0-", "2-2-0-"]
 
 
-def test_small_table_compacts_itself(stored, totals, monkeypatch):
-    monkeypatch.setattr(store, "_COMPACT_AFTER", 3)
-    for row in INCOMING:
+def test_many_small_writes_are_folded_without_rewriting_the_rest(stored, totals, monkeypatch):
+    monkeypatch.setattr(store, "_FOLD_AT", 2)
+    for row in [(4, 1, DAY, 1), (5, 8, DAY, 2), (4, 2, DAY, 1), *INCOMING]:
         stored.upsert(totals([row]))
-    assert "Aggregate" not in physical_plan(stored.read())
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {f"revision={n}" for n in (1, 8, 9)}
     assert rows_of(stored.read()) == AFTER
 
 
@@ -145,7 +145,8 @@ def test_published_messages_keep_their_text_and_get_rising_ids(spark, tmp_path):
     for texts in (["a\nb", "a\nb"], ["ü"]):
         topic.publish(frame(spark, "message string", [(text,) for text in texts]).repartition(2))
     assert topic.read().select("message_id").distinct().count() == 3
-    assert [row.message for row in messages.as_text(topic.read().orderBy("message_id")).collect()] == ["a\nb", "a\nb", "ü"]
+    in_id_order = messages.as_text(topic.read().orderBy("message_id")).collect()
+    assert [row.message for row in in_id_order] == ["a\nb", "a\nb", "ü"]
 
 
 def test_kafka_topic_is_read_from_its_earliest_message(spark):
