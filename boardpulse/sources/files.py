@@ -36,7 +36,7 @@ class Folder:
             return []
         # Fetching the listing as one text takes one call into the JVM instead of several per entry.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listing = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create(self) -> None:
