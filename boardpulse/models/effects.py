@@ -17,6 +17,7 @@ from boardpulse.workspace import cached, materialize
 # Up to this many board types, their factors are handed to the next sweep as a constant.
 INLINE_TYPES = 500
 
+_PAIRS_PER_TASK = 50_000
 _PAIR = ["machine_id", "board_type"]
 
 
@@ -26,14 +27,15 @@ def machine_and_board_factors(
     """A row per machine and per board type with its boards, its defects and its fitted factor."""
     made = observed_runs(runs.where("boards_made > 0"), reports)
     defects = count_in_spans(made, reports.select("machine_id", calendar.instant()), ["machine_id"], _PAIR)
-    totals = made.groupBy(*_PAIR).agg(F.sum("boards_made").alias("boards")).join(defects, _PAIR)
+    totals = materialize(made.groupBy(*_PAIR).agg(F.sum("boards_made").alias("boards")).join(defects, _PAIR))
+    pair_cnt, type_cnt = totals.agg(F.count("*"), F.count_distinct("board_type")).first()
     # Held in machine order, each sweep sets the machine factors in place and shuffles only sums per type.
-    with cached(materialize(totals).repartition("machine_id").sortWithinPartitions("machine_id")) as pairs:
-        inline = pairs.select("board_type").distinct().count() <= inline_types
+    by_machine = totals.repartition(pair_cnt // _PAIRS_PER_TASK + 1, "machine_id").sortWithinPartitions("machine_id")
+    with cached(by_machine) as pairs:
         fitted = _with_machine_factor(pairs.withColumn("factor", F.lit(1.0)))
         for _ in range(sweeps - 1):
             types = _type_factors(fitted).select("board_type", "factor")
-            if inline:
+            if type_cnt <= inline_types:
                 factors = constant(dict(types.collect()), "map<string, double>")
                 weighted = pairs.withColumn("factor", F.element_at(factors, F.col("board_type")))
             else:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions import grid
 from boardpulse.primitives.joins import lookup_join
+from boardpulse.session import task_count
 
 # Each catalog with the report column that points into it.
 _CATALOG_IDS = {"machines": "machine_id", "failures": "failure_id"}
@@ -33,11 +34,10 @@ def catalog_records(machines: DataFrame, failures: DataFrame) -> DataFrame:
 def grid_cells(machines: DataFrame) -> DataFrame:
     """One labelled row for each cell on which a defect can be reported."""
     # The catalog is small in bytes but grows some hundredfold here, so spread it over all cores first.
-    tasks = machines.sparkSession.sparkContext.defaultParallelism
     return (
         machines.where(grid.has_grid())
         .withColumn("pos_x", F.explode(F.sequence(F.lit(0), F.col("max_x") - 1)))
-        .repartition(tasks, "machine_id", "pos_x")
+        .repartition(task_count(machines.sparkSession), "machine_id", "pos_x")
         .withColumn("pos_y", F.explode(F.sequence(F.lit(0), F.col("max_y") - 1)))
         .select("machine_id", "machine_name", *grid.CELL, grid.cell_label())
     )

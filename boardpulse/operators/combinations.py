@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
 from boardpulse.primitives.aggregates import count_by
+from boardpulse.primitives.joins import lookup_join
+from boardpulse.session import task_count
 from boardpulse.workspace import materialize
 
 
@@ -19,23 +21,24 @@ def frequent_combinations(reports: DataFrame, min_percent: int = 1, max_size: in
     shifts = reports.groupBy("machine_id", calendar.shift_index()).agg(
         F.sort_array(F.collect_set("failure_id")).alias("rest")
     )
-    # Equal baskets are worked on once, with their number as weight.
-    baskets = materialize(count_by(shifts, "rest"))
+    # Equal baskets are worked on once, with their number as weight. They are few bytes but much work.
+    baskets = materialize(count_by(shifts, "rest").repartition(task_count(reports.sparkSession), "rest"))
     total = baskets.agg(F.sum("cnt")).first()[0] or 1
 
     # A partial holds the members chosen so far and the basket's later failures, which may extend them.
     partials, members, levels = baskets, [], []
     for size in range(1, max_size + 1):
         if levels:
-            partials = partials.where(F.size("rest") > 0).join(levels[-1], members, "left_semi")
-            partials = partials.groupBy(*members, "rest").agg(F.sum("cnt").alias("cnt"))
-        partials = _extend(partials, f"member{size}")
+            matched = lookup_join(partials, levels[-1], members, spread_by="rest")
+            partials = matched.where(F.col("basket_cnt").isNotNull()).drop("basket_cnt")
         members = [*members, f"member{size}"]
+        partials = _extend(partials, members[-1])
         counted = partials.groupBy(*members).agg(F.sum("cnt").alias("basket_cnt"))
         levels.append(materialize(counted.where(F.col("basket_cnt") * 100 >= total * min_percent)))
 
-    singles = levels[0].select("member1", F.col("basket_cnt") / total)
-    return reduce(DataFrame.union, (_describe(sets, singles, total) for sets in levels[1:]))
+    singles, *larger = levels
+    sets = (level.select(F.array(*level.columns[:-1]).alias("members"), "basket_cnt") for level in larger)
+    return _with_lift(reduce(DataFrame.union, sets), singles.toDF("member", "member_cnt"), total)
 
 
 def _extend(partials: DataFrame, member: str) -> DataFrame:
@@ -43,16 +46,18 @@ def _extend(partials: DataFrame, member: str) -> DataFrame:
     return chosen.withColumn("rest", F.slice("rest", F.col("taken") + 2, F.size("rest"))).drop("taken")
 
 
-def _describe(sets: DataFrame, singles: DataFrame, total: int) -> DataFrame:
-    members = [name for name in sets.columns if name != "basket_cnt"]
-    lift = support = F.col("basket_cnt") / total
-    for member in members:
-        sets = sets.join(singles.toDF(member, f"{member}_support"), member)
-        lift /= F.col(f"{member}_support")
-    return sets.select(
-        F.concat_ws(",", *members).alias("failure_ids"),
-        F.lit(len(members)).cast("long").alias("set_size"),
-        "basket_cnt",
-        support.alias("support"),
-        lift.alias("lift"),
+def _with_lift(sets: DataFrame, singles: DataFrame, total: int) -> DataFrame:
+    support = F.col("basket_cnt") / total
+    return (
+        sets.withColumn("member", F.explode("members"))
+        .join(singles, "member")
+        .groupBy("members", "basket_cnt")
+        .agg(F.product(F.col("member_cnt") / total).alias("by_chance"))
+        .select(
+            F.array_join(F.col("members").cast("array<string>"), ",").alias("failure_ids"),
+            F.size("members").cast("long").alias("set_size"),
+            "basket_cnt",
+            support.alias("support"),
+            (support / F.col("by_chance")).alias("lift"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boardpulse.functions.wire import ARCHIVE_FIELDS, ARCHIVE_TIME_FORMAT
 from boardpulse.operators.messages import archived_reports
-from boardpulse.sources.files import Folder
+from boardpulse.sources.files import Folder, partitioned_writer
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,6 @@ class Archive:
 
         Each file becomes a sub-folder, so that a very large one is written and read in parallel.
         """
-        writer = lines.select("file_name", "csv_line").hint("rebalance", "file_name").write
-        writer.partitionBy("file_name").text(self.path, lineSep="\n")
+        with partitioned_writer(lines.select("file_name", "csv_line"), ["file_name"]) as writer:
+            writer.text(self.path, lineSep="\n")
         return self

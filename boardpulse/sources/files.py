@@ -1,6 +1,11 @@
-"""The few folder operations that DataFrames don't offer, on any file system Spark can reach."""
+"""Folders and files, on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from boardpulse.session import temporary_settings
 
 
 class Folder:
@@ -71,3 +76,14 @@ def stream_parquet(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+@contextmanager
+def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """A writer that makes few, full-sized files per sub-folder and spreads a crowded one over many tasks."""
+    if not columns:
+        yield rows.write
+        return
+    # Every file has a fixed cost, so even a few bytes for many sub-folders are worth all the cores.
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        yield rows.hint("rebalance", *columns).write.partitionBy(*columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.schemas import TableLayout
-from boardpulse.sources.files import Folder
+from boardpulse.sources.files import Folder, partitioned_writer
 
 # A stream writes a revision per batch. This many of the same level are folded into one of the next.
 _FOLD_AT = 32
@@ -127,11 +127,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str, since: int | None = None, level: int = 0) -> None:
         layout = self.layout
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
-        if layout.partition_by:
-            # Rebalancing gives full-sized files and still spreads a crowded date over many tasks.
-            rows = rows.hint("rebalance", *layout.partition_by)
         revision = max(self._revisions(), default=0) + 1
-        rows.write.partitionBy(*layout.partition_by).parquet(self._folder(revision))
+        with partitioned_writer(rows, layout.partition_by) as writer:
+            writer.parquet(self._folder(revision))
         self._markers.add_marker(_Commit(revision, revision if since is None else since, level, label).marker)
 
     def _folder(self, revision: int) -> str:

@@ -1,5 +1,6 @@
 """Starting, draining and supervising streaming queries."""
 
+import threading
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -7,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boardpulse.session import is_local, temporary_settings
+from boardpulse.session import task_count, temporary_settings
 from boardpulse.sources.files import Folder
 
 _POLL_SECONDS = 0.05
+# A query copies the session's settings as it starts, so queries must start one at a time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ LOSSLESS_CATCH_UP = StreamSettings(lateness=None, refresh=None)
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, refresh: str | None) -> StreamingQuery:
     """Start a query that resumes from ``checkpoint``."""
     trigger = {"processingTime": refresh} if refresh else {"availableNow": True}
-    with temporary_settings(spark, _query_settings(spark, checkpoint)):
+    with _starting, temporary_settings(spark, _query_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -89,11 +92,9 @@ def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         # Updates come only from new messages, so closed state can wait for the next real batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    if is_local(spark):
         # State partitions are never coalesced, and each costs a file per batch.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        settings["spark.sql.shuffle.partitions"] = str(min(partitions, spark.sparkContext.defaultParallelism))
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
     if Folder(spark, checkpoint).scheme == "file":
         # Mounted folders get checksums from Hadoop already, and the default manager forks per rename.
         settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
