@@ -29,8 +29,8 @@ def cell_label() -> Column:
 
 
 def zone_columns() -> tuple[Column, Column]:
-    """The quarter of each side that an on-grid cell lies in, which compares across grid sizes."""
+    """The quarter of each side that a cell lies in, which compares across grid sizes; null off the grid."""
     return (
-        floor_div(F.col("pos_x") * ZONES_PER_SIDE, "max_x").alias("zone_x"),
-        floor_div(F.col("pos_y") * ZONES_PER_SIDE, "max_y").alias("zone_y"),
+        F.when(on_grid(), floor_div(F.col("pos_x") * ZONES_PER_SIDE, "max_x")).alias("zone_x"),
+        F.when(on_grid(), floor_div(F.col("pos_y") * ZONES_PER_SIDE, "max_y")).alias("zone_y"),
     )

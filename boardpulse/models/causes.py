@@ -87,9 +87,10 @@ def _circumstances(reports: DataFrame, machines: DataFrame, runs: DataFrame, tes
         .join(_reading_states(tests), ["machine_id", "shift_index"], "left")
     )
     described = with_machine(described, machines, "max_x", "max_y", "site_id", spread_by="at")
+    zone_x, zone_y = grid.zone_columns()
     causes = {
         "machine": F.col("machine_id"),
-        "board_area": F.when(grid.on_grid(), F.concat_ws(",", *grid.zone_columns())),
+        "board_area": F.concat(zone_x.cast("string"), F.lit(","), zone_y.cast("string")),
         "shift": calendar.shift_columns()[1],
         "board_type": F.nullif("board_type", F.lit(UNKNOWN_BOARD_TYPE)),
         "site": F.col("site_id"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
+from boardpulse.functions.numbers import constant
 from boardpulse.primitives.aggregates import count_by
 from boardpulse.primitives.joins import lookup_join
 from boardpulse.session import task_count
@@ -25,19 +26,26 @@ def frequent_combinations(reports: DataFrame, min_percent: int = 1, max_size: in
     baskets = materialize(count_by(shifts, "rest").repartition(task_count(reports.sparkSession), "rest"))
     total = baskets.agg(F.sum("cnt")).first()[0] or 1
 
+    def frequent(partials: DataFrame, members: list[str]) -> DataFrame:
+        counted = partials.groupBy(*members).agg(F.sum("cnt").alias("basket_cnt"))
+        return materialize(counted.where(F.col("basket_cnt") * 100 >= total * min_percent))
+
+    # Rare failures are in no frequent set. At most 100 / min_percent times the mean basket size remain.
+    members = ["member1"]
+    singles = frequent(_extend(baskets, "member1"), members)
+    common = constant([row.member1 for row in singles.collect()], "array<long>")
+
     # A partial holds the members chosen so far and the basket's later failures, which may extend them.
-    partials, members, levels = baskets, [], []
-    for size in range(1, max_size + 1):
+    partials, levels = _extend(baskets.withColumn("rest", F.array_intersect("rest", common)), "member1"), []
+    for size in range(2, max_size + 1):
         if levels:
             matched = lookup_join(partials, levels[-1], members, spread_by="rest")
             partials = matched.where(F.col("basket_cnt").isNotNull()).drop("basket_cnt")
         members = [*members, f"member{size}"]
         partials = _extend(partials, members[-1])
-        counted = partials.groupBy(*members).agg(F.sum("cnt").alias("basket_cnt"))
-        levels.append(materialize(counted.where(F.col("basket_cnt") * 100 >= total * min_percent)))
+        levels.append(frequent(partials, members))
 
-    singles, *larger = levels
-    sets = (level.select(F.array(*level.columns[:-1]).alias("members"), "basket_cnt") for level in larger)
+    sets = (level.select(F.array(*level.columns[:-1]).alias("members"), "basket_cnt") for level in levels)
     return _with_lift(reduce(DataFrame.union, sets), singles.toDF("member", "member_cnt"), total)
 
 

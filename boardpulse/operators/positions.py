@@ -55,8 +55,7 @@ def hotspots(reports: DataFrame, machines: DataFrame, min_cnt: int = 10, min_rat
 
 def zone_profile(reports: DataFrame, machines: DataFrame) -> DataFrame:
     """Each failure's share of reports per board zone, and its lift over the zone's overall share."""
-    placed = with_machine(reports, machines, "max_x", "max_y").where(grid.on_grid())
-    counts = count_by(placed, "failure_id", *grid.zone_columns())
+    counts = count_by(with_machine(reports, machines, "max_x", "max_y"), "failure_id", *grid.zone_columns())
     return (
         counts.withColumn("share", F.col("cnt") / F.sum("cnt").over(Window.partitionBy("failure_id")))
         .withColumn("zone_cnt", F.sum("cnt").over(Window.partitionBy(*_ZONE)))

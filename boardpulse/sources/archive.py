@@ -47,6 +47,7 @@ class Archive:
 
         Each file becomes a sub-folder, so that a very large one is written and read in parallel.
         """
-        with partitioned_writer(lines.select("file_name", "csv_line"), ["file_name"]) as writer:
+        one_line = F.replace("csv_line", F.lit("\n"), F.lit(" "))
+        with partitioned_writer(lines.select("file_name", one_line), ["file_name"]) as writer:
             writer.text(self.path, lineSep="\n")
         return self

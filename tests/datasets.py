@@ -161,7 +161,8 @@ def _walk(rng: random.Random, start: dt.datetime, count: int) -> list[dt.datetim
 
 
 def _spot(rng: random.Random, machine: int) -> tuple:
-    cells = {1: [-1, 0, 0, 0, 1, 1, 4, 5], 4: [62, 63, 63, 64, 65], 77: [LARGEST, LARGEST - 1, SMALLEST]}
+    extremes = [LARGEST, LARGEST - 1, SMALLEST]
+    cells = {1: [-1, 0, 0, 0, 1, 1, 4, 5], 4: [62, 63, 63, 64, 65], 77: extremes, LARGEST: [0, 1, 2, *extremes]}
     return machine, rng.choice([1, 1, 1, 2, 2, 3, 10, -1]), *rng.choices(cells.get(machine, [0, 0, 1, 2]), k=2)
 
 
