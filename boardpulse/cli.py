@@ -37,7 +37,7 @@ _WATCHES = {
 _LOCATIONS = {
     "data": "dataset folder with <table>.parquet entries",
     "tables": "folder or JDBC address of the installation's tables",
-    "table": "folder of the table that the stream keeps",
+    "table": "folder of a stored table",
     "topic": "kafka://host:port/topic, or a message folder",
     "archive": "folder of the raw CSV archive",
     "checkpoints": "folder in which the streams record their progress",
@@ -115,10 +115,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold a stopped stream's table into one revision, and list the paths that it no longer needs."""
-    table = StoredTable(spark, args.table, _WATCHES[args.what][1])
-    table.compact()
-    print(*table.unused_paths(), sep="\n")
+    """Fold a stopped stream's table into one revision."""
+    StoredTable(spark, args.table, _WATCHES[args.what][1]).compact()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the paths that a stored table no longer needs."""
+    for path in StoredTable(spark, args.table, schemas.TableLayout("")).unused_paths():
+        print(path)
 
 
 def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("what", choices=_WATCHES)
     options.add_argument("--data", help="dataset with the machines or board tests, for the streams that use them")
     command(_compact, "table").add_argument("what", choices=_WATCHES)
+    command(_unused, "table")
     options = command(_chart, "tables")
     options.add_argument("--date", type=dt.date.fromisoformat, required=True)
     options.add_argument("--shift", type=int, choices=SHIFTS, required=True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boardpulse.functions.wire import ARCHIVE_FIELDS, ARCHIVE_TIME_FORMAT
 from boardpulse.operators.messages import archived_reports
-from boardpulse.sources.files import Folder, partitioned_writer
+from boardpulse.sources.files import Folder, balanced_writer
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,6 @@ class Archive:
         Each file becomes a sub-folder, so that a very large one is written and read in parallel.
         """
         one_line = F.replace("csv_line", F.lit("\n"), F.lit(" "))
-        with partitioned_writer(lines.select("file_name", one_line), ["file_name"]) as writer:
+        with balanced_writer(lines.select("file_name", one_line), ["file_name"]) as writer:
             writer.text(self.path, lineSep="\n")
         return self

@@ -79,11 +79,15 @@ def stream_parquet(
 
 
 @contextmanager
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrameWriter]:
-    """A writer that makes few, full-sized files per sub-folder and spreads a crowded one over many tasks."""
-    if not columns:
-        yield rows.write
-        return
-    # Every file has a fixed cost, so even a few bytes for many sub-folders are worth all the cores.
-    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
-        yield rows.hint("rebalance", *columns).write.partitionBy(*columns)
+def balanced_writer(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> Iterator[DataFrameWriter]:
+    """A writer that makes few, full-sized files and still spreads a crowded sub-folder over many tasks."""
+    # Rebalancing needs adaptive execution, which stateful streams switch off.
+    settings = {"spark.sql.adaptive.enabled": "true"}
+    if partition_by:
+        # Every file has a fixed cost, so even a few bytes for many sub-folders are worth all the cores.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
+    with temporary_settings(rows.sparkSession, settings):
+        balanced = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        yield balanced.write.partitionBy(*partition_by)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.schemas import TableLayout
-from boardpulse.sources.files import Folder, partitioned_writer
+from boardpulse.sources.files import Folder, balanced_writer
 
 # A stream writes a revision per batch. This many of the same level are folded into one of the next.
 _FOLD_AT = 32
@@ -128,8 +128,12 @@ class StoredTable:
         layout = self.layout
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
         revision = max(self._revisions(), default=0) + 1
-        with partitioned_writer(rows, layout.partition_by) as writer:
-            writer.parquet(self._folder(revision))
+        if layout.keys or layout.partition_by:
+            # Files in key order let a lookup skip most of them by their statistics.
+            with balanced_writer(rows, layout.partition_by, layout.keys) as writer:
+                writer.parquet(self._folder(revision))
+        else:
+            rows.write.parquet(self._folder(revision))
         self._markers.add_marker(_Commit(revision, revision if since is None else since, level, label).marker)
 
     def _folder(self, revision: int) -> str:

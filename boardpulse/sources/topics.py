@@ -85,6 +85,7 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options()))
 
     def publish(self, messages: DataFrame) -> None:
+        """Append messages. A task that is run again sends its messages again."""
         records = messages.select(F.col("message").alias("value"))
         records.write.save(format="kafka", mode="append", **self.write_options())
 

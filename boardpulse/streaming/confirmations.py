@@ -46,11 +46,10 @@ def start_confirmations(
         with cached(batch):
             reports = batch.where("test_id IS NULL")
             days = into_blocks(batch, DAY, reach_back=horizon, reach_ahead=horizon).select("block")
-            slots = into_blocks(reports, horizon, reach_back=horizon).select(*_MATCH, "block").distinct()
-            reopened = into_blocks(table.read_partitions(days), horizon).join(slots, slots.columns, "left_semi")
+            reopened = _near(table.read_partitions(days), reports, horizon)
             findings = batch.where("test_id IS NOT NULL").union(reopened.select(*batch.columns)).distinct()
-            evidence = reports.unionByName(seen.read_partitions(days), allowMissingColumns=True)
-            answers = earliest_within(findings, evidence, _MATCH, horizon)
+            earlier = _near(seen.read_partitions(days), findings, horizon)
+            answers = earliest_within(findings, reports.unionByName(earlier, allowMissingColumns=True), _MATCH, horizon)
             table.upsert(answers.withColumn("confirmed_at", F.timestamp_micros("next_at")), label)
             seen.append(reports, label)
 
@@ -59,3 +58,9 @@ def start_confirmations(
         machine_reports(topic).select(*_MATCH, calendar.instant()), allowMissingColumns=True
     )
     return start_labelled(both.withColumn("day", floor_div("at", DAY)), match, f"{checkpoint}/progress", settings)
+
+
+def _near(stored: DataFrame, others: DataFrame, horizon: int) -> DataFrame:
+    """The stored rows in a slot of time that another row of the same machine and failure can reach."""
+    slots = into_blocks(others, horizon, reach_back=horizon, reach_ahead=horizon).select(*_MATCH, "block").distinct()
+    return into_blocks(stored, horizon).join(slots, slots.columns, "left_semi").select(*stored.columns)

@@ -5,6 +5,7 @@ output table already does. Each batch is therefore checked against the table, on
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardpulse.functions import calendar
@@ -30,9 +31,15 @@ def start_distinct_reports(
 
     def append_new(batch: DataFrame) -> None:
         with cached(batch.distinct()) as reports:
-            known = table.read_partitions(reports.select("shift_date"))
-            same = [reports[name].eqNullSafe(known[name]) for name in reports.columns]
-            table.append(reports.join(known, same, "left_anti"))
+            stored = table.read_partitions(reports.select("shift_date"))
+            # Picking the batch's matches first spares the stored rows a shuffle if the batch is small.
+            known = _matched(stored, reports, "left_semi")
+            table.append(_matched(reports, known, "left_anti"))
 
     reports = countable(decode(topic.stream())).select(*SPOT, "event_time", calendar.shift_date())
     return start_updates(reports, append_new, checkpoint, settings)
+
+
+def _matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in DISTINCT_REPORTS.columns]
+    return left.alias("a").join(right.alias("b"), same, how)

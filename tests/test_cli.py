@@ -66,7 +66,8 @@ def test_one_report_reaches_a_database(spark, tmp_path, run):
 def test_watching_and_compacting(spark, small_data, tmp_path, run):
     source = f"--topic {small_data}/report_messages.parquet --data {small_data}"
     run(f"watch machine-totals {source} --table {tmp_path}/table --checkpoints {tmp_path} --lateness none --catch-up")
-    assert f"{tmp_path}/table/revision=1\n" in run(f"compact machine-totals --table {tmp_path}/table")
+    run(f"compact machine-totals --table {tmp_path}/table")
+    assert f"{tmp_path}/table/revision=1" in run(f"unused --table {tmp_path}/table").splitlines()
     table = StoredTable(spark, f"{tmp_path}/table", MACHINE_TOTALS)
     assert_matches_sql(table.read(), live_machines.MACHINE_SHIFT_TOTALS_STREAM_SQL, small_data)
 

@@ -115,6 +115,7 @@ def test_closed_shift_keeps_its_total_and_frees_its_state(rig):
         query = rig.run(statistics.start_shift_totals, table, CATCH_UP)
     assert rows_of(table.read()) == [(4, 2, DAY, 1), (4, 3, DAY, 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert len(table.read().inputFiles()) == 3
 
 
 def test_stream_resumes_with_its_counts_after_a_crash(rig):
