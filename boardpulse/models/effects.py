@@ -25,46 +25,40 @@ def machine_and_board_factors(
     reports: DataFrame, runs: DataFrame, sweeps: int = 20, inline_types: int = INLINE_TYPES
 ) -> DataFrame:
     """A row per machine and per board type with its boards, its defects and its fitted factor."""
-    made = observed_runs(runs.where("boards_made > 0"), reports)
-    defects = count_in_spans(made, reports.select("machine_id", calendar.instant()), ["machine_id"], _PAIR)
-    totals = materialize(made.groupBy(*_PAIR).agg(F.sum("boards_made").alias("boards")).join(defects, _PAIR))
+    totals = materialize(_pair_totals(reports, runs))
     pair_cnt, type_cnt = totals.agg(F.count("*"), F.count_distinct("board_type")).first()
+    boards, defects, machine = F.col("boards"), F.sum("cnt"), Window.partitionBy("machine_id")
+    machine_factor = _rate(defects.over(machine), F.sum(boards * F.col("type_factor")).over(machine))
+    type_factor = _rate(defects, F.sum(boards * F.col("machine_factor")))
+
+    def with_type_factor(pairs: DataFrame, types: DataFrame) -> DataFrame:
+        if type_cnt > inline_types:
+            return lookup_join(pairs, materialize(types), ["board_type"], spread_by="machine_id")
+        factors = constant(dict(types.collect()), "map<string, double>")
+        return pairs.withColumn("type_factor", F.try_element_at(factors, "board_type"))
+
     # Held in machine order, each sweep sets the machine factors in place and shuffles only sums per type.
     by_machine = totals.repartition(pair_cnt // _PAIRS_PER_TASK + 1, "machine_id").sortWithinPartitions("machine_id")
     with cached(by_machine) as pairs:
-        fitted = _with_machine_factor(pairs.withColumn("factor", F.lit(1.0)))
+        fitted = pairs.withColumn("type_factor", F.lit(1.0)).withColumn("machine_factor", machine_factor)
         for _ in range(sweeps - 1):
-            types = _type_factors(fitted).select("board_type", "factor")
-            if type_cnt <= inline_types:
-                factors = constant(dict(types.collect()), "map<string, double>")
-                weighted = pairs.withColumn("factor", F.element_at(factors, F.col("board_type")))
-            else:
-                weighted = lookup_join(pairs, materialize(types), ["board_type"], spread_by="machine_id")
-            fitted = _with_machine_factor(weighted)
-    machines = fitted.groupBy("machine_id").agg(*_sums(), F.max("machine_factor").alias("factor"))
-    return _listed(machines, "machine", "machine_id").union(_listed(_type_factors(fitted), "board_type", "board_type"))
-
+            types = fitted.groupBy("board_type").agg(type_factor.alias("type_factor"))
+            fitted = with_type_factor(pairs, types).withColumn("machine_factor", machine_factor)
+    machines = _listed(fitted, "machine", "machine_id", F.max("machine_factor"))
+    return machines.union(_listed(fitted, "board_type", "board_type", type_factor))
 
-def _with_machine_factor(pairs: DataFrame) -> DataFrame:
-    machine = Window.partitionBy("machine_id")
-    exposure = F.sum(F.col("boards") * F.col("factor")).over(machine)
-    return pairs.withColumn("machine_factor", _rate(F.sum("cnt").over(machine), exposure))
 
-
-def _type_factors(fitted: DataFrame) -> DataFrame:
-    factor = _rate(F.sum("cnt"), F.sum(F.col("boards") * F.col("machine_factor")))
-    return fitted.groupBy("board_type").agg(*_sums(), factor.alias("factor"))
+def _pair_totals(reports: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``boards`` made and the ``cnt`` of reports during the runs of each machine and board type."""
+    made = observed_runs(runs.where("boards_made > 0"), reports)
+    defects = count_in_spans(made, reports.select("machine_id", calendar.instant()), ["machine_id"], _PAIR)
+    return made.groupBy(*_PAIR).agg(F.sum("boards_made").alias("boards")).join(defects, _PAIR)
 
 
 def _rate(defects: Column, exposure: Column) -> Column:
     return F.zeroifnull(F.try_divide(defects, exposure))
 
 
-def _sums() -> list[Column]:
-    return [F.sum("boards").alias("boards"), F.sum("cnt").alias("defects")]
-
-
-def _listed(factors: DataFrame, kind: str, subject: str) -> DataFrame:
-    return factors.select(
-        F.lit(kind).alias("kind"), F.col(subject).cast("string").alias("subject"), "boards", "defects", "factor"
-    )
+def _listed(fitted: DataFrame, kind: str, subject: str, factor: Column) -> DataFrame:
+    groups = fitted.groupBy(F.lit(kind).alias("kind"), F.col(subject).cast("string").alias("subject"))
+    return groups.agg(F.sum("boards").alias("boards"), F.sum("cnt").alias("defects"), factor.alias("factor"))

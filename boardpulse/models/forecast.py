@@ -6,12 +6,12 @@ their product. Both fade older weeks out, so that wear and repairs show soon.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
 from boardpulse.functions.calendar import SHIFTS
-from boardpulse.functions.numbers import floor_div, sum_if
+from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives.aggregates import count_by, overall
 
 HALF_LIFE_WEEKS = 2
@@ -24,31 +24,37 @@ def forecast_week(reports: DataFrame, start: dt.date) -> DataFrame:
     first = calendar.day_number(start) * len(SHIFTS)
     known = reports.where(F.col("event_time") < calendar.start_of(start + dt.timedelta(weeks=1)))
     counts = count_by(known, "machine_id", calendar.shift_index())
-    index = F.col("shift_index")
-    is_past = index < first
-    faded = F.col("cnt") * F.pow(0.5, floor_div(first - 1 - index, _WEEK) / HALF_LIFE_WEEKS)
-    rhythm = F.array(*(sum_if(is_past & (F.pmod(index - first, _WEEK) == slot), faded) for slot in range(_WEEK)))
-    plant = overall(counts, since=F.min(index), faded=sum_if(is_past, faded), rhythm=rhythm)
-
-    two_weeks = F.collect_list(F.when(index >= first - _WEEK, F.struct(index, "cnt")))
-    machines = counts.groupBy("machine_id").agg(
-        F.sum(F.when(is_past, faded)).alias("faded"), F.map_from_entries(two_weeks).alias("by_shift")
-    )
-    weeks_seen = floor_div(index - F.col("plant.since"), _WEEK)
-    faded_weeks = (1 - F.pow(0.5, weeks_seen / HALF_LIFE_WEEKS)) / (1 - 0.5 ** (1 / HALF_LIFE_WEEKS))
-    # A shift of the week that the history doesn't cover yet gets the mean of those it does.
-    mean_rate = F.col("plant.faded") / (first - F.col("plant.since"))
-    plant_rate = F.coalesce(F.try_divide("slot_faded", faded_weeks), mean_rate)
+
+    # Steps count shifts from the start of the week to forecast, so the past has negative ones.
+    step = F.col("step")
+    faded = F.when(step < 0, F.col("cnt") * _fade(floor_div(-1 - step, _WEEK)))
+    counts = counts.withColumn("step", F.col("shift_index") - first).withColumn("faded", faded)
+    slot = F.pmod(step, _WEEK)
+    rhythm = F.array(*(F.sum(F.when(slot == each, F.col("faded"))) for each in range(_WEEK)))
+    two_weeks = F.collect_list(F.when(step >= -_WEEK, F.struct(step, "cnt")))
     return (
-        machines.where("faded IS NOT NULL")
-        .withColumn("plant", plant)
-        .select("*", F.posexplode("plant.rhythm").alias("slot", "slot_faded"))
-        .withColumn("shift_index", F.col("slot").cast("long") + first)
+        counts.groupBy("machine_id")
+        .agg(F.sum("faded").alias("faded"), F.map_from_entries(two_weeks).alias("by_step"))
+        .where("faded IS NOT NULL")
+        .withColumn("plant", overall(counts, since=F.min(step), faded=F.sum("faded"), rhythm=rhythm))
+        .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_WEEK - 1))))
         .select(
             "machine_id",
-            *calendar.shift_columns(),
-            F.zeroifnull(F.try_divide("faded", "plant.faded") * plant_rate).alias("forecast"),
-            F.zeroifnull(F.try_element_at("by_shift", index)).alias("actual_cnt"),
-            F.zeroifnull(F.try_element_at("by_shift", index - _WEEK)).alias("last_week_cnt"),
+            *calendar.shift_columns(step + first),
+            F.zeroifnull(F.try_divide("faded", "plant.faded") * _plant_rate(F.col("plant"), step)).alias("forecast"),
+            F.zeroifnull(F.try_element_at("by_step", step)).alias("actual_cnt"),
+            F.zeroifnull(F.try_element_at("by_step", step - _WEEK)).alias("last_week_cnt"),
         )
     )
+
+
+def _plant_rate(plant: Column, step: Column) -> Column:
+    """The plant's weighted mean count in this shift of the week, or in any shift if the history lacks this one."""
+    weeks_seen = floor_div(step - plant["since"], _WEEK)
+    weight = (1 - _fade(weeks_seen)) / (1 - _fade(F.lit(1)))
+    in_this_shift = F.try_divide(F.zeroifnull(plant["rhythm"][step]), weight)
+    return F.coalesce(in_this_shift, plant["faded"] / -plant["since"])
+
+
+def _fade(weeks_back: Column) -> Column:
+    return F.pow(0.5, weeks_back / HALF_LIFE_WEEKS)

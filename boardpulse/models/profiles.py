@@ -1,6 +1,6 @@
 """Comparing machines by their profiles: how their reports divide over the failure types."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.primitives.aggregates import count_by
@@ -31,6 +31,7 @@ def profiles(reports: DataFrame, min_cnt: int = MIN_REPORTS) -> DataFrame:
 def similar_machines(reports: DataFrame, places: int = 3, tolerance: float = 0.015) -> DataFrame:
     """Each machine's most similar others by cosine. A better one is missed by at most ``tolerance``."""
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
+    # As a generated column the length is worked out once per machine; a plain one would be once per weight.
     directions = (
         profiles(reports)
         .withColumn("length", F.explode(F.array(length)))
@@ -43,15 +44,7 @@ def similar_machines(reports: DataFrame, places: int = 3, tolerance: float = 0.0
 def machine_families(reports: DataFrame, families: int = 6) -> DataFrame:
     """Cluster the machines by profile. Clusters are numbered in order of their smallest machine id."""
     machines = materialize(profiles(reports))
-    clustered = k_means(machines, families)
-    # This window and the broadcast see one row per cluster.
-    numbers = (
-        clustered.groupBy("centre")
-        .agg(F.min("id").alias("first_id"))
-        .select("centre", F.row_number().over(Window.orderBy("first_id")).cast("long").alias("cluster_no"))
-    )
-    return (
-        clustered.join(F.broadcast(numbers), "centre")
-        .join(machines, "id")
-        .select(F.col("id").alias("machine_id"), "cnt", "cluster_no", "distance")
+    clustered = k_means(machines, families).join(machines, "id")
+    return clustered.select(
+        F.col("id").alias("machine_id"), "cnt", (F.col("cluster") + 1).alias("cluster_no"), "distance"
     )

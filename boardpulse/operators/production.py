@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
 from boardpulse.functions.calendar import DAY, HOUR, SHIFT, SHIFTS
-from boardpulse.functions.forms import clean_board_type
+from boardpulse.functions.forms import UNKNOWN_BOARD_TYPE, clean_board_type
 from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.catalogs import with_machine
 from boardpulse.primitives import timeline
@@ -33,11 +33,12 @@ def with_board_type(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
     That is the type of the run started last, if it was still going, so overlapping runs count no row twice.
     """
-    run = F.struct("run_id", F.unix_micros("ended_at").alias("end"), "board_type")
+    run = F.struct("run_id", F.unix_micros("ended_at").alias("end"), clean_board_type())
     starts = runs.select("machine_id", calendar.instant("started_at"), run.alias("run"))
     going = F.col("run.end").isNull() | (F.col("run.end") > F.col("at"))
     matched = timeline.latest_at_or_before(rows, starts, ["machine_id"], "run")
-    return matched.select(*rows.columns, "cnt", clean_board_type(F.when(going, F.col("run.board_type"))))
+    board_type = F.coalesce(F.when(going, F.col("run.board_type")), F.lit(UNKNOWN_BOARD_TYPE))
+    return matched.select(*rows.columns, "cnt", board_type.alias("board_type"))
 
 
 def board_type_statistics(reports: DataFrame, runs: DataFrame, machines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpulse.functions.numbers import constant
 from boardpulse.primitives.aggregates import count_by
 from boardpulse.primitives.vectors import Centres, sample_of, with_nearest_centre
 from boardpulse.workspace import materialize
@@ -22,17 +23,21 @@ _DIGITS = 12
 
 
 def k_means(vectors: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Give each ``id`` its ``centre``, one of ``k`` non-empty clusters, and the ``distance`` to that cluster's mean.
+    """Give each ``id`` its ``cluster``, one of ``k`` non-empty ones, and the ``distance`` to that cluster's mean.
 
-    There are fewer clusters only if there are fewer distinct vectors. A bounded sample supplies the
-    starting centres, and Lloyd's passes over all vectors then move them until they settle.
+    Clusters are numbered from 0 in order of their smallest id, and are fewer only if the distinct
+    vectors are. A bounded sample supplies the starting centres, and Lloyd's passes over all vectors
+    then move them until they settle.
     """
     shapes = vectors.select(F.xxhash64("features", "weights").alias("id"), "features", "weights")
     distinct_cnt = shapes.agg(F.approx_count_distinct("id")).first()[0]
     if not distinct_cnt:
-        return vectors.select("id", F.lit(0).cast("long").alias("centre"), F.lit(0.0).alias("distance"))
+        return vectors.select("id", F.lit(0).cast("long").alias("cluster"), F.lit(0.0).alias("distance"))
     centres = Centres.fit(sample_of(shapes.distinct(), distinct_cnt, sample_rows), k, _RESTARTS)
-    return _with_distance(materialize(with_nearest_centre(vectors, _settle(vectors, centres))))
+    assigned = materialize(with_nearest_centre(vectors, _settle(vectors, centres)))
+    first_ids = dict(assigned.groupBy("centre").agg(F.min("id")).collect())
+    cluster = F.array_position(constant(sorted(first_ids, key=first_ids.get), "array<long>"), F.col("centre")) - 1
+    return _with_distance(assigned).select("id", cluster.alias("cluster"), "distance")
 
 
 def _settle(vectors: DataFrame, centres: Centres) -> Centres:

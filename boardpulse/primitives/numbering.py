@@ -1,8 +1,11 @@
 """Gap-free row numbers without sorting a whole table in one task."""
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardpulse.functions.numbers import constant
 from boardpulse.primitives.aggregates import count_by
 
 _BUCKETS = 16_384
@@ -11,16 +14,11 @@ _BUCKETS = 16_384
 def with_dense_index(rows: DataFrame, unique_key: str, name: str = "index") -> DataFrame:
     """Number the rows from 0 without gaps.
 
-    Rows are ranked within hash buckets, and each bucket starts where the one before it ends. The
-    numbers depend only on the set of keys, not on row order, partitioning or task retries.
+    Rows are ranked within a fixed number of hash buckets, each of which starts where the one before it
+    ends. The numbers depend only on the set of keys, not on row order, partitioning or task retries.
     """
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(unique_key), _BUCKETS))
-    # This window and the broadcast see one row per bucket.
-    running = F.sum("cnt").over(Window.orderBy("bucket"))
-    starts = count_by(bucketed, "bucket").select("bucket", (running - F.col("cnt")).alias("start"))
-    ranked = bucketed.withColumn(name, F.row_number().over(Window.partitionBy("bucket").orderBy(unique_key)))
-    return (
-        ranked.join(F.broadcast(starts), "bucket")
-        .withColumn(name, F.col("start") + F.col(name) - 1)
-        .drop("bucket", "start")
-    )
+    bucket = F.pmod(F.hash(unique_key), _BUCKETS)
+    sizes = dict(count_by(rows, bucket.alias("bucket")).collect())
+    starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=0))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(unique_key))
+    return rows.withColumn(name, F.get(constant(starts, "array<long>"), bucket) + place - 1)
