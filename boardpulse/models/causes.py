@@ -42,7 +42,11 @@ def rank_causes(
         .groupBy("failure_id", "dimension", "cause")
         .agg(sum_if(~is_recent).alias("earlier_cnt"), sum_if(is_recent).alias("recent_cnt"))
     )
+    return _ranked(counts, pace, places)
 
+
+def _ranked(counts: DataFrame, pace: float, places: int) -> DataFrame:
+    """Score and rank the circumstances. ``pace`` is the number of recent days per earlier day."""
     earlier, recent = F.col("earlier_cnt"), F.col("recent_cnt")
     all_earlier, all_recent = F.col("all_earlier"), F.col("all_recent")
     # Every report has exactly one shift, so that dimension also gives the failure's totals.

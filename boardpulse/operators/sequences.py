@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
-from boardpulse.functions.calendar import HOUR, MINUTE, SECOND, SHIFT
+from boardpulse.functions.calendar import MINUTE, SECOND, SHIFT
 from boardpulse.functions.grid import CELL, SPOT
 from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives import timeline
@@ -16,8 +16,6 @@ REPEAT_GAP = 5 * SECOND
 SERIES_KEY = ("machine_id", "failure_id")
 SERIES_GAP = 10 * MINUTE
 
-_RANKS_PER_BUCKET = 32
-
 
 def repeats(reports: DataFrame, gap: int = REPEAT_GAP) -> DataFrame:
     """Reports that follow an equal one within ``gap``, each with the report that began its chain."""
@@ -130,42 +128,12 @@ def _gaps(reports: DataFrame) -> DataFrame:
 
 
 def follow_ups(reports: DataFrame, horizon: int = 15 * MINUTE) -> DataFrame:
-    """For each two failures, how many reports of one are followed by the other on the same machine.
-
-    A report is the earliest follower of its kind for one unbroken stretch of the machine's timeline:
-    back to the horizon or to the last report of the same failure. Joining on buckets of timeline
-    ranks meets each report with its earliest followers only, however dense the reports are.
-    """
+    """For each two failures, how many reports of one are followed by the other on the same machine, and how soon."""
     instants = count_by(reports, "machine_id", "failure_id", calendar.instant())
-    block = ["machine_id", "block"]
-    in_order = Window.partitionBy(*block).orderBy("at")
-    rank, reach = F.col("rank"), F.col("reach")
-    same_failure_before = F.lag(rank).over(Window.partitionBy(*block, "failure_id").orderBy("at"))
-    ranked = (
-        timeline.into_blocks(instants, max(8 * HOUR, horizon), reach_back=horizon)
-        .withColumn("rank", F.count("*").over(timeline.older_than(in_order, 0)))
-        .withColumn("expired", F.count("*").over(timeline.older_than(in_order, horizon)))
-        .withColumn("may_lead", F.lead("at").over(in_order) - F.col("at") <= horizon)
-    )
-    leaders = ranked.where(F.col("home") & F.col("may_lead")).withColumn("bucket", floor_div(rank, _RANKS_PER_BUCKET))
-    buckets = F.sequence(floor_div(reach, _RANKS_PER_BUCKET), floor_div(rank - 1, _RANKS_PER_BUCKET))
-    followers = (
-        ranked.withColumn("reach", F.greatest("expired", same_failure_before))
-        .where(reach < rank)
-        .select(
-            *block,
-            F.explode(buckets).alias("bucket"),
-            reach,
-            rank.alias("next_rank"),
-            F.col("failure_id").alias("next_failure_id"),
-            F.col("at").alias("next_at"),
-        )
-    )
-    wait_s = (F.col("next_at") - F.col("at")) / SECOND
-    followed_cnt = F.col("followed_cnt")
+    wait_s, followed_cnt = (F.col("next_at") - F.col("at")) / SECOND, F.col("followed_cnt")
     return (
-        leaders.join(followers, [*block, "bucket"])
-        .where((rank >= reach) & (rank < F.col("next_rank")) & (F.col("failure_id") != F.col("next_failure_id")))
+        timeline.earliest_of_each_kind(instants, "machine_id", "failure_id", horizon)
+        .where("next_failure_id <> failure_id")
         .groupBy("failure_id", "next_failure_id")
         .agg(F.sum("cnt").alias("followed_cnt"), F.sum(wait_s * F.col("cnt")).alias("waited_s"))
         .join(count_by(reports, "failure_id"), "failure_id")

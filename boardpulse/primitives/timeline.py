@@ -1,4 +1,4 @@
-"""Joins on time that never pair rows up.
+"""Joins on time whose work grows with their input and output, never with all pairs of a key.
 
 Both sides are merged into one timeline per key, which is cut into blocks of time so that a hot key
 spreads over many tasks, and a running window does the matching. The work is a sort, whereas a range
@@ -14,6 +14,10 @@ from boardpulse.functions.calendar import DAY
 from boardpulse.functions.numbers import floor_div
 from boardpulse.primitives.aggregates import count_by
 
+# Longer blocks copy fewer rows to their neighbours; shorter ones spread a hot key further.
+_HORIZONS_PER_BLOCK = 16
+_RANKS_PER_BUCKET = 32
+
 
 def running(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including this one."""
@@ -46,8 +50,8 @@ def latest_at_or_before(
     value holds. Each block is told what was in force when it began, by a window over a row per block.
     """
     block_no = floor_div("at", block).alias("block")
-    changes = changes.select(*keys, block_no, "at", value)
-    closing = changes.groupBy(*keys, "block").agg(F.max(F.struct("at", value)).alias("change"))
+    closing = changes.groupBy(*keys, block_no).agg(F.max(F.struct("at", value)).alias("change"))
+    changes = changes.groupBy(*keys, "at").agg(F.max(value).alias(value), block_no)
     inherited = (
         closing.unionByName(probes.select(*keys, block_no).distinct(), allowMissingColumns=True)
         .withColumn("change", F.last("change", True).over(preceding(Window.partitionBy(*keys).orderBy("block"))))
@@ -68,7 +72,7 @@ def latest_at_or_before(
 
 def earliest_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """Add to each probe ``next_at``: its key's first event from 0 to ``horizon`` later, or null."""
-    block = 4 * horizon
+    block = _HORIZONS_PER_BLOCK * horizon
     events = events.select(*keys, "at", F.col("at").alias("event_at")).distinct()
     is_probe = F.col("event_at").isNull()
     backwards = Window.partitionBy(*keys, "block").orderBy(F.desc("at"), is_probe)
@@ -82,6 +86,39 @@ def earliest_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], h
     )
 
 
+def earliest_of_each_kind(events: DataFrame, key: str, kind: str, horizon: int) -> DataFrame:
+    """Pair each event with its key's first later one of every ``kind``, up to ``horizon`` later.
+
+    Events are distinct in key, kind and time. The partner is added as ``next_<kind>`` and ``next_at``.
+
+    An event is the first of its kind for one unbroken stretch of the timeline before it: back to the
+    horizon or to the last event of that kind. So events are ranked by time, and each stretch is
+    joined to the few buckets of ranks that it covers, however dense the events are.
+    """
+    in_order, rank, since = Window.partitionBy(key, "block").orderBy("at"), F.col("rank"), F.col("since")
+    ranked = into_blocks(events, _HORIZONS_PER_BLOCK * horizon, reach_back=horizon).withColumns(
+        {
+            "rank": F.count("*").over(older_than(in_order, 0)),
+            "expired": F.count("*").over(older_than(in_order, horizon)),
+            "is_followed": F.lead("at").over(in_order) - F.col("at") <= horizon,
+        }
+    )
+    leaders = ranked.where("home AND is_followed").withColumn("bucket", floor_div(rank, _RANKS_PER_BUCKET))
+    last_of_kind = F.lag(rank).over(Window.partitionBy(key, "block", kind).orderBy("at"))
+    buckets = F.sequence(floor_div(since, _RANKS_PER_BUCKET), floor_div(rank - 1, _RANKS_PER_BUCKET))
+    stretches = (
+        ranked.withColumn("since", F.greatest("expired", last_of_kind))
+        .where(since < rank)
+        .withColumn("bucket", F.explode(buckets))
+        .select(key, "block", "bucket", since, *(F.col(name).alias(f"next_{name}") for name in ("rank", kind, "at")))
+    )
+    return (
+        leaders.join(stretches, [key, "block", "bucket"])
+        .where((rank >= since) & (rank < F.col("next_rank")))
+        .select(*events.columns, f"next_{kind}", "next_at")
+    )
+
+
 def count_in_spans(
     spans: DataFrame, events: DataFrame, keys: Sequence[str], group_by: Sequence[str], block: int = DAY
 ) -> DataFrame:

@@ -120,6 +120,17 @@ def test_timeline_joins_agree_with_brute_force(spark, rng):
     assert rows_of(timeline.count_in_spans(spans, probe_rows, ["key"], ["value"], block=8)) == sorted(counts.items())
 
 
+def test_earliest_of_each_kind_in_a_dense_timeline(spark, rng):
+    kinds = [0] * 60 + [1] * 30 + [2, 3]
+    events = {(rng.choice([0] * 9 + [1]), rng.choice(kinds), rng.randrange(-1500, 1500)) for _ in range(2000)}
+    expected = {}
+    for event, (key, kind, at) in itertools.combinations(sorted(events, key=lambda event: event[2]), 2):
+        if key == event[0] and 0 < at - event[2] <= 150:
+            expected.setdefault((*event, kind), at)
+    pairs = timeline.earliest_of_each_kind(frame(spark, "key long, kind long, at long", events), "key", "kind", 150)
+    assert rows_of(pairs) == sorted((*pair, at) for pair, at in expected.items())
+
+
 def test_throttle_agrees_with_a_plain_walk(spark, rng):
     times = {
         0: range(-500, 1500),
