@@ -18,6 +18,8 @@ ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A complete message exactly as it is published, with numbers too short to overflow.
+_USUAL_MESSAGE = r"^\{" + ",".join(f'"{field}":-?+(?!0[0-9])[0-9]{{1,18}}+' for field in MESSAGE_FIELDS) + r"\}\z"
 _ARCHIVE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 _ARCHIVE_INTEGER = r"^-?[0-9]+\z"
 
@@ -35,8 +37,20 @@ def payload_objects(payload: ColumnOrName) -> Column:
     it read to the end, so trailing bytes and messages that ran together don't pass as one report.
     """
     fields = ", ".join(f"{field}: long" for field in MESSAGE_FIELDS)
-    text = F.try_validate_utf8(as_column(payload).cast("string"))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STRICT_JSON)
+    text = as_column(payload).cast("string")
+    as_list = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
+    parsed = F.from_json(as_list, f"array<struct<{fields}>>", _STRICT_JSON)
+    return F.when(text.rlike(_USUAL_MESSAGE), F.array(_usual_fields(text), F.lit(None))).otherwise(parsed)
+
+
+def _usual_fields(text: Column) -> Column:
+    """Nearly all messages have one form, whose numbers are cut out more cheaply than a parser starts."""
+    members = F.substring_index(text, "}", 1)
+    numbers = (
+        F.substring_index(F.substring_index(members, ",", place), ":", -1).cast("long").alias(field)
+        for place, field in enumerate(MESSAGE_FIELDS, 1)
+    )
+    return F.struct(*numbers)
 
 
 def only_object(objects: Column) -> Column:

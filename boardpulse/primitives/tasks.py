@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 import boardpulse
@@ -38,13 +39,16 @@ def map_groups(
     Unlike ``applyInPandas`` this makes one Python call per chunk and not per group. Group columns
     are integers without nulls, and the caller must keep every group's size bounded.
     """
-    group_by = list(group_by)
+    ascending = [(name, "ascending") for name in (*group_by, *order_by)]
 
     def run(batches: Batches) -> Batches:
-        for table in whole_groups(batches, group_by):
+        for chunk in whole_groups(batches, ["group_hash"]):
+            table = chunk.drop_columns("group_hash").combine_chunks().sort_by(ascending)
             yield from function(table, np.cumsum(group_starts(table, group_by)) - 1).to_batches()
 
-    return map_batches(rows.repartition(*group_by).sortWithinPartitions(*group_by, *order_by), run, schema)
+    # Spark sorts by a single number about ten times faster than by several, so it only gathers the groups.
+    gathered = rows.repartition(*group_by).withColumn("group_hash", F.xxhash64(*group_by))
+    return map_batches(gathered.sortWithinPartitions("group_hash"), run, schema)
 
 
 def whole_groups(batches: Batches, group_by: Sequence[str], chunk_rows: int = _CHUNK_ROWS) -> Iterator[pa.Table]:

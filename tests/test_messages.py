@@ -1,6 +1,7 @@
 """The wire format and the shift calendar. The corrupted payloads are made up for these tests."""
 
 import datetime as dt
+import itertools
 import json
 
 from hypothesis import given, settings
@@ -35,15 +36,28 @@ def decoded_in_python(body: bytes) -> tuple:
     return tuple(value if type(value) is int and SMALLEST <= value <= LARGEST else None for value in values)
 
 
+def assert_decoded_as_in_python(spark, bodies: list[bytes]) -> None:
+    decoded = messages.decode(frame(spark, "message_id long, payload binary", list(enumerate(bodies))))
+    expected = [(number, *decoded_in_python(body)) for number, body in enumerate(bodies)]
+    assert rows_of(decoded.select("message_id", *FIELDS)) == expected
+
+
 @FEW_EXAMPLES
 @given(objects=st.lists(json_objects, min_size=10, max_size=20))
 def test_decoding_agrees_with_a_strict_parser_wherever_a_payload_is_cut(spark, objects):
     whole = [json.dumps(fields, ensure_ascii=False).encode() for fields in objects]
     bodies = [body[:length] for body in whole for length in range(len(body) + 1)]
     bodies += [body + tail for body in whole for tail in (b" \n", b"]", b",", b"{}", b",{}", b"x")]
-    decoded = messages.decode(frame(spark, "message_id long, payload binary", list(enumerate(bodies))))
-    expected = [(number, *decoded_in_python(body)) for number, body in enumerate(bodies)]
-    assert rows_of(decoded.select("message_id", *FIELDS)) == expected
+    assert_decoded_as_in_python(spark, bodies)
+
+
+def test_odd_numbers_in_an_otherwise_usual_message(spark):
+    numbers = ["0", "-0", "00", "-01", "+1", "1.0", "1e1", "-", "", "１", '"1"', "9" * 18, "9" * 19, LARGEST, SMALLEST]
+    bodies = [
+        ("{" + ",".join(f'"{name}":{number if name == odd else 7}' for name in MESSAGE_FIELDS) + "}" + tail).encode()
+        for number, odd, tail in itertools.product(numbers, MESSAGE_FIELDS, ["", "\n", "}"])
+    ]
+    assert_decoded_as_in_python(spark, bodies)
 
 
 @FEW_EXAMPLES
