@@ -29,8 +29,10 @@ def rank_causes(
 
     ``rise`` is the failure's recent daily rate over its earlier one. ``expected_cnt`` is what the
     circumstance's earlier rate predicts for the recent days, and ``excess_share`` its part of the
-    failure's extra reports. ``score`` is the z-value of the two shares; beyond 3 or so it is
-    unlikely to be chance. A history shorter than twice ``recent_days`` is split in the middle.
+    failure's extra reports. ``rise_score`` and ``score`` are the z-values of the rise and of the
+    circumstance's gain in share. They treat reports as independent, and as reports come in bursts,
+    use them to rank rather than to test. A history shorter than twice ``recent_days`` is split in
+    the middle.
     """
     first, last = reports.agg(F.min(calendar.day_index()), F.max(calendar.day_index())).first()
     days = 0 if first is None else last - first + 1
@@ -49,12 +51,13 @@ def _ranked(counts: DataFrame, pace: float, places: int) -> DataFrame:
     """Score and rank the circumstances. ``pace`` is the number of recent days per earlier day."""
     earlier, recent = F.col("earlier_cnt"), F.col("recent_cnt")
     all_earlier, all_recent = F.col("all_earlier"), F.col("all_recent")
+    extra = all_recent - all_earlier * pace
     # Every report has exactly one shift, so that dimension also gives the failure's totals.
     rising = (
         counts.where("dimension = 'shift'")
         .groupBy("failure_id")
         .agg(F.sum(earlier).alias("all_earlier"), F.sum(recent).alias("all_recent"))
-        .where(all_recent > all_earlier * pace)
+        .where(extra > 0)
     )
     pooled = (earlier + recent) / (all_earlier + all_recent)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / all_earlier + 1 / all_recent))
@@ -72,12 +75,13 @@ def _ranked(counts: DataFrame, pace: float, places: int) -> DataFrame:
         .select(
             "failure_id",
             F.try_divide(all_recent, all_earlier * pace).alias("rise"),
+            (extra / F.sqrt((all_earlier + all_recent) * pace)).alias("rise_score"),
             F.col("place").cast("long"),
             "dimension",
             "cause",
             recent,
             (earlier * pace).alias("expected_cnt"),
-            ((recent - earlier * pace) / (all_recent - all_earlier * pace)).alias("excess_share"),
+            ((recent - earlier * pace) / extra).alias("excess_share"),
             "score",
         )
     )

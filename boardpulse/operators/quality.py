@@ -11,7 +11,7 @@ from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.messages import FORM_FIELDS, parse_archive_lines
 from boardpulse.operators.sequences import REPEAT_GAP
 from boardpulse.primitives.aggregates import all_present, count_by
-from boardpulse.primitives.timeline import into_blocks
+from boardpulse.primitives.timeline import count_in_spans, into_blocks
 
 
 def archive_file_health(lines: DataFrame) -> DataFrame:
@@ -50,6 +50,34 @@ def form_field_health(submissions: DataFrame) -> DataFrame:
     return count_by(values, "shift_date", "field", outcome.alias("outcome"))
 
 
+def run_problems(runs: DataFrame) -> DataFrame:
+    """The production runs that distort rates per board, each with the first ``problem`` that applies.
+
+    That is 'double_booked' if a run with a lower id is equal in all else, 'open' without an end,
+    'no_duration', 'no_boards', or 'overlapped' if another run of its machine starts while it lasts.
+    """
+    bookings = runs.groupBy(*(name for name in runs.columns if name != "run_id"))
+    originals = bookings.agg(F.min("run_id").alias("run_id")).select(
+        "run_id", "machine_id", F.unix_micros("started_at").alias("start"), F.unix_micros("ended_at").alias("end")
+    )
+    start, end = F.col("start"), F.col("end")
+    starts = originals.select("machine_id", start.alias("at"))
+    starts_within = count_in_spans(originals.where(end > start), starts, ["machine_id"], ["run_id"])
+    problem = (
+        F.when(start.isNull(), "double_booked")
+        .when(end.isNull(), "open")
+        .when(end <= start, "no_duration")
+        .when(F.zeroifnull("boards_made") <= 0, "no_boards")
+        .when(F.col("cnt") > 1, "overlapped")
+    )
+    return (
+        runs.join(originals.drop("machine_id"), "run_id", "left")
+        .join(starts_within, "run_id", "left")
+        .select("run_id", "machine_id", problem.alias("problem"))
+        .where("problem IS NOT NULL")
+    )
+
+
 def totals_without_repeats(reports: DataFrame, gap: int = REPEAT_GAP) -> DataFrame:
     """Shift totals beside what they would be if a chain of double clicks counted once, in the shift it began."""
     previous = F.lag("at").over(Window.partitionBy(*SPOT, "block").orderBy("at"))

@@ -38,6 +38,30 @@ GROUP BY ALL
 """
 
 
+def production_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production runs that are booked twice, open, empty or overlapped, and so distort rates per board."""
+    return quality.run_problems(Dataset(spark, data_dir).runs())
+
+
+PRODUCTION_RUN_AUDIT_SQL = """
+WITH booked AS (
+    SELECT *,
+           run_id > min(run_id) OVER (PARTITION BY machine_id, board_type, started_at, ended_at, boards_made) AS twice
+    FROM production_runs
+),
+judged AS (
+    SELECT run_id, machine_id,
+           CASE WHEN twice THEN 'double_booked' WHEN ended_at IS NULL THEN 'open'
+                WHEN ended_at <= started_at THEN 'no_duration' WHEN coalesce(boards_made, 0) <= 0 THEN 'no_boards'
+                WHEN EXISTS (FROM booked o WHERE o.machine_id = r.machine_id AND o.run_id <> r.run_id AND NOT o.twice
+                                             AND o.started_at >= r.started_at AND o.started_at < r.ended_at)
+                THEN 'overlapped' END AS problem
+    FROM booked r
+)
+SELECT * FROM judged WHERE problem IS NOT NULL
+"""
+
+
 def shift_totals_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much double clicks inflate each shift's totals."""
     return quality.totals_without_repeats(Dataset(spark, data_dir).reports())

@@ -13,14 +13,12 @@ from boardpulse.sources.files import Folder
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not named and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="boardpulse-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="boardpulse-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_workspace(spark: SparkSession) -> str:
