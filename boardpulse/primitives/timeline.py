@@ -104,7 +104,8 @@ def earliest_of_each_kind(events: DataFrame, key: str, kind: str, horizon: int)
         }
     )
     leaders = ranked.where("home AND is_followed").withColumn("bucket", floor_div(rank, _RANKS_PER_BUCKET))
-    last_of_kind = F.lag(rank).over(Window.partitionBy(key, "block", kind).orderBy("at"))
+    # Ordering by every column keeps both sides of the join equally wide, so that they share one shuffle.
+    last_of_kind = F.lag(rank).over(Window.partitionBy(key, "block", kind).orderBy("at", *events.columns, "home"))
     buckets = F.sequence(floor_div(since, _RANKS_PER_BUCKET), floor_div(rank - 1, _RANKS_PER_BUCKET))
     stretches = (
         ranked.withColumn("since", F.greatest("expired", last_of_kind))

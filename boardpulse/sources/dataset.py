@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse import schemas
-from boardpulse.sources.files import stream_parquet
+from boardpulse.sources.files import spread_small_file, stream_parquet
 from boardpulse.sources.topics import MessageFolder
 
 
@@ -31,10 +31,10 @@ class Dataset:
         return MessageFolder(self.spark, self._path("report_messages"))
 
     def archive_lines(self) -> DataFrame:
-        return self._read("archive_lines", schemas.ARCHIVE_LINES)
+        return self._read_text("archive_lines", schemas.ARCHIVE_LINES)
 
     def submissions(self) -> DataFrame:
-        return self._read("submissions", schemas.SUBMISSIONS)
+        return self._read_text("submissions", schemas.SUBMISSIONS)
 
     def machines(self) -> DataFrame:
         return self._read("machines", schemas.MACHINES)
@@ -65,3 +65,6 @@ class Dataset:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _read_text(self, table: str, schema: str) -> DataFrame:
+        return spread_small_file(self._read(table, schema), self._path(table))

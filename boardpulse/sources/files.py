@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from boardpulse.session import temporary_settings
 
+# File sizes that Spark reads in only a few tasks although their text takes seconds to parse.
+_WORTH_SPREADING = range(1 << 20, 16 << 20)
+_SPREAD_TASKS = 8
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -78,6 +82,12 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a lone small file out to several tasks. It pays for text that is yet to be parsed."""
+    source = Folder(rows.sparkSession, path)
+    return rows.repartition(_SPREAD_TASKS) if source.is_file() and source.size() in _WORTH_SPREADING else rows
+
+
 @contextmanager
 def balanced_writer(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse import schemas
-from boardpulse.sources.files import Folder, stream_parquet
+from boardpulse.sources.files import Folder, spread_small_file, stream_parquet
+
+# Messages compress well and decode slowly, so their files get small row groups for many tasks to share.
+MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 << 20)}
 
 _KAFKA_PREFIX = "kafka://"
 _PARTITION_BITS = 16
-# File sizes that Spark reads in just one or two tasks although they take a while to decode.
-_WORTH_SPREADING = range(1 << 20, 8 << 20)
 
 
 class Topic(Protocol):
@@ -43,10 +44,12 @@ class MessageFolder:
         return self
 
     def stream(self) -> DataFrame:
-        return self._spread(stream_parquet(self.spark, self.path, schemas.MESSAGES, self.files_per_batch))
+        messages = stream_parquet(self.spark, self.path, schemas.MESSAGES, self.files_per_batch)
+        return spread_small_file(messages, self.path)
 
     def read(self) -> DataFrame:
-        return self._spread(self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True))
+        messages = self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return spread_small_file(messages, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages under ids above all earlier ones. One publisher may write at a time."""
@@ -54,14 +57,7 @@ class MessageFolder:
             (F.monotonically_increasing_id() + self._last_id() + 1).alias("message_id"),
             F.current_timestamp().alias("appended_at"),
             F.col("message").cast("binary").alias("payload"),
-        ).write.mode("append").parquet(self.path)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Messages compress well and decode slowly, so deal a lone small file out to all cores."""
-        source = Folder(self.spark, self.path)
-        if source.is_file() and source.size() in _WORTH_SPREADING:
-            return messages.repartition(self.spark.sparkContext.defaultParallelism, "message_id")
-        return messages
+        ).write.options(**MESSAGE_FILE_OPTIONS).mode("append").parquet(self.path)
 
     def _last_id(self) -> int:
         if not Folder(self.spark, self.path).exists():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boardpulse.functions import calendar
 from boardpulse.sources.files import Folder
 from boardpulse.sources.store import KeyedTable
-from boardpulse.sources.topics import MessageFolder, Topic
+from boardpulse.sources.topics import MESSAGE_FILE_OPTIONS, MessageFolder, Topic
 from boardpulse.streaming.runtime import LOSSLESS_CATCH_UP
 from boardpulse.streaming.statistics import start_shift_totals
 from boardpulse.workspace import new_workspace
@@ -25,7 +25,8 @@ class Replay:
         self._spark = messages.sparkSession
         workspace = new_workspace(self._spark)
         self._waiting = f"{workspace}/waiting"
-        messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        writer = messages.withColumn("delivery", delivery).write.options(**MESSAGE_FILE_OPTIONS)
+        writer.partitionBy("delivery").parquet(self._waiting)
         self.topic = MessageFolder(self._spark, f"{workspace}/topic").create()
 
     @classmethod
