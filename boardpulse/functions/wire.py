@@ -30,27 +30,27 @@ def event_time(epoch_s: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.when(epoch_s.between(0, _LAST_SECOND_OF_9999), epoch_s))
 
 
-def payload_objects(payload: ColumnOrName) -> Column:
-    """The JSON objects in a payload, followed by a null; null if the payload is unreadable.
+def payload_objects(payload: str) -> Column:
+    """The JSON objects in a payload column, followed by a null; null if the payload is unreadable.
 
     Spark stops reading after a first JSON value. Parsing the payload as the start of a list makes
     it read to the end, so trailing bytes and messages that ran together don't pass as one report.
     """
     fields = ", ".join(f"{field}: long" for field in MESSAGE_FIELDS)
-    text = as_column(payload).cast("string")
+    text = F.col(payload).cast("string")
     as_list = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
     parsed = F.from_json(as_list, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.when(text.rlike(_USUAL_MESSAGE), F.array(_usual_fields(text), F.lit(None))).otherwise(parsed)
+    return F.when(text.rlike(_USUAL_MESSAGE), F.array(_usual_fields(payload), F.lit(None))).otherwise(parsed)
 
 
-def _usual_fields(text: Column) -> Column:
+def _usual_fields(payload: str) -> Column:
     """Nearly all messages have one form, whose numbers are cut out more cheaply than a parser starts."""
-    members = F.substring_index(text, "}", 1)
+    members = f"substring_index(string(`{payload}`), '}}', 1)"
     numbers = (
-        F.substring_index(F.substring_index(members, ",", place), ":", -1).cast("long").alias(field)
+        f"bigint(substring_index(substring_index({members}, ',', {place}), ':', -1)) AS `{field}`"
         for place, field in enumerate(MESSAGE_FIELDS, 1)
     )
-    return F.struct(*numbers)
+    return F.expr(f"struct({', '.join(numbers)})")
 
 
 def only_object(objects: Column) -> Column:

@@ -84,7 +84,9 @@ def _alerts(messages: DataFrame, bursts: DataFrame, raised: DataFrame, rule: Ale
     """Thin the bursts out by the quiet time, and find the message that tips each remaining one."""
     raised = raised.select("machine_id", calendar.instant("alert_at"))
     due = throttle(bursts.select(*_INSTANT).union(raised), "machine_id", rule.quiet)
-    due = due.join(raised, _INSTANT, "left_anti").join(bursts, _INSTANT)
+    # This drops the raised alerts themselves, and one that a straggler would raise just ahead of them.
+    too_close = (F.col("machine_id") == F.col("alerted")) & (F.abs(F.col("at") - F.col("alerted_at")) < rule.quiet)
+    due = due.join(raised.toDF("alerted", "alerted_at"), too_close, "left_anti").join(bursts, _INSTANT)
     # Only an instant's first few messages can tip it, and each task drops the others before the shuffle.
     place = F.row_number().over(Window.partitionBy(*_INSTANT).orderBy("message_id"))
     return (

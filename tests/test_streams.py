@@ -242,6 +242,14 @@ def test_recent_counts_and_quiet_times_survive_restarts(rig):
     assert raised == [(naive(clock("10:00")), 5), (naive(clock("10:30")), 7)]
 
 
+def test_stragglers_raise_no_second_alert(rig):
+    table = rig.table(alerts.ALERTS)
+    for arrival in ("10:00:01", "10:00:00"):
+        rig.report(*[clock(arrival)] * 5)
+        rig.run(alerts.start_alerts, table)
+    assert rows_of(table.read().select("alert_at")) == [(naive(clock("10:00:01")),)]
+
+
 def test_confirmations_ignore_which_stream_runs_ahead(rig, shuffled, awkward_data):
     (rig.folder / "tests").mkdir()
     tests, table = pq.read_table(f"{awkward_data}/board_tests.parquet"), rig.table(confirmations.CONFIRMATIONS)
