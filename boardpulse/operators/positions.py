@@ -15,6 +15,7 @@ from boardpulse.functions.numbers import most_frequent, sum_if, wide
 from boardpulse.operators.catalogs import grid_cells, with_machine
 from boardpulse.primitives.aggregates import count_by, overall
 from boardpulse.primitives.components import touching_cells
+from boardpulse.session import task_count
 
 _ZONE = ("zone_x", "zone_y")
 
@@ -41,6 +42,7 @@ def hotspots(reports: DataFrame, machines: DataFrame, min_cnt: int = 10, min_rat
     block_cnt, block_cells = F.col("block_cnt"), _block_side("pos_x", "max_x") * _block_side("pos_y", "max_y")
     return (
         _on_grid(count_by(reports, *SPOT), machines)
+        .repartition(task_count(reports.sparkSession), "machine_id", "failure_id")
         .withColumn("total_cnt", F.sum("cnt").over(Window.partitionBy("machine_id", "failure_id")))
         .where(total >= min_cnt)
         .select("*", F.inline(F.array(*steps)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boardpulse.functions import calendar
 from boardpulse.primitives.aggregates import all_present, count_by, extent
 from boardpulse.schemas import SHIFT_KEY
+from boardpulse.session import task_count
 
 TOTALS_COLUMNS = ("failure_id", "shift_date", "shift", "cnt")
 
@@ -113,7 +114,8 @@ def _pane_counts(reports: DataFrame, window: SlidingWindow) -> DataFrame:
     where ``F.window`` would copy every report into each of its windows.
     """
     pane = calendar.period_index("event_time", window.slide_s * calendar.SECOND).alias("pane")
-    return count_by(reports, "failure_id", calendar.shift_index(), pane).repartition("failure_id", "shift_index")
+    counts = count_by(reports, "failure_id", calendar.shift_index(), pane)
+    return counts.repartition(task_count(reports.sparkSession), "failure_id", "shift_index")
 
 
 def totals_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from boardpulse.functions.calendar import SHIFTS
 from boardpulse.functions.numbers import sum_if
 from boardpulse.primitives.aggregates import count_by, extent, fill_with_zeros, overall
 from boardpulse.primitives.timeline import running
+from boardpulse.session import task_count
 
 _WEEK = 7
 _GRAINS = ("day", "week", "month", "all")
@@ -52,7 +53,7 @@ def period_rollup(reports: DataFrame) -> DataFrame:
     def merged(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word", *group).agg(F.sum("cnt").alias("cnt"), F.bit_or("machines").alias("machines"))
 
-    words = words.repartition("word").select("*", calendar.periods_of(_GRAINS))
+    words = words.repartition(task_count(reports.sparkSession), "word").select("*", calendar.periods_of(_GRAINS))
     # Merging after each widening keeps the rows few, and none of it moves a word to another task.
     for subtotal in ("shift", "failure_id"):
         words = merged(words).withColumn(subtotal, F.explode(F.array(subtotal, F.lit(None))))

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Rows of small integers shrink to a few bytes each, so the default would leave most cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,7 +28,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The partitions for a step that adaptive execution doesn't size: as for shuffles, or one per local core."""
+    """As many partitions as a shuffle gets, or one per core of a local session.
+
+    It is for steps that multiply their rows, which adaptive execution would size by their few input bytes.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
