@@ -1,16 +1,39 @@
-"""Gap-free row numbers without sorting a whole table in one task."""
+"""Running totals and gap-free row numbers without sorting a whole table in one task."""
 
 import itertools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardpulse.functions.numbers import constant
+from boardpulse.functions.numbers import ColumnOrName, constant
 from boardpulse.primitives.aggregates import count_by
+from boardpulse.workspace import materialize
 
 _BUCKETS = 16_384
 
 
+def with_running_totals(rows: DataFrame, order_by: Sequence[ColumnOrName], **values: Column) -> DataFrame:
+    """Add, under each given name, the sum of that value over all rows up to and including this one.
+
+    The rows are cut into ranges of the order, and each range sums on its own from where the one before
+    it ends. Ties in the order stay in one range, so it must end in a column with few repeats. Values
+    are never null.
+    """
+    # Range borders come from a sample, so they are fixed before anything relies on them.
+    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()))
+    sums = ranged.groupBy("range_no").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    by_range = {row["range_no"]: row for row in sums.collect()}
+    so_far = Window.partitionBy("range_no").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(name: str) -> Column:
+        earlier = (by_range[no][name] if no in by_range else 0 for no in range(max(by_range, default=0)))
+        starts = constant(list(itertools.accumulate(earlier, initial=0)), f"array<{dict(sums.dtypes)[name]}>")
+        return F.get(starts, "range_no") + F.sum(values[name]).over(so_far)
+
+    return ranged.withColumns({name: running(name) for name in values}).drop("range_no")
+
+
 def with_dense_index(rows: DataFrame, unique_key: str, name: str = "index") -> DataFrame:
     """Number the rows from 0 without gaps.
 

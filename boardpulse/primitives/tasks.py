@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,6 +22,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def array_function(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
+    """A column function that works on whole Arrow arrays, with its code sent along likewise."""
+    cloudpickle.register_pickle_by_value(boardpulse)
+    return F.arrow_udf(function, kind)
+
+
 def schema_with(rows: DataFrame, *added: str) -> StructType:
     """The schema of ``rows`` with integer columns added."""
     return StructType([*rows.schema.fields, *(StructField(name, LongType()) for name in added)])

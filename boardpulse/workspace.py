@@ -1,10 +1,10 @@
 """Intermediate data, kept where it outlives any executor: under ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.session import is_local
@@ -12,12 +12,16 @@ from boardpulse.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session without separate executors may leave it unset. It then uses Spark's own scratch
+    space, which Spark clears when the session stops.
+    """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not named and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="boardpulse-"))
+        context.setCheckpointDir(named or f"{SparkFiles.getRootDirectory()}/checkpoints")
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
