@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boardpulse.functions.numbers import constant
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -30,6 +32,11 @@ class Corpus:
         return self.spark.read.parquet(f"{str(self.folder).rstrip('/')}/{table}.parquet")
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. ``createDataFrame`` would run Python on the executors."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
 def one_per_key(documents: DataFrame, key: Column) -> DataFrame:
     """One ``document`` for each ``key``, as a struct of all its columns so that no name can clash."""
     packed = documents.select(key.alias("key"), F.struct("*").alias("document"))

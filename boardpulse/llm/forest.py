@@ -62,23 +62,6 @@ class Forest:
         digits = ((minima ^ (minima >> 13)) * multipliers[::-1, None]) >> 24
         return np.ascontiguousarray(digits.T, np.uint8).view(np.int64)
 
-    def visits(self, nodes: DataFrame, threshold: float) -> tuple[DataFrame, int]:
-        """Which ``node`` is needed in which ``home`` and ``role``, and the prefix length that was enough.
-
-        ``nodes`` has a ``node`` and its ``signature``.
-        """
-        leaves = nodes.select("node", F.posexplode("signature").alias("tree", "label"))
-        order = ("tree", "label", "node")
-        tries = materialize(leaves.repartitionByRange(*order).sortWithinPartitions(*order))
-        depth = DIGITS
-        while True:
-            found = materialize(self._screen(_subtrees(tries, depth).join(nodes, "node"), threshold))
-            sightings = found.where(F.col("node").isNull()).groupBy("agreement").sum("sightings").collect()
-            enough = self.longest_prefix(dict(sightings), depth, threshold)
-            if enough == depth:
-                return found.where(F.col("node").isNotNull()).select("node", "home", "role").distinct(), depth
-            depth = enough
-
     def longest_prefix(self, sightings: dict[int, int], depth: int, threshold: float) -> int:
         """The longest prefix, up to ``depth``, whose estimated recall reaches the target; else 1.
 
@@ -94,31 +77,46 @@ class Forest:
             depth -= 1
         return depth
 
-    @property
-    def _allowed_loss(self) -> float:
-        """The tries and the comparison of signatures may each lose half of what the target allows."""
-        return (1 - self.target_recall) / 2
-
-    def _least_agreement(self, threshold: float) -> int:
+    def least_agreement(self, threshold: float) -> int:
         """So many digits agree for a pair at the threshold, but for the allowed loss."""
-        digits = self.trees * DIGITS
         chances = np.ones(1)
-        for _ in range(digits):
+        for _ in range(self.trees * DIGITS):
             chances = np.convolve(chances, [1 - threshold, threshold])
         return int(np.searchsorted(np.cumsum(chances), self._allowed_loss, side="right"))
 
-    def _screen(self, nodes: DataFrame, threshold: float) -> DataFrame:
-        """Compare whole signatures within the ``subtrees`` of each node; give visits and sightings."""
-        home, least = F.array_max("subtrees"), self._least_agreement(threshold)
-        homed = nodes.withColumns({"home": home["subtree"], "home_size": home["leaves"]})
-        members = homed.select("node", "signature", "home", "home_size", F.inline("subtrees"))
+    @property
+    def _allowed_loss(self) -> float:
+        """The tries and the comparison of signatures may each lose half of what the target allows."""
+        return (1 - self.target_recall) / 2
 
-        def run(batches: Batches) -> Batches:
-            for tiles in whole_groups(batches, _TILE, chunk_rows=1):
-                yield from _screen_tiles(tiles.combine_chunks(), least)
 
-        tiles = gathered(tiled(members, F.col("leaves"), self.shard_rows), _TILE, "shard")
-        return map_batches(tiles, run, ", ".join(f"{name} long" for name in _SIGHTINGS.names))
+def plan_visits(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """For rows of a ``node`` and its ``signature``, tell which node is needed in which ``home`` and ``role``."""
+    leaves = nodes.select("node", F.posexplode("signature").alias("tree", "label"))
+    order = ("tree", "label", "node")
+    tries = materialize(leaves.repartitionByRange(*order).sortWithinPartitions(*order))
+    depth = DIGITS
+    while True:
+        found = materialize(_screen(_subtrees(tries, depth).join(nodes, "node"), forest, threshold))
+        sightings = found.where(F.col("node").isNull()).groupBy("agreement").sum("sightings").collect()
+        enough = forest.longest_prefix(dict(sightings), depth, threshold)
+        if enough == depth:
+            return found.where(F.col("node").isNotNull()).select("node", "home", "role").distinct()
+        depth = enough
+
+
+def _screen(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Compare whole signatures within the ``subtrees`` of each node, and give visits and sightings."""
+    home, least_agreement = F.array_max("subtrees"), forest.least_agreement(threshold)
+    homed = nodes.withColumns({"home": home["subtree"], "home_size": home["leaves"]})
+    members = homed.select("node", "signature", "home", "home_size", F.inline("subtrees"))
+
+    def run(batches: Batches) -> Batches:
+        for tiles in whole_groups(batches, _TILE, chunk_rows=1):
+            yield from _screen_tiles(tiles.combine_chunks(), least_agreement)
+
+    tiles = gathered(tiled(members, F.col("leaves"), forest.shard_rows), _TILE, "shard")
+    return map_batches(tiles, run, ", ".join(f"{name} long" for name in _SIGHTINGS.names))
 
 
 def _subtrees(tries: DataFrame, depth: int) -> DataFrame:

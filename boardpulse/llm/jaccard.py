@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.llm.corpus import one_per_key
-from boardpulse.llm.forest import GUEST, HOST, Forest
+from boardpulse.llm.forest import GUEST, HOST, Forest, plan_visits
 from boardpulse.llm.linking import classes, distinct_nodes, link_tiles
 from boardpulse.llm.shingles import Shingles
 from boardpulse.llm.skew import join_back, numbered, salt_of, salts_seen
@@ -66,7 +66,7 @@ def _digest() -> Column:
 def _classes(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     rows = numbered(_signed(documents, settings))
     nodes = distinct_nodes(rows, "shingles", "signature")
-    visits, _ = settings.forest.visits(nodes.select("node", "signature"), settings.threshold)
+    visits = plan_visits(nodes.select("node", "signature"), settings.forest, settings.threshold)
     seats = _seats(materialize(visits.join(nodes.select("node", "digest", "copies", "shingles"), "node")), settings)
     texts = one_per_key(documents.select(_digest(), text_of().alias("text")), F.col("digest"))
     seated = seats.join(texts.select(F.col("key").alias("digest"), "document.text"), "digest")
@@ -104,7 +104,8 @@ def _seats(visits: DataFrame, settings: JaccardSettings) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.when(is_host, F.col("hosts")).otherwise(F.col("visitors")))
     others = F.sequence(F.lit(0), F.when(is_host, F.col("visitors")).otherwise(F.col("hosts")) - 1)
     tiles = F.transform(others, lambda other: F.when(is_host, tile(own, other)).otherwise(tile(other, own)))
-    return join_back(salted, homes, "home", "inner").select("node", "digest", "copies", "role", "home", tiles.alias("tiles"))
+    seated = join_back(salted, homes, "home", "inner")
+    return seated.select("node", "digest", "copies", "role", "home", tiles.alias("tiles"))
 
 
 def _links(tile: pa.Table, settings: JaccardSettings) -> tuple[np.ndarray, np.ndarray]:

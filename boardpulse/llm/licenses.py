@@ -12,7 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.functions.numbers import constant, floor_div
+from boardpulse.functions.numbers import floor_div
+from boardpulse.llm.corpus import small_table
 from boardpulse.llm.license_templates import PHRASES, TEMPLATES, Template
 from boardpulse.llm.text import ascii_lower, let, text_of, window_starts, word_windows, words_of
 from boardpulse.primitives.joins import BROADCAST_BYTES, measured_bytes
@@ -25,8 +26,7 @@ _MIN_STRIDE = 32
 
 
 def template_table(spark: SparkSession, templates: Iterable[Template] = TEMPLATES) -> DataFrame:
-    entries = constant([entry._asdict() for entry in templates], "array<struct<label string, family string, text string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(entries))
+    return small_table(spark, [entry._asdict() for entry in templates], "label string, family string, text string")
 
 
 def scan_licenses(
@@ -51,8 +51,10 @@ def scan_licenses(
         .groupBy(F.struct("doc_id", "text_hash").alias("document"), "family", "label")
         .agg(F.max("containment").alias("containment"))
     )
-    matches = by_label.groupBy("document").agg(F.collect_list(F.struct("family", "label", "containment")).alias("found"))
-    named = documents.select(_document(), F.inline(F.array(let(_words(), lambda words: _phrase_places(words, phrases)))))
+    listed = F.collect_list(F.struct("family", "label", "containment"))
+    matches = by_label.groupBy("document").agg(listed.alias("found"))
+    places = let(_words(), lambda words: _phrase_places(words, phrases))
+    named = documents.select(_document(), F.inline(F.array(places)))
     found, base_labels = F.coalesce("found", F.array()), F.col("places.label")
 
     def leads_its_family(match: Column) -> Column:
@@ -104,17 +106,14 @@ def matching_blocks(
     probes = _with_prefix(blocks.where(F.size("tokens") >= least_needed), "tokens", F.lit(least_needed), "block_at")
     index = _with_prefix(wanted, "wanted", F.col("needed"), "template_at")
     long_enough = F.size("tokens") >= F.col("needed")
-    enough_left = F.least(F.size("tokens") - F.col("block_at"), F.size("wanted") - F.col("template_at")) >= F.col("needed")
+    left_to_share = F.least(F.size("tokens") - F.col("block_at"), F.size("wanted") - F.col("template_at"))
     common = F.array_intersect("tokens", "wanted")
     # A pair may meet on several tokens. It is reported for the rarest one that it shares.
     verified = (common[0] == F.col("token")) & (F.size(common) >= F.col("needed"))
-    return (
-        probes.join(shipped(index), "token")
-        .where(long_enough & enough_left & verified)
-        .select(
-            *("document.*", "first_word", F.col("template.text").alias("template"), "template.label", "template.family"),
-            (F.size(common) / F.size("wanted")).alias("containment"),
-        )
+    pairs = probes.join(shipped(index), "token").where(long_enough & (left_to_share >= F.col("needed")) & verified)
+    return pairs.select(
+        *("document.*", "first_word", F.col("template.text").alias("template"), "template.label", "template.family"),
+        (F.size(common) / F.size("wanted")).alias("containment"),
     )
 
 
@@ -154,7 +153,8 @@ def _with_prefix(sets: DataFrame, tokens: str, needed: Column, position: str) ->
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     def places(phrase: str, label: str) -> Column:
         wanted = phrase.split()
-        starts = F.filter(window_starts(words, len(wanted)), lambda at: F.slice(words, at + 1, len(wanted)) == F.lit(wanted))
+        starts = window_starts(words, len(wanted))
+        starts = F.filter(starts, lambda at: F.slice(words, at + 1, len(wanted)) == F.lit(wanted))
         starts = F.when(F.array_contains(words, max(wanted, key=len)), starts).otherwise(F.array())
         return F.transform(starts, lambda at: F.struct(at.alias("at"), F.lit(label).alias("label")))
 

@@ -55,7 +55,8 @@ class PieceModel:
         word_offsets = np.flatnonzero(cuts)
         words = pc.dictionary_encode(strings_over(data, word_offsets))
         by_word = self._encode_words(words.dictionary).take(words.indices)
-        ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+        ids = by_word.values.to_numpy()
+        offsets = by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         if begin:
             ids, offsets = np.insert(ids, offsets[:-1], self.begin_id), offsets + np.arange(len(offsets))
         if end:
@@ -77,7 +78,8 @@ class PieceModel:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array([_STRAY_BYTE.sub("\ufffd", text.decode(errors="surrogateescape")) for text in texts.to_pylist()])
+            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
+            return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         symbols, word_of = self._spell(words)
@@ -104,7 +106,9 @@ class PieceModel:
     def _pair_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pairs.get_indexer(left.astype(np.int64) * self.size + right)
 
-    def _merge_in_rounds(self, spelled: np.ndarray, places: np.ndarray, lengths: np.ndarray, result: np.ndarray) -> None:
+    def _merge_in_rounds(
+        self, spelled: np.ndarray, places: np.ndarray, lengths: np.ndarray, result: np.ndarray
+    ) -> None:
         """Merge the best pair of every word at once, leftmost on ties, until no word has a pair left.
 
         The words' symbols lie at ``places`` of ``spelled``. Each final symbol is put where its first one lay.

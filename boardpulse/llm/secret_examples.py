@@ -30,7 +30,7 @@ _KEY_SHAPES = (
     ("xoxb-", _BASE62 + "-", 40, 52),
 )
 # Names of settings that hold credentials, and of some that don't.
-_SECRET_NAMES = "access_key api_key auth client_secret credential pass passphrase password private_key pwd token".split()
+_SECRET_NAMES = "access_key api_key auth credential pass passphrase password private_key pwd secret token".split()
 _PLAIN_NAMES = "author build class contact created file host id name note order path region title user version".split()
 _WORDS = (
     "account and buffer cache client config count data default event export factory file for from get handler image "
@@ -48,7 +48,7 @@ def example(number: int) -> tuple[Candidate, bool]:
         lead, value = _secret(random) if is_secret else _harmless(random)
         quote = random.choice(["", "", '"', "'"]) if lead.endswith((":", "=", ": ", "= ")) else ""
         before = _prose(random) + random.choice(" \n") + lead + quote if random.random() < 0.9 else lead + quote
-        after = quote + random.choice([" ", " ", "\n", ", ", ". ", "; "]) + _prose(random) if random.random() < 0.9 else quote
+        after = quote + (random.choice([" ", " ", "\n", ", ", ". "]) + _prose(random) if random.random() < 0.9 else "")
         for start, candidate in candidates(before + value + after):
             if len(before) <= start < len(before) + len(value):
                 return candidate, is_secret
@@ -74,7 +74,7 @@ def _harmless(random: Random) -> tuple[str, str]:
         "_".join(words).upper() + random.choice(["", number]),
         "".join(words) + random.choice(["", number]),
         random.choice(["/", "//www.", ""]) + "/".join(words) + number + random.choice(["", ".html", ".py", ".png"]),
-        f"{words[0]}-{random.randint(0, 12)}.{random.randint(0, 40)}.{number}-{random.choice(['rc1', 'x86_64', 'py3'])}",
+        f"{words[0]}-{random.randrange(12)}.{random.randrange(40)}.{number}-{random.choice(['rc1', 'x86_64', 'py3'])}",
         f"{year}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T{_digits(random, 2, 6)}",
         f"{words[0][:3].upper()}{random.choice(['', '-'])}{year}{_digits(random, 4, 16)}",
         str(uuid.UUID(int=random.getrandbits(128), version=4)),
@@ -90,7 +90,8 @@ def _setting(random: Random, names: list[str]) -> str:
 
 
 def _prose(random: Random) -> str:
-    return " ".join(_word(random) + random.choice(["", "", "", "", ",", ".", "\u00e9"]) for _ in range(random.randint(1, 6)))
+    endings = random.choices(["", "", "", "", ",", ".", "\u00e9"], k=random.randint(1, 6))
+    return " ".join(_word(random) + ending for ending in endings)
 
 
 def _word(random: Random) -> str:

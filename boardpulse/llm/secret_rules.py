@@ -80,7 +80,8 @@ def candidates(text: str) -> Iterator[tuple[int, Candidate]]:
         start, end = match.span()
         bare = end - start >= _MIN_BARE_CHARS and _MIXED.search(match[0])
         if bare or _ASSIGNING.search(text, max(start - 6, 0), start):
-            yield start, Candidate(text[max(start - CONTEXT_BEFORE, 0) : start], match[0], text[end : end + CONTEXT_AFTER])
+            before, after = text[max(start - CONTEXT_BEFORE, 0) : start], text[end : end + CONTEXT_AFTER]
+            yield start, Candidate(before, match[0], after)
 
 
 def covered_by(spans: list[Span], length: int) -> np.ndarray:

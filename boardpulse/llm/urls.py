@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import constant
+from boardpulse.llm.corpus import small_table
 from boardpulse.llm.text import ascii_lower, text_of
 from boardpulse.primitives.joins import BROADCAST_BYTES, lookup_join
 
@@ -32,7 +33,7 @@ def path_of(url: Column) -> Column:
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """Pairs such as ``("block", "example.org/es/")`` as a table of ``verdict`` and ``rule``."""
     entries = [{"verdict": verdict, "rule": rule} for verdict, rule in rules]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(entries, "array<struct<verdict string, rule string>>")))
+    return small_table(spark, entries, "verdict string, rule string")
 
 
 def judge_urls(

@@ -69,7 +69,8 @@ class WebArchive:
         folder, date = self._records, (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
         def write_files(batches: Batches) -> Batches:
-            rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
+            slices = (batch[start : start + 64] for batch in batches for start in range(0, len(batch), 64))
+            rows = (row for some in slices for row in some.to_pylist())
             written = _write_records(rows, folder, date, file_bytes)
             while some := list(itertools.islice(written, 4096)):
                 yield pa.RecordBatch.from_pylist(some, _WRITTEN)
@@ -152,9 +153,10 @@ def _index_entries(written: DataFrame) -> DataFrame:
     """Index lines. That of a revisit also says where its response is, which saves readers a second lookup."""
     salted = written.withColumn("salt", salt_of("place"))
     response = F.min(F.when(F.col("record_type") == RESPONSE, F.col("place")))
-    shared = salted.dropna(subset="shared_digest").groupBy("shared_digest").agg(response.alias("response"), salts_seen())
+    copies = salted.dropna(subset="shared_digest").groupBy("shared_digest")
+    resolved = join_back(salted, copies.agg(response.alias("response"), salts_seen()), "shared_digest")
     entry = F.struct("place", F.when(F.col("record_type") == REVISIT, F.col("response")).alias("payload_place"))
-    return join_back(salted, shared, "shared_digest").select(url_key(F.col("url")), F.to_json(entry)).toDF("key", "entry")
+    return resolved.select(url_key(F.col("url")).alias("key"), F.to_json(entry).alias("entry"))
 
 
 def _read_page(entry: dict, records: MemberReader, responses: MemberReader) -> dict:
