@@ -26,6 +26,7 @@ from boardpulse.llm.storage import MemberReader, MemberWriter
 from boardpulse.llm.text import let
 from boardpulse.llm.urls import host_of
 from boardpulse.primitives.tasks import Batches, map_batches
+from boardpulse.sources.files import Folder
 
 MAX_SHARDS = 20_000
 
@@ -64,6 +65,9 @@ class CaptureIndex:
     spark: SparkSession
     folder: str
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self._shard_list).exists()
+
     def write(self, entries: DataFrame, block_lines: int = 1000) -> None:
         """Index rows of a ``key`` and an ``entry``, which is one line of text. The folder must hold no index yet.
 

@@ -66,6 +66,8 @@ class WebArchive:
 
         Only files that the index names belong to the archive, so attempts that failed do no harm.
         """
+        if self.index.exists():
+            raise FileExistsError(f"{self.folder} holds an archive already")
         folder, date = self._records, (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
         def write_files(batches: Batches) -> Batches:
