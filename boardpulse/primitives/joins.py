@@ -1,6 +1,6 @@
 """Attaching a catalog to rows whose keys may be heavily skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def lookup_join(
     return spread.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """Measure ``rows`` once, and give the join hint for tables of their size: a broadcast, or none."""
+    return F.broadcast if measured_bytes(rows) <= broadcast_bytes else lambda table: table
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size of rows of plain values and structs in memory: a word per value, plus the bytes of texts."""
     return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
