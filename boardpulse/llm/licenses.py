@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from boardpulse.functions.numbers import floor_div
 from boardpulse.llm.corpus import small_table
 from boardpulse.llm.license_templates import PHRASES, TEMPLATES, Template
-from boardpulse.llm.text import ascii_lower, let, text_of, window_starts, word_windows, words_of
-from boardpulse.primitives.joins import BROADCAST_BYTES, measured_bytes
+from boardpulse.llm.text import ascii_lower, let, text_of, window_starts, words_of
+from boardpulse.primitives.joins import BROADCAST_BYTES, broadcast_if_small
 from boardpulse.workspace import materialize
 
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_TOKEN_WORDS = 2
 _MIN_STRIDE = 32
 
 
@@ -85,15 +84,10 @@ def matching_blocks(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    entries = materialize(
-        templates.select(F.struct("label", "family", "text").alias("template"), F.posexplode(_tokens()))
-        .toDF("template", "at", "token")
-        .distinct()
-    )
+    entries = materialize(_tokens(templates, F.struct("label", "family", "text"), "template"))
     stride = max(_MIN_STRIDE, entries.agg(F.max("at") + 1).first()[0] or 0)
     # Every table made from the templates is a small multiple of this one in size.
-    small = measured_bytes(entries) <= broadcast_bytes // 8
-    shipped = F.broadcast if small else lambda rows: rows
+    shipped = broadcast_if_small(entries, broadcast_bytes // 8)
 
     occurrences = _occurrences(documents, shipped(entries.select("token").distinct()), stride)
     frequencies = shipped(materialize(occurrences.groupBy("token").agg(F.count("*").alias("frequency"))))
@@ -126,14 +120,17 @@ def _words() -> Column:
     return words_of(ascii_lower(text_of()), LICENSE_WORD)
 
 
-def _tokens() -> Column:
-    return let(_words(), lambda words: word_windows(words, _TOKEN_WORDS))
+def _tokens(texts: DataFrame, key: Column, name: str) -> DataFrame:
+    """Each ``token`` of each text, with the position ``at`` which it starts and the text's key."""
+    words = texts.select(key.alias(name), _words().alias("words"))
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
+    tokens = words.select(name, F.posexplode_outer(pairs).alias("at", "pair"))
+    return tokens.select(name, "at", F.concat("pair.words", F.lit(" "), "pair.next").alias("token")).dropna()
 
 
 def _occurrences(documents: DataFrame, vocabulary: DataFrame, stride: int) -> DataFrame:
     """The tokens of each block that some template has. No other token can add to an overlap."""
-    tokens = documents.select(_document(), "text").select("document", F.posexplode(_tokens()).alias("at", "token"))
-    known = materialize(tokens.join(vocabulary, "token", "left_semi"))
+    known = materialize(_tokens(documents, _document(), "document").join(vocabulary, "token", "left_semi"))
     own_block = floor_div("at", stride) * stride
     return known.withColumn("first_word", F.explode(F.array(own_block - stride, own_block))).where("first_word >= 0")
 
