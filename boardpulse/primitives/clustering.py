@@ -3,20 +3,22 @@
 MLlib's seeding does depend on both, and it may leave a cluster empty.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import constant
 from boardpulse.primitives.aggregates import count_by
-from boardpulse.primitives.vectors import Centres, sample_of, with_nearest_centre
+from boardpulse.primitives.vectors import Centres, SparseRows, sample_of, with_nearest_centre
 from boardpulse.workspace import materialize
 
 SAMPLE_ROWS = 4096
 
 _RESTARTS = 10
 _MAX_PASSES = 30
-# Centres count as settled when they move less than this share of the distance between the closest two.
+# Clusters count as settled when at most this share of the vectors is nearer to another cluster's mean.
 _SETTLED = 0.002
 # Later digits of a distance would depend on the order of additions.
 _DIGITS = 12
@@ -27,35 +29,48 @@ def k_means(vectors: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS) -> DataF
 
     Clusters are numbered from 0 in order of their smallest id, and are fewer only if the distinct
     vectors are. A bounded sample supplies the starting centres, and Lloyd's passes over all vectors
-    then move them until they settle.
+    then move them until they settle. There is a warning if they don't.
     """
     shapes = vectors.select(F.xxhash64("features", "weights").alias("id"), "features", "weights")
     distinct_cnt = shapes.agg(F.approx_count_distinct("id")).first()[0]
     if not distinct_cnt:
         return vectors.select("id", F.lit(0).cast("long").alias("cluster"), F.lit(0.0).alias("distance"))
     centres = Centres.fit(sample_of(shapes.distinct(), distinct_cnt, sample_rows), k, _RESTARTS)
-    assigned = materialize(with_nearest_centre(vectors, _settle(vectors, centres)))
+    assigned = materialize(with_nearest_centre(vectors, centre=_settle(vectors, centres)))
     first_ids = dict(assigned.groupBy("centre").agg(F.min("id")).collect())
     cluster = F.array_position(constant(sorted(first_ids, key=first_ids.get), "array<long>"), F.col("centre")) - 1
     return _with_distance(assigned).select("id", cluster.alias("cluster"), "distance")
 
 
 def _settle(vectors: DataFrame, centres: Centres) -> Centres:
-    moved = centres
+    """Lloyd's passes, for as long as they move vectors and leave no cluster empty."""
+    means, misplaced = _lloyd_pass(vectors, centres, centres)
     for _ in range(_MAX_PASSES):
-        means = _means(with_nearest_centre(vectors, moved))
-        points = np.zeros_like(moved.points)
-        for centre, feature, mean in means.where(F.col("feature").isin(moved.axes.tolist())).collect():
-            points[centre, np.searchsorted(moved.axes, feature)] = mean
-        if not points.any(axis=1).all():
-            break
-        centres, moved = moved, Centres(moved.axes, points)
-        closest = moved.separation()[~np.eye(len(points), dtype=bool)].min(initial=np.inf)
-        if np.linalg.norm(points - centres.points, axis=1).max() <= _SETTLED * closest:
+        following, misplaced = _lloyd_pass(vectors, means, centres)
+        if misplaced <= _SETTLED:
+            return centres
+        if len(np.unique(following.points.row)) < following.count:
             break
+        centres, means = means, following
+    warnings.warn(f"the clusters didn't settle: {misplaced:.1%} of the vectors are nearer to another mean")
     return centres
 
 
+def _lloyd_pass(vectors: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
+    """The means of the centres' clusters, and the share of vectors that the previous centres put elsewhere."""
+    assigned = with_nearest_centre(vectors, centre=centres, previous=previous)
+    entries = assigned.select("centre", "previous", F.posexplode(F.arrays_zip("features", "weights")))
+    once_per_vector = F.col("pos") == 0
+    sums = entries.groupBy("centre", "col.features").agg(
+        _exact_sum(F.col("col.weights")).cast("double"),
+        F.count_if(once_per_vector),
+        F.count_if(once_per_vector & (F.col("centre") != F.col("previous"))),
+    )
+    centre, feature, weight, members, moved = (column.to_numpy() for column in sums.toArrow().columns)
+    means = SparseRows.of_entries(centres.count, centre, feature, weight / np.bincount(centre, members)[centre])
+    return Centres(means), moved.sum() / members.sum()
+
+
 def _entries(assigned: DataFrame) -> DataFrame:
     return assigned.select("id", "centre", F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight"))
 

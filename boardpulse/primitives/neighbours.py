@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import constant
 from boardpulse.primitives.tasks import Batches, group_starts, map_batches
-from boardpulse.primitives.vectors import Centres, densify, sample_of, with_nearest_centre
+from boardpulse.primitives.vectors import Centres, SparseRows, sample_of, with_nearest_centre
 
 SHARD_ROWS = 1024
 
@@ -41,7 +40,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, shard_rows:
         matches = vectors.sparkSession.createDataFrame([], _MATCHES)
     else:
         search = _Search(*_lay_out(vectors, total, shard_rows), k, tolerance)
-        homes = _with_shard(with_nearest_centre(vectors.select("id", "features", "weights"), search.centres), search)
+        placed = with_nearest_centre(vectors.select("id", "features", "weights"), centre=search.centres)
+        homes = _with_shard(placed, search)
         visits = map_batches(_gathered(homes, "id"), search.plan_visits, _VISITS)
         matches = map_batches(_gathered(visits, "visitor", "id"), search.answer_visits, _MATCHES)
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
@@ -54,7 +54,7 @@ def _lay_out(vectors: DataFrame, total: int, shard_rows: int) -> tuple[Centres,
     cells = min(max(total // shard_rows, _MIN_CELLS), math.isqrt(total), _MAX_CELLS)
     sample = sample_of(vectors, total, cells * _SAMPLES_PER_CELL)
     centres = Centres.fit(sample, cells)
-    sampled = np.bincount(centres.remoteness(sample).argmin(axis=1), minlength=len(centres.points))
+    sampled = np.bincount(centres.remoteness(sample).argmin(axis=1), minlength=centres.count)
     return centres, sampled * total // (sample.num_rows * shard_rows) + 1
 
 
@@ -122,12 +122,11 @@ class _Search:
 
     def _best(self, members: pa.Table, queries: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Chunks of queries with the rows and similarities of their ``k`` best other members; -inf pads."""
-        axes = np.unique(pc.list_flatten(members["features"]).to_numpy())
-        matrix, ids = densify(members, axes), members["id"].to_numpy()
+        candidates, ids = SparseRows.of(members), members["id"].to_numpy()
         for batch in queries:
             for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
                 chunk = batch.slice(start, _QUERIES_AT_ONCE)
-                similarity = densify(chunk, axes) @ matrix.T
+                similarity = SparseRows.of(chunk).dot(candidates)
                 similarity[chunk["id"].to_numpy()[:, None] == ids] = -np.inf
                 yield chunk, *_take_largest(similarity, self.k)
 

@@ -11,6 +11,7 @@ from boardpulse.primitives.aggregates import count_by
 from boardpulse.workspace import materialize
 
 _BUCKETS = 16_384
+_ROWS_PER_BUCKET = 2000
 
 
 def with_running_totals(rows: DataFrame, order_by: Sequence[ColumnOrName], **values: Column) -> DataFrame:
@@ -37,11 +38,14 @@ def with_running_totals(rows: DataFrame, order_by: Sequence[ColumnOrName], **val
 def with_dense_index(rows: DataFrame, unique_key: str, name: str = "index") -> DataFrame:
     """Number the rows from 0 without gaps.
 
-    Rows are ranked within a fixed number of hash buckets, each of which starts where the one before it
-    ends. The numbers depend only on the set of keys, not on row order, partitioning or task retries.
+    Rows are ranked within hash buckets, each of which starts where the one before it ends. The numbers
+    depend only on the set of keys, not on row order, partitioning or task retries.
     """
-    bucket = F.pmod(F.hash(unique_key), _BUCKETS)
-    sizes = dict(count_by(rows, bucket.alias("bucket")).collect())
-    starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=0))
+    finest = count_by(rows, F.pmod(F.hash(unique_key), _BUCKETS).alias("bucket")).collect()
+    buckets = min(1 << (sum(cnt for _, cnt in finest) // _ROWS_PER_BUCKET).bit_length(), _BUCKETS)
+    sizes = [0] * buckets
+    for number, cnt in finest:
+        sizes[number % buckets] += cnt
+    bucket, starts = F.pmod(F.hash(unique_key), buckets), list(itertools.accumulate(sizes, initial=0))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(unique_key))
     return rows.withColumn(name, F.get(constant(starts, "array<long>"), bucket) + place - 1)

@@ -10,47 +10,95 @@ from pyspark.sql import functions as F
 
 from boardpulse.primitives.tasks import Batches, map_batches, schema_with
 
-# Centres use only the heaviest features, which bounds what is sent to every task.
-MAX_AXES = 256
-
 _MAX_STEPS = 30
+_FEATURES_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """``count`` vectors as entries of ``row``, ``feature`` and ``weight``, in order of feature."""
+
+    count: int
+    row: np.ndarray
+    feature: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of_entries(cls, count: int, row: np.ndarray, feature: np.ndarray, weight: np.ndarray) -> "SparseRows":
+        order = np.lexsort((row, feature))
+        return cls(count, row[order], feature[order], weight[order])
+
+    @classmethod
+    def of(cls, vectors: pa.Table | pa.RecordBatch) -> "SparseRows":
+        row = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["features"]).to_numpy())
+        feature, weight = (pc.list_flatten(vectors[name]).to_numpy() for name in ("features", "weights"))
+        return cls.of_entries(vectors.num_rows, row, feature, weight)
+
+    def squared_lengths(self) -> np.ndarray:
+        return np.bincount(self.row, self.weight**2, self.count)
+
+    def dot(self, other: "SparseRows") -> np.ndarray:
+        """The product of each vector with each of ``other``, summed over blocks of the features that both have."""
+        shared, products = np.intersect1d(self.feature, other.feature), np.zeros((self.count, other.count))
+        for start in range(0, len(shared), _FEATURES_AT_ONCE):
+            block = shared[start : start + _FEATURES_AT_ONCE]
+            products += self._dense(block) @ other._dense(block).T
+        return products
+
+    def means(self, group: np.ndarray, groups: int) -> "SparseRows":
+        """The mean of each group's vectors. A vector whose group is -1 is in none."""
+        used = group[self.row] >= 0
+        features, column = np.unique(self.feature[used], return_inverse=True)
+        cells, cell = np.unique(column * groups + group[self.row[used]], return_inverse=True)
+        sums, sizes = np.bincount(cell, self.weight[used]), np.bincount(group[group >= 0], minlength=groups)
+        return SparseRows(groups, cells % groups, features[cells // groups], sums / sizes[cells % groups])
+
+    def _dense(self, features: np.ndarray) -> np.ndarray:
+        near = np.arange(self.feature.searchsorted(features[0]), self.feature.searchsorted(features[-1], "right"))
+        column = np.searchsorted(features, self.feature[near])
+        wanted = features[column] == self.feature[near]
+        matrix = np.zeros((self.count, len(features)))
+        matrix[self.row[near[wanted]], column[wanted]] = self.weight[near[wanted]]
+        return matrix
 
 
 @dataclass(frozen=True)
 class Centres:
-    """One row of ``points`` per centre, with a column for each feature in ``axes``."""
+    """Sparse centres, each with every feature of the vectors that it stands for."""
 
-    axes: np.ndarray
-    points: np.ndarray
+    points: SparseRows
 
     @classmethod
     def fit(cls, sample: pa.Table, count: int, restarts: int = 1) -> "Centres":
         """Repeatable k-means++ on a sample. Each centre, of up to ``count``, is nearest to some row."""
-        features, position = np.unique(pc.list_flatten(sample["features"]).to_numpy(), return_inverse=True)
-        mass = np.bincount(position, pc.list_flatten(sample["weights"]).to_numpy())
-        axes = np.sort(features[np.argsort(-mass, kind="stable")[:MAX_AXES]])
-        rows, random = densify(sample, axes), np.random.default_rng(0)
+        rows, random = SparseRows.of(sample), np.random.default_rng(0)
         attempts = [_refine(rows, _spread_seeds(rows, count, random)) for _ in range(restarts)]
-        return cls(axes, min(attempts, key=lambda points: _remoteness(rows, points).min(axis=1).sum()))
+        return cls(min(attempts, key=lambda points: _remoteness(rows, points).min(axis=1).sum()))
+
+    @property
+    def count(self) -> int:
+        return self.points.count
 
     def remoteness(self, vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Each vector's squared distance to each centre, less its own squared length."""
-        return _remoteness(densify(vectors, self.axes), self.points)
+        return _remoteness(SparseRows.of(vectors), self.points)
 
     def separation(self) -> np.ndarray:
         """The distances between the centres."""
-        squares = _remoteness(self.points, self.points) + (self.points**2).sum(axis=1, keepdims=True)
+        squares = _remoteness(self.points, self.points) + self.points.squared_lengths()[:, None]
         return np.sqrt(np.maximum(squares, 0))
 
 
-def with_nearest_centre(vectors: DataFrame, centres: Centres) -> DataFrame:
-    """Add the number of each vector's nearest ``centre``."""
+def with_nearest_centre(vectors: DataFrame, **choices: Centres) -> DataFrame:
+    """Add, under each given name, the number of each vector's nearest one of those centres."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("centre", pa.array(centres.remoteness(batch).argmin(axis=1)))
+            for name, centres in choices.items():
+                batch = batch.append_column(name, pa.array(centres.remoteness(batch).argmin(axis=1)))
+            yield batch
 
-    return map_batches(vectors, run, schema_with(vectors, "centre"))
+    return map_batches(vectors, run, schema_with(vectors, *choices))
 
 
 def sample_of(vectors: DataFrame, total: int, size: int) -> pa.Table:
@@ -58,42 +106,38 @@ def sample_of(vectors: DataFrame, total: int, size: int) -> pa.Table:
     return vectors.where(F.pmod(F.xxhash64("id"), max(total, 1)) < size).toArrow().sort_by("id")
 
 
-def densify(vectors: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
-    """The vectors as a matrix with a column per feature in ``axes``, which is sorted. Other features are left out."""
-    features = pc.list_flatten(vectors["features"]).to_numpy()
-    weights = pc.list_flatten(vectors["weights"]).to_numpy()
-    row = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["features"]).to_numpy())
-    column = np.minimum(np.searchsorted(axes, features), len(axes) - 1)
-    known = axes[column] == features
-    matrix = np.zeros((vectors.num_rows, len(axes)))
-    matrix[row[known], column[known]] = weights[known]
-    return matrix
+def _remoteness(rows: SparseRows, points: SparseRows) -> np.ndarray:
+    return points.squared_lengths() - 2 * rows.dot(points)
 
 
-def _remoteness(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=1) - 2 * rows @ points.T
+def _spread_seeds(rows: SparseRows, count: int, random: np.random.Generator) -> SparseRows:
+    column = np.unique(rows.feature, return_inverse=True)[1]
 
+    def squared_distances(seed: int) -> np.ndarray:
+        """Summed so that a vector equal to the seed comes out at exactly 0."""
+        of_seed = np.bincount(column, rows.weight * (rows.row == seed))[column]
+        covered = np.bincount(rows.row, of_seed**2, rows.count)
+        return np.bincount(rows.row, (rows.weight - of_seed) ** 2, rows.count) + (covered[seed] - covered)
 
-def _spread_seeds(rows: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    seeds = [rows[random.integers(len(rows))]]
-    squares = ((rows - seeds[0]) ** 2).sum(axis=1)
+    seeds = [random.integers(rows.count)]
+    squares = squared_distances(seeds[0])
     while len(seeds) < count and squares.any():
-        seeds.append(rows[random.choice(len(rows), p=squares / squares.sum())])
-        squares = np.minimum(squares, ((rows - seeds[-1]) ** 2).sum(axis=1))
-    return np.array(seeds)
+        seeds.append(random.choice(rows.count, p=squares / squares.sum()))
+        squares = np.minimum(squares, squared_distances(seeds[-1]))
+    seed_no = np.full(rows.count, -1)
+    seed_no[seeds] = np.arange(len(seeds))
+    return rows.means(seed_no, len(seeds))
 
 
-def _refine(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Lloyd's steps, for as long as they move the centres and leave none without rows."""
-    moved = points
+def _refine(rows: SparseRows, points: SparseRows) -> SparseRows:
+    """Lloyd's steps, for as long as they move rows and leave no centre without any."""
+    moved, assigned = points, None
     for _ in range(_MAX_STEPS):
         nearest = _remoteness(rows, moved).argmin(axis=1)
-        sizes = np.bincount(nearest, minlength=len(moved))
-        if not sizes.all():
+        if not np.bincount(nearest, minlength=moved.count).all():
             break
-        points, sums = moved, np.zeros_like(moved)
-        np.add.at(sums, nearest, rows)
-        moved = sums / sizes[:, None]
-        if np.array_equal(moved, points):
+        points = moved
+        if np.array_equal(nearest, assigned):
             break
+        moved, assigned = rows.means(nearest, moved.count), nearest
     return points

@@ -15,7 +15,7 @@ from boardpulse.primitives.clustering import k_means
 from boardpulse.primitives.components import connected_components, touching_cells
 from boardpulse.primitives.joins import lookup_join
 from boardpulse.primitives.neighbours import nearest_neighbours
-from boardpulse.primitives.numbering import with_dense_index
+from boardpulse.primitives.numbering import with_dense_index, with_running_totals
 from boardpulse.primitives.tasks import whole_groups
 from boardpulse.primitives.throttle import throttle
 from boardpulse.session import temporary_settings
@@ -212,3 +212,10 @@ def test_k_means_settles_on_all_rows_from_a_small_sample(spark):
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     assert [row[2] for row in found] == pytest.approx(distances[np.arange(600), cluster].tolist())
     assert (distances.argmin(axis=1) == cluster).mean() > 0.99
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    rows = spark.range(1000).withColumn("value", F.col("id") % 7).repartition(5)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_running_totals(rows, [F.desc("id")], total=F.col("value"), place=F.lit(1))
+    assert rows_of(totals) == [(n, n % 7, sum(m % 7 for m in range(n, 1000)), 1000 - n) for n in range(1000)]
