@@ -31,16 +31,18 @@ def event_time(epoch_s: ColumnOrName) -> Column:
 
 
 def payload_objects(payload: str) -> Column:
-    """The JSON objects in a payload column, followed by a null; null if the payload is unreadable.
+    """The JSON objects in a payload column, followed by an end mark; null if the payload is unreadable.
 
     Spark stops reading after a first JSON value. Parsing the payload as the start of a list makes
-    it read to the end, so trailing bytes and messages that ran together don't pass as one report.
+    it read to the end, so trailing bytes and messages that ran together don't pass as one report. The
+    mark holds the payload's own hash, so a payload that closes the list itself doesn't come with one.
     """
     fields = ", ".join(f"{field}: long" for field in MESSAGE_FIELDS)
-    text = F.col(payload).cast("string")
-    as_list = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
+    text, mark = F.col(payload).cast("string"), F.xxhash64(payload)
+    as_list = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"machine":'), mark.cast("string"), F.lit("}]"))
     parsed = F.from_json(as_list, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.when(text.rlike(_USUAL_MESSAGE), F.array(_usual_fields(payload), F.lit(None))).otherwise(parsed)
+    usual = F.array(_usual_fields(payload), F.struct(*(mark.alias(field) for field in MESSAGE_FIELDS)))
+    return F.when(text.rlike(_USUAL_MESSAGE), usual).otherwise(parsed)
 
 
 def _usual_fields(payload: str) -> Column:
@@ -53,9 +55,9 @@ def _usual_fields(payload: str) -> Column:
     return F.expr(f"struct({', '.join(numbers)})")
 
 
-def only_object(objects: Column) -> Column:
-    """The one object that ``payload_objects`` found; null if there is none or more than one."""
-    return F.when(F.size(objects) == 2, F.get(objects, 0))
+def only_object(objects: Column, payload: str) -> Column:
+    """The one object that ``payload_objects`` found before its end mark; null if there is anything else."""
+    return F.when((F.size(objects) == 2) & (F.get(objects, 1)["machine"] == F.xxhash64(payload)), F.get(objects, 0))
 
 
 def encode_message() -> Column:

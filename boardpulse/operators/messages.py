@@ -58,7 +58,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.withColumn("objects", wire.payload_objects("payload"))
     # Filters can't be pushed below a generator, so each payload is parsed exactly once.
-    fields = F.inline(F.array(wire.only_object(F.col("objects")))).alias(*wire.MESSAGE_FIELDS.values())
+    fields = F.inline(F.array(wire.only_object(F.col("objects"), "payload"))).alias(*wire.MESSAGE_FIELDS.values())
     return parsed.select(*messages.columns, fields).withColumn("event_time", wire.event_time("epoch_s"))
 
 

@@ -47,7 +47,8 @@ def assert_decoded_as_in_python(spark, bodies: list[bytes]) -> None:
 def test_decoding_agrees_with_a_strict_parser_wherever_a_payload_is_cut(spark, objects):
     whole = [json.dumps(fields, ensure_ascii=False).encode() for fields in objects]
     bodies = [body[:length] for body in whole for length in range(len(body) + 1)]
-    bodies += [body + tail for body in whole for tail in (b" \n", b"]", b",", b"{}", b",{}", b"x")]
+    tails = (b" \n", b"]", b",", b"{}", b",{}", b"x", b",{}]", b",null]", b",null] x", b',{"machine":0}]')
+    bodies += [body + tail for body in whole for tail in tails]
     assert_decoded_as_in_python(spark, bodies)
 
 
