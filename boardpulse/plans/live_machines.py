@@ -47,7 +47,7 @@ def distinct_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report once, although double clicks and resends put it on the topic several times."""
     topic, (table, checkpoint) = Dataset(spark, data_dir).topic(), _new_output(spark, distinct.DISTINCT_REPORTS)
     distinct.start_distinct_reports(topic, table, checkpoint, LOSSLESS_CATCH_UP).awaitTermination()
-    return table.read().drop("shift_date")
+    return table.read().drop("hour")
 
 
 DISTINCT_REPORTS_STREAM_SQL = f"""
@@ -75,7 +75,7 @@ def machine_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever five reports for a machine arrive within five minutes, at most one per half hour."""
     topic, (table, checkpoint) = Dataset(spark, data_dir).topic(), _new_output(spark, alerts.ALERTS)
     alerts.start_alerts(topic, table, checkpoint, LOSSLESS_CATCH_UP).awaitTermination()
-    return table.read()
+    return table.read().drop("day")
 
 
 MACHINE_ALERTS_STREAM_SQL = f"""
@@ -104,7 +104,7 @@ def finding_confirmation_stream(spark: SparkSession, data_dir: str) -> DataFrame
     data, (table, checkpoint) = Dataset(spark, data_dir), _new_output(spark, confirmations.CONFIRMATIONS)
     tests = data.board_test_stream()
     confirmations.start_confirmations(tests, data.topic(), table, checkpoint, LOSSLESS_CATCH_UP).awaitTermination()
-    return table.read().drop("at", "day")
+    return table.read().drop("at", "hour")
 
 
 FINDING_CONFIRMATION_STREAM_SQL = f"""

@@ -111,14 +111,14 @@ WHERE errortype IS NOT NULL GROUP BY ALL
 """
 
 
-def late_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_window_counts_stream(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Sliding counts under the 5-minute lateness limit, with messages delivered a day at a time.
 
     The archive runs alongside and keeps the messages that the counts lose.
     """
     replay, workspace = Replay.by_date(Dataset(spark, data_dir).messages()), new_workspace(spark)
     table = StoredTable(spark, f"{workspace}/counts", statistics.WINDOW_COUNTS)
-    archive, checkpoints = Archive(spark, f"{workspace}/archive"), f"{workspace}/checkpoints"
+    archive, checkpoints = Archive(spark, archive_dir or f"{workspace}/archive"), f"{workspace}/checkpoints"
     outputs = [
         lambda: statistics.start_window_counts(replay.topic, table, f"{checkpoints}/counts", CATCH_UP),
         lambda: statistics.start_archive(replay.topic, archive, f"{checkpoints}/archive", CATCH_UP),

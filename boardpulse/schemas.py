@@ -1,6 +1,6 @@
 """Declared schemas of what the library reads and stores. Nothing is inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The input tables of a dataset.
 FAULT_PARTS = "report_id long, machine_id long, failure_id long, pos_x long, pos_y long, rated_at timestamp"
@@ -36,12 +36,21 @@ class TableLayout:
         keys: Columns that identify a row. Empty for a table that is only appended to.
         partition_by: Columns that name the sub-folders of a table that grows with the reports.
         precedence: Columns whose larger values win an upsert; the later write wins only on ties.
+        required: Columns that are never null. A table that has any refuses a write with such a null or a
+            repeated key.
+        insert_only: Whether a stored key is refused instead of having its row replaced.
     """
 
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    insert_only: bool = False
+
+    @property
+    def updatable(self) -> bool:
+        return bool(self.keys) and not self.insert_only
 
     @property
     def types(self) -> dict[str, str]:
@@ -51,12 +60,18 @@ class TableLayout:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def requiring_all(self, but: str | None = None) -> "TableLayout":
+        return replace(self, required=tuple(name for name in self.columns if name != but))
+
 
 SHIFT_KEY = ("shift_date", "shift", "failure_id")
 
-MACHINE_CATALOG = TableLayout("id long, name string, max_x long, max_y long", keys=("id",))
-FAILURE_CATALOG = TableLayout("id long, name string, description string", keys=("id",))
+MACHINE_CATALOG = TableLayout("id long, name string, max_x long, max_y long", keys=("id",)).requiring_all(but="name")
+FAILURE_CATALOG = TableLayout("id long, name string, description string", keys=("id",)).requiring_all(but="description")
 REPORT_HISTORY = TableLayout(
-    "id long, machine_id long, failure_id long, pos_x long, pos_y long, rated_at timestamp"
-)
-STATISTICS = TableLayout(SHIFT_STATISTICS, keys=SHIFT_KEY)
+    "id long, machine_id long, failure_id long, pos_x long, pos_y long, rated_at timestamp",
+    keys=("id",),
+    insert_only=True,
+).requiring_all()
+LOADED_MESSAGES = TableLayout("message_id long, id long", keys=("message_id",), insert_only=True).requiring_all()
+STATISTICS = TableLayout(SHIFT_STATISTICS, keys=SHIFT_KEY).requiring_all()

@@ -10,6 +10,9 @@ from boardpulse.functions.wire import ARCHIVE_FIELDS, ARCHIVE_TIME_FORMAT
 from boardpulse.operators.messages import archived_reports
 from boardpulse.sources.files import Folder, balanced_writer
 
+# A damaged line in a table may hold a line break. Restored files escape it, so that the line reads back unchanged.
+_ESCAPES = {"%": "%25", "\n": "%0A"}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -34,6 +37,8 @@ class Archive:
         reader = self.spark.read.option("lineSep", "\n")
         if Folder(self.spark, self.path).contains("file_name=*"):
             rows = reader.schema("value string, file_name string").text(self.path)
+            for character, escape in reversed(_ESCAPES.items()):
+                rows = rows.withColumn("value", F.replace("value", F.lit(escape), F.lit(character)))
         else:
             rows = reader.text(self.path).withColumn("file_name", F.col("_metadata.file_name"))
         return rows.select("file_name", F.col("value").alias("csv_line"))
@@ -47,7 +52,8 @@ class Archive:
 
         Each file becomes a sub-folder, so that a very large one is written and read in parallel.
         """
-        one_line = F.replace("csv_line", F.lit("\n"), F.lit(" "))
-        with balanced_writer(lines.select("file_name", one_line), ["file_name"]) as writer:
+        for character, escape in _ESCAPES.items():
+            lines = lines.withColumn("csv_line", F.replace("csv_line", F.lit(character), F.lit(escape)))
+        with balanced_writer(lines.select("file_name", "csv_line"), ["file_name"]) as writer:
             writer.text(self.path, lineSep="\n")
         return self

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse import schemas
-from boardpulse.sources.files import spread_small_file, stream_parquet
+from boardpulse.sources.files import stream_parquet
 from boardpulse.sources.topics import MessageFolder
 
 
@@ -23,6 +23,10 @@ class Dataset:
         """The report history, with its time under the name that decoded reports use."""
         return self.fault_parts().withColumnRenamed("rated_at", "event_time")
 
+    def rechecks(self) -> DataFrame:
+        """The reports of the second manual check, with the columns of ``reports``."""
+        return self._read("recheck_reports", schemas.FAULT_PARTS).withColumnRenamed("rated_at", "event_time")
+
     def messages(self) -> DataFrame:
         return self.topic().read()
 
@@ -31,10 +35,10 @@ class Dataset:
         return MessageFolder(self.spark, self._path("report_messages"))
 
     def archive_lines(self) -> DataFrame:
-        return self._read_text("archive_lines", schemas.ARCHIVE_LINES)
+        return self._read("archive_lines", schemas.ARCHIVE_LINES)
 
     def submissions(self) -> DataFrame:
-        return self._read_text("submissions", schemas.SUBMISSIONS)
+        return self._read("submissions", schemas.SUBMISSIONS)
 
     def machines(self) -> DataFrame:
         return self._read("machines", schemas.MACHINES)
@@ -65,6 +69,3 @@ class Dataset:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
-
-    def _read_text(self, table: str, schema: str) -> DataFrame:
-        return spread_small_file(self._read(table, schema), self._path(table))

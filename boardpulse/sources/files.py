@@ -1,16 +1,13 @@
 """Folders and files, on any file system that Spark can reach."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from boardpulse.session import temporary_settings
 
-# File sizes that Spark reads in only a few tasks although their text takes seconds to parse.
-_WORTH_SPREADING = range(1 << 20, 16 << 20)
-_SPREAD_TASKS = 8
-
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -31,9 +28,8 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files under the path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
 
     def contains(self, pattern: str) -> bool:
         """Whether any entry's name matches a glob pattern."""
@@ -59,9 +55,27 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file, failing if it is there already."""
-        self._files.create(self._to_path(self._path, name), False).close()
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._to_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def try_read_text(self, name: str) -> str:
+        """A small file's text, or an empty one if the file is missing or just being overwritten."""
+        try:
+            return self.read_text(name) if self.has(name) else ""
+        except Py4JJavaError:
+            return ""
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        """Write a small file. Readers may see a part of it meanwhile, and after a crash."""
+        with closing(self._files.create(self._to_path(self._path, name), True)) as stream:
+            stream.write(text.encode())
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all."""
+        self.overwrite_text(f"{name}.pending", text)
+        if not self._files.rename(self._to_path(self._path, f"{name}.pending"), self._to_path(self._path, name)):
+            raise OSError(f"could not write {name} in {self._path.toString()}")
 
     def move_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._to_path(target)):
@@ -82,10 +96,9 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a lone small file out to several tasks. It pays for text that is yet to be parsed."""
-    source = Folder(rows.sparkSession, path)
-    return rows.repartition(_SPREAD_TASKS) if source.is_file() and source.size() in _WORTH_SPREADING else rows
+def adaptive(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size shuffle partitions by their bytes inside a block, also in stateful streams, which switch that off."""
+    return temporary_settings(spark, {"spark.sql.adaptive.enabled": "true"})
 
 
 @contextmanager
@@ -93,11 +106,8 @@ def balanced_writer(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> Iterator[DataFrameWriter]:
     """A writer that makes few, full-sized files and still spreads a crowded sub-folder over many tasks."""
-    # Rebalancing needs adaptive execution, which stateful streams switch off.
-    settings = {"spark.sql.adaptive.enabled": "true"}
-    if partition_by:
-        # Every file has a fixed cost, so even a few bytes for many sub-folders are worth all the cores.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
-    with temporary_settings(rows.sparkSession, settings):
+    # Every file has a fixed cost, so even a few bytes for many sub-folders are worth all the cores.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if partition_by else {}
+    with adaptive(rows.sparkSession), temporary_settings(rows.sparkSession, settings):
         balanced = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
         yield balanced.write.partitionBy(*partition_by)

@@ -1,21 +1,28 @@
 """Parquet tables that jobs can upsert into, append to and replace without ever losing rows.
 
 Overwriting plain Parquet is not atomic, and a crash halfway takes stored rows with it. So every
-write goes to a new ``revision=N`` folder and counts only once its marker is in ``_commits``, and
-readers keep each key's newest row. A write costs as much as its own rows, whatever the table's size,
-and nothing stored is changed or removed. One job may write to a table at a time.
+write goes to a new ``revision=N`` folder and counts only once that holds a manifest, which lists the
+few revisions that then make up the table. Readers keep each key's newest row. A write costs as much as
+its own rows, whatever the table's size and age, and no stored row is changed or removed. One job may
+write to a table at a time.
 """
 
+import json
+from collections.abc import Iterable
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.schemas import TableLayout
-from boardpulse.sources.files import Folder, balanced_writer
+from boardpulse.sources.constraints import checked, refuse_known_keys
+from boardpulse.sources.files import Folder, adaptive, balanced_writer
 
 # A stream writes a revision per batch. This many of the same level are folded into one of the next.
 _FOLD_AT = 32
+_MANIFEST = "_manifest"
+# Holds the number of the last revision that was begun, so that nobody has to list the folders.
+_LAST_BEGUN = "_last_begun"
 
 
 class KeyedTable(Protocol):
@@ -24,6 +31,9 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The current rows, one per key."""
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add all of ``rows``, or none if one of them has a key that is taken."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has one row per key."""
 
@@ -37,17 +47,17 @@ def no_rows(spark: SparkSession, layout: TableLayout) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-class _Commit(NamedTuple):
-    """A finished ``revision``. It stands in for all revisions from ``since`` up to itself."""
+class _Revision(NamedTuple):
+    """A finished write, how often its rows were folded, and the first and last name of its partition folders.
 
-    revision: int
-    since: int
-    level: int
-    label: str
+    A revision that replaced the whole table has no level and is never folded.
+    """
 
-    @property
-    def marker(self) -> str:
-        return "-".join(map(str, self))
+    number: int
+    level: int | None
+    label: str
+    first_partition: str
+    last_partition: str
 
 
 class StoredTable:
@@ -61,103 +71,119 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
-        self._markers = Folder(spark, f"{self.path}/_commits")
+        self._root = Folder(spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._live())
 
     def has_written(self, label: str) -> bool:
-        return bool(label) and label == self._last_label()
+        return bool(label) and any(label == revision.label for revision in self._live()[-1:])
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key and partition columns reach the Parquet scan."""
-        return self._rows_of(self._live_commits())
+        return self._rows_of(self._live())
 
     def read_partitions(self, values: DataFrame) -> DataFrame:
-        """The current rows of only the partitions named in ``values``, which has a single column."""
-        rows = self.read()
-        if not self.exists():
-            return rows
+        """The current rows of the partitions named in ``values``, which has a single column. No other is opened."""
+        if not (live := self._live()):
+            return no_rows(self.spark, self.layout)
         (column,) = self.layout.partition_by
-        return rows.where(F.col(column).isin([value for (value,) in values.distinct().collect()]))
+        wanted = [f"{column}={value}" for (value,) in values.distinct().collect()]
+        folders = (
+            f"{_folder(revision.number)}/{name}"
+            for revision in live
+            for name in wanted
+            if revision.first_partition <= name <= revision.last_partition
+        )
+        return self._rows_in(filter(self._root.has, folders), merge=len(live) > 1)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         if not self.has_written(label):
-            self._write(rows, label, since=0)
+            self._write(rows, label, kept=[], level=None)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add all of ``rows`` or, if the job fails, none."""
         if self.has_written(label):
             return
-        self._write(rows, label)
-        while run := self._foldable_commits():
-            self._write(self._rows_of(run), label, since=run[0].since, level=run[0].level + 1)
+        if self.layout.insert_only:
+            refuse_known_keys(rows, self.read(), self.layout)
+        live = self._write(rows, label, kept=self._live(), level=0)
+        while len(live) >= _FOLD_AT and live[-_FOLD_AT].level == live[-1].level:
+            live = self._write(self._rows_of(live[-_FOLD_AT:]), label, live[:-_FOLD_AT], live[-1].level + 1)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add all of ``rows``, or none if one of them has a key that is taken."""
+        if not self.layout.insert_only:
+            raise ValueError("only an insert-only table checks new keys against stored ones")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has one row per key."""
-        if not self.layout.keys:
-            raise ValueError("a table without keys can only be appended to or replaced")
+        if not self.layout.updatable:
+            raise ValueError("the rows of this table can only be added to or replaced as a whole")
         self.append(rows, label)
 
     def compact(self) -> None:
         """Fold all revisions into one, so that reads list fewer files and need no merge."""
-        self._write(self.read(), self._last_label(), since=0)
+        live = self._live()
+        self._write(self._rows_of(live), live[-1].label if live else "", kept=[], level=None)
 
     def unused_paths(self) -> list[str]:
-        """The folders and markers of superseded and abandoned revisions, for a retention policy to remove."""
-        live = {commit.revision for commit in self._live_commits()}
-        newest = max(live, default=0)
-        folders = [self._folder(number) for number in self._revisions() if number < newest and number not in live]
-        markers = [f"{self.path}/_commits/{commit.marker}" for commit in self._commits() if commit.revision not in live]
-        return folders + markers
-
-    def _rows_of(self, commits: list[_Commit]) -> DataFrame:
-        layout = self.layout
-        if not commits:
+        """The folders of superseded and abandoned revisions, for a retention policy to remove."""
+        live = {revision.number for revision in self._live()}
+        unused = (number for number in self._listed() if number < max(live, default=0) and number not in live)
+        return [f"{self.path}/{_folder(number)}" for number in unused]
+
+    def _rows_of(self, revisions: list[_Revision]) -> DataFrame:
+        return self._rows_in((_folder(revision.number) for revision in revisions), merge=len(revisions) > 1)
+
+    def _rows_in(self, folders: Iterable[str], merge: bool) -> DataFrame:
+        layout, paths = self.layout, [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
             return no_rows(self.spark, layout)
-        reader = self.spark.read.schema(f"{layout.schema}, revision long").option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(commit.revision) for commit in commits))
-        if layout.keys and len(commits) > 1:
+        rows = self.spark.read.schema(f"{layout.schema}, revision long").option("basePath", self.path).parquet(*paths)
+        if merge and layout.updatable:
             values = F.struct(*(name for name in layout.columns if name not in layout.keys))
             newest = F.max_by(values, F.struct(*layout.precedence, "revision"))
             rows = rows.groupBy(*layout.keys).agg(newest.alias("newest")).select(*layout.keys, "newest.*")
         return rows.select(*layout.columns)
 
-    def _write(self, rows: DataFrame, label: str, since: int | None = None, level: int = 0) -> None:
-        layout = self.layout
+    def _write(self, rows: DataFrame, label: str, kept: list[_Revision], level: int | None) -> list[_Revision]:
+        """Make the table consist of the ``kept`` revisions and a new one with ``rows``, and give them all."""
+        layout, number = self.layout, self._last_begun() + 1
+        self._root.overwrite_text(_LAST_BEGUN, f"{number}\n")
+        path = f"{self.path}/{_folder(number)}"
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
-        revision = max(self._revisions(), default=0) + 1
-        if layout.keys or layout.partition_by:
+        if layout.required:
+            with adaptive(rows.sparkSession):
+                checked(rows, layout).write.partitionBy(*layout.partition_by).parquet(path)
+        elif layout.keys or layout.partition_by:
             # Files in key order let a lookup skip most of them by their statistics.
             with balanced_writer(rows, layout.partition_by, layout.keys) as writer:
-                writer.parquet(self._folder(revision))
+                writer.parquet(path)
         else:
-            rows.write.parquet(self._folder(revision))
-        self._markers.add_marker(_Commit(revision, revision if since is None else since, level, label).marker)
-
-    def _folder(self, revision: int) -> str:
-        return f"{self.path}/revision={revision}"
+            rows.write.parquet(path)
+        partitions = [name for name in Folder(self.spark, path).names() if "=" in name] if layout.partition_by else []
+        live = [*kept, _Revision(number, level, label, min(partitions, default=""), max(partitions, default=""))]
+        self._root.publish_text(f"{_folder(number)}/{_MANIFEST}", json.dumps(live))
+        return live
 
-    def _revisions(self) -> list[int]:
-        """Every revision that has a folder, committed or not."""
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
+    def _live(self) -> list[_Revision]:
+        for number in range(self._last_begun(), 0, -1):
+            if self._root.has(manifest := f"{_folder(number)}/{_MANIFEST}"):
+                return [_Revision(*entry) for entry in json.loads(self._root.read_text(manifest))]
+        return []
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-", 3) for name in self._markers.names() if name[0].isdigit())
-        return sorted(_Commit(*map(int, numbers), label) for *numbers, label in markers)
+    def _last_begun(self) -> int:
+        noted = self._root.try_read_text(_LAST_BEGUN)
+        return int(noted) if noted.endswith("\n") else max(self._listed(), default=0)
 
-    def _live_commits(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in reversed(self._commits()):
-            if not live or commit.revision < live[0].since:
-                live.insert(0, commit)
-        return live
+    def _listed(self) -> list[int]:
+        """Every revision that has a folder, finished or not."""
+        names = self._root.names()
+        return sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
 
-    def _foldable_commits(self) -> list[_Commit]:
-        run = [commit for commit in self._live_commits() if commit.since > 0][-_FOLD_AT:]
-        return run if len(run) == _FOLD_AT and run[0].level == run[-1].level else []
 
-    def _last_label(self) -> str:
-        return next((commit.label for commit in reversed(self._commits())), "")
+def _folder(number: int) -> str:
+    return f"revision={number}"

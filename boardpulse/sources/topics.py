@@ -3,6 +3,7 @@
 Both give rows of ``message_id``, ``appended_at`` and the undecoded ``payload``.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse import schemas
-from boardpulse.sources.files import Folder, spread_small_file, stream_parquet
+from boardpulse.sources.files import Folder, stream_parquet
 
 # Messages compress well and decode slowly, so their files get small row groups for many tasks to share.
 MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 << 20)}
@@ -20,6 +21,10 @@ _PARTITION_BITS = 16
 
 
 class Topic(Protocol):
+    """``batch_size`` is the most that a stream takes at once: files of a folder, or messages of a Kafka topic."""
+
+    batch_size: int | None
+
     def stream(self) -> DataFrame:
         """All messages as a stream, from the earliest one."""
 
@@ -36,7 +41,7 @@ class MessageFolder:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    batch_size: int | None = None
 
     def create(self) -> "MessageFolder":
         """Make the folder if it is missing, so that streams can start before the first message."""
@@ -44,12 +49,10 @@ class MessageFolder:
         return self
 
     def stream(self) -> DataFrame:
-        messages = stream_parquet(self.spark, self.path, schemas.MESSAGES, self.files_per_batch)
-        return spread_small_file(messages, self.path)
+        return stream_parquet(self.spark, self.path, schemas.MESSAGES, self.batch_size)
 
     def read(self) -> DataFrame:
-        messages = self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
-        return spread_small_file(messages, self.path)
+        return self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages under ids above all earlier ones. One publisher may write at a time."""
@@ -73,6 +76,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    batch_size: int | None = None
 
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options()))
@@ -87,6 +91,8 @@ class KafkaTopic:
 
     def read_options(self) -> dict[str, str]:
         subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
+        if self.batch_size:
+            subscription["maxOffsetsPerTrigger"] = str(self.batch_size)
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def write_options(self) -> dict[str, str]:
@@ -102,11 +108,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(
+    spark: SparkSession, location: str, batch_size: int | None = None, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
     """``kafka://host:port[,host:port]/topic`` names a Kafka topic, anything else a message folder."""
     if not location.startswith(_KAFKA_PREFIX):
-        return MessageFolder(spark, location)
+        if kafka_options:
+            raise ValueError("a message folder takes no Kafka options")
+        return MessageFolder(spark, location, batch_size)
     servers, _, name = location.removeprefix(_KAFKA_PREFIX).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, dict(kafka_options or {}), batch_size)

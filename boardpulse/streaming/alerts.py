@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardpulse.functions import calendar
-from boardpulse.functions.calendar import MINUTE
+from boardpulse.functions.calendar import DAY, MINUTE
+from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.messages import decode
 from boardpulse.primitives import timeline
 from boardpulse.primitives.aggregates import all_present, count_by
@@ -24,7 +25,9 @@ from boardpulse.sources.topics import Topic
 from boardpulse.streaming.runtime import LIVE, StreamSettings, start_labelled
 from boardpulse.workspace import cached, materialize
 
-ALERTS = TableLayout("message_id long, machine_id long, alert_at timestamp, recent_cnt long")
+ALERTS = TableLayout(
+    "message_id long, machine_id long, alert_at timestamp, recent_cnt long, day long", partition_by=("day",)
+)
 
 _RECENT_ARRIVALS = TableLayout("machine_id long, at long, cnt long")
 _INSTANT = ["machine_id", "at"]
@@ -58,7 +61,8 @@ def start_alerts(
             arrivals = arrivals.unionByName(memory.read(), allowMissingColumns=True)
             # Alerts are written before the memory moves on, so a batch that comes again finds one or both done.
             if not table.has_written(label):
-                raised = table.read().where(F.col("alert_at") > F.timestamp_micros(F.lit(first - rule.quiet)))
+                days = timeline.into_blocks(batch, DAY, rule.quiet, rule.quiet).select("block")
+                raised = table.read_partitions(days).where(F.unix_micros("alert_at") > first - rule.quiet)
                 with cached(_bursts(arrivals, rule)) as bursts:
                     table.append(_alerts(batch, bursts, raised, rule), label)
             memory.replace(arrivals.where(F.col("at") > last - rule.span), label)
@@ -96,4 +100,5 @@ def _alerts(messages: DataFrame, bursts: DataFrame, raised: DataFrame, rule: Ale
         .where(F.col("place") <= rule.messages)
         .where(F.col("place") == F.greatest(F.lit(1), rule.messages - F.col("before")))
         .withColumns({"alert_at": F.timestamp_micros("at"), "recent_cnt": F.col("before") + F.col("place")})
+        .withColumn("day", floor_div("at", DAY))
     )

@@ -1,7 +1,7 @@
 """Matching the stream of automatic tests with the stream of reports.
 
 Either stream may run ahead by any amount, so a stream-to-stream join could neither free its state nor
-tell that a finding is unconfirmed. Both sides are kept in tables by day instead, and each batch
+tell that a finding is unconfirmed. Both sides are kept in tables by hour instead, and each batch
 works out the answer anew for its own findings and for the stored ones that its reports could confirm.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardpulse.functions import calendar
-from boardpulse.functions.calendar import DAY, MINUTE
+from boardpulse.functions.calendar import HOUR, MINUTE
 from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.inspections import finding_entries
 from boardpulse.primitives.timeline import earliest_within, into_blocks
@@ -22,12 +22,12 @@ from boardpulse.streaming.runtime import LIVE, StreamSettings, start_labelled
 from boardpulse.workspace import cached
 
 CONFIRMATIONS = TableLayout(
-    "test_id long, failure_id long, machine_id long, confirmed_at timestamp, at long, day long",
-    keys=("day", "test_id", "failure_id"),
-    partition_by=("day",),
+    "test_id long, failure_id long, machine_id long, confirmed_at timestamp, at long, hour long",
+    keys=("hour", "test_id", "failure_id"),
+    partition_by=("hour",),
 )
 
-_SEEN_REPORTS = TableLayout("machine_id long, failure_id long, at long, day long", partition_by=("day",))
+_SEEN_REPORTS = TableLayout("machine_id long, failure_id long, at long, hour long", partition_by=("hour",))
 _MATCH = ["machine_id", "failure_id"]
 
 
@@ -45,10 +45,10 @@ def start_confirmations(
     def match(batch: DataFrame, label: str) -> None:
         with cached(batch):
             reports = batch.where("test_id IS NULL")
-            days = into_blocks(batch, DAY, reach_back=horizon, reach_ahead=horizon).select("block")
-            reopened = _near(table.read_partitions(days), reports, horizon)
+            hours = into_blocks(batch, HOUR, reach_back=horizon, reach_ahead=horizon).select("block")
+            reopened = _near(table.read_partitions(hours), reports, horizon)
             findings = batch.where("test_id IS NOT NULL").union(reopened.select(*batch.columns)).distinct()
-            earlier = _near(seen.read_partitions(days), findings, horizon)
+            earlier = _near(seen.read_partitions(hours), findings, horizon)
             answers = earliest_within(findings, reports.unionByName(earlier, allowMissingColumns=True), _MATCH, horizon)
             table.upsert(answers.withColumn("confirmed_at", F.timestamp_micros("next_at")), label)
             seen.append(reports, label)
@@ -57,7 +57,7 @@ def start_confirmations(
     both = findings.select("test_id", *_MATCH, calendar.instant("tested_at")).unionByName(
         machine_reports(topic).select(*_MATCH, calendar.instant()), allowMissingColumns=True
     )
-    return start_labelled(both.withColumn("day", floor_div("at", DAY)), match, f"{checkpoint}/progress", settings)
+    return start_labelled(both.withColumn("hour", floor_div("at", HOUR)), match, f"{checkpoint}/progress", settings)
 
 
 def _near(stored: DataFrame, others: DataFrame, horizon: int) -> DataFrame:

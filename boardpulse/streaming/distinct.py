@@ -1,15 +1,16 @@
 """Passing each report on only once.
 
 Copies may arrive any time apart, so a state store would have to hold every report for ever. The
-output table already does. Each batch is therefore checked against the table, on its own dates only.
+output table already does. Each batch is therefore checked against the table, in its own hours only.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boardpulse.functions import calendar
+from boardpulse.functions.calendar import HOUR
 from boardpulse.functions.grid import SPOT
+from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.messages import decode
 from boardpulse.operators.statistics import countable
 from boardpulse.schemas import TableLayout
@@ -19,8 +20,8 @@ from boardpulse.streaming.runtime import LIVE, StreamSettings, start_updates
 from boardpulse.workspace import cached
 
 DISTINCT_REPORTS = TableLayout(
-    "machine_id long, failure_id long, pos_x long, pos_y long, event_time timestamp, shift_date date",
-    partition_by=("shift_date",),
+    "machine_id long, failure_id long, pos_x long, pos_y long, event_time timestamp, hour long",
+    partition_by=("hour",),
 )
 
 
@@ -31,12 +32,13 @@ def start_distinct_reports(
 
     def append_new(batch: DataFrame) -> None:
         with cached(batch.distinct()) as reports:
-            stored = table.read_partitions(reports.select("shift_date"))
+            stored = table.read_partitions(reports.select("hour"))
             # Picking the batch's matches first spares the stored rows a shuffle if the batch is small.
             known = _matched(stored, reports, "left_semi")
             table.append(_matched(reports, known, "left_anti"))
 
-    reports = countable(decode(topic.stream())).select(*SPOT, "event_time", calendar.shift_date())
+    hour = floor_div(F.unix_micros("event_time"), HOUR).alias("hour")
+    reports = countable(decode(topic.stream())).select(*SPOT, "event_time", hour)
     return start_updates(reports, append_new, checkpoint, settings)
 
 

@@ -32,7 +32,7 @@ def start_machine_totals(
     topic: Topic, machines: DataFrame, table: KeyedTable, checkpoint: str, settings: StreamSettings = LIVE
 ) -> StreamingQuery:
     """Keep a ``MACHINE_TOTALS`` table: reports per machine and shift, and how many lie off its grid."""
-    reports = settings.watermarked(machine_reports(topic))
+    reports = settings.watermarked(machine_reports(topic), topic)
     totals = (
         with_machine(reports, machines, "max_x", "max_y", spread_by="message_id")
         .groupBy(calendar.shift_window(), "machine_id")

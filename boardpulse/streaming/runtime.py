@@ -3,15 +3,19 @@
 import threading
 import time
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boardpulse.session import task_count, temporary_settings
 from boardpulse.sources.files import Folder
+from boardpulse.sources.topics import Topic
 
 _POLL_SECONDS = 0.05
+# A watermark never goes back, so one that trails by more than the years 1970 to 9999 stands still.
+_BEYOND_ALL_TIMES = "3000000 days"
 # A query copies the session's settings as it starts, so queries must start one at a time.
 _starting = threading.Lock()
 
@@ -24,13 +28,31 @@ class StreamSettings:
         lateness: How far the watermark trails the latest event time. Windows and shifts that end
             before it are closed and their state is freed. None drops nothing and frees nothing.
         refresh: The interval between batches. None works off the messages at hand and then stops.
+        max_ahead: How far an event time may lie after the message's arrival and still be counted. Without
+            a limit, one message dated years ahead closes every window and shift before it.
     """
 
     lateness: str | None = "5 minutes"
     refresh: str | None = "1 minute"
-
-    def watermarked(self, reports: DataFrame) -> DataFrame:
-        return reports.withWatermark("event_time", self.lateness) if self.lateness else reports
+    max_ahead: str | None = None
+
+    def watermarked(self, reports: DataFrame, topic: Topic) -> DataFrame:
+        """A topic's decoded reports under these limits.
+
+        While a backlog is worked off in several batches the watermark stays where it is, so that the
+        result is that of a single batch.
+        """
+        if self.max_ahead:
+            latest = F.col("appended_at") + F.expr(f"INTERVAL {self.max_ahead}")
+            reports = reports.where(F.col("event_time") <= latest)
+        if not self.lateness:
+            return reports
+        in_steps = topic.batch_size and not self.refresh
+        return reports.withWatermark("event_time", _BEYOND_ALL_TIMES if in_steps else self.lateness)
+
+    def phases(self, topic: Topic) -> list["StreamSettings"]:
+        """The settings to run with in turn. A live stream with limited batches first catches up on its backlog."""
+        return [replace(self, refresh=None), self] if topic.batch_size and self.refresh else [self]
 
 
 LIVE = StreamSettings()

@@ -1,8 +1,9 @@
 """Tracking series of one failure on one machine while reports arrive in any order.
 
 Spark's session windows emit a series only once a watermark has closed it, after which a late report
-can't extend it or join it to the next. Here the series table is the state: each batch is merged with
-the stored series near it, and those that it absorbs are retired in the same write.
+can't extend it or join it to the next. Here the table is the state, and it holds each hour's part of a
+series. A batch is merged with the parts in its own hours only, however long a series runs, and the parts
+that it absorbs are retired in the same write. Reading the table puts the parts together.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardpulse.functions import calendar
-from boardpulse.functions.calendar import DAY
+from boardpulse.functions.calendar import HOUR
 from boardpulse.functions.numbers import floor_div
 from boardpulse.operators.sequences import SERIES_GAP, SERIES_KEY, series_slots
 from boardpulse.primitives.timeline import with_session_start
@@ -21,11 +22,13 @@ from boardpulse.streaming.machines import machine_reports
 from boardpulse.streaming.runtime import LIVE, StreamSettings, start_labelled
 from boardpulse.workspace import cached
 
-# Series are filed by their end, so a batch can skip all that ended before it. Times are microseconds.
+_PART_KEY = ("hour", *SERIES_KEY)
+
+# Times are microseconds.
 SERIES = TableLayout(
-    "machine_id long, failure_id long, first long, last long, cnt long, retired boolean, last_day long",
-    keys=("last_day", *SERIES_KEY, "last"),
-    partition_by=("last_day",),
+    "machine_id long, failure_id long, first long, last long, cnt long, retired boolean, hour long",
+    keys=(*_PART_KEY, "last"),
+    partition_by=("hour",),
 )
 
 
@@ -35,30 +38,32 @@ def start_series(
     """Keep a ``SERIES`` table of reports at most ``gap`` apart. Read it with ``current_series``."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(series_slots(batch, gap)) as slots:
-            stored = table.read().where("NOT retired")
-            if table.exists():
-                earliest = slots.agg(F.min("first")).first()[0]
-                stored = stored.where(F.col("last_day") >= floor_div(F.lit(earliest).cast("long") - gap, DAY))
-            table.upsert(_changes(slots, stored.join(slots, list(SERIES_KEY), "left_semi"), gap), label)
+        with cached(series_slots(batch, gap).withColumn("hour", floor_div(F.col("slot") * gap, HOUR))) as slots:
+            stored = table.read_partitions(slots.select("hour")).where("NOT retired")
+            table.upsert(_changes(slots, stored.join(slots, list(_PART_KEY), "left_semi"), gap), label)
 
     reports = machine_reports(topic).select(*SERIES_KEY, calendar.instant())
     return start_labelled(reports, merge, checkpoint, settings)
 
 
-def current_series(table: StoredTable, min_cnt: int = 3) -> DataFrame:
-    """The series with at least ``min_cnt`` reports so far, open ones included."""
-    long_enough = table.read().where(~F.col("retired") & (F.col("cnt") >= min_cnt))
-    times = (F.timestamp_micros(end).alias(f"{end}_at") for end in ("first", "last"))
-    return long_enough.select(*SERIES_KEY, *times, "cnt")
+def current_series(table: StoredTable, min_cnt: int = 3, gap: int = SERIES_GAP) -> DataFrame:
+    """The series with at least ``min_cnt`` reports so far, open ones included. ``gap`` is that of the stream."""
+    first_at, last_at = F.timestamp_micros(F.min("first")), F.timestamp_micros(F.max("last"))
+    return (
+        with_session_start(table.read().where("NOT retired"), SERIES_KEY, gap)
+        .groupBy(*SERIES_KEY, "session_start")
+        .agg(first_at.alias("first_at"), last_at.alias("last_at"), F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") >= min_cnt)
+        .drop("session_start")
+    )
 
 
 def _changes(slots: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
-    """The series that new slots form or extend, and a retiring row for each stored one they supersede."""
+    """The parts that new slots form or extend, and a retiring row for each stored one they supersede."""
     is_stored = F.col("slot").isNull()
     return (
-        with_session_start(slots.unionByName(stored, allowMissingColumns=True), SERIES_KEY, gap)
-        .groupBy(*SERIES_KEY, F.col("session_start").alias("first"))
+        with_session_start(slots.unionByName(stored, allowMissingColumns=True), _PART_KEY, gap)
+        .groupBy(*_PART_KEY, F.col("session_start").alias("first"))
         .agg(
             F.max("last").alias("end"),
             F.sum("cnt").alias("cnt"),
@@ -67,5 +72,5 @@ def _changes(slots: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
         )
         .where("NOT unchanged")
         .withColumn("last", F.explode(F.array_union("stored_ends", F.array("end"))))
-        .withColumns({"retired": F.col("last") != F.col("end"), "last_day": floor_div("last", DAY)})
+        .withColumn("retired", F.col("last") != F.col("end"))
     )

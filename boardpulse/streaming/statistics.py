@@ -4,6 +4,8 @@ Counts live in Spark's state store and leave it as absolute values, so writing a
 after a crash changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from boardpulse.operators.messages import decode
 from boardpulse.operators.statistics import DEFAULT_WINDOW, SlidingWindow
 from boardpulse.schemas import SHIFT_KEY, TableLayout
 from boardpulse.sources.archive import Archive
+from boardpulse.sources.files import adaptive
 from boardpulse.sources.store import KeyedTable, StoredTable
 from boardpulse.sources.topics import Topic
 from boardpulse.streaming import runtime
@@ -29,8 +32,6 @@ LATEST_WINDOWS = TableLayout(
     precedence=("window_start",),
 )
 
-CONSOLE_ROWS = 20
-
 
 def run_statistics_job(
     topic: Topic,
@@ -44,14 +45,13 @@ def run_statistics_job(
 
     Each output resumes from its own folder under ``checkpoints``.
     """
-    runtime.supervise(
-        [
-            lambda: start_archive(topic, archive, f"{checkpoints}/archive", settings),
-            lambda: start_console(topic, f"{checkpoints}/console", settings, window),
-            lambda: start_shift_totals(topic, table, f"{checkpoints}/statistics", settings),
-        ],
-        settings,
-    )
+    for phase in settings.phases(topic):
+        outputs = [
+            partial(start_archive, topic, archive, f"{checkpoints}/archive", phase),
+            partial(start_console, topic, f"{checkpoints}/console", phase, window),
+            partial(start_shift_totals, topic, table, f"{checkpoints}/statistics", phase),
+        ]
+        runtime.supervise(outputs, phase)
 
 
 def start_archive(topic: Topic, archive: Archive, checkpoint: str, settings: StreamSettings = LIVE) -> StreamingQuery:
@@ -115,14 +115,21 @@ def start_latest_windows(
     )
 
 
-def print_changes(changes: DataFrame, rows: int = CONSOLE_ROWS) -> None:
-    """Show a screenful of changed window counts, newest first, with no value cut short.
+def print_changes(changes: DataFrame) -> None:
+    """Print every changed window count, with no value cut short.
 
-    Spark's console sink would fetch the whole batch to print the same number of rows.
+    Spark's console sink would fetch the whole batch at once. Here tasks format the lines, a text for
+    each window, and hand them over one partition of bounded size at a time.
     """
-    changes.orderBy(F.desc("window_start"), "shift", "failure_id").show(rows, truncate=False)
+    line = F.concat_ws("|", F.lit(""), *(F.col(name).cast("string") for name in changes.columns), F.lit(""))
+    windows = changes.groupBy("window_start").agg(F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("text"))
+    print(f"|{'|'.join(changes.columns)}|")
+    with adaptive(changes.sparkSession):
+        for (text,) in windows.sortWithinPartitions("window_start").select("text").toLocalIterator(True):
+            print(text)
 
 
 def _counted_reports(topic: Topic, settings: StreamSettings) -> DataFrame:
     # Filtering comes first, so that a message which isn't counted can't move the watermark.
-    return settings.watermarked(statistics.countable(decode(topic.stream())).select("failure_id", "event_time"))
+    reports = statistics.countable(decode(topic.stream())).select("failure_id", "event_time", "appended_at")
+    return settings.watermarked(reports, topic)

@@ -7,8 +7,9 @@ from tests.datasets import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # An awkward zone, so that every test also shows that results don't depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -23,14 +24,25 @@ def spark():
     return session
 
 
+def supplied_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_dataset("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return supplied_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 
 TABLES = {
     "fault_parts": schemas.FAULT_PARTS,
+    "recheck_reports": schemas.FAULT_PARTS,
     "report_messages": schemas.MESSAGES,
     "archive_lines": schemas.ARCHIVE_LINES,
     "submissions": schemas.SUBMISSIONS,

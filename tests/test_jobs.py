@@ -10,7 +10,7 @@ from boardpulse import schemas
 from boardpulse.jobs import loading, maintenance, setup
 from boardpulse.operators import messages
 from boardpulse.operators.synthetic import synthesize
-from boardpulse.plans import catalogs, intake, sql
+from boardpulse.plans import catalogs, inspections, intake, sql, upkeep
 from boardpulse.sources.archive import Archive
 from boardpulse.sources.database import embedded_database
 from boardpulse.sources.dataset import Dataset
@@ -122,3 +122,22 @@ def test_synthetic_draws_are_uniform_and_depend_only_on_the_arguments(spark, sma
         assert max(counts) < 1.35 * min(counts)
     assert synthesize(machines, failures, -1, as_of).isEmpty()
     assert synthesize(machines.where("max_x = 0"), failures, 5, as_of).isEmpty()
+
+
+def test_captured_findings_are_published(spark, awkward_data, tmp_path):
+    captured = inspections.automatic_capture(spark, awkward_data, topic=str(tmp_path / "topic"))
+    published = messages.as_text(MessageFolder(spark, str(tmp_path / "topic")).read())
+    assert rows_of(published) == rows_of(captured.select("message")) != []
+
+
+def test_rebuilding_replaces_the_stored_statistics(spark, awkward_data, tmp_path):
+    table = StoredTable(spark, tmp_path, schemas.STATISTICS)
+    table.replace(frame(spark, schemas.SHIFT_STATISTICS, [(4, 99, dt.date(1999, 1, 1), 1)]))
+    totals = upkeep.statistics_rebuild(spark, awkward_data, location=str(tmp_path))
+    assert rows_of(table.read()) == rows_of(totals.select(*table.layout.columns)) != []
+
+
+def test_restored_lines_read_back_unchanged(spark, tmp_path):
+    # The damaged lines are made up for this test.
+    lines = frame(spark, schemas.ARCHIVE_LINES, [("a.csv", line) for line in ("1,2\n3", "%0A", "%250A\n", "100%")])
+    assert rows_of(Archive(spark, str(tmp_path / "archive")).restore(lines).lines()) == rows_of(lines)

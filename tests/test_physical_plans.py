@@ -90,3 +90,7 @@ def test_table_wide_figures_cost_no_second_scan(spark, small_data, name):
 def test_payloads_are_parsed_once_even_under_a_filter(spark, small_data):
     plan = physical_plan(all_queries()["arrival_delay_quantiles"](spark, small_data), "simple")
     assert plan.count("from_json") == 1
+
+
+def test_decoding_a_file_of_some_megabytes_moves_no_rows(spark, large_data):
+    assert "Exchange" not in physical_plan(all_queries()["decode_messages"](spark, large_data))

@@ -4,10 +4,12 @@ import datetime as dt
 import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from boardpulse import schemas
@@ -204,7 +206,7 @@ def test_machine_status_ignores_arrival_order(rig, shuffled, awkward_data):
 def test_no_report_is_passed_on_twice(rig, shuffled, awkward_data):
     table = rig.table(distinct.DISTINCT_REPORTS)
     rig.run_in_steps(thirds(shuffled), distinct.start_distinct_reports, table)
-    assert_matches_sql(table.read().drop("shift_date"), live_machines.DISTINCT_REPORTS_STREAM_SQL, awkward_data)
+    assert_matches_sql(table.read().drop("hour"), live_machines.DISTINCT_REPORTS_STREAM_SQL, awkward_data)
 
 
 def test_series_ignore_arrival_order(rig, shuffled, awkward_data):
@@ -229,7 +231,7 @@ def test_alerts_ignore_batch_cuts(rig, shuffled, awkward_data):
     table = rig.table(alerts.ALERTS)
     in_order = shuffled.sort_by([("appended_at", "ascending"), ("message_id", "ascending")])
     rig.run_in_steps(thirds(in_order), alerts.start_alerts, table)
-    assert_matches_sql(table.read(), live_machines.MACHINE_ALERTS_STREAM_SQL, awkward_data)
+    assert_matches_sql(table.read().drop("day"), live_machines.MACHINE_ALERTS_STREAM_SQL, awkward_data)
 
 
 def test_recent_counts_and_quiet_times_survive_restarts(rig):
@@ -257,6 +259,75 @@ def test_confirmations_ignore_which_stream_runs_ahead(rig, shuffled, awkward_dat
     deliveries = [("tests", tests.slice(0, 150)), first, second, ("tests", tests.slice(150)), third]
     stream = stream_parquet(rig.spark, str(rig.folder / "tests"), schemas.BOARD_TESTS)
     rig.run_in_steps(deliveries, confirmations.start_confirmations, table, tests=stream)
-    answers = table.read().drop("at", "day")
+    answers = table.read().drop("at", "hour")
     assert not answers.where(F.col("confirmed_at").isNotNull()).isEmpty()
     assert_matches_sql(answers, live_machines.FINDING_CONFIRMATION_STREAM_SQL, awkward_data)
+
+
+def test_every_change_is_printed(rig, capsys):
+    table = rig.table(statistics.WINDOW_COUNTS)
+    rig.report(*(clock("10:00") + seconds(200 * step) for step in range(60)))
+    rig.run(statistics.start_window_counts, table, console=True)
+    stored = table.read().select(*(F.col(name).cast("string") for name in table.layout.columns)).collect()
+    assert len(stored) > 100
+    assert sorted(capsys.readouterr().out.splitlines()[1:]) == sorted(f"|{'|'.join(row)}|" for row in stored)
+
+
+def test_a_backlog_in_several_batches_loses_nothing_and_reopens_no_closed_shift(rig):
+    table = rig.table(schemas.STATISTICS)
+    rig.report(clock("01:00"), clock("01:01"), clock("09:00"))
+    rig.run(statistics.start_shift_totals, table, CATCH_UP)
+    for time_of_day in ("23:00", "10:00", "02:00", "11:00"):
+        rig.report(clock(time_of_day))
+    rig.topic = replace(rig.topic, batch_size=1)
+    query = rig.run(statistics.start_shift_totals, table, CATCH_UP)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1, 1]
+    assert rows_of(table.read()) == [(4, 1, DAY, 3), (4, 2, DAY, 1), (4, 3, DAY, 2)]
+
+
+def test_a_message_from_the_future_stops_no_counting_under_a_limit(rig):
+    table, settings = rig.table(schemas.STATISTICS), replace(CATCH_UP, max_ahead="1 hour")
+    ahead = [(-1, clock("10:00"), payload(at("2038-01-19"))), (-2, clock("10:00"), payload(clock("11:00")))]
+    rig.deliver(arrow_table(schemas.MESSAGES, ahead))
+    rig.run(statistics.start_shift_totals, table, settings)
+    rig.report(clock("10:01"))
+    rig.run(statistics.start_shift_totals, table, settings)
+    assert rows_of(table.read()) == [(4, 2, DAY, 2)]
+
+
+def test_messages_that_come_too_late_to_count_are_still_archived(rig, tmp_path):
+    next_day = clock("10:00") + dt.timedelta(days=1)
+    messages = [(1, clock("10:00"), payload(clock("10:00"))), (2, next_day, payload(clock("09:00")))]
+    pq.write_table(arrow_table(schemas.MESSAGES, messages), tmp_path / "report_messages.parquet")
+    counts = live_statistics.late_window_counts_stream(rig.spark, str(tmp_path), rig.archive.path)
+    assert rows_of(counts.select("cnt")) == [(1,)] * 5
+    assert rows_of(rig.archive.reports().select("event_time")) == [(naive(clock("09:00")),), (naive(clock("10:00")),)]
+
+
+@pytest.mark.parametrize(
+    ("start", "layout"),
+    [
+        (series.start_series, series.SERIES),
+        (distinct.start_distinct_reports, distinct.DISTINCT_REPORTS),
+        (confirmations.start_confirmations, confirmations.CONFIRMATIONS),
+        (alerts.start_alerts, alerts.ALERTS),
+    ],
+    ids=["series", "distinct", "confirmations", "alerts"],
+)
+def test_a_batch_opens_only_the_partitions_near_it(rig, monkeypatch, start, layout):
+    now, table, inputs = clock("10:30"), rig.table(layout), {}
+    times = [now + dt.timedelta(hours=hours) for hours in (-48, -2, 0, 2, 48)]
+    if start is confirmations.start_confirmations:
+        (rig.folder / "tests").mkdir()
+        tests = [(number, 1, time, None, [(4, 2, 3)], None) for number, time in enumerate(times)]
+        rig.deliver(arrow_table(schemas.BOARD_TESTS, tests), "tests")
+        inputs["tests"] = stream_parquet(rig.spark, str(rig.folder / "tests"), schemas.BOARD_TESTS)
+    rig.report(*times * 5)
+    rig.run(start, table, **inputs)
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    rig.report(now)
+    rig.run(start, table, **inputs)
+    (unit,) = layout.partition_by
+    own = int(now.timestamp()) // {"hour": 3600, "day": 86_400}[unit]
+    assert {path.rpartition("/")[2] for path in opened if "recent_arrivals" not in path} == {f"{unit}={own}"}

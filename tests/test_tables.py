@@ -14,9 +14,10 @@ from boardpulse.operators import messages, serving
 from boardpulse.schemas import TableLayout
 from boardpulse.sources import store
 from boardpulse.sources.database import Database, DatabaseTable, embedded_database
+from boardpulse.sources.files import Folder
 from boardpulse.sources.store import StoredTable
 from boardpulse.sources.topics import MessageFolder, from_kafka_records, open_topic
-from tests.comparing import physical_plan, rows_of
+from tests.comparing import rows_of
 from tests.datasets import at, frame
 
 DAY, DAY_BEFORE = dt.date(2020, 12, 10), dt.date(2020, 12, 9)
@@ -83,7 +84,7 @@ def test_writes_never_touch_stored_files(stored, totals, tmp_path):
     stored.compact()
     assert rows_of(stored.read()) == AFTER
     assert files == {path: path.stat().st_mtime_ns for path in files}
-    assert [Path(path).name for path in stored.unused_paths()] == ["revision=1", "revision=2", "1-0-0-", "2-2-0-"]
+    assert [Path(path).name for path in stored.unused_paths()] == ["revision=1", "revision=2"]
 
 
 def test_many_small_writes_are_folded_without_rewriting_the_rest(stored, totals, monkeypatch):
@@ -94,6 +95,24 @@ def test_many_small_writes_are_folded_without_rewriting_the_rest(stored, totals,
     assert rows_of(stored.read()) == AFTER
 
 
+def test_writing_and_reading_list_nothing_and_look_at_no_dead_revision(stored, totals, monkeypatch):
+    stored.upsert(totals(INCOMING))
+    stored.compact()
+    looked_at, has = set(), Folder.has
+    monkeypatch.setattr(Folder, "names", lambda _: pytest.fail("listed a folder"))
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looked_at.add(name) or has(folder, name))
+    stored.upsert(totals(INCOMING))
+    assert rows_of(stored.read()) == AFTER
+    assert looked_at == {"_last_begun", "revision=3/_manifest", "revision=4/_manifest"}
+
+
+def test_a_crash_while_noting_the_next_revision_loses_nothing(spark, stored, totals):
+    Folder(spark, stored.path).overwrite_text("_last_begun", "")
+    assert rows_of(stored.read()) == BEFORE
+    stored.upsert(totals(INCOMING))
+    assert rows_of(stored.read()) == AFTER
+
+
 def test_labelled_write_happens_once_even_across_a_compaction(spark, tmp_path):
     table = StoredTable(spark, tmp_path, TableLayout("id long"))
     table.append(spark.range(2), "query-7")
@@ -116,7 +135,7 @@ def test_only_the_named_partitions_are_read(spark, tmp_path, totals):
     for rows in (BEFORE, [], INCOMING):
         table.upsert(totals(rows))
     part = table.read_partitions(frame(spark, "wanted date", [(DAY_BEFORE,)]))
-    assert "PartitionFilters" in physical_plan(part)
+    assert {Path(file).parent.name for file in part.inputFiles()} == {f"shift_date={DAY_BEFORE}"}
     assert rows_of(part) == [(4, 9, DAY_BEFORE, 1)]
 
 
@@ -154,6 +173,8 @@ def test_kafka_topic_is_read_from_its_earliest_message(spark):
     servers = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"}
     assert topic.read_options() == {**servers, "subscribe": "reports", "startingOffsets": "earliest"}
     assert topic.write_options() == {**servers, "topic": "reports"}
+    tuned = open_topic(spark, "kafka://one.example:9092/reports", 500, {"minPartitions": "64"}).read_options()
+    assert (tuned["maxOffsetsPerTrigger"], tuned["minPartitions"]) == ("500", "64")
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic(spark, "kafka://one.example:9092")
 
