@@ -5,6 +5,10 @@ sensor readings that were off on that machine in that shift. A circumstance is s
 larger share of the failure's recent reports than of its earlier ones.
 """
 
+import datetime as dt
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,73 +19,127 @@ from boardpulse.functions.numbers import floor_div, sum_if
 from boardpulse.models.readings import standard_scores
 from boardpulse.operators.catalogs import with_machine
 from boardpulse.operators.production import with_board_type
+from boardpulse.primitives.aggregates import count_by
 from boardpulse.schemas import READINGS
 from boardpulse.workspace import materialize
 
 # A shift's mean reading is off if it is this many standard errors, and a whole standard deviation, from normal.
 _OFF_BY = 2
+# A rise is significant at this many standard errors.
+_SIGNIFICANT_AT = 3
+_WEEK = 7
+
+
+class _Periods(NamedTuple):
+    """Day numbers: the earlier days run from ``first`` until before ``split``, the recent ones until before ``end``."""
+
+    first: int
+    split: int
+    end: int
+
+    @property
+    def pace(self) -> float:
+        """The number of recent days per earlier day."""
+        return (self.end - self.split) / max(self.split - self.first, 1)
 
 
 def rank_causes(
-    reports: DataFrame, machines: DataFrame, runs: DataFrame, tests: DataFrame, recent_days: int = 14, places: int = 5
+    reports: DataFrame,
+    machines: DataFrame,
+    runs: DataFrame,
+    tests: DataFrame,
+    recent_days: int = 14,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
-    """For each failure that is more frequent in the last days than before, its most suspect circumstances.
+    """For each failure that is more frequent in the last days than before, all circumstances that gained, by suspicion.
 
-    ``rise`` is the failure's recent daily rate over its earlier one. ``expected_cnt`` is what the
-    circumstance's earlier rate predicts for the recent days, and ``excess_share`` its part of the
-    failure's extra reports. ``rise_score`` and ``score`` are the z-values of the rise and of the
-    circumstance's gain in share. They treat reports as independent, and as reports come in bursts,
-    use them to rank rather than to test. A history shorter than twice ``recent_days`` is split in
+    The recent days end with ``as_of``, by default the last day of reporting; a few reports dated weeks
+    away from all others don't count as such. A history shorter than twice ``recent_days`` is split in
     the middle.
+
+    ``rise`` is the failure's recent daily rate over its earlier one, and ``rise_score`` the z-value of
+    that, given how much the failure's earlier days varied. Causes matter only where the rise is
+    ``significant``. ``expected_cnt`` is what a circumstance's earlier rate predicts for the recent days, and
+    ``excess_share`` its part of all that was gained in its dimension. ``score`` is the z-value of its gain in
+    share; it treats reports as independent, so use it to rank rather than to test.
     """
-    first, last = reports.agg(F.min(calendar.day_index()), F.max(calendar.day_index())).first()
-    days = 0 if first is None else last - first + 1
-    recent_days = min(recent_days, days // 2)
-    is_recent = F.col("at") >= ((last or 0) + 1 - recent_days) * DAY
-    pace = recent_days / max(days - recent_days, 1)
-    counts = materialize(
-        _circumstances(reports, machines, runs, tests)
+    daily = materialize(count_by(reports, "failure_id", calendar.day_index().alias("day")))
+    periods = _periods(dict(daily.groupBy("day").sum("cnt").collect()), recent_days, as_of)
+    observed = reports.where(calendar.day_index().between(periods.first, periods.end - 1))
+    is_recent = F.col("at") >= periods.split * DAY
+    counts = (
+        _circumstances(observed, machines, runs, tests)
         .groupBy("failure_id", "dimension", "cause")
         .agg(sum_if(~is_recent).alias("earlier_cnt"), sum_if(is_recent).alias("recent_cnt"))
     )
-    return _ranked(counts, pace, places)
+    return _ranked(counts, _rises(daily, periods), periods.pace)
+
+
+def _periods(reports_by_day: dict[int, int], recent_days: int, as_of: dt.date | None) -> _Periods:
+    """Split the days of reporting. A stretch between week-long silences is stray if it has less than a usual day."""
+    days = sorted(day for day in reports_by_day if as_of is None or day <= calendar.day_number(as_of))
+    if not days:
+        return _Periods(0, 0, 0)
+    stretches = np.split(days, np.flatnonzero(np.diff(days) > _WEEK) + 1)
+    sizes = np.array([sum(reports_by_day[day] for day in stretch) for stretch in stretches])
+    real = np.flatnonzero(sizes >= sizes.max() / len(stretches[sizes.argmax()]))
+    first = int(stretches[real[0]][0])
+    end = (calendar.day_number(as_of) if as_of else int(stretches[real[-1]][-1])) + 1
+    return _Periods(first, end - min(recent_days, (end - first) // 2), end)
 
 
-def _ranked(counts: DataFrame, pace: float, places: int) -> DataFrame:
-    """Score and rank the circumstances. ``pace`` is the number of recent days per earlier day."""
+def _rises(daily: DataFrame, periods: _Periods) -> DataFrame:
+    """The failures that rose, with their totals in both periods and the ``rise_score``.
+
+    Reports come in bursts, so days vary more than independent reports would. How much more is measured
+    among earlier days of the same weekday.
+    """
+    day, cnt, earlier_days = F.col("day"), F.col("cnt"), periods.split - periods.first
+    is_earlier = day < periods.split
+    by_weekday = (
+        daily.where(day.between(periods.first, periods.end - 1))
+        .groupBy("failure_id", ((day - periods.first) % _WEEK).alias("weekday"))
+        .agg(
+            sum_if(is_earlier).alias("earlier"),
+            sum_if(is_earlier, F.pow(cnt, 2)).alias("squares"),
+            sum_if(~is_earlier).alias("recent"),
+        )
+    )
+    such_days = F.ceil((earlier_days - F.col("weekday")) / _WEEK)
+    scatter = F.sum(F.col("squares") - F.try_divide(F.pow("earlier", 2), such_days))
+    earlier, recent = F.sum("earlier"), F.sum("recent")
+    dispersion = F.greatest(F.lit(1.0), F.try_divide(scatter * earlier_days, earlier * max(earlier_days - _WEEK, 0)))
+    score = F.try_divide(recent - earlier * periods.pace, F.sqrt((earlier + recent) * periods.pace * dispersion))
+    totals = (earlier.alias("all_earlier"), recent.alias("all_recent"), score.alias("rise_score"))
+    return by_weekday.groupBy("failure_id").agg(*totals).where("rise_score > 0")
+
+
+def _ranked(counts: DataFrame, rises: DataFrame, pace: float) -> DataFrame:
     earlier, recent = F.col("earlier_cnt"), F.col("recent_cnt")
     all_earlier, all_recent = F.col("all_earlier"), F.col("all_recent")
-    extra = all_recent - all_earlier * pace
-    # Every report has exactly one shift, so that dimension also gives the failure's totals.
-    rising = (
-        counts.where("dimension = 'shift'")
-        .groupBy("failure_id")
-        .agg(F.sum(earlier).alias("all_earlier"), F.sum(recent).alias("all_recent"))
-        .where(extra > 0)
-    )
     pooled = (earlier + recent) / (all_earlier + all_recent)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / all_earlier + 1 / all_recent))
     # A failure without a past has no share to compare with; its circumstances rank by their size.
     score = F.when(all_earlier == 0, F.sqrt(recent)).otherwise(
         F.zeroifnull(F.try_divide(recent / all_recent - earlier / all_earlier, spread))
     )
+    excess = recent - earlier * pace
     ranking = Window.partitionBy("failure_id").orderBy(F.desc("score"), "dimension", "cause")
     return (
-        counts.where(recent > earlier * pace)
-        .join(rising, "failure_id")
+        counts.where(excess > 0)
+        .join(rises, "failure_id")
         .withColumn("score", score)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
         .select(
             "failure_id",
             F.try_divide(all_recent, all_earlier * pace).alias("rise"),
-            (extra / F.sqrt((all_earlier + all_recent) * pace)).alias("rise_score"),
-            F.col("place").cast("long"),
+            "rise_score",
+            (F.col("rise_score") >= _SIGNIFICANT_AT).alias("significant"),
+            F.row_number().over(ranking).cast("long").alias("place"),
             "dimension",
             "cause",
             recent,
             (earlier * pace).alias("expected_cnt"),
-            ((recent - earlier * pace) / extra).alias("excess_share"),
+            (excess / F.sum(excess).over(Window.partitionBy("failure_id", "dimension"))).alias("excess_share"),
             "score",
         )
     )

@@ -8,42 +8,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions import calendar
-from boardpulse.functions.numbers import constant
 from boardpulse.operators.production import observed_runs
-from boardpulse.primitives.joins import lookup_join
+from boardpulse.primitives.joins import broadcast_if_small
 from boardpulse.primitives.timeline import count_in_spans
+from boardpulse.session import task_count
 from boardpulse.workspace import cached, materialize
 
-# Up to this many board types, their factors are handed to the next sweep as a constant.
-INLINE_TYPES = 500
-
-_PAIRS_PER_TASK = 50_000
+_SWEEPS_PER_CHECKPOINT = 5
 _PAIR = ["machine_id", "board_type"]
 
 
-def machine_and_board_factors(
-    reports: DataFrame, runs: DataFrame, sweeps: int = 20, inline_types: int = INLINE_TYPES
-) -> DataFrame:
+def machine_and_board_factors(reports: DataFrame, runs: DataFrame, sweeps: int = 20) -> DataFrame:
     """A row per machine and per board type with its boards, its defects and its fitted factor."""
     totals = materialize(_pair_totals(reports, runs))
-    pair_cnt, type_cnt = totals.agg(F.count("*"), F.count_distinct("board_type")).first()
     boards, defects, machine = F.col("boards"), F.sum("cnt"), Window.partitionBy("machine_id")
     machine_factor = _rate(defects.over(machine), F.sum(boards * F.col("type_factor")).over(machine))
     type_factor = _rate(defects, F.sum(boards * F.col("machine_factor")))
+    types = totals.select("board_type").distinct().withColumn("type_factor", F.lit(1.0))
+    shipped = broadcast_if_small(types)
+    # Held in machine order, each sweep sets the machine factors in place and shuffles only sums per type.
+    pairs = totals.repartition(task_count(totals.sparkSession), "machine_id").sortWithinPartitions("machine_id")
 
-    def with_type_factor(pairs: DataFrame, types: DataFrame) -> DataFrame:
-        if type_cnt > inline_types:
-            return lookup_join(pairs, materialize(types), ["board_type"], spread_by="machine_id")
-        factors = constant(dict(types.collect()), "map<string, double>")
-        return pairs.withColumn("type_factor", F.try_element_at(factors, "board_type"))
+    def with_factors(types: DataFrame) -> DataFrame:
+        return pairs.join(shipped(types), "board_type").withColumn("machine_factor", machine_factor)
 
-    # Held in machine order, each sweep sets the machine factors in place and shuffles only sums per type.
-    by_machine = totals.repartition(pair_cnt // _PAIRS_PER_TASK + 1, "machine_id").sortWithinPartitions("machine_id")
-    with cached(by_machine) as pairs:
-        fitted = pairs.withColumn("type_factor", F.lit(1.0)).withColumn("machine_factor", machine_factor)
-        for _ in range(sweeps - 1):
-            types = fitted.groupBy("board_type").agg(type_factor.alias("type_factor"))
-            fitted = with_type_factor(pairs, types).withColumn("machine_factor", machine_factor)
+    with cached(pairs):
+        for sweeps_left in reversed(range(sweeps - 1)):
+            types = with_factors(types).groupBy("board_type").agg(type_factor.alias("type_factor"))
+            if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
+                types = materialize(types)
+    fitted = with_factors(types)
     machines = _listed(fitted, "machine", "machine_id", F.max("machine_factor"))
     return machines.union(_listed(fitted, "board_type", "board_type", type_factor))
 

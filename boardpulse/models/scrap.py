@@ -15,8 +15,8 @@ from boardpulse.models.readings import standard_scores
 from boardpulse.primitives.joins import lookup_join
 from boardpulse.workspace import materialize
 
-_MAX_FINDINGS = 5
-_MAX_SCORE = 4.0
+# Scores grow almost in proportion up to this many standard deviations, and ever more slowly beyond.
+_LINEAR_SCORES = 4.0
 _RIDGE = 1e-4
 # The precision of the prior that pulls machine offsets towards 0; few verdicts barely move one.
 _OFFSET_PRIOR = 25.0
@@ -63,10 +63,10 @@ def _fit(training: DataFrame) -> Column:
 
 def _features(training: DataFrame) -> list[Column]:
     findings = F.col("finding_cnt")
-    features = [F.log1p(F.least(F.zeroifnull(findings), F.lit(_MAX_FINDINGS))), findings.isNull().cast("double")]
+    features = [F.log1p(F.zeroifnull(findings)), findings.isNull().cast("double")]
     for score in standard_scores(training).values():
-        clipped = F.greatest(F.least(F.zeroifnull(score), F.lit(_MAX_SCORE)), F.lit(-_MAX_SCORE))
-        features += [clipped, clipped * clipped, score.isNull().cast("double")]
+        damped = _LINEAR_SCORES * F.asinh(F.zeroifnull(score) / _LINEAR_SCORES)
+        features += [damped, damped * damped, score.isNull().cast("double")]
     return features
 
 

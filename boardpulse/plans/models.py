@@ -42,7 +42,19 @@ def scrap_prediction(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOF
     return scrap.scrap_risks(Dataset(spark, data_dir).board_tests(), cutoff)
 
 
-def root_cause_ranking(spark: SparkSession, data_dir: str, recent_days: int = 14) -> DataFrame:
+def root_cause_ranking(
+    spark: SparkSession, data_dir: str, recent_days: int = 14, as_of: dt.date | None = None
+) -> DataFrame:
     """For each rising failure, the machines, areas, shifts, products, sites or readings most likely behind it."""
     data = Dataset(spark, data_dir)
-    return causes.rank_causes(data.reports(), data.machines(), data.runs(), data.board_tests(), recent_days)
+    return causes.rank_causes(data.reports(), data.machines(), data.runs(), data.board_tests(), recent_days, as_of)
+
+
+def recheck_root_causes(
+    spark: SparkSession, data_dir: str, recent_days: int = 7, as_of: dt.date | None = None
+) -> DataFrame:
+    """The causes of the last week's significant rises, from the reports of the first and second check together."""
+    data = Dataset(spark, data_dir)
+    pooled = data.reports().union(data.rechecks())
+    ranking = causes.rank_causes(pooled, data.machines(), data.runs(), data.board_tests(), recent_days, as_of)
+    return ranking.where("significant")

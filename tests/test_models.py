@@ -13,6 +13,7 @@ from boardpulse.models import causes, effects, forecast, profiles, scrap, sugges
 from boardpulse.plans import models, sql
 from boardpulse.plans.models import CUTOFF
 from boardpulse.sources.dataset import Dataset
+from boardpulse.workspace import materialize
 from tests.comparing import assert_same_rows, duck, in_order, rows_of
 from tests.datasets import REPORTS, at, frame, seconds
 
@@ -70,8 +71,25 @@ def test_one_family_per_profile_if_there_are_few(spark):
     assert rows_of(profiles.machine_families(reports)) == [(3, 60, 1, 0.0), (4, 21, 2, 0.0), (5, 30, 1, 0.0)]
 
 
-@pytest.mark.parametrize(("sweeps", "inline_types"), [(20, effects.INLINE_TYPES), (3, 0)])
-def test_factors_agree_with_a_plain_loop(spark, awkward_data, sweeps, inline_types):
+def test_one_rare_failure_among_hundreds_tells_profiles_apart(spark):
+    counts = {(machine, failure): 2 for machine in range(8) for failure in range(256)}
+    reports = reports_with(spark, counts | {(machine, 1000 + machine): 1 for machine in range(8)})
+    assert {row[2] for row in rows_of(profiles.machine_families(reports))} == {1, 2, 3, 4, 5, 6}
+
+
+def test_families_without_a_common_failure_stay_apart_beside_a_large_group(spark):
+    rng, counts = random.Random(4), {}
+    for machine in range(400):
+        counts |= {(machine, failure): rng.randint(1, 2) for failure in range(256)}
+    for machine in range(1000, 1180):
+        counts |= {(machine, 1000 * (1 + machine % 3) + failure): 1 for failure in range(60)}
+    clusters = defaultdict(set)
+    for machine, _, cluster, _ in rows_of(profiles.machine_families(reports_with(spark, counts))):
+        clusters[cluster].add(machine % 3 if machine >= 1000 else "large")
+    assert len(clusters) == 6 and all(len(families) == 1 for families in clusters.values())
+
+
+def test_factors_agree_with_a_plain_loop(spark, awkward_data):
     runs = duck(awkward_data).sql(f"""
         WITH {sql.REPORTS}, {sql.RUNS}
         SELECT machine_id, board_type, boards_made, (
@@ -81,7 +99,7 @@ def test_factors_agree_with_a_plain_loop(spark, awkward_data, sweeps, inline_typ
         FROM closed_runs c, period WHERE boards_made > 0 AND started_at >= first_at AND ended_at <= last_at
     """).fetchall()
     factors, sums = [{}, defaultdict(lambda: 1.0)], [{}, {}]
-    for side in [0, 1] * sweeps:
+    for side in [0, 1] * 20:
         sums[side] = defaultdict(lambda: np.zeros(3))
         for run in runs:
             sums[side][run[side]] += (run[2], run[3], run[2] * factors[1 - side][run[1 - side]])
@@ -92,7 +110,7 @@ def test_factors_agree_with_a_plain_loop(spark, awkward_data, sweeps, inline_typ
         for key, (boards, defects, _) in sums[side].items()
     ]
     data = Dataset(spark, awkward_data)
-    fitted = effects.machine_and_board_factors(data.reports(), data.runs(), sweeps, inline_types)
+    fitted = effects.machine_and_board_factors(data.reports(), data.runs())
     assert_same_rows(rows_of(fitted), in_order(expected))
 
 
@@ -189,8 +207,14 @@ def test_planted_causes_come_first(spark):
     machines = frame(spark, schemas.MACHINES, [(machine, None, 8, 8, 1 + (machine > 4)) for machine in range(1, 9)])
     open_runs = [(machine, machine, "AB"[machine % 2], start, None, 9) for machine in range(1, 9)]
     runs = frame(spark, schemas.PRODUCTION_RUNS, open_runs)
-    ranking = causes.rank_causes(frame(spark, REPORTS, rows), machines, runs, frame(spark, schemas.BOARD_TESTS, tests))
-    assert rows_of(ranking.where("place = 1").select("failure_id", "dimension", "cause")) == [
+    context = machines, runs, frame(spark, schemas.BOARD_TESTS, tests)
+    ranking = materialize(causes.rank_causes(frame(spark, REPORTS, rows), *context))
+    strays = [(-1, 1, 1, 0, 0, at("2038-01-19")), (-2, 1, 1, 0, 0, at("1970-01-20"))]
+    assert_same_rows(rows_of(causes.rank_causes(frame(spark, REPORTS, rows + strays), *context)), rows_of(ranking))
+    shares = ranking.groupBy("failure_id", "dimension").agg(F.min("excess_share"), F.sum("excess_share")).collect()
+    assert all(least > 0 and total == pytest.approx(1) for _, _, least, total in shares)
+    assert ranking.agg(F.max("place")).first()[0] > 20
+    assert rows_of(ranking.where("place = 1 AND significant").select("failure_id", "dimension", "cause")) == [
         (1, "machine", "3"),
         (2, "shift", "3"),
         (3, "board_area", "0,3"),
@@ -203,3 +227,31 @@ def test_planted_causes_come_first(spark):
 def test_cause_ranking_copes_with_awkward_tables(spark, awkward_data):
     ranking = models.root_cause_ranking(spark, awkward_data).collect()
     assert ranking and all(row.recent_cnt > row.expected_cnt and np.isfinite(row.score) for row in ranking)
+
+
+def test_a_flat_history_in_bursts_has_next_to_no_significant_rise(spark, empty_data):
+    rng, rows, nothing = random.Random(5), [], Dataset(spark, empty_data)
+    for _ in range(8000):
+        burst = (1, rng.randrange(50), 0, 0, at("2024-01-01") + seconds(rng.randrange(70 * 86_400)))
+        rows += [(len(rows) + number, *burst) for number in range(rng.randint(1, 12))]
+    reports, context = frame(spark, REPORTS, rows), (nothing.machines(), nothing.runs(), nothing.board_tests())
+    rises = dict(rows_of(causes.rank_causes(reports, *context).select("failure_id", "significant").distinct()))
+    assert len(rises) > 10 and sum(rises.values()) <= 1
+    assert causes.rank_causes(reports, *context, as_of=dt.date(2023, 12, 31)).isEmpty()
+
+
+def test_rechecks_show_a_cause_in_each_kind_of_circumstance(spark, large_data):
+    leading = models.recheck_root_causes(spark, large_data).where("place = 1")
+    kinds = {"machine", "site", "shift", "board_area", "board_type", "solder_temp_c"}
+    assert kinds <= {row.dimension for row in leading.collect()}
+
+
+def test_more_findings_and_worse_readings_keep_raising_the_risk(spark, medium_data):
+    cases = [(60.0, 5), (60.0, 50), (60.0, 300), (190.0, 0), (230.0, 0)]
+    later = [
+        (-1 - number, 1, at("2024-04-10"), (243.0, 100.0, 15.0, warp), [(1, 0, 0)] * findings, None)
+        for number, (warp, findings) in enumerate(cases)
+    ]
+    tests = Dataset(spark, medium_data).board_tests().union(frame(spark, schemas.BOARD_TESTS, later))
+    few, many, most, bent, more_bent = (row[2] for row in rows_of(scrap.scrap_risks(tests, CUTOFF))[4::-1])
+    assert few < many < most and bent < more_bent
