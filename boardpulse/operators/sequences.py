@@ -30,6 +30,16 @@ def series_slots(instants: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def long_series(instants: DataFrame, gap: int, min_cnt: int) -> DataFrame:
+    """Each series of at least ``min_cnt`` reports, from ``session_start`` to ``last``."""
+    return (
+        timeline.with_session_start(series_slots(instants, gap), SERIES_KEY, gap)
+        .groupBy(*SERIES_KEY, "session_start")
+        .agg(F.max("last").alias("last"), F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") >= min_cnt)
+    )
+
+
 def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataFrame:
     """Spells in which a machine reports one failure again and again, never more than ``gap`` apart.
 
@@ -37,13 +47,8 @@ def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataF
     slot, to count the distinct ones.
     """
     instants = reports.select(*SPOT, calendar.instant())
-    spells = (
-        timeline.with_session_start(series_slots(instants, gap), SERIES_KEY, gap)
-        .groupBy(*SERIES_KEY, "session_start")
-        .agg(F.max("last").alias("last"), F.sum("cnt").alias("cnt"))
-        .where(F.col("cnt") >= min_cnt)
-        .withColumn("slot", F.explode(F.sequence(floor_div("session_start", gap), floor_div("last", gap))))
-    )
+    slots = F.sequence(floor_div("session_start", gap), floor_div("last", gap))
+    spells = long_series(instants, gap, min_cnt).withColumn("slot", F.explode(slots))
     extent = (F.timestamp_micros("session_start").alias("first_at"), F.timestamp_micros("last").alias("last_at"))
     return (
         instants.select(*SPOT, floor_div("at", gap).alias("slot"))

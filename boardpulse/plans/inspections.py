@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.functions.wire import encode_message
-from boardpulse.operators import inspections
+from boardpulse.operators import inspections, screening
 from boardpulse.plans import sql
 from boardpulse.sources.dataset import Dataset
 from boardpulse.sources.topics import open_topic
@@ -67,3 +67,53 @@ FROM (SELECT failure_id, count(*) AS n FROM found GROUP BY ALL) f
 FULL JOIN (SELECT failure_id, count(*) AS n FROM reports GROUP BY ALL) r USING (failure_id)
 LEFT JOIN matched USING (failure_id)
 """
+
+
+def board_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unscrapped boards from the time when a machine spoiled boards in series, to check before they ship."""
+    data = Dataset(spark, data_dir)
+    return screening.boards_to_contain(data.reports(), data.board_tests())
+
+
+BOARD_CONTAINMENT_SQL = f"""
+WITH {sql.REPORTS}, {sql.TESTS},
+series AS (
+    SELECT machine_id, failure_id, min(event_time) AS first_at, max(event_time) AS last_at, count(*) AS cnt
+    FROM ({sql.sessions_of("reports", "machine_id, failure_id", "10 MINUTE")})
+    GROUP BY machine_id, failure_id, session HAVING cnt >= 3
+)
+SELECT test_id, machine_id, tested_at, array_to_string(list_sort(list(DISTINCT failure_id)), ',') AS failure_ids,
+       CAST(sum(cnt) AS BIGINT) AS report_cnt, count(named) > 0 AS flagged, scrapped IS NOT NULL AS checked
+FROM tests JOIN series USING (machine_id)
+LEFT JOIN (SELECT DISTINCT test_id, failure_id, true AS named FROM entries) USING (test_id, failure_id)
+WHERE tested_at BETWEEN first_at - INTERVAL 10 MINUTE AND last_at AND scrapped IS NOT TRUE
+GROUP BY ALL
+"""
+
+
+def reading_limit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible limit on a test reading, the scrap that it catches and the good boards that it rejects."""
+    return screening.limit_curves(Dataset(spark, data_dir).board_tests())
+
+
+READING_LIMIT_CURVE_SQL = f"""
+WITH {sql.TESTS},
+tallies AS (
+    SELECT reading, value + 0.0 AS limit_value, count(*) FILTER (scrapped) AS bad,
+           count(*) FILTER (NOT scrapped) AS good
+    FROM (UNPIVOT (SELECT scrapped, unnest(readings) FROM tests) ON * EXCLUDE scrapped INTO NAME reading VALUE value)
+    WHERE scrapped IS NOT NULL AND isfinite(value) GROUP BY ALL
+),
+limits AS (
+    SELECT *, row_number() OVER stricter AS limit_no,
+           sum(bad) OVER stricter AS caught, sum(bad) OVER (PARTITION BY reading, side) AS all_bad,
+           sum(good) OVER stricter AS wasted, sum(good) OVER (PARTITION BY reading, side) AS all_good
+    FROM tallies, (VALUES ('lower', 1), ('upper', -1)) sides(side, direction)
+    WINDOW stricter AS (PARTITION BY reading, side ORDER BY limit_value * direction)
+)
+SELECT reading, side, limit_no, limit_value, CAST(caught AS BIGINT) AS caught_cnt, CAST(wasted AS BIGINT) AS wasted_cnt,
+       caught / nullif(all_bad, 0) AS caught_share, wasted / nullif(all_good, 0) AS wasted_share,
+       all_bad > 0 AND all_good > 0 AND row_number() OVER (
+           PARTITION BY reading, side ORDER BY caught * all_good - wasted * all_bad DESC, limit_no) = 1 AS best
+FROM limits
+"""
