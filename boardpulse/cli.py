@@ -5,12 +5,14 @@ import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from boardpulse import plans, schemas
 from boardpulse.functions.calendar import SHIFTS
-from boardpulse.jobs import maintenance, publishing, setup
+from boardpulse.jobs import maintenance, page_data, publishing, setup
+from boardpulse.jobs.installation import ReportLoader
 from boardpulse.operators import serving
 from boardpulse.operators.synthetic import synthesize
 from boardpulse.session import build_session
@@ -42,6 +44,7 @@ _LOCATIONS = {
     "archive": "folder of the raw CSV archive",
     "checkpoints": "folder in which the streams record their progress",
     "submissions": "Parquet file or folder of form submissions",
+    "output": "folder for the results",
 }
 
 
@@ -50,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.run is _list:
         _list()
     else:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        settings = {"spark.checkpoint.dir": args.shared_dir} if args.shared_dir else {}
+        args.run(SparkSession.getActiveSession() or build_session(args.master, settings), args)
 
 
 def _list() -> None:
@@ -76,16 +80,29 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     setup.create_tables(_tables(args), *catalogs).show(truncate=False)
 
 
+def _page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stored catalogs as JSON responses, and the machines' grid cells."""
+    page_data.write_page_data(spark, _tables(args), args.output).drop("response").show()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep every report in the installation's report table, and its statistics equal to a recount of that."""
+    loader = ReportLoader(spark, _tables(args))
+    if args.data:
+        loader.load_history(Dataset(spark, args.data).fault_parts())
+    loader.start(_subscribed(spark, args), f"{args.checkpoints}/load", _settings(args)).awaitTermination()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report one defect, stamped with the current time."""
     submission = spark.createDataFrame([(None, args.machine, args.failure, *args.cell)], schemas.SUBMISSIONS)
-    publishing.publish_submissions(submission, open_topic(spark, args.topic))
+    publishing.publish_submissions(submission, _topic(spark, args))
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish form submissions as messages."""
     submissions = spark.read.schema(schemas.SUBMISSIONS).parquet(args.submissions)
-    publishing.publish_submissions(submissions, open_topic(spark, args.topic))
+    publishing.publish_submissions(submissions, _topic(spark, args))
 
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +110,7 @@ def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
     boards = setup.open_table(spark, _tables(args), "machines").read().withColumnRenamed("id", "machine_id")
     failures = setup.open_table(spark, _tables(args), "failures").read().withColumnRenamed("id", "failure_id")
     reports = synthesize(boards, failures, args.days, args.as_of or dt.datetime.now(dt.UTC), args.seed)
-    publishing.publish_reports(reports, open_topic(spark, args.topic))
+    publishing.publish_reports(reports, _topic(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +128,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.what} also needs --data")
         data = Dataset(spark, args.data)
         inputs |= {"tests": data.board_test_stream()} if args.what == "confirmations" else {"machines": data.machines()}
-    start(**inputs, checkpoint=f"{args.checkpoints}/{args.what}", settings=_settings(args)).awaitTermination()
+    for phase in _settings(args).phases(inputs["topic"]):
+        start(**inputs, checkpoint=f"{args.checkpoints}/{args.what}", settings=phase).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,12 +161,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refill a topic from the archive."""
-    publishing.publish_reports(Archive(spark, args.archive).reports(), open_topic(spark, args.topic))
+    publishing.publish_reports(Archive(spark, args.archive).reports(), _topic(spark, args))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boardpulse", description="Defect analytics for circuit board production.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
+    parser.add_argument("--shared-dir", help="folder that all executors share, if spark.checkpoint.dir isn't set")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -163,6 +182,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--lateness", default=LIVE.lateness, help="or 'none'; default: %(default)s")
             options.add_argument("--refresh", default=LIVE.refresh, help="default: %(default)s")
             options.add_argument("--catch-up", action="store_true", help="work off the messages at hand and stop")
+            options.add_argument("--max-ahead", help="don't count reports dated more than this after their arrival")
+            options.add_argument("--batch-size", type=int, help="most files, or Kafka messages, in a batch")
+        if "topic" in locations:
+            options.add_argument("--kafka", action="append", default=[], metavar="NAME=VALUE", help="connector option")
         return options
 
     command(_list)
@@ -172,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="new folder for the result as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show if there is no output folder")
     command(_init, "tables").add_argument("--data", help="dataset with the catalogs; default: a starter set")
+    command(_page, "tables", "output")
+    command(_load, "topic", "tables", "checkpoints").add_argument("--data", help="dataset with a history to load first")
     options = command(_report, "topic")
     options.add_argument("--machine", required=True)
     options.add_argument("--failure", required=True)
@@ -197,16 +222,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _query_arguments(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """``NAME=VALUE`` texts as arguments, each of the type of the query's default for it."""
+    """``NAME=VALUE`` texts as arguments, each of the first type that the query declares for it."""
     readers = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat, int: int}
-    parameters = inspect.signature(query).parameters.values()
-    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    optional = (each for each in inspect.signature(query).parameters.values() if each.default is not each.empty)
+    kinds = {each.name: (*get_args(each.annotation), each.annotation)[0] for each in optional}
     arguments = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
-            raise SystemExit(f"{query.__name__} takes {', '.join(defaults) or 'no arguments'}, not {name!r}")
+        if name not in kinds:
+            raise SystemExit(f"{query.__name__} takes {', '.join(kinds) or 'no arguments'}, not {name!r}")
         try:
-            arguments[name] = readers.get(type(defaults[name]), str)(text)
+            arguments[name] = readers.get(kinds[name], str)(text)
         except ValueError as error:
             raise SystemExit(f"bad value for {name}: {error}") from error
     return arguments
@@ -222,10 +247,15 @@ def _statistics(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
     return setup.open_table(spark, _tables(args), "shift_statistics")
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace, batch_size: int | None = None) -> Topic:
+    return open_topic(spark, args.topic, batch_size, dict(option.partition("=")[::2] for option in args.kafka))
+
+
 def _subscribed(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    topic = open_topic(spark, args.topic)
+    topic = _topic(spark, args, args.batch_size)
     return topic.create() if isinstance(topic, MessageFolder) else topic
 
 
 def _settings(args: argparse.Namespace) -> StreamSettings:
-    return StreamSettings(None if args.lateness == "none" else args.lateness, None if args.catch_up else args.refresh)
+    lateness = None if args.lateness == "none" else args.lateness
+    return StreamSettings(lateness, None if args.catch_up else args.refresh, args.max_ahead)

@@ -20,16 +20,19 @@ ACCEPTED_REPORTS = TableLayout(
 REJECTED_MESSAGES = TableLayout(f"{schemas.MESSAGES}, verdict string")
 
 
+def complete_reports(messages: DataFrame) -> DataFrame:
+    """The messages that name a machine, a failure and a cell. One without event time is rated at its arrival."""
+    complete = decode(messages).where(all_present(*SPOT))
+    return complete.select("message_id", *SPOT, F.coalesce("event_time", "appended_at").alias("rated_at"))
+
+
 def load_reports(messages: DataFrame, history: StoredTable) -> None:
     """Append complete messages to a ``TRACED_HISTORY`` table, under ids above all stored ones.
 
-    A row and the record of its message are one write, so no message is loaded twice even after a
-    crash. A message without event time is rated at its arrival.
+    A row and the record of its message are one write, so no message is loaded twice even after a crash.
     """
     stored = history.read()
-    complete = decode(messages).where(all_present(*SPOT))
-    reports = complete.select("message_id", *SPOT, F.coalesce("event_time", "appended_at").alias("rated_at"))
-    fresh = materialize(reports.join(stored, "message_id", "left_anti"))
+    fresh = materialize(complete_reports(messages).join(stored, "message_id", "left_anti"))
     last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     history.append(with_dense_index(fresh, "message_id").withColumn("id", last_id + F.col("index") + 1))
 

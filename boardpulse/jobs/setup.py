@@ -41,10 +41,11 @@ def starter_catalogs(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 
 
 def open_table(spark: SparkSession, location: str | Database, name: str) -> StoredTable | DatabaseTable:
-    """One of an installation's four tables, in a folder or in a database."""
+    """One of an installation's four tables or its ledger of loaded messages, in a folder or in a database."""
+    layout = (TABLES | {"loaded_messages": schemas.LOADED_MESSAGES})[name]
     if isinstance(location, Database):
-        return DatabaseTable(spark, location, name, TABLES[name])
-    return StoredTable(spark, f"{location}/{name}", TABLES[name])
+        return DatabaseTable(spark, location, name, layout)
+    return StoredTable(spark, f"{location}/{name}", layout)
 
 
 def create_tables(location: str | Database, machines: DataFrame, failures: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The machine and failure catalogs: their records, their grids and how reports use them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.functions import grid
@@ -25,12 +25,21 @@ def catalog_records(machines: DataFrame, failures: DataFrame) -> DataFrame:
     """Every catalog entry as the JSON record of the reporting page, with nulls written out."""
 
     def rendered(catalog: str, entries: DataFrame) -> DataFrame:
-        record = F.to_json(F.struct(*entries.columns), {"ignoreNullFields": "false"})
-        return entries.select(F.lit(catalog).alias("catalog"), "id", record.alias("record"))
+        return entries.select(F.lit(catalog).alias("catalog"), "id", _as_json(F.struct("*")).alias("record"))
 
     return rendered("machines", machine_entries(machines)).union(rendered("failures", failure_entries(failures)))
 
 
+def catalog_response(catalog: str, entries: DataFrame) -> DataFrame:
+    """One row with all of a catalog's entries as a JSON array in order of id, as the page loads it in one piece."""
+    response = _as_json(F.sort_array(F.collect_list(F.struct("*"))))
+    return entries.agg(F.lit(catalog).alias("catalog"), F.count("*").alias("entry_cnt"), response.alias("response"))
+
+
+def _as_json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
 def grid_cells(machines: DataFrame) -> DataFrame:
     """One labelled row for each cell on which a defect can be reported."""
     # The catalog is small in bytes but grows some hundredfold here, so spread it over all cores first.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from boardpulse.plans import (
     catalogs,
     inspections,
+    installations,
     intake,
     live_machines,
     live_statistics,
@@ -30,6 +31,7 @@ from boardpulse.plans import (
 AREAS = (
     shifts,
     catalogs,
+    installations,
     intake,
     upkeep,
     quality,

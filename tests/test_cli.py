@@ -7,6 +7,7 @@ import shlex
 import pytest
 
 from boardpulse import cli
+from boardpulse.jobs.setup import open_table
 from boardpulse.operators.messages import decode
 from boardpulse.operators.serving import chart_from_reports
 from boardpulse.operators.statistics import with_shift
@@ -63,6 +64,17 @@ def test_one_report_reaches_a_database(spark, tmp_path, run):
     assert run(f"chart {tables} --date 2020-12-10 --shift 1 --json") == "[]\n"
 
 
+def test_an_installation_stores_each_report_once_and_serves_its_catalogs(spark, tmp_path, run):
+    tables, topic = f"--tables {tmp_path}/tables", f"--topic {tmp_path}/topic"
+    run(f"init {tables}")
+    assert "360" in run(f"page {tables} --output {tmp_path}/page")
+    run(f"report {topic} --machine 1 --failure 4 --cell 2 3")
+    for attempt in range(2):
+        run(f"load {topic} {tables} --checkpoints {tmp_path}/checkpoints{attempt} --catch-up --batch-size 1")
+    stored = open_table(spark, f"{tmp_path}/tables", "fault_parts").read()
+    assert rows_of(stored.drop("rated_at")) == [(1, 1, 4, 2, 3)]
+
+
 def test_watching_and_compacting(spark, small_data, tmp_path, run):
     source = f"--topic {small_data}/report_messages.parquet --data {small_data}"
     run(f"watch machine-totals {source} --table {tmp_path}/table --checkpoints {tmp_path} --lateness none --catch-up")
