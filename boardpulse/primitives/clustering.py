@@ -6,6 +6,7 @@ MLlib's seeding does depend on both, and it may leave a cluster empty.
 import warnings
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +33,13 @@ def k_means(vectors: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS) -> DataF
     then move them until they settle. There is a warning if they don't.
     """
     shapes = vectors.select(F.xxhash64("features", "weights").alias("id"), "features", "weights")
-    distinct_cnt = shapes.agg(F.approx_count_distinct("id")).first()[0]
-    if not distinct_cnt:
+    total, distinct_cnt = shapes.agg(F.count("*"), F.approx_count_distinct("id")).first()
+    if not total:
         return vectors.select("id", F.lit(0).cast("long").alias("cluster"), F.lit(0.0).alias("distance"))
-    centres = Centres.fit(sample_of(shapes.distinct(), distinct_cnt, sample_rows), k, _RESTARTS)
+    # One half of the sample gives common vectors their weight, the other keeps them from crowding out the rest.
+    common = sample_of(vectors.select(*shapes.columns), total, sample_rows // 2)
+    varied = sample_of(shapes.distinct(), distinct_cnt, sample_rows // 2)
+    centres = Centres.fit(pa.concat_tables([common, varied], promote_options="default"), k, _RESTARTS)
     assigned = materialize(with_nearest_centre(vectors, centre=_settle(vectors, centres)))
     first_ids = dict(assigned.groupBy("centre").agg(F.min("id")).collect())
     cluster = F.array_position(constant(sorted(first_ids, key=first_ids.get), "array<long>"), F.col("centre")) - 1

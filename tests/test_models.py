@@ -247,11 +247,11 @@ def test_rechecks_show_a_cause_in_each_kind_of_circumstance(spark, large_data):
 
 
 def test_more_findings_and_worse_readings_keep_raising_the_risk(spark, medium_data):
-    cases = [(60.0, 5), (60.0, 50), (60.0, 300), (190.0, 0), (230.0, 0)]
+    cases = [(243.0, 5), (243.0, 50), (243.0, 300), (268.0, 0), (280.0, 0)]
     later = [
-        (-1 - number, 1, at("2024-04-10"), (243.0, 100.0, 15.0, warp), [(1, 0, 0)] * findings, None)
-        for number, (warp, findings) in enumerate(cases)
+        (-1 - number, 1, at("2024-04-10"), (solder, 100.0, 15.0, 60.0), [(1, 0, 0)] * findings, None)
+        for number, (solder, findings) in enumerate(cases)
     ]
     tests = Dataset(spark, medium_data).board_tests().union(frame(spark, schemas.BOARD_TESTS, later))
-    few, many, most, bent, more_bent = (row[2] for row in rows_of(scrap.scrap_risks(tests, CUTOFF))[4::-1])
-    assert few < many < most and bent < more_bent
+    few, many, most, hot, hotter = (row[2] for row in rows_of(scrap.scrap_risks(tests, CUTOFF))[4::-1])
+    assert few < many < most and hot < hotter
