@@ -85,7 +85,7 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document: counts and a digest of what the rules find, and the spans of all."""
-    classifier = secret_scan.train_classifier(secret_scan.starter_findings(spark))
+    documents = Corpus(spark, folder).documents()
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -94,7 +94,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return secret_scan.scan_secrets(Corpus(spark, folder).documents(), classifier).select(
+    return secret_scan.scan_secrets(documents, secret_scan.classifier_for(documents)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_RULES),
         F.sha2(listed(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),

@@ -1,5 +1,6 @@
 """Patterns for secrets: those that are certain, and candidates that a model has to judge."""
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,7 +22,10 @@ BASE_RULES = {
 _RUN = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{6,}[A-Za-z0-9+/_](?:={1,2}(?![A-Za-z0-9+/_\"']))?")
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 _ASSIGNING = re.compile(r"""[:=]\x20{0,4}["']?\Z""")
+_PLAIN_WORD = re.compile(r"(?<= )[A-Za-z][a-z]{7,24}(?=[ ,.])")
 _MIN_BARE_CHARS = 16
+# Longer secrets are found like any other but not learnt from, which bounds the bytes of a training sample.
+_LONGEST_EXAMPLE = 200
 
 # Matches wherever a rule or a candidate could. One pass of an automaton thus clears most texts.
 _ANY = "|".join(
@@ -48,6 +52,10 @@ class Candidate(NamedTuple):
     value: str
     after: str
 
+    @classmethod
+    def at(cls, text: str, start: int, end: int) -> "Candidate":
+        return cls(text[max(start - CONTEXT_BEFORE, 0) : start], text[start:end], text[end : end + CONTEXT_AFTER])
+
     @property
     def assigned(self) -> bool:
         """Whether it is the value of a setting, as opposed to standing bare in the text."""
@@ -80,8 +88,17 @@ def candidates(text: str) -> Iterator[tuple[int, Candidate]]:
         start, end = match.span()
         bare = end - start >= _MIN_BARE_CHARS and _MIXED.search(match[0])
         if bare or _ASSIGNING.search(text, max(start - 6, 0), start):
-            before, after = text[max(start - CONTEXT_BEFORE, 0) : start], text[end : end + CONTEXT_AFTER]
-            yield start, Candidate(before, match[0], after)
+            yield start, Candidate.at(text, start, end)
+
+
+def self_labelled(text: str) -> Iterator[tuple[Candidate, bool]]:
+    """Each base span as a secret, and the first plain word before the next span as harmless."""
+    places = sorted({span[1:] for span in base_spans(text)})
+    for (start, end), (limit, _) in itertools.pairwise([*places, (len(text), 0)]):
+        if end - start <= _LONGEST_EXAMPLE:
+            yield Candidate.at(text, start, end), True
+        if word := _PLAIN_WORD.search(text, end, limit):
+            yield Candidate.at(text, *word.span()), False
 
 
 def covered_by(spans: list[Span], length: int) -> np.ndarray:

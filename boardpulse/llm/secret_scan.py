@@ -4,6 +4,9 @@ Fixed rules find the certain cases. Every other string that could be a credentia
 context, before a small network that was trained on labelled findings.
 """
 
+from collections.abc import Iterable
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from boardpulse.llm.corpus import bounded_sample
 from boardpulse.llm.secret_examples import example
 from boardpulse.llm.secret_network import SecretClassifier
-from boardpulse.llm.secret_rules import BASE_RULES, Candidate, Span, base_spans, candidates, covered_by, suspicious
-from boardpulse.llm.text import chunk_bounds, text_of
+from boardpulse.llm.secret_rules import (
+    BASE_RULES,
+    Candidate,
+    Span,
+    base_spans,
+    candidates,
+    covered_by,
+    self_labelled,
+    suspicious,
+)
+from boardpulse.llm.text import chunk_bounds, text_chunks, text_of
 from boardpulse.primitives.tasks import Batches, array_function, map_batches
 from boardpulse.workspace import materialize
 
@@ -27,27 +39,45 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 def starter_findings(spark: SparkSession, count: int = 8000) -> DataFrame:
-    """Generated findings in the form that ``train_classifier`` takes. Add reviewed ones to them as they come."""
+    """Generated findings in the shapes of common credentials and of their harmless look-alikes."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            rows = [(*candidate, is_secret) for candidate, is_secret in map(example, batch["id"].to_pylist())]
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=_FINDINGS)
+            yield _as_findings(map(example, batch["id"].to_pylist()))
 
     return map_batches(spark.range(count, numPartitions=count // 2000 + 1), run, from_arrow_schema(_FINDINGS))
 
 
-def train_classifier(findings: DataFrame, min_recall: float = 0.99, max_findings: int = 20_000) -> SecretClassifier:
-    """Learn from at most ``max_findings`` rows of a ``value``, the text ``before`` and ``after`` it, and ``is_secret``.
+def corpus_findings(documents: DataFrame) -> DataFrame:
+    """Findings that the texts label themselves: secrets that a rule is sure of, and plain words near them."""
+
+    def run(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            yield _as_findings(finding for _, text in suspicious(chunk["text"]) for finding in self_labelled(text))
+
+    return map_batches(documents.select(text_of().alias("text")), run, from_arrow_schema(_FINDINGS))
+
 
-    The thresholds flag at least ``min_recall`` of the secrets that were held out. Repeated findings count
+def train_classifier(*findings: DataFrame, min_recall: float = 0.99, max_findings: int = 8000) -> SecretClassifier:
+    """Learn from tables of a ``value``, the text ``before`` and ``after`` it, and ``is_secret``.
+
+    At most ``max_findings`` rows of each table are used, so a small reviewed one isn't drowned out. The
+    thresholds flag at least ``min_recall`` of the secrets that were held out. Repeated findings count
     once, those without a value or label are skipped, and a null context is empty.
     """
-    parts = (text_of(name).alias(name) for name in Candidate._fields)
-    usable = findings.dropna(subset=["value", "is_secret"]).select(*parts, "is_secret").distinct()
-    sample = bounded_sample(materialize(usable), max_findings, *usable.columns)
-    examples = list(map(Candidate, *(sample[name].to_pylist() for name in Candidate._fields)))
-    return SecretClassifier.train(examples, sample["is_secret"].to_numpy(), min_recall)
+    examples, labels = [], []
+    for table in findings:
+        parts = (text_of(name).alias(name) for name in Candidate._fields)
+        usable = table.dropna(subset=["value", "is_secret"]).select(*parts, "is_secret").distinct()
+        sample = bounded_sample(materialize(usable), max_findings, *usable.columns)
+        examples += map(Candidate, *(sample[name].to_pylist() for name in Candidate._fields))
+        labels += sample["is_secret"].to_pylist()
+    return SecretClassifier.train(examples, np.array(labels, bool), min_recall)
+
+
+def classifier_for(documents: DataFrame, *reviewed: DataFrame) -> SecretClassifier:
+    """A classifier trained on a corpus's own findings, the starter findings and any reviewed ones."""
+    return train_classifier(corpus_findings(documents), starter_findings(documents.sparkSession), *reviewed)
 
 
 def scan_secrets(documents: DataFrame, classifier: SecretClassifier) -> DataFrame:
@@ -100,6 +130,11 @@ def find_spans(texts: pa.Array, classifier: SecretClassifier) -> dict[int, list[
     return {row: sorted(spans, key=_order) for row, spans in found.items() if spans}
 
 
+def _as_findings(labelled: Iterable[tuple[Candidate, bool]]) -> pa.RecordBatch:
+    rows = [candidate._asdict() | {"is_secret": is_secret} for candidate, is_secret in labelled]
+    return pa.RecordBatch.from_pylist(rows, _FINDINGS)
+
+
 def _order(span: Span) -> tuple[int, int]:
     return span.start, KINDS.index(span.kind)
 

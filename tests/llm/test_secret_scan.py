@@ -9,12 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from boardpulse.llm import queries
+from boardpulse.llm.corpus import Corpus
 from boardpulse.llm.secret_examples import example
 from boardpulse.llm.secret_network import Network, SecretClassifier, windows_of
 from boardpulse.llm.secret_rules import base_spans, candidates, suspicious
-from boardpulse.llm.secret_scan import find_spans, redact_secrets, scan_secrets, starter_findings, train_classifier
+from boardpulse.llm.secret_scan import (
+    classifier_for,
+    corpus_findings,
+    find_spans,
+    redact_secrets,
+    scan_secrets,
+    train_classifier,
+)
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, table
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP234567"
@@ -22,8 +30,8 @@ UNNAMED = "q7Zp2LmX9vRt4Kc8Wb1Ny6HsJ3dF"
 
 
 @pytest.fixture(scope="module")
-def classifier(spark) -> SecretClassifier:
-    return train_classifier(starter_findings(spark))
+def classifier(spark, large_data) -> SecretClassifier:
+    return classifier_for(Corpus(spark, large_data).documents())
 
 
 def labelled(numbers: range) -> tuple[list, np.ndarray]:
@@ -39,6 +47,13 @@ def test_hand_worked_base_spans():
     assert base_spans("to\u212aen=12345678 token\t=12345678") == []
 
 
+def test_texts_label_their_sure_secrets_and_a_plain_word_after_each(spark):
+    found = corpus_findings(documents_of(spark, [*ODD_TEXTS, f"a token={HEX} is something unwelcome."]))
+    secret, plain = rows_of(found)
+    assert secret == ("a token=", HEX, " is some", True)
+    assert plain == (f"{HEX[-20:]} is ", "something", " unwelco", False)
+
+
 def test_gradients_equal_finite_differences():
     examples, labels = labelled(range(8))
     windows, owners = windows_of(examples)
