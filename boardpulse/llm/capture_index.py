@@ -26,6 +26,7 @@ from boardpulse.llm.storage import MemberReader, MemberWriter
 from boardpulse.llm.text import let
 from boardpulse.llm.urls import host_of
 from boardpulse.primitives.tasks import Batches, map_batches
+from boardpulse.session import task_count
 from boardpulse.sources.files import Folder
 
 MAX_SHARDS = 20_000
@@ -75,7 +76,7 @@ class CaptureIndex:
         executor leaves nothing half written in the index.
         """
         folder = self.folder
-        shards = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARDS)
+        shards = min(task_count(self.spark), MAX_SHARDS)
 
         def write_shard(batches: Batches) -> Batches:
             lines = (line for batch in batches for line in zip(batch["key"].to_pylist(), batch["entry"].to_pylist()))

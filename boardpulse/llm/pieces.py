@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +74,10 @@ def encode_documents(
 ) -> DataFrame:
     """Give each row's ``doc_id`` the ``ids`` of its whole ``text`` and their number, ``n_tokens``.
 
-    With ``round_trip`` the ids are also ``decoded`` again in the same pass. A null text counts as empty and
-    has only the begin and end ids asked for. Rows are independent, so repeated rows and null ids come out
-    as they go in, and an empty table gives no rows. Of equally good merges the leftmost comes first.
+    With ``round_trip`` the ids are also ``decoded`` in the same pass, and ``lossless`` tells whether that
+    gave the text back. A null text counts as empty and has only the begin and end ids asked for. Rows are
+    independent, so repeated rows and null ids come out as they go in, and an empty table gives no rows.
+    Of equally good merges the leftmost comes first.
     """
     texts = documents.select("doc_id", text_of().alias("text"))
 
@@ -83,10 +85,13 @@ def encode_documents(
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids = model.encode(chunk["text"], begin, end)
             columns = {"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
-            yield pa.record_batch(columns | ({"decoded": model.decode(ids)} if round_trip else {}))
+            if round_trip:
+                decoded = model.decode(ids)
+                columns |= {"decoded": decoded, "lossless": pc.equal(decoded, chunk["text"])}
+            yield pa.record_batch(columns)
 
-    schema = f"doc_id {texts.dtypes[0][1]}, ids array<int>, n_tokens long" + (", decoded string" if round_trip else "")
-    return map_batches(texts, run, schema)
+    schema = f"doc_id {texts.dtypes[0][1]}, ids array<int>, n_tokens long"
+    return map_batches(texts, run, f"{schema}, decoded string, lossless boolean" if round_trip else schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

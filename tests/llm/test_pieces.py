@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from boardpulse.llm import queries
 from boardpulse.llm.pieces import decode_documents, encode_documents, load_model, tokenizer_file
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_TEXTS, table
+from tests.llm.corpora import ODD_TEXTS, documents_of, table
 
 TEXTS = st.text() | st.text(" \u2581\nathein.=-\u00e9\u4e2d", max_size=60)
 IDS = st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 2, 35, 28705])
@@ -56,6 +56,13 @@ def test_odd_rows_go_through_encoding_and_decoding(spark, model, library):
     assert rows_of(decoded) == in_order((doc_id, library.decode(ids)) for doc_id, ids in expected)
 
 
+def test_a_round_trip_loses_only_the_space_mark(spark, model):
+    encoded = encode_documents(documents_of(spark, ODD_TEXTS), model, round_trip=True)
+    assert rows_of(encoded.select("doc_id", "lossless")) == [
+        (number, "\u2581" not in (text or "")) for number, text in enumerate(ODD_TEXTS)
+    ]
+
+
 def test_missing_and_impossible_ids_have_a_defined_text(spark, model, library):
     sequences = table(spark, [(1, None), (2, []), (3, [None, -5, 99_999])], "doc_id long, ids array<long>")
     assert rows_of(decode_documents(sequences, model)) == [(1, ""), (2, ""), (3, library.decode([0, 0, 0]))]

@@ -46,6 +46,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(run_pipeline):
     assert taken[0] == taken[70] == 2 and set(taken.values()) == {1, 2}
     words = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
     assert sum(map(words.get, taken.elements())) == pytest.approx(1.5 * sum(words.values()), abs=100)
+    assert encoded.where("NOT lossless").isEmpty()
     decoded = decode_documents(encoded, load_model(tokenizer_file(PIECE_MODEL))).collect()
     assert Counter(map(tuple, decoded)) == {(doc_id, texts[doc_id]): copies for doc_id, copies in taken.items()}
 
