@@ -48,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id`` its SentencePiece ``ids`` and ``n_tokens``. A null text has only the end id."""
-    return pieces.encode_documents(docs, pieces.load_model(pieces.tokenizer_file(PIECE_MODEL)))
+    """Give each row's ``doc_id`` its SentencePiece ``ids`` and ``n_tokens``, and whether decoding is ``lossless``.
+
+    A null text has only the end id, and a repeated row is encoded each time.
+    """
+    model = pieces.load_model(pieces.tokenizer_file(PIECE_MODEL))
+    return pieces.encode_documents(docs, model, round_trip=True).drop("decoded")
 
 
 STAGES = [
