@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 
+from boardpulse.llm import queries
 from boardpulse.llm.license_templates import TEMPLATES, Template
 from boardpulse.llm.licenses import LICENSE_WORD, matching_blocks, scan_licenses, template_table
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, physical_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, table
 
 
@@ -59,3 +60,8 @@ def test_hand_worked_and_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(table(spark, [])).count() == 0
+
+
+def test_the_query_runs_no_python_on_the_executors(spark, small_data, stored_plans):
+    result = queries.license_labels(spark, small_data)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(result) + "".join(stored_plans))

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -5,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boardpulse.llm import queries
 from boardpulse.llm.quality import BetaPrior, drop_rejected, judge_documents
 from boardpulse.llm.urls import host_of
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, physical_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, table, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -78,3 +80,8 @@ def test_dropping_tells_rows_apart_whatever_their_ids_and_keeps_their_columns(sp
 
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_rejected(table(spark, [])).count() == 0
+
+
+def test_the_query_runs_no_python_on_the_executors(spark, small_data, stored_plans):
+    result = queries.quality_verdicts(spark, small_data)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(result) + "".join(stored_plans))
