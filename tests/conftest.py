@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from boardpulse.session import build_session
+from tests.comparing import physical_plan
 from tests.datasets import awkward_tables, write_dataset
 
 
@@ -53,3 +55,12 @@ def awkward_data(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """Collects the plans of everything that is checkpointed or written, which a result's own plan no longer shows."""
+    plans, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: plans.append(physical_plan(rows)) or write(rows)))
+    return plans

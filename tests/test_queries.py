@@ -10,19 +10,25 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
+def assert_scalable(*plans: str) -> None:
+    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in "".join(plans)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "empty_data"])
-def test_query_matches_its_sql(spark, request, dataset, name):
+def test_query_matches_its_sql(spark, request, stored_plans, dataset, name):
     data_dir = request.getfixturevalue(dataset)
     result = QUERIES[name](spark, data_dir)
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+    assert_scalable(physical_plan(result), *stored_plans)
     assert_matches_sql(result, sql_of(QUERIES[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_query_gives_no_rows_for_empty_tables(spark, empty_data, stored_plans, name):
+    result = QUERIES[name](spark, empty_data)
+    assert_scalable(physical_plan(result), *stored_plans)
+    assert result.collect() == []
 
 
 def test_every_query_says_what_it_is_for():
