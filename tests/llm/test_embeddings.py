@@ -45,7 +45,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     alone = [(10 + number, vector, 1) for number, vector in enumerate(unusable)]
     alone += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [-1.0, 0.0], 1)]
-    linked = [(5, [1e300, 0.0], 1), (6, [1e-300, 0.0], 1), (7, [1.0, 0.1], 1), (7, [1.0, 0.1], 1), (None, [2.0, 0.0], 1)]
+    linked = [(5, [1e300, 0.0], 1), (6, [1e-300, 0.0], 1), *[(7, [1.0, 0.1], 1)] * 2, (None, [2.0, 0.0], 1)]
     longer = [(40, [1.0, 0.0, -1.0], 1), (41, [1.0, 0.1, -1.0], 1)]
     assert rows_of(near_duplicate_vectors(table(spark, alone + linked + longer, EMBEDDINGS))) == in_order(
         [(vec_id, 0, vec_id, True) for vec_id, _, _ in alone]

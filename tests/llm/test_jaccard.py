@@ -1,7 +1,6 @@
 import itertools
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest

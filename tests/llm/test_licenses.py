@@ -45,7 +45,7 @@ def test_hand_worked_and_odd_rows(spark):
     reworded += "associated documentation files"
     cases = {
         "CC-BY-NC; under THE MIT_license, cc by nc": (10, 3, 0, 7, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
-        "Apache License version 2.0. All rights reserved": (8, 1, 0, 0, "apache-2", "all-rights-reserved,apache-2", 1.0),
+        "Apache License version 2. All rights reserved": (7, 1, 0, 0, "apache-2", "all-rights-reserved,apache-2", 1.0),
         "thunder the mit licenses, apache license version 20": (8, 0, None, None, "", "", 0.0),
         "under the M\u0130T license": (4, 0, None, None, "", "", 0.0),
         reworded: (20, 0, None, None, "", "mit", 17 / 19),

@@ -98,7 +98,8 @@ def test_the_quick_pass_clears_no_text_with_a_span_or_a_candidate():
 def test_ordinary_documents_get_no_span_beyond_the_rules(classifier, medium_data):
     texts = pq.read_table(f"{medium_data}/documents.parquet")["text"].combine_chunks()
     found = find_spans(texts, classifier)
-    assert found and all(sorted(found.get(row, [])) == sorted(base_spans(text)) for row, text in enumerate(texts.tolist()))
+    assert found
+    assert all(sorted(found.get(row, [])) == sorted(base_spans(text)) for row, text in enumerate(texts.tolist()))
 
 
 def test_redaction_removes_every_secret_and_nothing_else(spark, classifier):

@@ -3,10 +3,9 @@ import hashlib
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from boardpulse.llm import queries
-from boardpulse.llm.capture_index import Extent, search_shard, url_key
+from boardpulse.llm.capture_index import Extent, search_shard
 from boardpulse.llm.storage import MemberReader
 from boardpulse.llm.warc import WebArchive
 from boardpulse.llm.warc_records import Capture, Record
@@ -17,7 +16,7 @@ PAGES = "page_id long, url string, html string"
 # Made-up pages. This payload imitates the end of a record and the start of another.
 TRAP = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
 ROWS = [
-    *((number, f"https://www.site{number % 7}.example/{number}", f"<p>{number}</p>" * 20) for number in range(100, 300)),
+    *((page, f"https://www.site{page % 7}.example/{page}", f"<p>{page}</p>" * 20) for page in range(100, 300)),
     *((number, "https://hot.example/", "\u00e9" * 50) for number in range(300, 400)),
     (None, "https://hot.example/unnamed", "\u00e9" * 50),
     (1, "https://site1.example:8080/a", "x" * 99),
