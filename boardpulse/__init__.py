@@ -1,3 +1,3 @@
 """Defect analytics for circuit board production, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -22,6 +22,11 @@ class Folder:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

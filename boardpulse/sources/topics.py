@@ -16,6 +16,7 @@ from boardpulse.sources.files import Folder, stream_parquet
 # Messages compress well and decode slowly, so their files get small row groups for many tasks to share.
 MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 << 20)}
 
+_KNOWN_ID = "_known_id"
 _KAFKA_PREFIX = "kafka://"
 _PARTITION_BITS = 16
 
@@ -63,9 +64,14 @@ class MessageFolder:
         ).write.options(**MESSAGE_FILE_OPTIONS).mode("append").parquet(self.path)
 
     def _last_id(self) -> int:
-        if not Folder(self.spark, self.path).exists():
+        """The highest id. The one found last time is noted, so the scan skips older files by their statistics."""
+        folder = Folder(self.spark, self.path)
+        if not folder.exists():
             return 0
-        return self.read().agg(F.max("message_id")).first()[0] or 0
+        known = int(folder.try_read_text(_KNOWN_ID) or 0)
+        last = self.read().where(F.col("message_id") > known).agg(F.max("message_id")).first()[0] or known
+        folder.overwrite_text(_KNOWN_ID, str(last))
+        return last
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,8 @@ def test_a_run_booked_twice_spreads_its_boards_over_two_shifts_once(expect):
 
 
 def test_only_the_latest_run_decides_the_board_type(expect):
-    runs = [(1, 1, "old", NOON - days(1), None, 1), (3, 1, " b ", NOON, NOON + minutes(5), 1), (2, 1, "A", NOON, None, 1)]
+    runs = [(1, 1, "old", NOON - days(1), None, 1), (2, 1, "A", NOON, None, 1)]
+    runs += [(3, 1, " b ", NOON, NOON + minutes(5), 1)]
     reports = reported(1, time=NOON - TICK) + reported(2) + reported(4, time=NOON + minutes(5))
     expected = [(7, "OLD", 1, 1, 1), (7, "B", 1, 2, 1), (7, "UNKNOWN", 1, 4, 1)]
     expect("board_type_site_statistics", expected, reports, production_runs=runs, machines=[(1, None, 9, 9, 7)])
