@@ -31,6 +31,7 @@ class PieceModel:
 
     symbol_of: np.ndarray
     byte_ids: np.ndarray
+    pairable: np.ndarray
     pairs: pd.Index
     ranks: np.ndarray
     merged: np.ndarray
@@ -83,10 +84,14 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         symbols, word_of = self._spell(words)
-        lengths = np.bincount(word_of, minlength=len(words))
-        offsets, short = offsets_of(lengths), lengths <= _LONGEST_IN_ROUNDS
+        # Nothing merges across a symbol that is in no pair, which also divides up scripts without spaces.
+        alone = ~self.pairable[symbols]
+        opens = (np.diff(word_of, prepend=-1) > 0) | alone | np.roll(alone, 1)
+        offsets = np.append(np.flatnonzero(opens), len(symbols))
+        lengths = np.diff(offsets)
+        short = lengths <= _LONGEST_IN_ROUNDS
         result = np.full(len(symbols), -1, np.int32)
-        self._merge_in_rounds(symbols, np.flatnonzero(short[word_of]), lengths[short], result)
+        self._merge_in_rounds(symbols, np.flatnonzero(np.repeat(short, lengths)), lengths[short], result)
         for word in np.flatnonzero(~short):
             span = slice(offsets[word], offsets[word + 1])
             result[span] = self._merge_from_heap(symbols[span])

@@ -58,6 +58,7 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(
         symbol_of=symbol_of,
         byte_ids=np.array(byte_ids, np.int32),
+        pairable=np.isin(np.arange(size), np.divmod(list(merges), size)),
         pairs=pd.Index(list(merges)),
         ranks=np.append(rank_of[merged], NO_MERGE),
         merged=np.append(merged, np.int32(-1)),
