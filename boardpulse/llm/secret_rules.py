@@ -32,7 +32,8 @@ _ANY = "|".join(
     [
         *(f"(?:{pattern})" for pattern, _, _ in BASE_RULES.values()),
         r"""[:=]\x20{0,4}["']?[A-Za-z0-9+/_.-]{8}""",
-        _MIXED.pattern,
+        f"[A-Za-z0-9+/_.-]{{7}}(?:{_MIXED.pattern})",
+        f"(?:{_MIXED.pattern})[A-Za-z0-9+/_.=-]{{7}}",
     ]
 )
 

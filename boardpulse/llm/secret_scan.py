@@ -97,10 +97,13 @@ def scan_secrets(documents: DataFrame, classifier: SecretClassifier) -> DataFram
     return documents.select("doc_id", spans_of(text_of()).alias("spans"))
 
 
-def redact_secrets(documents: DataFrame, classifier: SecretClassifier, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, classifier: SecretClassifier, placeholder: str = PLACEHOLDER, length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with a placeholder in the ``text`` for each stretch that ``scan_secrets`` finds.
 
-    Texts without a secret stay as they are, null ones too.
+    Rows without a secret stay as they are, those with a null text too. The others get their new length in
+    ``length_column``, if the table has that.
     """
 
     def redacted(texts: pa.Array) -> pa.Array:
@@ -108,7 +111,11 @@ def redact_secrets(documents: DataFrame, classifier: SecretClassifier, placehold
         changed = {row: _masked(texts[row].as_py(), spans, placeholder) for row, spans in found.items()}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return documents.withColumn("text", F.coalesce(array_function(redacted, "string")(text_of()), "text"))
+    new_text = array_function(redacted, "string")(text_of())
+    changes = {"text": new_text}
+    if length_column in documents.columns:
+        changes[length_column] = F.length(new_text).cast(documents.schema[length_column].dataType)
+    return documents.withColumns({name: F.coalesce(value, name) for name, value in changes.items()})
 
 
 def find_spans(texts: pa.Array, classifier: SecretClassifier) -> dict[int, list[Span]]:
