@@ -33,10 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder for every secret and keep ``n_chars`` true. No row goes, and null texts stay null."""
-    redacted = secret_scan.redact_secrets(docs, secret_scan.classifier_for(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return secret_scan.redact_secrets(docs, secret_scan.classifier_for(docs), length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
