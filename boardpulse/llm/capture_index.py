@@ -75,7 +75,7 @@ class CaptureIndex:
         Shards get new names in every attempt of a task and count only once they are listed, so a lost
         executor leaves nothing half written in the index.
         """
-        folder = self.folder
+        folder = Folder(self.spark, self.folder).uri
         shards = min(task_count(self.spark), MAX_SHARDS)
 
         def write_shard(batches: Batches) -> Batches:
@@ -89,7 +89,7 @@ class CaptureIndex:
 
     def lookup(self, keys: DataFrame, prefix: bool = False) -> DataFrame:
         """The ``key`` and ``entry`` of every line whose key is among ``keys``, or starts with one if ``prefix``."""
-        folder = self.folder
+        folder = Folder(self.spark, self.folder).uri
         shards = sorted(Extent(*row) for row in self.spark.read.schema(_EXTENTS).parquet(self._shard_list).collect())
 
         def route(batches: Batches) -> Batches:

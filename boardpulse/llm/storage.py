@@ -10,10 +10,11 @@ _GZIP = zlib.MAX_WBITS | 16
 _LEVEL = 3
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), location.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(location)
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI as Hadoop writes it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file://").removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 class MemberWriter:

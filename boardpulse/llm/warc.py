@@ -18,6 +18,7 @@ from boardpulse.llm.storage import MemberReader, MemberWriter
 from boardpulse.llm.warc_records import RESPONSE, REVISIT, Capture, Record
 from boardpulse.primitives.tasks import Batches, map_batches
 from boardpulse.session import task_count
+from boardpulse.sources.files import Folder
 from boardpulse.workspace import materialize
 
 _PLACE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
@@ -40,7 +41,7 @@ _BATCH_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class WebArchive:
-    """An archive in a folder that all executors share: a mounted path, or a URI that PyArrow can open."""
+    """An archive in a folder that all executors share, on a file system that PyArrow can open too."""
 
     spark: SparkSession
     folder: str
@@ -97,7 +98,7 @@ class WebArchive:
 
     @property
     def _records(self) -> str:
-        return f"{self.folder}/records"
+        return Folder(self.spark, f"{self.folder}/records").uri
 
     def _read(self, lines: DataFrame) -> DataFrame:
         folder = self._records
