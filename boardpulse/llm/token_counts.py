@@ -46,7 +46,8 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, edits: Column | str
     ``edits`` is a list of ``start``, ``end`` and ``replacement``, in code points of the text as it was, the
     end exclusive. A null list changes nothing, an edit without a start is skipped, a null end inserts
     and a null replacement deletes. Positions outside the text move to its edge. Overlapping edits end
-    where the next one starts, and insertions at one place keep their order.
+    where the next one starts, and insertions at one place keep their order. A null text is empty,
+    and a row whose tree is null or of another length than its text is counted anew first.
     """
 
     def completed(edit: Column) -> Column:
@@ -55,16 +56,18 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, edits: Column | str
 
     usable = F.transform(F.filter(edits, lambda edit: edit["start"].isNotNull()), completed)
     usable = usable.cast("array<struct<start long, end long, replacement string>>")
-    rows = counted.select("doc_id", "text", "n_tokens", "tree.chars", "tree.tokens", usable.alias("edits"))
+    rows = counted.select("doc_id", text_of().alias("text"), "tree.chars", "tree.tokens", usable.alias("edits"))
 
     def run(batches: Batches) -> Batches:
         segmenter = vocabulary.segmenter()
         for chunk in text_chunks(batches):
-            trees = list(map(SegmentTree, _lists(chunk["chars"]), _lists(chunk["tokens"])))
+            texts = chunk["text"].to_pylist()
+            trees = list(map(segmenter.resume, texts, _lists(chunk["chars"]), _lists(chunk["tokens"])))
+            before = pa.array([tree.tokens[1] for tree in trees])
             changes = ([tuple(edit.values()) for edit in row or ()] for row in chunk["edits"].to_pylist())
-            texts, encoded = zip(*map(segmenter.edit, chunk["text"].to_pylist(), trees, changes))
+            texts, encoded = zip(*map(segmenter.edit, texts, trees, changes))
             edited = {"doc_id": chunk["doc_id"], "text": pa.array(texts, pa.string()), **_tree_columns(trees)}
-            yield pa.record_batch(edited | {"tokens_before": chunk["n_tokens"], "reencoded_chars": pa.array(encoded)})
+            yield pa.record_batch(edited | {"tokens_before": before, "reencoded_chars": pa.array(encoded)})
 
     return map_batches(rows, run, f"doc_id {rows.dtypes[0][1]}, {_COUNTED}, tokens_before long, reencoded_chars long")
 
@@ -76,4 +79,4 @@ def _tree_columns(trees: list[SegmentTree]) -> dict[str, pa.Array]:
 
 
 def _lists(sums: pa.ListArray) -> list[list[int]]:
-    return [values.tolist() for values in sums.to_numpy(zero_copy_only=False)]
+    return [[] if values is None else values.tolist() for values in sums.to_numpy(zero_copy_only=False)]

@@ -95,6 +95,11 @@ class Segmenter:
     def build(self, text: str) -> SegmentTree:
         return SegmentTree.over(*self._measure(text, self._segment_chars))
 
+    def resume(self, text: str, chars: list[int], tokens: list[int]) -> SegmentTree:
+        """The tree with these stored sums, or a new one if they can't be those of the text."""
+        fits = len(chars) == len(tokens) and chars[1:2] == [len(text)]
+        return SegmentTree(chars, tokens) if fits else self.build(text)
+
     def edit(self, text: str, tree: SegmentTree, edits: Iterable[Edit]) -> tuple[str, int]:
         """Apply edits to a text and its tree. Give the new text and how many characters were encoded again."""
         encoded, limit = 0, len(text)

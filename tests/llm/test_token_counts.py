@@ -63,6 +63,13 @@ def test_stored_counts_follow_two_sets_of_odd_edits(spark, vocabulary, encode, t
     )
 
 
+def test_rows_with_a_missing_or_stale_tree_are_counted_anew(spark, vocabulary):
+    rows = [(1, "some words", None), (2, None, None), (3, "some words", ([0, 3], [0, 1])), (4, "x", ([0, 1], None))]
+    counted = table(spark, rows, "doc_id long, text string, tree struct<chars array<int>, tokens array<int>>")
+    edited = apply_edits(with_edits(counted, table(spark, [(1, 4, 4, " more")], EDITS)), vocabulary)
+    assert rows_of(edited.select("doc_id", "tokens_before", "n_tokens")) == [(1, 2, 3), (2, 0, 0), (3, 2, 2), (4, 1, 1)]
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     counted = with_edits(count_tokens(table(spark, []), vocabulary), table(spark, [], EDITS))
     assert apply_edits(counted, vocabulary).count() == 0
