@@ -69,8 +69,12 @@ class PieceModel:
         ids = pc.fill_null(pc.list_flatten(sequences), -1).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id)
         offsets = offsets_of(pc.list_value_length(sequences).to_numpy())
+        shows = (pc.binary_length(self.surfaces).to_numpy() > 0)[ids]
+        # A control piece ends a run of bytes, so a byte right after it can't continue a character.
+        resuming = np.flatnonzero(~shows[:-1]) + 1
+        ids[resuming[np.isin(ids[resuming], self.byte_ids[0x80:0xC0])]] = self.byte_ids[0xFF]
         # The first visible piece of a text loses the space that encoding put in front.
-        visible = np.append(np.flatnonzero((pc.binary_length(self.surfaces).to_numpy() > 0)[ids]), len(ids))
+        visible = np.append(np.flatnonzero(shows), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         first = first[first < offsets[1:]]
         ids[first] += self.size * self.opens_with_space[ids[first]]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from boardpulse.llm import queries
@@ -35,6 +35,7 @@ def test_any_texts_get_the_ids_of_the_library(model, library, texts):
 
 @settings(deadline=None, max_examples=200)
 @given(sequences=st.lists(st.lists(IDS, max_size=12), min_size=1, max_size=5))
+@example(sequences=[[197, 1, 131], [197, 131], [229, 133, 2, 175]])
 def test_any_ids_get_the_text_of_the_library(model, library, sequences):
     decoded = model.decode(pa.array(sequences, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in sequences]
