@@ -44,7 +44,7 @@ class KeyedTable(Protocol):
 def no_rows(spark: SparkSession, layout: TableLayout) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
     nulls = [F.lit(None).cast(kind).alias(name) for name, kind in layout.types.items()]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 class _Revision(NamedTuple):
