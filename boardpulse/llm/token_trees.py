@@ -6,6 +6,7 @@ between them, and an edit changes only the segments that it touches.
 """
 
 import base64
+import itertools
 import math
 import operator
 import re
@@ -102,11 +103,9 @@ class Segmenter:
 
     def edit(self, text: str, tree: SegmentTree, edits: Iterable[Edit]) -> tuple[str, int]:
         """Apply edits to a text and its tree. Give the new text and how many characters were encoded again."""
-        encoded, limit = 0, len(text)
-        clamped = [(min(max(start, 0), limit), end, replacement) for start, end, replacement in edits]
+        encoded = 0
         # From right to left, so that the positions of the remaining edits stay valid.
-        for start, end, replacement in reversed(sorted(clamped, key=lambda edit: (edit[0], max(edit[:2])))):
-            end, limit = min(max(end, start), limit), start
+        for start, end, replacement in reversed(_apart(text, edits, self._segment_chars)):
             # With an untouched character on either side, the borders of the region remain sure splits.
             first, left = tree.segment_at(max(start - 1, 0))
             last, right = tree.segment_at(max(min(end, len(text) - 1), 0))
@@ -128,6 +127,18 @@ class Segmenter:
         return chars, tokens
 
 
+def _apart(text: str, edits: Iterable[Edit], distance: int) -> list[Edit]:
+    """The edits within the text, in order and without overlaps. Close ones become one, to be encoded once."""
+    placed = [(min(max(start, 0), len(text)), end, replacement) for start, end, replacement in edits]
+    placed.sort(key=lambda edit: (edit[0], max(edit[:2])))
+    groups: list[tuple[int, int, list[str]]] = []
+    for (start, end, replacement), (limit, _, _) in itertools.pairwise([*placed, (len(text), 0, "")]):
+        first, reached, parts = groups.pop() if groups and start - groups[-1][1] < distance else (start, start, [])
+        parts += [text[reached:start], replacement]
+        groups.append((first, min(max(end, start), limit), parts))
+    return [(start, end, "".join(parts)) for start, end, parts in groups]
+
+
 def _sums(values: list[int]) -> list[int]:
     level = values + [0] * ((1 << max(len(values) - 1, 0).bit_length()) - len(values))
     sums = level

@@ -47,6 +47,14 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(encode):
     assert tree.tokens[1] == len(encode(text)) and encoded < 1000
 
 
+def test_many_close_edits_encode_their_region_once(encode):
+    segmenter, text = Segmenter(encode, 256), prose(Random(21), 2000)
+    tree, edits = segmenter.build(text), [(at, at + 1, "word ") for at in range(3000) if text[at] == "w"]
+    edited, encoded = segmenter.edit(text, tree, reversed(edits))
+    assert edited == text[:3000].replace("w", "word ") + text[3000:]
+    assert tree.tokens[1] == len(encode(edited)) and encoded < 3000 + 4 * len(edits) + 300
+
+
 def test_stored_counts_follow_two_sets_of_odd_edits(spark, vocabulary, encode, tmp_path):
     untouched = [*enumerate(ODD_TEXTS, 10), (None, "no id"), (9, "long text " * 150_000)]
     rows = [(1, "abc def ghi"), (1, "abc def ghi"), (2, None), (3, "abcdefgh"), (4, "\U0001f600 x"), *untouched]
