@@ -7,7 +7,6 @@ and every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardpulse.llm import jaccard, mixing, pieces, quality, secret_scan
 from boardpulse.llm.corpus import Corpus
