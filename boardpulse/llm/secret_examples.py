@@ -67,6 +67,9 @@ def _secret(random: Random) -> tuple[str, str]:
 def _harmless(random: Random) -> tuple[str, str]:
     words = [_word(random) for _ in range(random.randint(2, 5))]
     number, year = _digits(random, 1, 4), random.randint(1990, 2039)
+    if random.random() < 0.1:
+        host = ".".join([words[0] + number, *words[1:3], random.choice(["com", "org", "net", "io", "de", "fr"])])
+        return random.choice(["", f"{_word(random)}@", f"{_word(random)}.{_digits(random, 1, 4)}@"]), host
     values = [
         words[0] + "".join(map(str.title, words[1:])) + random.choice(["", number]),
         "".join(map(str.title, words)) + random.choice(["", number, f"V{number}"]),

@@ -103,7 +103,7 @@ def test_ordinary_documents_get_no_span_beyond_the_rules(classifier, medium_data
 
 
 def test_redaction_removes_every_secret_and_nothing_else(spark, classifier):
-    harmless = "call getUserRequestHandler2 on 2024-05-01T101500, version: parser-1.2.3-rc1"
+    harmless = "call getUserRequestHandler2 on 2024-05-01T101500, version: parser-1.2.3-rc1, ask ops@smtp2.example.net"
     filler = "word " * 300_000
     cases = {text: text for text in [*ODD_TEXTS, harmless]} | {
         f'token="{HEX}.x" and {ACCESS}.': 'token="[REDACTED]" and [REDACTED].',
