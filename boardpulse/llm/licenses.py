@@ -7,7 +7,8 @@ a pair must share one of its rarest tokens; the prefix, length and positional fi
 and Yu (2008) use that to skip pairs without losing any. Only built-in Spark functions are used.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from boardpulse.workspace import materialize
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _MIN_STRIDE = 32
+_END = ""
 
 
 def template_table(spark: SparkSession, templates: Iterable[Template] = TEMPLATES) -> DataFrame:
@@ -44,30 +46,22 @@ def scan_licenses(
     A null or empty text has no words and no labels. Repeated rows and null ids are labelled like any
     other, and an empty table gives no rows.
     """
-    templates = template_table(documents.sparkSession) if templates is None else templates
-    by_label = (
-        matching_blocks(documents, templates, threshold)
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"), "family", "label")
-        .agg(F.max("containment").alias("containment"))
-    )
-    listed = F.collect_list(F.struct("family", "label", "containment"))
-    matches = by_label.groupBy("document").agg(listed.alias("found"))
-    places = let(_words(), lambda words: _phrase_places(words, phrases))
-    named = documents.select(_document(), F.inline(F.array(places)))
-    found, base_labels = F.coalesce("found", F.array()), F.col("places.label")
+    index = _TemplateIndex.of(template_table(documents.sparkSession) if templates is None else templates, threshold)
+    tokens = index.known_tokens(documents, phrases)
+    by_label = index.matches(tokens).groupBy("document", "template.family", "template.label")
+    best = by_label.agg(F.max("containment").alias("containment"))
+    matches = best.groupBy("document").agg(F.collect_list(F.struct("family", "label", "containment")).alias("found"))
+    found = F.coalesce("found", F.array())
 
     def leads_its_family(match: Column) -> Column:
         return ~F.exists(found, lambda rival: (rival.family == match.family) & (rival.containment > match.containment))
 
-    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(found["containment"]), F.lit(0.0)))
-    return named.join(matches, "document", "left").select(
-        "document.doc_id",
-        "n_words",
-        F.size("places").cast("long").alias("n_base"),
-        F.array_min("places.at").cast("long").alias("first_word"),
-        F.array_max("places.at").cast("long").alias("last_word"),
-        _listed(base_labels).alias("base_labels"),
-        _listed(F.concat(base_labels, F.filter(found, leads_its_family)["label"])).alias("labels"),
+    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max(found["containment"]), F.lit(0.0)))
+    summaries = tokens.where(F.col("token") == _END).select("document", "summary.*")
+    return summaries.join(matches, "document", "left").select(
+        *("document.doc_id", "n_words", "n_base", "first_word", "last_word"),
+        _listed(F.col("base_labels")).alias("base_labels"),
+        _listed(F.concat("base_labels", F.filter(found, leads_its_family)["label"])).alias("labels"),
         score.alias("score"),
     )
 
@@ -82,57 +76,80 @@ def matching_blocks(
     tokens, and is twice as long, so any quotation lies wholly inside one. Templates of fewer than two
     words match nothing.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    entries = materialize(_tokens(templates, F.struct("label", "family", "text"), "template"))
-    stride = max(_MIN_STRIDE, entries.agg(F.max("at") + 1).first()[0] or 0)
-    # Every table made from the templates is a small multiple of this one in size.
-    shipped = broadcast_if_small(entries, broadcast_bytes // 8)
-
-    occurrences = _occurrences(documents, shipped(entries.select("token").distinct()), stride)
-    frequencies = shipped(materialize(occurrences.groupBy("token").agg(F.count("*").alias("frequency"))))
-    blocks = _ordered_sets(occurrences, frequencies, "document", "first_word")
-    wanted = _ordered_sets(entries, frequencies, "template").toDF("template", "wanted")
-    needed = F.ceil(F.size("wanted") * F.lit(threshold).cast("decimal(10,9)")).cast("int")
-    wanted = materialize(wanted.withColumn("needed", needed))
-    least_needed = wanted.agg(F.min("needed")).first()[0] or 1
-
-    probes = _with_prefix(blocks.where(F.size("tokens") >= least_needed), "tokens", F.lit(least_needed), "block_at")
-    index = _with_prefix(wanted, "wanted", F.col("needed"), "template_at")
-    long_enough = F.size("tokens") >= F.col("needed")
-    left_to_share = F.least(F.size("tokens") - F.col("block_at"), F.size("wanted") - F.col("template_at"))
-    common = F.array_intersect("tokens", "wanted")
-    # A pair may meet on several tokens. It is reported for the rarest one that it shares.
-    verified = (common[0] == F.col("token")) & (F.size(common) >= F.col("needed"))
-    pairs = probes.join(shipped(index), "token").where(long_enough & (left_to_share >= F.col("needed")) & verified)
-    return pairs.select(
-        *("document.*", "first_word", F.col("template.text").alias("template"), "template.label", "template.family"),
-        (F.size(common) / F.size("wanted")).alias("containment"),
+    index = _TemplateIndex.of(templates, threshold, broadcast_bytes)
+    return index.matches(index.known_tokens(documents, {})).select(
+        *("document.*", "first_word"),
+        F.col("template.text").alias("template"),
+        *("template.label", "template.family", "containment"),
     )
 
 
-def _document() -> Column:
-    """Tells rows apart even if their ids are null or shared."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+@dataclass(frozen=True)
+class _TemplateIndex:
+    """The templates' tokens, the distance between blocks that suits them, and the join hint for tables like them."""
+
+    entries: DataFrame
+    threshold: float
+    stride: int
+    shipped: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, templates: DataFrame, threshold: float, broadcast_bytes: int = BROADCAST_BYTES) -> "_TemplateIndex":
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        worded = templates.select(F.struct("label", "family", "text").alias("template"), _words())
+        entries = materialize(_tokens(worded).where(F.col("token") != _END))
+        stride = max(_MIN_STRIDE, entries.agg(F.max("at") + 1).first()[0] or 0)
+        # Every table made from the templates is a small multiple of this one in size.
+        return cls(entries, threshold, stride, broadcast_if_small(entries, broadcast_bytes // 8))
+
+    def known_tokens(self, documents: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
+        """The one pass over the texts. It keeps the tokens that some template has, as no other adds to an overlap.
+
+        Each document's end token is kept too, and carries the ``summary`` of its words and phrases.
+        """
+        # The hash tells rows apart even if their ids are null or shared.
+        worded = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), _words())
+        tokens = _tokens(worded.withColumn("summary", let(F.col("words"), lambda words: _summary(words, phrases))))
+        tokens = tokens.withColumn("summary", F.when(F.col("token") == _END, F.col("summary")))
+        end = small_table(documents.sparkSession, [{"token": _END}], "token string")
+        return materialize(tokens.join(self.shipped(self.entries.select("token").union(end)), "token", "left_semi"))
+
+    def matches(self, tokens: DataFrame) -> DataFrame:
+        """Each ``document``, block from ``first_word`` on and ``template`` whose ``containment`` is enough."""
+        own_block = floor_div("at", self.stride) * self.stride
+        in_blocks = tokens.withColumn("first_word", F.explode(F.array(own_block - self.stride, own_block)))
+        in_blocks = in_blocks.where((F.col("token") != _END) & (F.col("first_word") >= 0))
+        frequencies = self.shipped(materialize(in_blocks.groupBy("token").agg(F.count("*").alias("frequency"))))
+        blocks = _ordered_sets(in_blocks, frequencies, "document", "first_word")
+        wanted = _ordered_sets(self.entries, frequencies, "template").toDF("template", "wanted")
+        overlap = F.ceil(F.size("wanted") * F.lit(self.threshold).cast("decimal(10,9)")).cast("int")
+        wanted, needed = materialize(wanted.withColumn("needed", overlap)), F.col("needed")
+        least_needed = F.lit(wanted.agg(F.min(needed)).first()[0] or 1)
+
+        probes = _with_prefix(blocks.where(F.size("tokens") >= least_needed), "tokens", least_needed, "block_at")
+        long_enough = F.size("tokens") >= needed
+        enough_left = F.least(F.size("tokens") - F.col("block_at"), F.size("wanted") - F.col("template_at")) >= needed
+        common = F.array_intersect("tokens", "wanted")
+        # A pair may meet on several tokens. It is reported for the rarest one that it shares.
+        verified = (common[0] == F.col("token")) & (F.size(common) >= needed)
+        return (
+            probes.join(self.shipped(_with_prefix(wanted, "wanted", needed, "template_at")), "token")
+            .where(long_enough & enough_left & verified)
+            .select("document", "first_word", "template", (F.size(common) / F.size("wanted")).alias("containment"))
+        )
 
 
 def _words() -> Column:
-    return words_of(ascii_lower(text_of()), LICENSE_WORD)
+    return words_of(ascii_lower(text_of()), LICENSE_WORD).alias("words")
 
 
-def _tokens(texts: DataFrame, key: Column, name: str) -> DataFrame:
-    """Each ``token`` of each text, with the position ``at`` which it starts and the text's key."""
-    words = texts.select(key.alias(name), _words().alias("words"))
+def _tokens(worded: DataFrame) -> DataFrame:
+    """In place of ``words``, a row for each ``token`` and the position ``at`` which it starts, and one for the end."""
+    kept = [name for name in worded.columns if name != "words"]
     pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
-    tokens = words.select(name, F.posexplode_outer(pairs).alias("at", "pair"))
-    return tokens.select(name, "at", F.concat("pair.words", F.lit(" "), "pair.next").alias("token")).dropna()
-
-
-def _occurrences(documents: DataFrame, vocabulary: DataFrame, stride: int) -> DataFrame:
-    """The tokens of each block that some template has. No other token can add to an overlap."""
-    known = materialize(_tokens(documents, _document(), "document").join(vocabulary, "token", "left_semi"))
-    own_block = floor_div("at", stride) * stride
-    return known.withColumn("first_word", F.explode(F.array(own_block - stride, own_block))).where("first_word >= 0")
+    token = F.coalesce(F.concat("pair.words", F.lit(" "), "pair.next"), F.lit(_END))
+    return worded.select(*kept, F.posexplode_outer(pairs).alias("at", "pair")).select(*kept, "at", token.alias("token"))
 
 
 def _ordered_sets(entries: DataFrame, frequencies: DataFrame, *keys: str) -> DataFrame:
@@ -147,7 +164,7 @@ def _with_prefix(sets: DataFrame, tokens: str, needed: Column, position: str) ->
     return sets.select("*", F.posexplode(F.slice(tokens, 1, F.size(tokens) - needed + 1)).alias(position, "token"))
 
 
-def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
+def _summary(words: Column, phrases: Mapping[str, str]) -> Column:
     def places(phrase: str, label: str) -> Column:
         wanted = phrase.split()
         starts = window_starts(words, len(wanted))
@@ -155,9 +172,14 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
         starts = F.when(F.array_contains(words, max(wanted, key=len)), starts).otherwise(F.array())
         return F.transform(starts, lambda at: F.struct(at.alias("at"), F.lit(label).alias("label")))
 
+    def summed_up(found: Column) -> Column:
+        counts = {"n_words": F.size(words), "n_base": F.size(found)}
+        counts |= {"first_word": F.array_min(found["at"]), "last_word": F.array_max(found["at"])}
+        labels = F.array_distinct(found["label"]).alias("base_labels")
+        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), labels)
+
     none = F.array().cast("array<struct<at int, label string>>")
-    everywhere = F.concat(none, *(places(phrase, label) for phrase, label in phrases.items()))
-    return F.struct(F.size(words).cast("long").alias("n_words"), everywhere.alias("places"))
+    return let(F.concat(none, *(places(phrase, label) for phrase, label in phrases.items())), summed_up)
 
 
 def _listed(labels: Column) -> Column:
