@@ -5,13 +5,14 @@ is rarely better. A few bad documents prove little, so each host's failure rate
 the rate of all hosts by a beta prior fitted to them. Only built-in Spark functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.llm.skew import join_back, numbered, salts_seen
-from boardpulse.llm.text import WORD, let, text_of, word_windows, words_of
+from boardpulse.llm.text import WORD, let, text_of, window_starts, words_of
 from boardpulse.workspace import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -126,7 +127,7 @@ def _measures(text: Column, repeat_window: int) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
-            "n_repeat_words": let(word_windows(words, repeat_window), lambda found: _covered(found, repeat_window)),
+            "n_repeat_words": _repeat_words(words, repeat_window),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -138,19 +139,45 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _covered(windows: Column, length: int) -> Column:
-    """The number of words that lie in a window which occurs twice or more."""
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+def _repeat_words(words: Column, length: int) -> Column:
+    """The number of words that lie in a window which occurs twice or more.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    Hashes rule out most texts, and most windows of the others. The windows left are compared word for word.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def window(at: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, at + 1, length))
 
     def union_length(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(length)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    # Most texts repeat no window, and a hash set shows that faster than a sort.
-    return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), union_length))
+    def covered(hashes: Column) -> Column:
+        suspects = _with_twin(window_starts(words, length), lambda at: F.get(hashes, at))
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(_with_twin(suspects, window), union_length))
+
+    return let(_window_hashes(words, length), covered)
+
+
+def _window_hashes(words: Column, length: int) -> Column:
+    """For each position, a hash of the next ``length`` words, made from those of the window's two halves."""
+    if length == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, length // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, length - length // 2), joined)
+
+
+def _with_twin(starts: Column, value_at: Callable[[Column], Column]) -> Column:
+    """In ascending order, the starts whose value another one has too."""
+
+    def repeated(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return entry["value"].isin(F.get(ordered, index - 1)["value"], F.get(ordered, index + 1)["value"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["at"])
+
+    placed = F.transform(starts, lambda at: F.struct(value_at(at).alias("value"), at.alias("at")))
+    return let(F.sort_array(placed), repeated)

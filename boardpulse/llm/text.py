@@ -46,11 +46,6 @@ def window_starts(words: Column, length: int) -> Column:
     return F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array())
 
 
-def word_windows(words: Column, length: int) -> Column:
-    """Every run of ``length`` words, joined by spaces. ``words`` must be bound by ``let``."""
-    return F.transform(window_starts(words, length), lambda at: F.concat_ws(" ", F.slice(words, at + 1, length)))
-
-
 def chunk_bounds(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Offsets and lengths of consecutive runs of rows, each at most ``limit`` plus one row in size."""
     starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1]

@@ -7,26 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardpulse.llm import queries
-from boardpulse.llm.quality import BetaPrior, drop_rejected, judge_documents
+from boardpulse.llm.quality import BetaPrior, QualityRules, drop_rejected, judge_documents
 from boardpulse.llm.urls import host_of
 from tests.comparing import in_order, physical_plan, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, table, words_of
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose, table, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def measured(text: str | None) -> tuple:
+def measured(text: str | None, length: int) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
     seen = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
+    repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(length)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_measures_equal_a_direct_count(spark):
+@pytest.mark.parametrize("window", [8, 5])
+def test_measures_equal_a_direct_count(spark, window):
     random = Random(1)
     passage = prose(random, 9)
     texts = [
@@ -42,8 +43,9 @@ def test_measures_equal_a_direct_count(spark):
         "y" * 500_000,
         *(prose(random, random.randrange(200), vocabulary=2).replace("w1 w1 ", "w1\n") for _ in range(40)),
     ]
-    judged = by_id(judge_documents(documents_of(spark, texts)))
-    assert [tuple(judged[row][name] for name in MEASURES) for row in range(len(texts))] == list(map(measured, texts))
+    judged = judge_documents(documents_of(spark, texts), rules=QualityRules(repeat_window=window))
+    expected = [(number, *measured(text, window)) for number, text in enumerate(texts)]
+    assert rows_of(judged.select("doc_id", *MEASURES)) == expected
 
 
 def test_a_bad_host_goes_as_a_whole_but_a_few_failures_condemn_nobody(spark):
