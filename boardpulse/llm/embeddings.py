@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from boardpulse.llm.corpus import bounded_sample
 from boardpulse.llm.linking import classes, distinct_nodes, link_tiles, tiled
-from boardpulse.llm.skew import join_back, numbered, salt_of, salts_seen
+from boardpulse.llm.skew import numbered
 from boardpulse.llm.text import offsets_of
+from boardpulse.primitives.joins import lookup_join
 from boardpulse.primitives.tasks import Batches, map_batches
 from boardpulse.workspace import materialize
 
+_PLACE = ("space", "cell")
 _SAMPLES_PER_CELL = 16
 _MIN_SAMPLE = 2048
 _LLOYD_STEPS = 8
@@ -92,17 +94,16 @@ def near_duplicate_vectors(
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     digest = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", vector)), 256)))
+    # Only vectors of one space are compared.
     space = F.xxhash64("label", F.size(vector))
     rows = numbered(embeddings.select("vec_id", digest, space, vector).toDF("id", "digest", "space", "vector"))
     nodes = distinct_nodes(rows, "space", "vector")
 
     members = _assigned(nodes, _fit_cells(nodes, threshold, settings)).withColumn("cell", F.explode("cells"))
-    members = members.select("*", F.struct("space", "cell").alias("place"), salt_of("node"))
-    crowds = members.groupBy("place").agg(F.count("*").alias("crowd"), salts_seen()).where("crowd > 1")
-    blocks = tiled(join_back(members, crowds, "place", "inner"), F.col("crowd"), settings.block_rows)
-    reports = link_tiles(
-        blocks.drop("place", "salt", "crowd"), ["space", "cell", "low", "high"], lambda tile: _links(tile, threshold)
-    )
+    places = members.groupBy(*_PLACE).agg(F.count("*").alias("crowd"))
+    crowded = materialize(places.where(F.col("crowd") > settings.block_rows))
+    blocks = tiled(lookup_join(members, crowded, _PLACE, "node"), F.coalesce("crowd", F.lit(1)), settings.block_rows)
+    reports = link_tiles(blocks.drop("crowd"), [*_PLACE, "low", "high"], lambda tile: _links(tile, threshold))
     result = classes(rows.drop("space", "vector"), nodes, reports)
     return result.select(F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"), "kept")
 
