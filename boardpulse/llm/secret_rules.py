@@ -39,11 +39,15 @@ _ANY = "|".join(
 
 
 class Span(NamedTuple):
-    """A secret's kind and its place in code points, the end exclusive."""
+    """A finding's kind and its place in code points, the end exclusive.
+
+    The secret itself runs from ``value_start`` to the end. What stands before it is the name it is assigned to.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 class Candidate(NamedTuple):
@@ -72,7 +76,7 @@ def suspicious(texts: pa.Array) -> Iterator[tuple[int, str]]:
 def base_spans(text: str) -> list[Span]:
     """For each kind, the leftmost matches that don't overlap, less those that are too short."""
     return [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(), match.start(group))
         for kind, (pattern, group, least) in BASE_RULES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
@@ -93,8 +97,8 @@ def candidates(text: str) -> Iterator[tuple[int, Candidate]]:
 
 
 def self_labelled(text: str) -> Iterator[tuple[Candidate, bool]]:
-    """Each base span as a secret, and the first plain word before the next span as harmless."""
-    places = sorted({span[1:] for span in base_spans(text)})
+    """Each base span's value as a secret, and the first plain word before the next one as harmless."""
+    places = sorted({(span.value_start, span.end) for span in base_spans(text)})
     for (start, end), (limit, _) in itertools.pairwise([*places, (len(text), 0)]):
         if end - start <= _LONGEST_EXAMPLE:
             yield Candidate.at(text, start, end), True
@@ -103,8 +107,8 @@ def self_labelled(text: str) -> Iterator[tuple[Candidate, bool]]:
 
 
 def covered_by(spans: list[Span], length: int) -> np.ndarray:
-    """For each character of a text, whether it lies in one of the spans."""
+    """For each character of a text, whether it lies in the value of one of the spans."""
     covered = np.zeros(length, bool)
     for span in spans:
-        covered[span.start : span.end] = True
+        covered[span.value_start : span.end] = True
     return covered

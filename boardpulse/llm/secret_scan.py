@@ -35,7 +35,7 @@ KINDS = (*BASE_RULES, MODEL_KIND)
 PLACEHOLDER = "[REDACTED]"
 
 _FINDINGS = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "is_secret": pa.bool_()})
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
 
 
 def starter_findings(spark: SparkSession, count: int = 8000) -> DataFrame:
@@ -83,27 +83,28 @@ def classifier_for(documents: DataFrame, *reviewed: DataFrame) -> SecretClassifi
 def scan_secrets(documents: DataFrame, classifier: SecretClassifier) -> DataFrame:
     """Give each row's ``doc_id`` the ``spans`` of the secrets in its whole ``text``.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered by start
-    and then as in ``KINDS``, and may overlap. The classifier adds a span only where the rules haven't
-    covered the candidate already. A null or empty text has none. Rows are independent, so repeated rows
-    and null ids come out as they go in, and an empty table gives no rows.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. That of an assignment takes in
+    the name, and the secret itself begins at ``value_start``. Spans are ordered by start and then as in
+    ``KINDS``, and may overlap. The classifier adds a span only where the rules haven't covered the candidate
+    already. A null or empty text has none. Rows are independent, so repeated rows and null ids come out as
+    they go in, and an empty table gives no rows.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
         found = find_spans(texts, classifier)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
-    spans_of = array_function(spans, "array<struct<kind string, start long, end long>>")
+    spans_of = array_function(spans, "array<struct<kind string, start long, end long, value_start long>>")
     return documents.select("doc_id", spans_of(text_of()).alias("spans"))
 
 
 def redact_secrets(
     documents: DataFrame, classifier: SecretClassifier, placeholder: str = PLACEHOLDER, length_column: str | None = None
 ) -> DataFrame:
-    """All rows and columns, with a placeholder in the ``text`` for each stretch that ``scan_secrets`` finds.
+    """All rows and columns, with a placeholder in the ``text`` for each secret that ``scan_secrets`` finds.
 
-    Rows without a secret stay as they are, those with a null text too. The others get their new length in
-    ``length_column``, if the table has that.
+    The names that secrets are assigned to stay. Rows without a secret stay as they are, those with a null text
+    too. The others get their new length in ``length_column``, if the table has that.
     """
 
     def redacted(texts: pa.Array) -> pa.Array:
@@ -127,7 +128,7 @@ def find_spans(texts: pa.Array, classifier: SecretClassifier) -> dict[int, list[
             found[first + row] = base_spans(text)
             covered = covered_by(found[first + row], len(text))
             for start, candidate in candidates(text):
-                span = Span(MODEL_KIND, start, start + len(candidate.value))
+                span = Span(MODEL_KIND, start, start + len(candidate.value), start)
                 if not covered[span.start : span.end].all():
                     places.append((first + row, span))
                     open_cases.append(candidate)
@@ -148,8 +149,8 @@ def _order(span: Span) -> tuple[int, int]:
 
 def _masked(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], placeholder]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            parts += [text[done:start], placeholder]
+        done = max(done, end)
     return "".join([*parts, text[done:]])

@@ -40,9 +40,9 @@ def labelled(numbers: range) -> tuple[list, np.ndarray]:
 
 
 def test_hand_worked_base_spans():
-    assert base_spans(f'\U0001f600 Token = "{HEX}"') == [("assign", 11, 43), ("hex", 11, 43)]
-    assert base_spans("APIKEY':12345678 passwd=1234567") == [("assign", 8, 16)]
-    assert base_spans(f"x{ACCESS} {ACCESS[:-1]} {HEX[:-1]} {HEX.upper()}") == [("access", 1, 17)]
+    assert base_spans(f'\U0001f600 Token = "{HEX}"') == [("assign", 2, 43, 11), ("hex", 11, 43, 11)]
+    assert base_spans("APIKEY':12345678 passwd=1234567") == [("assign", 0, 16, 8)]
+    assert base_spans(f"x{ACCESS} {ACCESS[:-1]} {HEX[:-1]} {HEX.upper()}") == [("access", 1, 17, 1)]
     assert base_spans("secret=token: 12345678") == []
     assert base_spans("to\u212aen=12345678 token\t=12345678") == []
 
@@ -107,6 +107,7 @@ def test_redaction_removes_every_secret_and_nothing_else(spark, classifier):
     filler = "word " * 300_000
     cases = {text: text for text in [*ODD_TEXTS, harmless]} | {
         f'token="{HEX}.x" and {ACCESS}.': 'token="[REDACTED]" and [REDACTED].',
+        f"{ACCESS}TOKEN: {HEX}": "[REDACTED]: [REDACTED]",
         f"\U0001f600 use {UNNAMED}, then": "\U0001f600 use [REDACTED], then",
         f"{filler}pwd: {UNNAMED * 400}": f"{filler}pwd: [REDACTED]",
     }
@@ -127,7 +128,7 @@ def test_an_empty_table_gives_no_rows_and_no_classifier(spark, classifier):
 def test_the_query_counts_and_digests_base_spans_and_lists_all(spark, tmp_path):
     texts = [f"{ACCESS} token={HEX} and {UNNAMED}", None]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
-    base = "access:0:16,assign:23:55,hex:23:55"
+    base = "access:0:16,assign:17:55,hex:23:55"
     found = by_id(queries.secret_findings(spark, str(tmp_path)))
     assert list(found[1].values()) == [1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},model:60:88"]
     assert list(found[2].values()) == [2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""]
