@@ -44,10 +44,10 @@ def one_per_key(documents: DataFrame, key: Column) -> DataFrame:
     return packed.withColumn("first", first).where("first").drop("first")
 
 
-def bounded_sample(rows: DataFrame, size: int, *key: Column | str) -> pa.Table:
+def bounded_sample(rows: DataFrame, size: int, *key: Column | str, total: int | None = None) -> pa.Table:
     """At most ``size`` rows to fit a model on, chosen by a hash of ``key`` so that reruns agree.
 
-    The rows are read twice.
+    The rows are read twice, unless their ``total`` is known.
     """
-    total, rank = rows.count(), F.xxhash64(*key)
+    total, rank = total or rows.count(), F.xxhash64(*key)
     return rows.where(F.pmod(rank, max(total, 1)) < 2 * size).orderBy(rank).limit(size).toArrow()

@@ -23,6 +23,7 @@ from boardpulse.primitives.tasks import Batches, map_batches
 from boardpulse.workspace import materialize
 
 _PLACE = ("space", "cell")
+_DIGEST_BYTES = 16
 _SAMPLES_PER_CELL = 16
 _MIN_SAMPLE = 2048
 _LLOYD_STEPS = 8
@@ -93,35 +94,40 @@ def near_duplicate_vectors(
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    digest = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", vector)), 256)))
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("label", vector)), 256)), 1, _DIGEST_BYTES)
     # Only vectors of one space are compared.
-    space = F.xxhash64("label", F.size(vector))
-    rows = numbered(embeddings.select("vec_id", digest, space, vector).toDF("id", "digest", "space", "vector"))
-    nodes = distinct_nodes(rows, "space", "vector")
+    keys = embeddings.select("vec_id", F.when(usable, digest), F.xxhash64("label", F.size(vector)), F.size(vector))
+    rows = numbered(keys.toDF("id", "digest", "space", "width"))
+    nodes = distinct_nodes(rows, "space", "width")
 
-    members = _assigned(nodes, _fit_cells(nodes, threshold, settings)).withColumn("cell", F.explode("cells"))
+    vectors = embeddings.where(usable).select("label", vector.alias("vector"), digest.alias("digest"))
+    cells = _fit_cells(vectors, nodes, threshold, settings)
+    members = _assigned(vectors, nodes, cells).withColumn("cell", F.explode("cells"))
     places = members.groupBy(*_PLACE).agg(F.count("*").alias("crowd"))
     crowded = materialize(places.where(F.col("crowd") > settings.block_rows))
     blocks = tiled(lookup_join(members, crowded, _PLACE, "node"), F.coalesce("crowd", F.lit(1)), settings.block_rows)
     reports = link_tiles(blocks.drop("crowd"), [*_PLACE, "low", "high"], lambda tile: _links(tile, threshold))
-    result = classes(rows.drop("space", "vector"), nodes, reports)
+    result = classes(rows.drop("space", "width"), nodes, reports)
     return result.select(F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"), "kept")
 
 
-def _fit_cells(nodes: DataFrame, threshold: float, settings: CellSettings) -> Cells:
-    spaces = nodes.groupBy("space").agg(F.count("*").alias("vectors"), F.max(F.size("vector")).alias("width"))
+def _fit_cells(vectors: DataFrame, nodes: DataFrame, threshold: float, settings: CellSettings) -> Cells:
+    spaces = nodes.groupBy("space").agg(F.count("*").alias("vectors"), F.max("width").alias("width"))
     largest = spaces.agg(F.max(F.struct("vectors", "width"))).first()[0]
     if largest is None:
         return Cells(np.ones((1, 1)), 1)
     wanted, most_rows = math.ceil(largest.vectors / settings.cell_rows), max(1, settings.sample_values // largest.width)
-    alike = nodes.where(F.size("vector") == largest.width).select("digest", "vector")
-    sample = bounded_sample(alike, min(max(wanted * _SAMPLES_PER_CELL, _MIN_SAMPLE), most_rows), "digest")
+    alike = vectors.where(F.size("vector") == largest.width).select("label", "vector").distinct()
+    size = min(max(wanted * _SAMPLES_PER_CELL, _MIN_SAMPLE), most_rows)
+    sample = bounded_sample(alike, size, *alike.columns, total=nodes.where(F.col("width") == largest.width).count())
     count = min(wanted, math.ceil(sample.num_rows / _SAMPLES_PER_CELL))
     return Cells.fit(_unit_rows(sample["vector"], largest.width), count, threshold, settings.target_recall)
 
 
-def _assigned(nodes: DataFrame, cells: Cells) -> DataFrame:
-    kept = nodes.select("node", "copies", "space", "vector")
+def _assigned(vectors: DataFrame, nodes: DataFrame, cells: Cells) -> DataFrame:
+    """Each node with its ``vector`` and ``cells``. This is the only copy of the vectors that is stored."""
+    distinct = vectors.groupBy("digest").agg(F.first("vector").alias("vector"))
+    kept = distinct.join(nodes, "digest", "left").select("node", "copies", "space", "vector")
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
