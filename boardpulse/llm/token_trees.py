@@ -10,7 +10,7 @@ import itertools
 import math
 import operator
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,6 +26,8 @@ _SURE_SPLIT = (
 )
 
 Edit = tuple[int, int, str]
+# The first and last of some segments, and the sizes of those that take their place.
+Run = tuple[int, int, list[int]]
 
 
 @dataclass(frozen=True)
@@ -71,19 +73,26 @@ class SegmentTree:
                 node, start = node + 1, start + self.chars[node]
         return node, start
 
-    def replace(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
-        """Put new segments in place of ``first`` to ``last``, and update the sums above them."""
-        spare = last - first + 1 - len(chars)
-        for sums, values in ((self.chars, chars), (self.tokens, tokens)):
-            if spare < 0:
-                segments = sums[len(sums) // 2 : first] + values + sums[last + 1 :]
-                sums[:] = _sums([value for value in segments if value])
-                continue
-            sums[first : last + 1] = values + [0] * spare
-            low, high = first // 2, last // 2
-            while low:
-                sums[low : high + 1] = [sums[2 * node] + sums[2 * node + 1] for node in range(low, high + 1)]
-                low, high = low // 2, high // 2
+    def replace(self, chars: list[Run], tokens: list[Run]) -> None:
+        """Put new segments in place of ascending runs of old ones, and update the sums above them.
+
+        If any run needs more room than it had, the tree is laid out anew, once for all of them.
+        """
+        fits = all(len(values) <= last - first + 1 for first, last, values in chars)
+        update = _update_in_place if fits else _lay_out_anew
+        update(self.chars, chars)
+        update(self.tokens, tokens)
+
+
+@dataclass
+class _Region:
+    """The segments ``first`` to ``last``, which hold the characters from ``start`` to ``end``, and their edits."""
+
+    first: int
+    last: int
+    start: int
+    end: int
+    edits: list[Edit]
 
 
 class Segmenter:
@@ -102,18 +111,20 @@ class Segmenter:
         return SegmentTree(chars, tokens) if fits else self.build(text)
 
     def edit(self, text: str, tree: SegmentTree, edits: Iterable[Edit]) -> tuple[str, int]:
-        """Apply edits to a text and its tree. Give the new text and how many characters were encoded again."""
-        encoded = 0
-        # From right to left, so that the positions of the remaining edits stay valid.
-        for start, end, replacement in reversed(_apart(text, edits, self._segment_chars)):
-            # With an untouched character on either side, the borders of the region remain sure splits.
-            first, left = tree.segment_at(max(start - 1, 0))
-            last, right = tree.segment_at(max(min(end, len(text) - 1), 0))
-            region = text[left:start] + replacement + text[end : right + tree.chars[last]]
-            size = min(max(math.ceil(len(region) / (last - first + 1)), self._segment_chars), 2 * self._segment_chars)
-            tree.replace(first, last, *self._measure(region, size))
-            text, encoded = text[:start] + replacement + text[end:], encoded + len(region)
-        return text, encoded
+        """Apply edits to a text and its tree. Give the new text and how many characters were encoded again.
+
+        However many edits there are, no character is encoded twice and the text is put together once.
+        """
+        rewritten, char_runs, token_runs = [], [], []
+        for region in _regions(tree, _apart(len(text), edits)):
+            content = _spliced(text, region.edits, region.start, region.end)
+            share = math.ceil(len(content) / (region.last - region.first + 1))
+            chars, tokens = self._measure(content, min(max(share, self._segment_chars), 2 * self._segment_chars))
+            rewritten.append((region.start, region.end, content))
+            char_runs.append((region.first, region.last, chars))
+            token_runs.append((region.first, region.last, tokens))
+        tree.replace(char_runs, token_runs)
+        return _spliced(text, rewritten, 0, len(text)), sum(len(content) for _, _, content in rewritten)
 
     def _measure(self, text: str, least_chars: int) -> tuple[list[int], list[int]]:
         """The characters and tokens of the segments of a text."""
@@ -127,16 +138,52 @@ class Segmenter:
         return chars, tokens
 
 
-def _apart(text: str, edits: Iterable[Edit], distance: int) -> list[Edit]:
-    """The edits within the text, in order and without overlaps. Close ones become one, to be encoded once."""
-    placed = [(min(max(start, 0), len(text)), end, replacement) for start, end, replacement in edits]
+def _apart(length: int, edits: Iterable[Edit]) -> Iterator[Edit]:
+    """The edits within a text of this length, in order and without overlaps."""
+    placed = [(min(max(start, 0), length), end, replacement) for start, end, replacement in edits]
     placed.sort(key=lambda edit: (edit[0], max(edit[:2])))
-    groups: list[tuple[int, int, list[str]]] = []
-    for (start, end, replacement), (limit, _, _) in itertools.pairwise([*placed, (len(text), 0, "")]):
-        first, reached, parts = groups.pop() if groups and start - groups[-1][1] < distance else (start, start, [])
+    for (start, end, replacement), (limit, _, _) in itertools.pairwise([*placed, (length, 0, "")]):
+        yield start, min(max(end, start), limit), replacement
+
+
+def _regions(tree: SegmentTree, edits: Iterable[Edit]) -> list[_Region]:
+    """The runs of segments that ordered edits touch. Edits that share a segment share a region."""
+    regions: list[_Region] = []
+    for start, end, replacement in edits:
+        # With an untouched character on either side, the borders of the region remain sure splits.
+        first, left = tree.segment_at(max(start - 1, 0))
+        last, right = tree.segment_at(max(min(end, tree.chars[1] - 1), 0))
+        if not regions or regions[-1].last < first:
+            regions.append(_Region(first, first, left, left, []))
+        regions[-1].last, regions[-1].end = last, right + tree.chars[last]
+        regions[-1].edits.append((start, end, replacement))
+    return regions
+
+
+def _spliced(text: str, edits: list[Edit], reached: int, stop: int) -> str:
+    """The text from ``reached`` to ``stop`` after the ordered edits within that stretch."""
+    parts = []
+    for start, end, replacement in edits:
         parts += [text[reached:start], replacement]
-        groups.append((first, min(max(end, start), limit), parts))
-    return [(start, end, "".join(parts)) for start, end, parts in groups]
+        reached = end
+    return "".join([*parts, text[reached:stop]])
+
+
+def _update_in_place(sums: list[int], runs: list[Run]) -> None:
+    for first, last, values in runs:
+        sums[first : last + 1] = values + [0] * (last - first + 1 - len(values))
+        low, high = first // 2, last // 2
+        while low:
+            sums[low : high + 1] = [sums[2 * node] + sums[2 * node + 1] for node in range(low, high + 1)]
+            low, high = low // 2, high // 2
+
+
+def _lay_out_anew(sums: list[int], runs: list[Run]) -> None:
+    segments, reached = [], len(sums) // 2
+    for first, last, values in runs:
+        segments += sums[reached:first] + values
+        reached = last + 1
+    sums[:] = _sums([value for value in segments + sums[reached:] if value])
 
 
 def _sums(values: list[int]) -> list[int]:

@@ -40,6 +40,28 @@ def test_after_any_edits_the_tree_equals_counting_anew(encode, text, edits, size
         assert all(tree.tokens[node] == sum(tree.tokens[2 * node : 2 * node + 2]) for node in range(1, tree.width))
 
 
+@settings(deadline=None, max_examples=300)
+@given(stretches=st.lists(st.tuples(TEXTS.filter(len), TEXTS, TEXTS)), tail=TEXTS, size=st.integers(1, 9))
+def test_many_edits_at_once_equal_counting_anew_and_encode_nothing_twice(encode, stretches, tail, size):
+    text, expected, edits = "", "", []
+    for kept, removed, replacement in stretches:
+        edits.append((len(text + kept), len(text + kept + removed), replacement))
+        text, expected = text + kept + removed, expected + kept + replacement
+    segmenter = Segmenter(encode, size)
+    tree = segmenter.build(text + tail)
+    edited, encoded = segmenter.edit(text + tail, tree, reversed(edits))
+    assert (edited, tree.chars[1], tree.tokens[1]) == (expected + tail, len(edited), len(encode(edited)))
+    assert all(tree.tokens[node] == sum(tree.tokens[2 * node : 2 * node + 2]) for node in range(1, tree.width))
+    assert encoded <= len(edited)
+
+
+def test_distant_edits_of_a_text_without_splits_encode_it_once(encode):
+    segmenter, text = Segmenter(encode, 256), prose(Random(22), 4000).replace(" ", "_")
+    tree = segmenter.build(text)
+    edited, encoded = segmenter.edit(text, tree, [(at, at + 1, "new") for at in range(0, len(text), 1000)])
+    assert (tree.tokens[1], encoded) == (len(encode(edited)), len(edited))
+
+
 def test_an_edit_of_a_long_text_encodes_only_its_surroundings(encode):
     segmenter, text = Segmenter(encode, 256), prose(Random(15), 100_000)
     tree = segmenter.build(text)
