@@ -2,10 +2,12 @@
 
 A near pair may lie on either side of a cell border, so each vector joins several of its nearest cells:
 as many as it takes for pairs right at the threshold to share one with the target recall. A pair is
-compared in the first cell that it shares, and crowded cells are cut into blocks.
+compared in the first cell that it shares, block by block, and crowded cells are shared out among tasks.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpulse.llm.corpus import bounded_sample
-from boardpulse.llm.linking import classes, distinct_nodes, link_tiles, tiled
+from boardpulse.llm.linking import Links, classes, distinct_nodes, link_tiles, tiled
 from boardpulse.llm.skew import numbered
 from boardpulse.llm.text import offsets_of
 from boardpulse.primitives.joins import lookup_join
@@ -36,12 +38,14 @@ class CellSettings:
 
     The largest label gets a centre per ``cell_rows`` vectors. The centres are fitted on a sample of at
     most ``sample_values`` numbers, which also bounds how many there are; every vector is then assigned.
-    No task multiplies more than about ``block_rows`` by ``block_rows`` vectors at once.
+    A crowded cell is cut into shards of about ``shard_values`` numbers, of which a task holds two. A vector is
+    shuffled once per shard of its cell, so shards are larger than the blocks of ``block_rows`` that are multiplied.
     """
 
     target_recall: float = 0.99
     cell_rows: int = 64
     block_rows: int = 1024
+    shard_values: int = 1 << 20
     sample_values: int = 1 << 24
 
 
@@ -59,7 +63,7 @@ class Cells:
         centres = sample[random.choice(len(sample), count, replace=False)]
         for _ in range(_LLOYD_STEPS):
             sums = np.zeros_like(centres)
-            np.add.at(sums, cls(centres, 1).nearest(sample)[:, 0], sample)
+            np.add.at(sums, np.concatenate([part.argmax(axis=1) for part in _products(sample, centres)]), sample)
             centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
         first = sample[random.integers(len(sample), size=min(_MIN_SAMPLE, max(256, _PRODUCTS_AT_ONCE // count)))]
         noise = random.normal(size=first.shape)
@@ -71,8 +75,7 @@ class Cells:
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's cells, in ascending order."""
-        step = max(1, _PRODUCTS_AT_ONCE // len(self.centres))
-        parts = (-vectors[start : start + step] @ self.centres.T for start in range(0, len(vectors), step))
+        parts = _products(-vectors, self.centres)
         return np.concatenate([np.sort(np.argpartition(part, self.probes - 1)[:, : self.probes]) for part in parts])
 
 
@@ -105,8 +108,9 @@ def near_duplicate_vectors(
     members = _assigned(vectors, nodes, cells).withColumn("cell", F.explode("cells"))
     places = members.groupBy(*_PLACE).agg(F.count("*").alias("crowd"))
     crowded = materialize(places.where(F.col("crowd") > settings.block_rows))
-    blocks = tiled(lookup_join(members, crowded, _PLACE, "node"), F.coalesce("crowd", F.lit(1)), settings.block_rows)
-    reports = link_tiles(blocks.drop("crowd"), [*_PLACE, "low", "high"], lambda tile: _links(tile, threshold))
+    shard_rows = F.greatest(F.lit(settings.block_rows), settings.shard_values / F.size("vector"))
+    tiles = tiled(lookup_join(members, crowded, _PLACE, "node"), F.ifnull("crowd", F.lit(1)), shard_rows).drop("crowd")
+    reports = link_tiles(tiles, [*_PLACE, "low", "high"], lambda tile: _links(tile, threshold, settings.block_rows))
     result = classes(rows.drop("space", "width"), nodes, reports)
     return result.select(F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"), "kept")
 
@@ -138,19 +142,30 @@ def _assigned(vectors: DataFrame, nodes: DataFrame, cells: Cells) -> DataFrame:
     return materialize(map_batches(kept, run, kept.withColumn("cells", F.lit(None).cast("array<int>")).schema))
 
 
-def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The near pairs of a block that share no earlier cell."""
+def _links(tile: pa.Table, threshold: float, block_rows: int) -> Links:
+    """For each two blocks of a tile, the near pairs that share no earlier cell."""
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     vectors, shard = _unit_rows(tile["vector"], len(tile["vector"][0])), tile["shard"].to_numpy()
-    left, right = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
-    near = vectors[left] @ vectors[right].T >= threshold
-    rows, columns = np.nonzero(np.triu(near, 1) if low == high else near)
-    a, b = left[rows], right[columns]
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(tile.num_rows, -1)
-    for own in cells.T:
-        met_before = (own[a] < cell) & (own[a, None] == cells[b]).any(axis=1)
-        a, b = a[~met_before], b[~met_before]
-    return a, b
+    lefts, rights = (_blocks(np.flatnonzero(shard == side), block_rows) for side in (low, high))
+    meetings = itertools.combinations_with_replacement(lefts, 2) if low == high else itertools.product(lefts, rights)
+    for left, right in meetings:
+        near = vectors[left] @ vectors[right].T >= threshold
+        rows, columns = np.nonzero(np.triu(near, 1) if left is right else near)
+        a, b = left[rows], right[columns]
+        for own in cells.T:
+            met_before = (own[a] < cell) & (own[a, None] == cells[b]).any(axis=1)
+            a, b = a[~met_before], b[~met_before]
+        yield a, b
+
+
+def _blocks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _products(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The cosines of unit vectors with all centres, for a bounded number of vectors at a time."""
+    return (block @ centres.T for block in _blocks(vectors, max(1, _PRODUCTS_AT_ONCE // len(centres))))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

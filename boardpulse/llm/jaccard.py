@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardpulse.llm.corpus import one_per_key
 from boardpulse.llm.forest import GUEST, HOST, Forest, plan_visits
-from boardpulse.llm.linking import classes, distinct_nodes, link_tiles
+from boardpulse.llm.linking import Links, classes, distinct_nodes, link_tiles
 from boardpulse.llm.shingles import Shingles
 from boardpulse.llm.skew import join_back, numbered, salt_of, salts_seen
 from boardpulse.llm.text import WORD, offsets_of, text_chunks, text_of
@@ -108,11 +108,11 @@ def _seats(visits: DataFrame, settings: JaccardSettings) -> DataFrame:
     return seated.select("node", "digest", "copies", "role", "home", tiles.alias("tiles"))
 
 
-def _links(tile: pa.Table, settings: JaccardSettings) -> tuple[np.ndarray, np.ndarray]:
+def _links(tile: pa.Table, settings: JaccardSettings) -> Links:
     role, node = tile["role"].to_numpy(), tile["node"].to_numpy()
     is_host = role == HOST
     similarity = Shingles.of(tile["text"].combine_chunks(), settings.shingle_words).jaccard(is_host)
     rows, columns = np.nonzero(similarity >= settings.threshold)
     host, visitor = np.flatnonzero(is_host)[rows], np.flatnonzero(~is_host)[columns]
     counted_here = (role[visitor] == GUEST) | (node[visitor] < node[host])
-    return host[counted_here], visitor[counted_here]
+    yield host[counted_here], visitor[counted_here]

@@ -21,6 +21,8 @@ from boardpulse.workspace import materialize
 
 LINK_REPORT = "node long, n_links long, root long"
 
+Links = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def distinct_nodes(rows: DataFrame, *payload: str) -> DataFrame:
     """One ``node`` per ``digest`` of salted rows, with its ``copies``, their ``first_id`` and the payload."""
@@ -30,7 +32,7 @@ def distinct_nodes(rows: DataFrame, *payload: str) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def tiled(members: DataFrame, group_size: Column, shard_rows: int) -> DataFrame:
+def tiled(members: DataFrame, group_size: Column, shard_rows: Column | int) -> DataFrame:
     """Split each group into shards, and copy every node to the tiles ``low``, ``high`` of its ``shard``.
 
     Two nodes of a group meet in exactly one tile: within a shard if ``low`` equals ``high``, else across.
@@ -46,22 +48,21 @@ def gathered(rows: DataFrame, tile: Sequence[str], *order: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *tile).sortWithinPartitions(*tile, *order)
 
 
-def link_tiles(
-    rows: DataFrame, tile: Sequence[str], links_in: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """Report the links that ``links_in`` finds in each tile, which it gives as pairs of row numbers.
+def link_tiles(rows: DataFrame, tile: Sequence[str], links_in: Callable[[pa.Table], Links]) -> DataFrame:
+    """Report the links that ``links_in`` finds in each tile, which it gives in portions, as pairs of row numbers.
 
     A linked ``node`` gets the copies of its partners as ``n_links``, and a ``root`` that it is connected to.
     """
 
     def run(batches: Batches) -> Batches:
         for members in _tiles(batches, tile):
-            a, b = links_in(members)
-            if len(a):
-                nodes, copies, size = members["node"].to_numpy(), members["copies"].to_numpy(), members.num_rows
-                n_links = (np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)).astype(np.int64)
-                report = {"node": nodes, "n_links": n_links, "root": nodes[smallest_connected(size, a, b)]}
-                yield pa.record_batch(report).filter(n_links > 0)
+            nodes, copies, size = members["node"].to_numpy(), members["copies"].to_numpy(), members.num_rows
+            n_links, root = np.zeros(size, np.int64), np.arange(size)
+            for a, b in links_in(members):
+                n_links += (np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)).astype(np.int64)
+                root = smallest_connected(size, root[a], root[b])[root]
+            if n_links.any():
+                yield pa.record_batch({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(n_links > 0)
 
     return map_batches(gathered(rows, tile), run, LINK_REPORT)
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from boardpulse.llm.embeddings import CellSettings, near_duplicate_vectors
 from tests.comparing import in_order, rows_of
@@ -32,11 +33,12 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     assert sum(links for _, links in found.values()) >= 0.97 * 2000
 
 
-def test_a_crowded_cell_is_cut_into_blocks_and_each_link_counts_once(spark):
+@pytest.mark.parametrize("block_rows", [32, 7])
+def test_a_crowded_cell_is_cut_into_shards_and_blocks_and_each_link_counts_once(spark, block_rows):
     random = np.random.default_rng(10)
     crowd = random.normal(size=16) + random.normal(0, 0.25, (300, 16))
     vectors = random.permutation(np.concatenate([crowd, crowd[:3].repeat(40, axis=0), random.normal(size=(300, 16))]))
-    settings = CellSettings(target_recall=1, block_rows=32)
+    settings = CellSettings(target_recall=1, block_rows=block_rows, shard_values=32 * 16)
     found, expected = compare(spark, vectors, random.integers(2, size=len(vectors)), settings)
     assert found == expected
 
