@@ -4,15 +4,25 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is stored as Parquet under ``spark.checkpoint.dir``, so a lost executor costs part of one stage
 at most. All stages but the last return the columns that they are given, whatever those are called,
 and every stage turns an empty table into an empty table.
+
+``spark-submit corpus_pipeline.py CORPUS WORK_DIR`` keeps the results in ``WORK_DIR`` instead, and goes on after
+the last finished stage if it is started again.
 """
 
+import argparse
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpulse.llm import jaccard, mixing, pieces, quality, secret_scan
 from boardpulse.llm.corpus import Corpus
 from boardpulse.llm.queries import MIX, PIECE_MODEL, SOURCE_WEIGHTS
+from boardpulse.session import build_session
+from boardpulse.sources.files import Folder
 from boardpulse.workspace import new_workspace
 
+_CORPUS_NOTE = "_corpus"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, null and empty ones among them, and sources that serve mostly such.
@@ -63,8 +73,47 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder. The result lasts until the application ends."""
-    docs, workspace = Corpus(spark, sf_dir).documents(), new_workspace(spark)
+    return spark.read.parquet(run_stages(spark, sf_dir, new_workspace(spark))[-1])
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> list[str]:
+    """Run the stages that ``work_dir`` doesn't hold yet, and give the folder of every stage's result.
+
+    ``work_dir`` must be shared by all executors. It serves one corpus, whose documents must not change between
+    runs, and is refused for any other. What a failed run left behind stays in place and is never read.
+    """
+    docs, folders = Corpus(spark, sf_dir).documents(), []
+    _reserve(Folder(spark, work_dir), Folder(spark, str(sf_dir)).uri)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
-    return docs
+        folders.append(_finished_or_free(spark, f"{work_dir}/{name}"))
+        if not Folder(spark, folders[-1]).exists():
+            stage(spark, docs, sf_dir).write.parquet(folders[-1])
+        docs = spark.read.parquet(folders[-1])
+    return folders
+
+
+def _reserve(work_dir: Folder, corpus: str) -> None:
+    if not work_dir.has(_CORPUS_NOTE):
+        work_dir.publish_text(_CORPUS_NOTE, corpus)
+    elif (served := work_dir.read_text(_CORPUS_NOTE)) != corpus:
+        raise ValueError(f"{work_dir.uri} holds the stages of another corpus, {served}")
+
+
+def _finished_or_free(spark: SparkSession, path: str) -> str:
+    """The first of ``path``, ``path-2`` and so on that holds a whole result or doesn't exist."""
+    attempts = itertools.chain([path], (f"{path}-{number}" for number in itertools.count(2)))
+    return next(one for one in attempts if not Folder(spark, one).exists() or Folder(spark, one).has("_SUCCESS"))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for (name, _), folder in zip(STAGES, run_stages(spark, options.corpus, options.work_dir)):
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
