@@ -2,6 +2,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from boardpulse.llm.pieces import decode_documents, load_model, tokenizer_file
@@ -53,3 +54,29 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(run_pipeline):
 
 def test_a_corpus_with_nothing_to_keep_gives_empty_stages(run_pipeline):
     assert [stage.count() for stage in run_pipeline([(1, None, None), (2, "", "a")])] == [2, 0, 0, 0, 0, 0]
+
+
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started, work_dir = [], f"{tmp_path}/stages"
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, folder: started.append(name) or docs.where(condition)
+
+    for corpus in ("one", "other"):
+        spark.range(5, numPartitions=1).toDF("doc_id").write.parquet(f"{tmp_path}/{corpus}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("second", "no_such_column")])
+    with pytest.raises(AnalysisException):
+        corpus_pipeline.main([f"{tmp_path}/one", work_dir])
+    # Made up for the test: what a run leaves that dies while it writes.
+    leftover = tmp_path / "stages" / "second" / "part-0.parquet"
+    leftover.parent.mkdir()
+    leftover.write_text("cut off")
+
+    corpus_pipeline.STAGES[1] = stage("second", "doc_id > 1")
+    for _ in range(2):
+        corpus_pipeline.main([f"{tmp_path}/one", work_dir])
+        summary = [f"first: 4 rows in {work_dir}/first", f"second: 3 rows in {work_dir}/second-2"]
+        assert capsys.readouterr().out.splitlines() == summary
+    assert started == ["first", "second", "second"] and leftover.exists()
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.main([f"{tmp_path}/other", work_dir])
