@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boardpulse.llm import embeddings, jaccard, licenses, mixing, pieces, quality, secret_scan, urls
 from boardpulse.llm.corpus import Corpus
 from boardpulse.llm.secret_rules import BASE_RULES
+from boardpulse.llm.text import WORD
 from boardpulse.llm.warc import WebArchive
 from boardpulse.workspace import new_workspace
 
@@ -24,11 +25,55 @@ URL_RULES = (
 )
 
 
+def _phrases_sql(length: int) -> str:
+    """The tables ``worded``, with each text's words, and ``phrases``, with up to ``length`` from each place on."""
+    return f"""worded AS (
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words FROM documents
+), phrases AS (
+    SELECT doc_id, n_words, place,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+                                       ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING) AS phrase
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
+)"""
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it and the source that it comes from pass."""
     return quality.judge_documents(Corpus(spark, folder).documents()).drop("content_hash")
 
 
+QUALITY_VERDICTS_SQL = f"""
+WITH {_phrases_sql(8)}, repeats AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 8)) AS covered
+    FROM (FROM phrases WHERE place + 8 <= n_words QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
+           len(regexp_extract_all(body, '{quality.SYMBOL}')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           (SELECT count(*) FROM repeats WHERE repeats.doc_id = lined.doc_id) AS n_repeat_words, source AS host
+    FROM (SELECT *, [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+          FROM worded) AS lined
+), judged AS (
+    SELECT *, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed FROM measured
+), hosts AS (
+    SELECT host, count(*) AS host_docs, count(*) FILTER (base_failed) AS host_failures
+    FROM judged WHERE host IS NOT NULL GROUP BY host
+), belief AS (
+    SELECT avg(host_failures / host_docs) AS mean, avg(1 / host_docs) AS noise,
+           (var_pop(host_failures / host_docs) / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS spread,
+           CASE WHEN spread > 0 THEN least(greatest(1 / spread - 1, 2), 1000) WHEN spread <= 0 THEN 1000 ELSE 2 END
+               AS strength
+    FROM hosts
+), rates AS (
+    SELECT hosts.*, round((host_failures + mean * strength) / (host_docs + strength), 9) AS host_failure_rate
+    FROM hosts, belief
+)
+SELECT judged.* EXCLUDE (host), NOT base_failed AND coalesce(host_failure_rate <= 0.5, true) AS kept,
+       host, host_docs, host_failures, host_failure_rate
+FROM judged LEFT JOIN rates USING (host)
+"""
+
+
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece length, with digests of its ids and of the text that they decode to."""
     model = pieces.load_model(pieces.tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -83,6 +128,24 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.similar_documents(Corpus(spark, folder).documents())
 
 
+DOCUMENT_CLASSES_SQL = f"""
+WITH RECURSIVE {_phrases_sql(5)}, shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, phrase FROM phrases WHERE place + 5 <= n_words OR place = 0)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (phrase) WHERE a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, min(other) AS class_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links,
+       min(other) = doc_id AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document: counts and a digest of what the rules find, and the spans of all."""
     documents = Corpus(spark, folder).documents()
