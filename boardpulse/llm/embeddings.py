@@ -90,7 +90,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths don't link. Equal vectors, and so repeated rows,
-    always do. A null id names no component that has another id. An empty table gives no rows.
+    always do. A null id names no component that has another id. Other columns are ignored whatever their
+    names, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")

@@ -47,7 +47,8 @@ def similar_documents(documents: DataFrame, settings: JaccardSettings = JaccardS
     Words are split at ASCII white space and compared as they are. A text shorter than a shingle is one
     shingle, and a null, empty or blank text links with nothing. A similarity equal to the threshold
     links. Repeated rows link with each other, a null id names no class that has another id, and an empty
-    table gives no rows.
+    table gives no rows. Texts of any length are compared whole, and other columns are ignored whatever
+    their names.
     """
     return _classes(documents, settings).select(F.col("id").alias("doc_id"), "class_id", "n_links", "kept")
 

@@ -44,7 +44,8 @@ def scan_licenses(
     reaches the threshold, else 0. Labels are sorted and joined by commas.
 
     A null or empty text has no words and no labels. Repeated rows and null ids are labelled like any
-    other, and an empty table gives no rows.
+    other, and an empty table gives no rows. A text of any length is scanned whole, and other columns are
+    ignored whatever their names.
     """
     index = _TemplateIndex.of(template_table(documents.sparkSession) if templates is None else templates, threshold)
     tokens = index.known_tokens(documents, phrases)

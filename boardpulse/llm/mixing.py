@@ -52,6 +52,7 @@ def schedule(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
     A null text has size 0, and null is a source like any other. A source without words or without a
     positive weight has the target 0 and stays out; of several weights the largest holds. Repeated rows
     and null ids are documents of their own, ties fall by the seed, and an empty table gives no rows.
+    A text of any length is taken whole or not at all, and other columns are ignored whatever their names.
     Equal input gives an equal schedule, however it is partitioned.
     """
     sized = numbered(documents.select(_row_key(), _queue(), word_count(text_of()).alias("size")))

@@ -78,7 +78,8 @@ def encode_documents(
     With ``round_trip`` the ids are also ``decoded`` in the same pass, and ``lossless`` tells whether that
     gave the text back. A null text counts as empty and has only the begin and end ids asked for. Rows are
     independent, so repeated rows and null ids come out as they go in, and an empty table gives no rows.
-    Of equally good merges the leftmost comes first.
+    Of equally good merges the leftmost comes first. Texts and words may have any length, and other columns
+    are ignored whatever their names.
     """
     texts = documents.select("doc_id", text_of().alias("text"))
 

@@ -68,7 +68,8 @@ def judge_documents(
 
     A null or empty text has no words and fails. A row without a host is judged by its text alone.
     Repeated rows each count for their host, a null id is carried along, and a rate that equals the
-    limit passes. An empty table gives no rows.
+    limit passes. A text of any length is measured whole, other columns are ignored whatever their
+    names, and an empty table gives no rows.
     """
     measured = documents.select(
         "doc_id",

@@ -87,7 +87,8 @@ def scan_secrets(documents: DataFrame, classifier: SecretClassifier) -> DataFram
     the name, and the secret itself begins at ``value_start``. Spans are ordered by start and then as in
     ``KINDS``, and may overlap. The classifier adds a span only where the rules haven't covered the candidate
     already. A null or empty text has none. Rows are independent, so repeated rows and null ids come out as
-    they go in, and an empty table gives no rows.
+    they go in, and an empty table gives no rows. A text may have any length, and other columns are ignored
+    whatever their names.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each row's ``doc_id`` and ``text`` the exact ``n_tokens`` and the ``tree`` that edits need.
 
     A null text becomes empty and has no tokens. Rows are independent, so repeated rows and null ids come
-    out as they go in, and an empty table gives no rows.
+    out as they go in, and an empty table gives no rows. A text of any length is counted whole, and other
+    columns are ignored whatever their names.
     """
     texts = documents.select("doc_id", text_of().alias("text"))
 

@@ -52,8 +52,9 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path and fits no rule. Rules that are null,
     lack a host or have an unknown verdict are ignored. Rows equal in id and URL give one row, a null id
-    is carried along, and an empty table gives no rows. Rules beyond ``broadcast_bytes`` are shuffled,
-    with the expressions of crowded hosts salted.
+    is carried along, and an empty table gives no rows. A URL may have any length, and other columns are
+    ignored whatever their names. Rules beyond ``broadcast_bytes`` are shuffled, with the expressions of
+    crowded hosts salted.
     """
     catalog = _hashed_rules(rules, prefix_bytes)
     # Only the shapes that some rule has are expanded, so a long URL costs no more than a short one.

@@ -63,7 +63,8 @@ class WebArchive:
         Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
         and the others are revisits of it. A null id comes last, equal ids go by URL, and repeats of the
         response's row are responses too. A null html is an empty payload. Spaces and control characters in
-        a URL are percent-encoded, and a null URL stays null. An empty table gives an empty archive.
+        a URL are percent-encoded, and a null URL stays null. A payload of any length is stored whole, other
+        columns are ignored whatever their names, and an empty table gives an empty archive.
 
         Only files that the index names belong to the archive, so attempts that failed do no harm.
         """
