@@ -27,7 +27,8 @@ _CORPUS_NOTE = "_corpus"
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, null and empty ones among them, and sources that serve mostly such.
 
-    A document without a source is judged by its text alone. Repeated rows stay or go together.
+    A document without a source is judged by its text alone, and one right at a limit stays. Texts of any
+    length are measured whole. Repeated rows stay or go together, and a null id makes no difference.
     """
     return quality.drop_rejected(docs)
 
@@ -35,20 +36,26 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, and a repeated row once.
 
-    Texts without words are copies of nothing and stay.
+    Null, empty and blank texts are copies of nothing and stay. Texts of any length are compared whole, and
+    a similarity of exactly 0.8 makes a near copy. A row with a null id gives way to a copy that has one.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret and keep ``n_chars`` true. No row goes, and null texts stay null."""
+    """Put a placeholder for every secret and keep ``n_chars`` true.
+
+    No row goes, not even a repeated one. Null and empty texts stay as they are, texts of any length are scanned
+    whole, and secrets that overlap share a placeholder.
+    """
     return secret_scan.redact_secrets(docs, secret_scan.classifier_for(docs), length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by weight. A document appears as often as the mix takes it: never, once or twice.
 
-    Null is a source of its own, and a null text has no words.
+    Null is a source of its own, and a null or empty text has no words. No text is cut, however long. Repeated
+    rows and null ids each have their own turns, and ties fall the same way in every run.
     """
     return mixing.mixed_documents(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX)
 
@@ -56,7 +63,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id`` its SentencePiece ``ids`` and ``n_tokens``, and whether decoding is ``lossless``.
 
-    A null text has only the end id, and a repeated row is encoded each time.
+    A null or empty text has only the end id, a null id is carried along, and a repeated row is encoded each
+    time. Texts of any length are encoded whole, and of equally good merges the leftmost comes first.
     """
     model = pieces.load_model(pieces.tokenizer_file(PIECE_MODEL))
     return pieces.encode_documents(docs, model, round_trip=True).drop("decoded")
