@@ -18,6 +18,8 @@ import tiktoken
 
 # The customary pre-token pattern of byte-level BPE vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same splits. The matcher keeps a way back per repetition and fails at a million, so this takes long strides.
+_PRE_TOKEN_IN_STRIDES = PRE_TOKEN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 
 # Where that pattern always splits, judging by two characters alone: before white space, and between
 # a letter or digit (ASCII, kana, common ideographs) and a mark that ends a clause.
@@ -44,7 +46,9 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, segment_chars)
 
     def segmenter(self) -> "Segmenter":
-        encoding = tiktoken.Encoding("segments", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "segments", pat_str=_PRE_TOKEN_IN_STRIDES, mergeable_ranks=self.ranks, special_tokens={}
+        )
         return Segmenter(encoding.encode_ordinary, self.segment_chars)
 
 

@@ -1,3 +1,4 @@
+import itertools
 from dataclasses import replace
 from random import Random
 
@@ -55,6 +56,16 @@ def test_many_edits_at_once_equal_counting_anew_and_encode_nothing_twice(encode,
     assert encoded <= len(edited)
 
 
+def test_white_space_of_any_length_is_counted(vocabulary, encode):
+    segmenter = vocabulary.segmenter()
+    lengths = [stride + more for stride in (1, 4095, 8191) for more in range(4)]
+    for blank, length, tail in itertools.product(" \n\u00a0", lengths, ["", "word", " word"]):
+        text = f"a{blank * length}{tail}"
+        assert segmenter.build(text).tokens[1] == len(encode(text))
+    # Too long for the customary pattern. Two line breaks make one token.
+    assert segmenter.build("\n" * 1_200_001 + "word").tokens[1] == 600_000 + len(encode("\nword"))
+
+
 def test_distant_edits_of_a_text_without_splits_encode_it_once(encode):
     segmenter, text = Segmenter(encode, 256), prose(Random(22), 4000).replace(" ", "_")
     tree = segmenter.build(text)
