@@ -1,5 +1,6 @@
 """A SentencePiece BPE model as flat NumPy tables, which encode and decode many texts at once."""
 
+import functools
 import heapq
 import re
 from dataclasses import dataclass
@@ -141,21 +142,28 @@ class PieceModel:
 
     def _merge_from_heap(self, word: np.ndarray) -> list[int]:
         """The symbols of one word after all merges, with -1 in the places that were merged away."""
-        symbols, end = word.tolist(), len(word)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        waiting: list[tuple[int, ...]] = []
+        # The extra -1 stands both before the first symbol and after the last.
+        symbols, end = [*word.tolist(), -1], len(word)
+        before, after = list(range(-1, end)), [*range(1, end + 1), 0]
 
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < end and (key := symbols[left] * self.size + symbols[right]) in self.pairs:
-                pair = self.pairs.get_loc(key)
-                heapq.heappush(waiting, (int(self.ranks[pair]), left, right, after[right], int(self.merged[pair])))
+        @functools.cache
+        def merge_of(left: int, right: int) -> tuple[int, int]:
+            key = left * self.size + right
+            pair = self.pairs.get_loc(key) if min(left, right) >= 0 and key in self.pairs else -1
+            return int(self.ranks[pair]), int(self.merged[pair])
 
+        def offer(left: int) -> None:
+            if (rank := merge_of(symbols[left], symbols[after[left]])[0]) != NO_MERGE:
+                heapq.heappush(waiting, rank * end + left)
+
+        waiting: list[int] = []
         for left in range(end - 1):
-            offer(left, left + 1)
+            offer(left)
         while waiting:
-            _, left, right, beyond, merged = heapq.heappop(waiting)
-            if symbols[left] >= 0 and after[left] == right and after[right] == beyond:
-                symbols[left], symbols[right], after[left], before[beyond] = merged, -1, beyond, left
-                offer(before[left], left)
-                offer(left, beyond)
-        return symbols
+            offered, left = divmod(heapq.heappop(waiting), end)
+            rank, merged = merge_of(symbols[left], symbols[right := after[left]])
+            if rank == offered:
+                symbols[left], symbols[right], after[left], before[after[right]] = merged, -1, after[right], left
+                offer(before[left])
+                offer(left)
+        return symbols[:end]
