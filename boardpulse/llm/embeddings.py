@@ -28,6 +28,7 @@ _PLACE = ("space", "cell")
 _DIGEST_BYTES = 16
 _SAMPLES_PER_CELL = 16
 _MIN_SAMPLE = 2048
+_HELD_OUT = 4096
 _LLOYD_STEPS = 8
 _PRODUCTS_AT_ONCE = 1 << 22
 
@@ -38,6 +39,7 @@ class CellSettings:
 
     The largest label gets a centre per ``cell_rows`` vectors. The centres are fitted on a sample of at
     most ``sample_values`` numbers, which also bounds how many there are; every vector is then assigned.
+    Up to 4,096 further vectors are sampled to find how many cells a vector must join for ``target_recall``.
     A crowded cell is cut into shards of about ``shard_values`` numbers, of which a task holds two. A vector is
     shuffled once per shard of its cell, so shards are larger than the blocks of ``block_rows`` that are multiplied.
     """
@@ -58,20 +60,27 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int, threshold: float, target_recall: float) -> "Cells":
-        """Spherical k-means on unit vectors, with the probes calibrated on pairs right at the threshold."""
+        """Spherical k-means on unit vectors, with the probes calibrated on pairs right at the threshold.
+
+        Those pairs start from vectors that are held out of the fit. A fitted vector has drawn a centre
+        towards itself, and so needs fewer probes than the rest of the table.
+        """
+        if count == 1:
+            return cls(sample[:1], 1)
         random = np.random.default_rng(0)
+        first, sample = np.split(random.permutation(sample), [min(_HELD_OUT, len(sample) // 2)])
         centres = sample[random.choice(len(sample), count, replace=False)]
         for _ in range(_LLOYD_STEPS):
             sums = np.zeros_like(centres)
             np.add.at(sums, np.concatenate([part.argmax(axis=1) for part in _products(sample, centres)]), sample)
             centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
-        first = sample[random.integers(len(sample), size=min(_MIN_SAMPLE, max(256, _PRODUCTS_AT_ONCE // count)))]
         noise = random.normal(size=first.shape)
         sideways = _unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
         second = threshold * first + math.sqrt(1 - threshold**2) * sideways
-        places = [np.argsort(np.argsort(-vectors @ centres.T, axis=1), axis=1) for vectors in (first, second)]
-        needed = np.maximum(*places).min(axis=1) + 1
-        return cls(centres, int(np.quantile(needed, target_recall, method="higher")))
+        needed = np.concatenate([*map(_probes_needed, _products(first, centres), _products(second, centres))])
+        # Two standard errors to spare, so that a lucky draw of pairs doesn't leave the table short of the target.
+        share = min(1, target_recall + 2 * math.sqrt(target_recall * (1 - target_recall) / len(needed)))
+        return cls(centres, int(np.quantile(needed, share, method="higher")))
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's cells, in ascending order."""
@@ -124,8 +133,9 @@ def _fit_cells(vectors: DataFrame, nodes: DataFrame, threshold: float, settings:
     wanted, most_rows = math.ceil(largest.vectors / settings.cell_rows), max(1, settings.sample_values // largest.width)
     alike = vectors.where(F.size("vector") == largest.width).select("label", "vector").distinct()
     size = min(max(wanted * _SAMPLES_PER_CELL, _MIN_SAMPLE), most_rows)
-    sample = bounded_sample(alike, size, *alike.columns, total=nodes.where(F.col("width") == largest.width).count())
-    count = min(wanted, math.ceil(sample.num_rows / _SAMPLES_PER_CELL))
+    total = nodes.where(F.col("width") == largest.width).count()
+    sample = bounded_sample(alike, size + _HELD_OUT, *alike.columns, total=total)
+    count = min(wanted, math.ceil(min(sample.num_rows, size) / _SAMPLES_PER_CELL))
     return Cells.fit(_unit_rows(sample["vector"], largest.width), count, threshold, settings.target_recall)
 
 
@@ -160,6 +170,12 @@ def _links(tile: pa.Table, threshold: float, block_rows: int) -> Links:
         yield a, b
 
 
+def _probes_needed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """From the cosines of each pair's two vectors with all centres, the fewest probes at which they share a cell."""
+    places = [np.argsort(np.argsort(-cosines, axis=1), axis=1) for cosines in (first, second)]
+    return np.maximum(*places).min(axis=1) + 1
+
+
 def _blocks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 

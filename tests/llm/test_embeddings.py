@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from boardpulse.llm.embeddings import CellSettings, near_duplicate_vectors
@@ -33,6 +35,19 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     assert sum(links for _, links in found.values()) >= 0.97 * 2000
 
 
+def test_the_target_recall_holds_on_a_table_many_times_larger_than_the_sample(spark, tmp_path):
+    random, pairs = np.random.default_rng(11), 50_000
+    first, noise = unit(random.normal(size=(pairs, 64))), random.normal(size=(pairs, 64))
+    sideways = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
+    vectors, ids = np.concatenate([first, 0.9301 * first + np.sqrt(1 - 0.9301**2) * sideways]), np.arange(2 * pairs)
+    rows = pa.table({"vec_id": ids, "embedding": list(vectors), "label": ids % pairs % 3})
+    pq.write_table(rows, tmp_path / "embeddings.parquet", row_group_size=10_000)
+    found = near_duplicate_vectors(spark.read.parquet(str(tmp_path))).where("n_links > 0").toPandas()
+    assert (found["component_id"] == found["vec_id"] % pairs).all()
+    recall = len(found) / len(ids)
+    assert recall >= CellSettings().target_recall
+
+
 @pytest.mark.parametrize("block_rows", [32, 7])
 def test_a_crowded_cell_is_cut_into_shards_and_blocks_and_each_link_counts_once(spark, block_rows):
     random = np.random.default_rng(10)
