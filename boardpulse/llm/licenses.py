@@ -10,7 +10,7 @@ and Yu (2008) use that to skip pairs without losing any. Only built-in Spark fun
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardpulse.functions.numbers import floor_div
@@ -39,9 +39,9 @@ def scan_licenses(
     """Label each row's ``text`` with the licences that it names or quotes.
 
     One row per input row: ``doc_id`` and ``n_words``; ``n_base`` places of the exact ``phrases``, their
-    ``first_word`` and ``last_word`` and ``base_labels``; ``labels``, which adds the best-contained templates
-    of each family, all of them on a tie; and a ``score``: 1 with a phrase, else the best containment that
-    reaches the threshold, else 0. Labels are sorted and joined by commas.
+    ``first_word`` and ``last_word`` and ``base_labels``; ``labels``, which adds for every notice in the text
+    the best-contained templates of its family, all of them on a tie; and a ``score``: 1 with a phrase, else the
+    best containment that reaches the threshold, else 0. Labels are sorted and joined by commas.
 
     A null or empty text has no words and no labels. Repeated rows and null ids are labelled like any
     other, and an empty table gives no rows. A text of any length is scanned whole, and other columns are
@@ -49,20 +49,14 @@ def scan_licenses(
     """
     index = _TemplateIndex.of(template_table(documents.sparkSession) if templates is None else templates, threshold)
     tokens = index.known_tokens(documents, phrases)
-    by_label = index.matches(tokens).groupBy("document", "template.family", "template.label")
-    best = by_label.agg(F.max("containment").alias("containment"))
-    matches = best.groupBy("document").agg(F.collect_list(F.struct("family", "label", "containment")).alias("found"))
-    found = F.coalesce("found", F.array())
-
-    def leads_its_family(match: Column) -> Column:
-        return ~F.exists(found, lambda rival: (rival.family == match.family) & (rival.containment > match.containment))
-
-    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max(found["containment"]), F.lit(0.0)))
+    winners = _winners(index.matches(tokens), index.in_blocks(tokens)).groupBy("document")
+    matches = winners.agg(F.collect_set("template.label").alias("found"), F.max("containment").alias("containment"))
+    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0)))
     summaries = tokens.where(F.col("token") == _END).select("document", "summary.*")
     return summaries.join(matches, "document", "left").select(
         *("document.doc_id", "n_words", "n_base", "first_word", "last_word"),
         _listed(F.col("base_labels")).alias("base_labels"),
-        _listed(F.concat("base_labels", F.filter(found, leads_its_family)["label"])).alias("labels"),
+        _listed(F.concat("base_labels", F.coalesce("found", F.array()))).alias("labels"),
         score.alias("score"),
     )
 
@@ -116,11 +110,18 @@ class _TemplateIndex:
         end = small_table(documents.sparkSession, [{"token": _END}], "token string")
         return materialize(tokens.join(self.shipped(self.entries.select("token").union(end)), "token", "left_semi"))
 
-    def matches(self, tokens: DataFrame) -> DataFrame:
-        """Each ``document``, block from ``first_word`` on and ``template`` whose ``containment`` is enough."""
+    def in_blocks(self, tokens: DataFrame) -> DataFrame:
+        """Each token once for every block that it lies in, with that block's ``first_word``."""
         own_block = floor_div("at", self.stride) * self.stride
         in_blocks = tokens.withColumn("first_word", F.explode(F.array(own_block - self.stride, own_block)))
-        in_blocks = in_blocks.where((F.col("token") != _END) & (F.col("first_word") >= 0))
+        return in_blocks.where((F.col("token") != _END) & (F.col("first_word") >= 0))
+
+    def matches(self, tokens: DataFrame) -> DataFrame:
+        """Each ``document``, block from ``first_word`` on and ``template`` whose ``containment`` is enough.
+
+        The tokens that block and template share are in ``common``.
+        """
+        in_blocks = self.in_blocks(tokens)
         frequencies = self.shipped(materialize(in_blocks.groupBy("token").agg(F.count("*").alias("frequency"))))
         blocks = _ordered_sets(in_blocks, frequencies, "document", "first_word")
         wanted = _ordered_sets(self.entries, frequencies, "template").toDF("template", "wanted")
@@ -134,13 +135,28 @@ class _TemplateIndex:
         common = F.array_intersect("tokens", "wanted")
         # A pair may meet on several tokens. It is reported for the rarest one that it shares.
         verified = (common[0] == F.col("token")) & (F.size(common) >= needed)
+        containment = F.size(common) / F.size("wanted")
         return (
             probes.join(self.shipped(_with_prefix(wanted, "wanted", needed, "template_at")), "token")
             .where(long_enough & enough_left & verified)
-            .select("document", "first_word", "template", (F.size(common) / F.size("wanted")).alias("containment"))
+            .select("document", "first_word", "template", common.alias("common"), containment.alias("containment"))
         )
 
 
+def _winners(matches: DataFrame, in_blocks: DataFrame) -> DataFrame:
+    """The matches that are more than a worse reading of another one's words.
+
+    Each place in a text goes to the best-contained templates of a family that use it. A match stays if it wins
+    a place for at least half of its tokens, so notices don't displace each other just by sharing a block.
+    """
+    shared = matches.select("*", F.size("common").alias("n_common"), F.explode("common").alias("token")).drop("common")
+    places = shared.join(in_blocks, ["document", "first_word", "token"])
+    best = F.max("containment").over(Window.partitionBy("document", "template.family", "at"))
+    won = places.withColumn("best", best).where(F.col("containment") == F.col("best"))
+    by_match = won.groupBy("document", "first_word", "template", "containment", "n_common")
+    return by_match.agg(F.size(F.collect_set("token")).alias("n_won")).where(2 * F.col("n_won") >= F.col("n_common"))
+
+
 def _words() -> Column:
     return words_of(ascii_lower(text_of()), LICENSE_WORD).alias("words")
 

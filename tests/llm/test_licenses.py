@@ -40,6 +40,20 @@ def test_each_notice_is_found_inside_other_text_and_told_from_its_kin(spark):
     ]
 
 
+def test_two_notices_of_one_family_are_both_listed_however_far_apart(spark):
+    exact = "Licensed under CC BY 4.0"
+    reworded = "Creative Commons Attribution-NonCommercial 4.0 International Public License"
+    texts = [f"{'x ' * lead}{exact} {'x ' * gap}{reworded}" for lead in (0, 30, 61) for gap in (0, 20, 50, 300)]
+    found = by_id(scan_licenses(documents_of(spark, texts)))
+    assert [found[row]["labels"] for row in range(len(texts))] == ["cc-by,cc-by-nc"] * len(texts)
+
+
+def test_a_notice_gets_no_label_of_its_kin_wherever_a_block_cuts_it(spark):
+    cases = list(itertools.product(TEMPLATES, range(32, 64)))
+    found = by_id(scan_licenses(documents_of(spark, ["x " * lead + template.text for template, lead in cases])))
+    assert [found[row]["labels"] for row in range(len(cases))] == [template.label for template, _ in cases]
+
+
 def test_hand_worked_and_odd_rows(spark):
     reworded = "Permission is hereby given, free of charge, to any person obtaining a copy of this software and "
     reworded += "associated documentation files"
