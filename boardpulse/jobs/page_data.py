@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.jobs.setup import open_table
-from boardpulse.operators.catalogs import catalog_response, grid_cells
+from boardpulse.operators.catalogs import catalog_parts, catalog_response, grid_cells
 from boardpulse.schemas import TableLayout
 from boardpulse.sources.database import Database
 from boardpulse.sources.store import StoredTable
 
+RESPONSE_PARTS = TableLayout("catalog string, part int, entry_cnt long, records string")
 RESPONSES = TableLayout("catalog string, entry_cnt long, response string")
 GRID_CELLS = TableLayout("machine_id long, machine_name string, pos_x long, pos_y long, label string")
 
@@ -17,14 +18,16 @@ def write_page_data(spark: SparkSession, location: str | Database, output: str)
     """Render an installation's stored catalogs into the tables ``responses`` and ``grid_cells`` under ``output``.
 
     Each run replaces both and only reads the installation. It gives the responses, and for the machines
-    the number of cells written.
+    the number of cells written. The responses are joined from id ranges, which are kept in ``response_parts``.
     """
     tables = {name: open_table(spark, location, name) for name in ("machines", "failures")}
     if not all(table.exists() for table in tables.values()):
         raise ValueError("there is no installation here; create its tables first")
     machines, failures = (table.read() for table in tables.values())
+    parts = StoredTable(spark, f"{output}/response_parts", RESPONSE_PARTS)
+    parts.replace(catalog_parts("machines", machines).union(catalog_parts("failures", failures)))
     responses = StoredTable(spark, f"{output}/responses", RESPONSES)
-    responses.replace(catalog_response("machines", machines).union(catalog_response("failures", failures)))
+    responses.replace(catalog_response("machines", parts.read()).union(catalog_response("failures", parts.read())))
     cells = StoredTable(spark, f"{output}/grid_cells", GRID_CELLS)
     cells.replace(grid_cells(machines.withColumnsRenamed({"id": "machine_id", "name": "machine_name"})))
     cell_cnt = F.when(F.col("catalog") == "machines", cells.read().agg(F.count("*")).scalar())

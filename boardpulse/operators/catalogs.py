@@ -30,10 +30,25 @@ def catalog_records(machines: DataFrame, failures: DataFrame) -> DataFrame:
     return rendered("machines", machine_entries(machines)).union(rendered("failures", failure_entries(failures)))
 
 
-def catalog_response(catalog: str, entries: DataFrame) -> DataFrame:
-    """One row with all of a catalog's entries as a JSON array in order of id, as the page loads it in one piece."""
-    response = _as_json(F.sort_array(F.collect_list(F.struct("*"))))
-    return entries.agg(F.lit(catalog).alias("catalog"), F.count("*").alias("entry_cnt"), response.alias("response"))
+def catalog_parts(catalog: str, entries: DataFrame) -> DataFrame:
+    """A catalog's JSON ``records`` in order of id and joined by commas, with a ``part`` for each range of ids."""
+    ranges = entries.repartitionByRange(task_count(entries.sparkSession), "id")
+    rendered = ranges.select(F.spark_partition_id().alias("part"), "id", _as_json(F.struct("*")).alias("records"))
+    parts = rendered.groupBy("part").agg(F.count("*").alias("entry_cnt"), _joined_records("id").alias("records"))
+    return parts.select(F.lit(catalog).alias("catalog"), "*")
+
+
+def catalog_response(catalog: str, parts: DataFrame) -> DataFrame:
+    """One row with a catalog's finished parts joined into a JSON array, as the page loads it in one piece."""
+    return parts.where(F.col("catalog") == catalog).agg(
+        F.lit(catalog).alias("catalog"),
+        F.zeroifnull(F.sum("entry_cnt")).alias("entry_cnt"),
+        F.concat(F.lit("["), _joined_records("part"), F.lit("]")).alias("response"),
+    )
+
+
+def _joined_records(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "records")))["records"], ",")
 
 
 def _as_json(value: Column) -> Column:

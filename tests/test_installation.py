@@ -1,6 +1,7 @@
 """An installation in files or in a database: its constraints, its loads and what it serves."""
 
 import datetime as dt
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from boardpulse import schemas
 from boardpulse.jobs import setup
 from boardpulse.jobs.installation import ReportLoader
-from boardpulse.jobs.page_data import GRID_CELLS, write_page_data
+from boardpulse.jobs.page_data import GRID_CELLS, RESPONSE_PARTS, write_page_data
+from boardpulse.session import task_count
 from boardpulse.sources.database import embedded_database
 from boardpulse.sources.store import StoredTable
 from boardpulse.sources.topics import MessageFolder
@@ -96,6 +98,16 @@ def test_the_page_follows_a_change_to_a_stored_catalog(spark, location, tmp_path
     assert files == sorted((tmp_path / "tables").rglob("*"))
 
 
+def test_a_large_catalog_is_rendered_in_parts_that_join_in_order_of_id(spark, location, tmp_path):
+    entries = [(number**3, f"m{number}", 1, 1) for number in range(1, 1001)]
+    machines = setup.open_table(spark, location, "machines")
+    machines.replace(frame(spark, machines.layout.schema, entries[::-1]))
+    _, entry_cnt, response, _ = rows_of(write_page_data(spark, location, f"{tmp_path}/page"))[1]
+    assert entry_cnt == len(entries) and [tuple(record.values()) for record in json.loads(response)] == entries
+    parts = StoredTable(spark, f"{tmp_path}/page/response_parts", RESPONSE_PARTS).read()
+    assert parts.where("catalog = 'machines'").count() == task_count(spark)
+
+
 def test_a_missing_installation_is_neither_loaded_nor_served(spark, tmp_path):
     with pytest.raises(ValueError, match="no installation"):
         ReportLoader(spark, str(tmp_path))
