@@ -12,6 +12,7 @@ from boardpulse.llm.secret_rules import Candidate, candidates
 
 _BASE62 = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
+_MARKS = "!#$%&*?@^~"
 
 # Shapes of credentials: a prefix, the alphabet of the random part, and its least and greatest length.
 _KEY_SHAPES = (
@@ -45,21 +46,31 @@ def example(number: int) -> tuple[Candidate, bool]:
     """The example with this number, and whether it is a secret. Every other one is."""
     random, is_secret = Random(number), number % 2 == 0
     while True:
-        lead, value = _secret(random) if is_secret else _harmless(random)
-        quote = random.choice(["", "", '"', "'"]) if lead.endswith((":", "=", ": ", "= ")) else ""
-        before = _prose(random) + random.choice(" \n") + lead + quote if random.random() < 0.9 else lead + quote
-        after = quote + (random.choice([" ", " ", "\n", ", ", ". "]) + _prose(random) if random.random() < 0.9 else "")
+        before, value, after = example_text(random, is_secret)
         for start, candidate in candidates(before + value + after):
             if len(before) <= start < len(before) + len(value):
                 return candidate, is_secret
 
 
+def example_text(random: Random, is_secret: bool) -> tuple[str, str, str]:
+    """A value with the text before and after it, whether or not a scan would take it for a candidate."""
+    lead, value = _secret(random) if is_secret else _harmless(random)
+    quotes = ['"', "'"] if " " in value else ["", "", '"', "'"]
+    quote = random.choice(quotes) if lead.rstrip().endswith((":", "=")) else ""
+    before = _prose(random) + random.choice(" \n") + lead + quote if random.random() < 0.9 else lead + quote
+    after = quote + (random.choice([" ", " ", "\n", ", ", ". "]) + _prose(random) if random.random() < 0.9 else "")
+    return before, value, after
+
+
 def _secret(random: Random) -> tuple[str, str]:
     prefix, alphabet, shortest, longest = random.choice(_KEY_SHAPES)
     key = prefix + _drawn(random, alphabet, shortest, longest)
     password = random.choice(
         [_drawn(random, _BASE62, 8, 20), _drawn(random, _HEX, 12, 31), _word(random).title() + _digits(random, 2, 6)]
     )
+    for mark in _drawn(random, _MARKS, 1, 4) if random.random() < 0.4 else "":
+        at = random.randint(0, len(password))
+        password = password[:at] + mark + password[at:]
     named = _setting(random, _SECRET_NAMES)
     return random.choice([("", key), ("", key), ("Bearer ", key), (named, key), (named, password), (named, password)])
 
@@ -70,6 +81,20 @@ def _harmless(random: Random) -> tuple[str, str]:
     if random.random() < 0.1:
         host = ".".join([words[0] + number, *words[1:3], random.choice(["com", "org", "net", "io", "de", "fr"])])
         return random.choice(["", f"{_word(random)}@", f"{_word(random)}.{_digits(random, 1, 4)}@"]), host
+    if random.random() < 0.2:
+        punctuated = [
+            _prose(random).capitalize() + random.choice(["", "!", "?"]),
+            f"{words[0]}{random.choice(['', '.'])}{number}@{words[1]}.{random.choice(['com', 'org', 'net'])}",
+            f"https://{words[0]}.org/{'/'.join(words[1:])}{random.choice('/?#')}{number}",
+            f"{words[0]}.{words[1]}({random.choice([number, words[-1]])})",
+            random.choice(["{}[{}]", "[{},{}]", "({}+{})", "{}({}", "%({})s/{}"]).format(*words),
+            random.choice("=-") * random.randint(8, 40),
+            f"{year}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T{random.randrange(24):02}:30:00",
+        ]
+        stand_ins = ["${" + "_".join(words).upper() + "}", f"<{'-'.join(words)}>", "*" * random.randint(8, 16)]
+        if random.random() < 0.2:
+            return _setting(random, _SECRET_NAMES), random.choice(stand_ins)
+        return _setting(random, random.choice([_PLAIN_NAMES, words])), random.choice(punctuated)
     values = [
         words[0] + "".join(map(str.title, words[1:])) + random.choice(["", number]),
         "".join(map(str.title, words)) + random.choice(["", number, f"V{number}"]),
@@ -89,7 +114,8 @@ def _harmless(random: Random) -> tuple[str, str]:
 def _setting(random: Random, names: list[str]) -> str:
     name = random.choice(["", "", f"{_word(random)}_"]) + random.choice(names)
     name = random.choice([name, name, name.upper(), name.title(), f'"{name}"'])
-    return name + random.choice(["=", "=", " = ", ": ", ": ", ":"])
+    padded = random.choice(":=") + random.choice(["\t", " " * random.randint(2, 40)])
+    return name + random.choice(["=", "=", " = ", ": ", ": ", ":", padded])
 
 
 def _prose(random: Random) -> str:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 24, 8
+PLACEHOLDER = "[REDACTED]"
 
 # Kinds of certain secrets in the order that settles ties: a pattern, its group that is the secret, and
 # that group's least length.
@@ -21,9 +22,17 @@ BASE_RULES = {
 
 _RUN = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{6,}[A-Za-z0-9+/_](?:={1,2}(?![A-Za-z0-9+/_\"']))?")
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
-_ASSIGNING = re.compile(r"""[:=]\x20{0,4}["']?\Z""")
+_ASSIGN = r"[:=][\x20\t]*"
+_VALUE_START = re.compile(_ASSIGN + r"""["']?""")
+_ASSIGNING = re.compile(_VALUE_START.pattern + r"\Z")
+# The value is only looked ahead at, so that settings inside it are found too.
+_QUOTED = re.compile(_ASSIGN + r"""(?=(["'])(?P<value>(?:[^"'\\\n]++|\\.|(?!\1)["'])*\\?)\1)""")
+# Without quotes a value ends at a blank, a quote or the next setting.
+_UNQUOTED = re.compile(_ASSIGN + r"""["']?(?P<value>(?:(?![,;&?][A-Za-z_][\w.-]*[:=])[!#-&(-~])++)""")
+_CLOSING = ".,;:)]}>"
+_BLANKS = re.compile(r"[\x20\t]+")
 _PLAIN_WORD = re.compile(r"(?<= )[A-Za-z][a-z]{7,24}(?=[ ,.])")
-_MIN_BARE_CHARS = 16
+_MIN_ASSIGNED_CHARS, _MIN_BARE_CHARS = 8, 16
 # Longer secrets are found like any other but not learnt from, which bounds the bytes of a training sample.
 _LONGEST_EXAMPLE = 200
 
@@ -31,7 +40,7 @@ _LONGEST_EXAMPLE = 200
 _ANY = "|".join(
     [
         *(f"(?:{pattern})" for pattern, _, _ in BASE_RULES.values()),
-        r"""[:=]\x20{0,4}["']?[A-Za-z0-9+/_.-]{8}""",
+        f"""{_ASSIGN}(?:["'].{{{_MIN_ASSIGNED_CHARS}}}|[!-~]{{{_MIN_ASSIGNED_CHARS}}})""",
         f"[A-Za-z0-9+/_.-]{{7}}(?:{_MIXED.pattern})",
         f"(?:{_MIXED.pattern})[A-Za-z0-9+/_.=-]{{7}}",
     ]
@@ -59,7 +68,11 @@ class Candidate(NamedTuple):
 
     @classmethod
     def at(cls, text: str, start: int, end: int) -> "Candidate":
-        return cls(text[max(start - CONTEXT_BEFORE, 0) : start], text[start:end], text[end : end + CONTEXT_AFTER])
+        """A run of blanks or tabs before the value counts as one blank, so that padding doesn't hide its name."""
+        reach = CONTEXT_BEFORE
+        while len(before := _BLANKS.sub(" ", text[max(start - reach, 0) : start])) < CONTEXT_BEFORE and reach < start:
+            reach *= 2
+        return cls(before[-CONTEXT_BEFORE:], text[start:end], text[end : end + CONTEXT_AFTER])
 
     @property
     def assigned(self) -> bool:
@@ -84,16 +97,27 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, Candidate]]:
-    """With its start, each assigned value of 8 or more key characters, and each bare one of 16 or more.
+    """With its start, each assigned value of 8 or more characters, and each bare one of 16 or more key characters.
 
-    A bare one must also have a letter beside a digit or a capital after a small letter, which sets it
-    apart from a word or a number.
+    An assigned value is taken whole, with its punctuation, and so is the run of key characters that it begins
+    with. A bare one must also have a letter beside a digit or a capital after a small letter, which sets it
+    apart from a word or a number. They come in order of start, the longer first.
     """
+    values = {match.span("value") for match in _QUOTED.finditer(text)}
+    for match in _UNQUOTED.finditer(text):
+        values.add((match.start("value"), match.start("value") + len(match["value"].rstrip(_CLOSING))))
+    assigned = {match.end() for match in _VALUE_START.finditer(text)}
+    places = {
+        (start, end)
+        for start, end in values
+        if end - start >= _MIN_ASSIGNED_CHARS and text[start:end].rstrip(_CLOSING) != PLACEHOLDER.rstrip(_CLOSING)
+    }
     for match in _RUN.finditer(text):
         start, end = match.span()
-        bare = end - start >= _MIN_BARE_CHARS and _MIXED.search(match[0])
-        if bare or _ASSIGNING.search(text, max(start - 6, 0), start):
-            yield start, Candidate.at(text, start, end)
+        if start in assigned or (end - start >= _MIN_BARE_CHARS and _MIXED.search(match[0])):
+            places.add((start, end))
+    for start, end in sorted(places, key=lambda place: (place[0], -place[1])):
+        yield start, Candidate.at(text, start, end)
 
 
 def self_labelled(text: str) -> Iterator[tuple[Candidate, bool]]:

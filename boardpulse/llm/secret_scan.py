@@ -18,6 +18,7 @@ from boardpulse.llm.secret_examples import example
 from boardpulse.llm.secret_network import SecretClassifier
 from boardpulse.llm.secret_rules import (
     BASE_RULES,
+    PLACEHOLDER,
     Candidate,
     Span,
     base_spans,
@@ -32,7 +33,6 @@ from boardpulse.workspace import materialize
 
 MODEL_KIND = "model"
 KINDS = (*BASE_RULES, MODEL_KIND)
-PLACEHOLDER = "[REDACTED]"
 
 _FINDINGS = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "is_secret": pa.bool_()})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
@@ -133,9 +133,12 @@ def find_spans(texts: pa.Array, classifier: SecretClassifier) -> dict[int, list[
                 if not covered[span.start : span.end].all():
                     places.append((first + row, span))
                     open_cases.append(candidate)
+        flagged_to: dict[int, int] = {}
         for (row, span), flagged in zip(places, classifier.flags(open_cases)):
-            if flagged:
+            # A part of a value that is flagged whole needs no span of its own.
+            if flagged and span.end > flagged_to.get(row, 0):
                 found[row].append(span)
+                flagged_to[row] = span.end
     return {row: sorted(spans, key=_order) for row, spans in found.items() if spans}
 
 

@@ -10,9 +10,9 @@ import pytest
 
 from boardpulse.llm import queries
 from boardpulse.llm.corpus import Corpus
-from boardpulse.llm.secret_examples import example
+from boardpulse.llm.secret_examples import example, example_text
 from boardpulse.llm.secret_network import Network, SecretClassifier, windows_of
-from boardpulse.llm.secret_rules import base_spans, candidates, suspicious
+from boardpulse.llm.secret_rules import base_spans, candidates, covered_by, suspicious
 from boardpulse.llm.secret_scan import (
     classifier_for,
     corpus_findings,
@@ -79,6 +79,39 @@ def test_unseen_findings_are_recalled_and_their_probabilities_are_calibrated(cla
     assert np.abs(np.bincount(bins, chances - labels)).sum() / len(labels) < 0.02
 
 
+def test_secrets_are_recalled_whole_from_raw_texts(classifier):
+    parts = [example_text(Random(number), True) for number in range(200_000, 203_000)]
+    found = find_spans(pa.array(map("".join, parts)), classifier)
+    whole = [
+        covered_by(found.get(row, []), len(before + value))[len(before) :].all()
+        for row, (before, value, _) in enumerate(parts)
+    ]
+    assert np.mean(whole) >= 0.95
+
+
+def test_padded_and_punctuated_values_are_redacted_whole(spark, classifier):
+    # These passwords are made up for the test.
+    cases = [(f"pwd:{gap}", "q7Zp2LmX9v", "") for gap in ("\t", " " * 5, " \t" * 500)] + [
+        (f"pwd{' ' * 40}= ", "q7Zp2LmX9v", ""),
+        ('password="', "S3c!r3t#Pw2024", '"'),
+        ("password=", "S3c!r3t#Pw2024", ", then"),
+        ("user=bob;pwd=", "S3c!r3t#Pw2024", ";port=1"),
+        ("password: '", "q7Zp2LmX!9v R#t4", "' and"),
+        ('"pwd": "', 'q7Z\\"p2L!mX9v', '"'),
+    ]
+    result = redact_secrets(documents_of(spark, ["".join(case) for case in cases]), classifier)
+    expected = [f"{before}[REDACTED]{after}" for before, _, after in cases]
+    assert rows_of(result.select("doc_id", "text")) == in_order(enumerate(expected))
+    assert scan_secrets(result, classifier).where("size(spans) > 0").count() == 0
+
+
+def test_the_quick_pass_clears_no_padded_or_punctuated_value():
+    random = Random(20)
+    parts = ["=", ":", '"', "'", "\t", " " * 5, "\n", "\\", "ab!c", "1#", ";x", "abcdefgh", "\u00e9"]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 9))) for _ in range(20_000)]
+    assert {row for row, text in enumerate(texts) if any(candidates(text))} <= dict(suspicious(pa.array(texts))).keys()
+
+
 def test_thresholds_fall_until_the_recall_is_met_when_labels_are_noisy():
     examples, labels = labelled(range(3000))
     labels |= np.random.default_rng(18).random(3000) < 0.2
