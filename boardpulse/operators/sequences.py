@@ -60,21 +60,36 @@ def series(reports: DataFrame, gap: int = SERIES_GAP, min_cnt: int = 3) -> DataF
 
 
 def streaks(reports: DataFrame, min_shifts: int = 3) -> DataFrame:
-    """Runs of consecutive shifts in which the same failure is reported at the same cell of a machine."""
-    # Within a streak, a shift's index and its place among the spot's shifts rise in step.
-    streak = F.col("shift_index") - F.row_number().over(Window.partitionBy(*SPOT).orderBy("shift_index"))
-    return (
+    """Runs of consecutive shifts in which the same failure is reported at the same cell of a machine.
+
+    There can be nearly as many runs as reports, and grouping by run would hold all of a task's runs in memory.
+    So each is read off its first and last shift, by windows that hold the shifts of one spot at a time.
+    """
+    index, opens, closes, so_far = F.col("shift_index"), F.col("opens"), F.col("closes"), F.col("so_far")
+    in_order = Window.partitionBy(*SPOT).orderBy(index)
+    ends = (
         count_by(reports, *SPOT, calendar.shift_index())
-        .withColumn("streak", streak)
-        .groupBy(*SPOT, "streak")
-        .agg(
-            calendar.period_start(F.min("shift_index"), SHIFT).alias("streak_start"),
-            calendar.period_start(F.max("shift_index") + 1, SHIFT).alias("streak_end"),
-            F.count("*").alias("shift_cnt"),
-            F.sum("cnt").alias("cnt"),
+        .withColumns(
+            {
+                "opens": ~F.lag(index).over(in_order).eqNullSafe(index - 1),
+                "closes": ~F.lead(index).over(in_order).eqNullSafe(index + 1),
+                "so_far": F.sum("cnt").over(timeline.running(in_order)),
+            }
+        )
+        .where(opens != closes if min_shifts > 1 else opens | closes)
+    )
+    opening = F.when(opens, F.struct(index.alias("index"), (so_far - F.col("cnt")).alias("cnt_before")))
+    return (
+        ends.withColumn("opening", F.last(opening, True).over(timeline.running(in_order)))
+        .where(closes)
+        .select(
+            *SPOT,
+            calendar.period_start("opening.index", SHIFT).alias("streak_start"),
+            calendar.period_start(index + 1, SHIFT).alias("streak_end"),
+            (index - F.col("opening.index") + 1).alias("shift_cnt"),
+            (so_far - F.col("opening.cnt_before")).alias("cnt"),
         )
         .where(F.col("shift_cnt") >= min_shifts)
-        .drop("streak")
     )
 
 

@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 
+from boardpulse.operators.sequences import streaks
 from boardpulse.plans import all_queries
 from tests.comparing import assert_same_rows, in_order, naive, rows_of
-from tests.datasets import at, seconds, write_dataset
+from tests.datasets import REPORTS, at, frame, seconds, write_dataset
 
 DAY, NOON = dt.date(2024, 3, 1), at("2024-03-01 12:00")
 TICK = dt.timedelta(microseconds=1)
@@ -139,3 +140,21 @@ def test_the_mildest_of_equally_good_limits_is_best(expect):
         for number, (value, caught, wasted, best) in enumerate(limits, 1)
     ]
     expect("reading_limit_curve", expected, board_tests=tests + tests[:3])
+
+
+@pytest.mark.parametrize("min_shifts", [1, 2, 3, 4])
+def test_each_streak_of_a_cell_counts_only_its_own_shifts_and_reports(spark, min_shifts):
+    def start(shift: int) -> dt.datetime:
+        return at("1970-01-01 00:00") + dt.timedelta(hours=8 * shift)
+
+    shifts_by_cell = {(0, 0): [-4, -2, -2, -1, 0, 2, 2, 4, 5, 7, 8, 8, 9, 10, 10, 12], (0, 1): [13, 14, 14]}
+    reports = [(1, 1, *cell, start(shift)) for cell, shifts in shifts_by_cell.items() for shift in shifts]
+    reports += reported(1, time=start(1) - TICK) + reported(1, time=None) + reported(1, cell=(0, None))
+    runs = [(0, -4, 1, 1), (0, -2, 3, 5), (0, 2, 1, 2), (0, 4, 2, 2), (0, 7, 4, 6), (0, 12, 1, 1), (1, 13, 2, 3)]
+    expected = [
+        (1, 1, 0, pos_y, naive(start(first)), naive(start(first + length)), length, cnt)
+        for pos_y, first, length, cnt in runs
+        if length >= min_shifts
+    ]
+    rows = frame(spark, REPORTS, [(number, *row) for number, row in enumerate(reports)])
+    assert_same_rows(rows_of(streaks(rows, min_shifts)), in_order(expected))

@@ -48,6 +48,12 @@ def test_leaders_are_picked_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_streaks_need_one_sort_and_no_table_of_runs(spark, small_data):
+    plan = physical_plan(all_queries()["persistent_cells"](spark, small_data), "simple")
+    last_stage = plan.partition("Exchange")[0]
+    assert re.findall(r"\w*(?:Sort|Aggregate|Join)\b", last_stage) == ["Sort"]
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
